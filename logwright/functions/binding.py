@@ -1,0 +1,15 @@
+"""Naming an intermediate value inside one column expression."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing the value once however often the body uses it.
+
+    Spark does not share a repeated subexpression between the branches of a condition or inside an
+    array function, and parsing a text twice costs more than everything else that ingest does.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -4,6 +4,7 @@ Log times carry no zone. Spark's ``date_trunc`` and ``unix_seconds`` would pass
 session's zone, so everything here counts from a fixed origin instead.
 """
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -53,6 +54,20 @@ def week_start(day: str | Column) -> Column:
     return F.trunc(day, "week")
 
 
+def day_number(day: str | Column) -> Column:
+    """A date as an integer, for window frames that span calendar days."""
+    return F.unix_date(day)
+
+
+def midnight(day: date) -> datetime:
+    return datetime(day.year, day.month, day.day)
+
+
+def on_days(days: Collection[date]) -> Column:
+    """Whether ``log_date`` is one of ``days``."""
+    return F.col("log_date").isin([F.expr(f"DATE '{day.isoformat()}'") for day in sorted(days)])
+
+
 def logged_from(moment: datetime) -> Column:
     """``log_time >= moment``, stated on ``log_date`` too so that whole days are skipped."""
     return (F.col("log_date") >= moment.date()) & (F.col("log_time") >= wall_time(moment))

@@ -1,21 +1,28 @@
 """Strict JSON parsing: a text counts only if it is exactly one JSON value.
 
-Spark's parsers stop after the first value, so two records glued together would pass as one. Each
-function here parses ``[<text>,<seal>]`` instead and accepts the text if the seal comes second.
+Spark's parsers stop after the first value, so two records glued together would pass as one. The
+``sole_`` functions parse ``[<text>,<seal>]`` instead and accept the text if the seal comes second.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_SEAL = "end_of_text_5f1c9e"
+from logwright.functions.binding import let
+
+# Random, so that no log text can imitate it.
+_SEAL = f"s{secrets.token_hex(6)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
 
+# JSON's types by the first character of a value; any other character starts a number.
+_TYPE_BY_FIRST_CHARACTER = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
+
 
 def let_last_key_win(spark: SparkSession) -> None:
     """Make a variant keep the last value of a repeated key; by default it refuses the text."""
@@ -24,9 +31,12 @@ def let_last_key_win(spark: SparkSession) -> None:
 
 def sole_value(text: Column) -> Column:
     """The text as a variant, null unless it is exactly one JSON value."""
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
-    sealed = _only_if(pair, lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == _SEAL)
-    return F.try_variant_get(sealed, "$[0]", "variant")
+
+    def unseal(pair: Column) -> Column:
+        is_sealed = F.try_variant_get(pair, "$[1]", "string") == _SEAL
+        return F.when(is_sealed, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))), unseal)
 
 
 def sole_array(text: Column) -> Column:
@@ -37,14 +47,24 @@ def sole_array(text: Column) -> Column:
 def sole_object(text: Column, keys: Sequence[str]) -> Column:
     """The given keys as a struct of texts, null unless the text is exactly one JSON object.
 
-    Other keys are skipped without being decoded, which makes this faster than a variant.
+    A value that is no string becomes its JSON text. Other keys are skipped without being decoded.
     """
     return _sole(text, _text_struct(keys), f'{{"{keys[0]}":"{_SEAL}"}}', lambda seal: seal[keys[0]])
 
 
-def object_fields(value: Column, keys: Sequence[str]) -> Column:
-    """The given keys of a variant as a struct of texts, null unless it is an object."""
-    return F.try_variant_get(value, "$", _text_struct(keys))
+def objects_of_array(text: Column, elements: Column, keys: Sequence[str]) -> Column:
+    """What ``sole_object`` gives for each element, where ``elements`` is ``sole_array(text)``.
+
+    An array of nothing but objects is decoded in one go. Any other element makes Spark give up on
+    the whole array, which is then decoded element by element.
+    """
+    record = _text_struct(keys)
+    one_by_one = F.zip_with(
+        elements,
+        F.from_json(text, "array<string>"),
+        lambda element, own_text: F.when(is_object(element), F.from_json(own_text, record)),
+    )
+    return F.when(F.forall(elements, is_object), F.from_json(text, f"array<{record}>")).otherwise(one_by_one)
 
 
 def member(value: Column, key: str) -> Column:
@@ -52,20 +72,20 @@ def member(value: Column, key: str) -> Column:
     return F.try_variant_get(value, f"$.{key}", "variant")
 
 
+def string_member(value: Column, key: str) -> Column:
+    """One member of a variant object, null unless it is a JSON string."""
+    return F.when(json_type(member(value, key)) == "string", member(value, key).cast("string"))
+
+
+def is_object(value: Column) -> Column:
+    """Only an object can be cast to a struct; asking for a key that it lacks decodes nothing."""
+    return F.try_variant_get(value, "$", _text_struct([_SEAL])).isNotNull()
+
+
 def json_type(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
-    spark_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    names = {
-        "STRING": "string",
-        "BIGINT": "number",
-        "DECIMAL": "number",
-        "DOUBLE": "number",
-        "BOOLEAN": "boolean",
-        "VOID": "null",
-        "ARRAY": "array",
-        "OBJECT": "object",
-    }
-    return F.create_map(*[F.lit(text) for pair in names.items() for text in pair])[spark_type]
+    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``; null for no value."""
+    types = F.create_map(*[F.lit(text) for pair in _TYPE_BY_FIRST_CHARACTER.items() for text in pair])
+    return F.when(value.isNotNull(), F.coalesce(types[F.substring(F.to_json(value), 1, 1)], F.lit("number")))
 
 
 def _text_struct(keys: Sequence[str]) -> str:
@@ -73,15 +93,10 @@ def _text_struct(keys: Sequence[str]) -> str:
 
 
 def _sole(text: Column, value_type: str, seal: str, open_seal: Callable[[Column], Column]) -> Column:
+    def unseal(whole: Column) -> Column:
+        pair = whole[_SEAL]
+        return F.when(whole["broken"].isNull() & (open_seal(F.get(pair, 1)) == _SEAL), F.get(pair, 0))
+
     # The outer object gives Spark a place to flag a text that it could parse only in part.
     wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
-    parsed = F.from_json(wrapped, f"{_SEAL} array<{value_type}>, broken string", _STRICT)
-    sealed = _only_if(
-        parsed, lambda whole: whole["broken"].isNull() & (open_seal(F.get(whole[_SEAL], 1)) == _SEAL)
-    )
-    return F.get(sealed[_SEAL], 0)
-
-
-def _only_if(value: Column, holds: Callable[[Column], Column]) -> Column:
-    """Like ``when(holds(value), value)``, but the value is computed only once."""
-    return F.get(F.filter(F.array(value), holds), 0)
+    return let(F.from_json(wrapped, f"{_SEAL} array<{value_type}>, broken string", _STRICT), unseal)

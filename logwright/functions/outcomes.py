@@ -27,6 +27,11 @@ def is_timed() -> Column:
     return F.col("response_time_ms").isNotNull()
 
 
+def is_timed_request() -> Column:
+    """The rows behind every figure on an endpoint's latency."""
+    return has_endpoint() & is_timed()
+
+
 def traffic_counts() -> list[Column]:
     """The aggregates ``total_requests`` and ``error_count``."""
     return [F.count("*").alias("total_requests"), F.count_if(is_error()).alias("error_count")]

@@ -1,6 +1,8 @@
-"""Structure found in endpoints and messages."""
+"""Matching texts, and the structure found in endpoints and messages."""
 
 import re
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +34,16 @@ def name_value_words(message: Column) -> Column:
     return F.regexp_extract_all(message, F.lit(_NAME_VALUE_WORD), 0)
 
 
+def digest(text: Column) -> Column:
+    """The 32 bytes of SHA-256, to stand for a long text in joins and groups."""
+    return F.unhex(F.sha2(text, 256))
+
+
+def equal_if_given(**wanted: str | None) -> Column:
+    """Whether the named columns have the wanted texts; ``None`` or an empty text asks for nothing."""
+    return reduce(and_, [F.col(name) == text for name, text in wanted.items() if text], F.lit(True))
+
+
 def contains_ignoring_case(text: Column, wanted: str) -> Column:
     """Whether ``wanted`` occurs literally; only ASCII letters match in either case."""
     return text.rlike("(?i)" + re.escape(wanted))

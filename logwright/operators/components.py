@@ -7,17 +7,17 @@ Beyond" (2014). Even a long chain takes only a logarithmic number of passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwright.operators.lookup import join_lookup
+from logwright.operators.lookup import Lookup
 from logwright.session import materialize
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
     """Label the nodes of the edges ``(a, b)``: one row per ``node``, with its component's ``root``.
 
-    The root is the smallest node of a component and has no row itself.
+    Edges are distinct, with ``a < b``, and are read several times. The root is the smallest node of
+    a component and has no row itself.
     """
-    links = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    links = materialize(links.where("node <> root").distinct())
+    links = edges.select(F.col("b").alias("node"), F.col("a").alias("root"))
     while not _all_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
     return links
@@ -26,14 +26,14 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest node around it."""
     lowest = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("lowest"))
-    hops = join_lookup(links.withColumnRenamed("root", "via"), lowest, ["via"], spread_by="node")
+    hops = Lookup(lowest, "via").join(links.withColumnRenamed("root", "via"), spread_by="node")
     return hops.select("node", F.coalesce("lowest", "via").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    around = join_lookup(links, lowest, ["node"], spread_by="root")
+    around = Lookup(lowest, "node").join(links, spread_by="root")
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return around.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
@@ -41,5 +41,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _all_stars(links: DataFrame) -> bool:
     """Whether every node is either a root or has exactly one link, which leads to a root."""
     ends = links.select(F.posexplode(F.array("node", "root")).alias("is_root", "end"))
-    roles = ends.groupBy("end").agg(F.count_if(F.col("is_root") == 0).alias("up"), F.max("is_root").alias("down"))
-    return roles.where(F.col("up") + F.col("down") > 1).isEmpty()
+    roles = ends.groupBy("end").agg((F.count_if(F.col("is_root") == 0) + F.max("is_root")).alias("roles"))
+    return roles.where(F.col("roles") > 1).isEmpty()

@@ -1,34 +1,36 @@
 """Joining many rows to one row per key, when a single key may hold a third of them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwright.session import materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.logwright.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 << 20
+DEFAULT_BROADCAST_LIMIT = 32 << 20
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
-) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has at most one row per key.
+class Lookup:
+    """A table with at most one row per key, computed and measured once.
 
-    The lookup is measured first and broadcast if it is within ``spark.logwright.broadcastLimitBytes``.
-    Otherwise the rows are salted by ``spread_by``, a column that varies within a key. Each lookup
-    row is copied only to the salts that ask for it, so rare keys cost nothing extra; the price is
-    a second pass over the key columns of ``rows``.
+    It is broadcast if it is within ``spark.logwright.broadcastLimitBytes``. Otherwise the rows that
+    join it are salted. Each lookup row is then copied only to the salts that ask for it, so rare
+    keys cost nothing extra; the price is a second pass over the key columns of those rows.
     """
-    settings = rows.sparkSession.conf
-    keys = list(keys)
-    row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns)))
-    lookup, measured = materialize_and_measure(lookup, size=F.sum(row_bytes))
-    if (measured["size"] or 0) <= int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
-        return rows.join(F.broadcast(lookup), keys, how)
-
-    salts = int(settings.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    copies = salted.select(*keys, "salt").distinct().join(lookup.hint("merge"), keys)
-    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+    def __init__(self, table: DataFrame, *keys: str):
+        settings = table.sparkSession.conf
+        row_bytes = F.octet_length(F.to_json(F.struct(*table.columns)))
+        self.table, measured = materialize_and_measure(table, rows=F.count("*"), size=F.sum(row_bytes))
+        self.row_count = measured["rows"]
+        self._keys = list(keys)
+        self._salts = int(settings.get("spark.sql.shuffle.partitions")) * 4
+        limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+        self._is_small = (measured["size"] or 0) <= limit
+
+    def join(self, rows: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
+        """Join ``rows``, on the left, by the keys. ``spread_by`` is a column that varies within a key."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), self._keys, how)
+        salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(self._salts)))
+        copies = salted.select(*self._keys, "salt").distinct().join(self.table.hint("merge"), self._keys)
+        return salted.join(copies.hint("merge"), [*self._keys, "salt"], how).drop("salt")

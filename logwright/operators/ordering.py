@@ -11,30 +11,21 @@ from logwright.session import materialize
 # ``monotonically_increasing_id`` keeps a row's place in the low 33 bits and its partition above.
 _PLACE_BITS = 33
 
-# A running aggregate works on chunks of 2**16 neighbouring positions.
-_CHUNK_BITS = 16
-
 Aggregate = Callable[[str], Column]
 
 
 def number_rows(rows: DataFrame, *order: str | Column) -> DataFrame:
-    """Sort rows and add ``row_no``, from 1, using all executors."""
-    return number_as_found(rows.orderBy(*order), "row_no")[0]
-
-
-def number_as_found(rows: DataFrame, name: str, first: int = 1) -> tuple[DataFrame, int]:
-    """Materialize rows and number them consecutively in their present order; also count them.
+    """Sort rows and add ``row_no``, from 1, using all executors.
 
-    The numbers are fixed before anything uses them, so a retried task sees the same ones. Only
-    one count per partition is collected.
+    The sorted rows are materialized, so a retried task sees the same numbers. Only one count per
+    partition is collected.
     """
-    placed = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _PLACE_BITS).cast("int")
+    placed = materialize(rows.orderBy(*order).withColumn("row_no", F.monotonically_increasing_id()))
+    partition = F.shiftright("row_no", _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
-    starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first))
-    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[partition]
-    place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
-    return placed.withColumn(name, start + place), sum(sizes.values())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})")[partition]
+    return placed.withColumn("row_no", start + F.col("row_no").bitwiseAND((1 << _PLACE_BITS) - 1))
 
 
 def top_rows(rows: DataFrame, limit: int, *order: str | Column) -> DataFrame:
@@ -54,33 +45,33 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], limit: int, *order: str
     return ranked.withColumn("row_no", F.col("row_no").cast("bigint"))
 
 
-def running(rows: DataFrame, keys: Sequence[str], position: str, **measures: Aggregate) -> DataFrame:
+def running(
+    rows: DataFrame, keys: Sequence[str], position: str, measures: dict[str, Aggregate], chunk_bits: int = 16
+) -> DataFrame:
     """Aggregate each key's rows up to and including every integer ``position``.
 
     A measure maps a column to ``F.sum``, ``F.min`` or ``F.max``, and adds ``<column>_so_far`` and
-    ``<column>_overall``. Rows are aggregated within chunks of positions and the chunks' totals are
-    carried over, so with few rows per position no task sees more than a chunk of a hot key.
+    ``<column>_overall``. Rows are aggregated within chunks of ``2 ** chunk_bits`` positions and the
+    chunks' totals are carried over, so with one row per position no task sorts more than a chunk of
+    a hot key. Keys must not be null.
     """
-    chunked = rows.withColumn("chunk", F.shiftright(position, _CHUNK_BITS))
+    chunked = rows.withColumn("chunk", F.shiftright(position, chunk_bits))
     chunks = Window.partitionBy(*keys).orderBy("chunk")
     earlier = chunks.rowsBetween(Window.unboundedPreceding, -1)
     everything = chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = (
-        chunked.groupBy(*keys, "chunk")
-        .agg(*[aggregate(name).alias(name) for name, aggregate in measures.items()])
-        .select(
-            *keys,
-            "chunk",
-            *[aggregate(name).over(earlier).alias(f"{name}_before") for name, aggregate in measures.items()],
-            *[aggregate(name).over(everything).alias(f"{name}_overall") for name, aggregate in measures.items()],
-        )
+    totals = chunked.groupBy(*keys, "chunk").agg(*[how(name).alias(name) for name, how in measures.items()])
+    carried = totals.select(
+        *keys,
+        "chunk",
+        *[how(name).over(earlier).alias(f"{name}_before") for name, how in measures.items()],
+        *[how(name).over(everything).alias(f"{name}_overall") for name, how in measures.items()],
     )
     inside = Window.partitionBy(*keys, "chunk").orderBy(position)
     so_far = {
-        f"{name}_so_far": _combine(aggregate, F.col(f"{name}_before"), aggregate(name).over(inside))
-        for name, aggregate in measures.items()
+        f"{name}_so_far": _combine(how, F.col(f"{name}_before"), how(name).over(inside))
+        for name, how in measures.items()
     }
-    joined = chunked.join(carried, [*keys, "chunk"], "left").withColumns(so_far)
+    joined = chunked.join(carried, [*keys, "chunk"]).withColumns(so_far)
     return joined.drop("chunk", *[f"{name}_before" for name in measures])
 
 

@@ -1,24 +1,27 @@
-"""Which sets have items in common. The input has one row per ``owner`` and ``item``."""
+"""Which sets have items in common.
+
+The input has one row per ``owner`` and ``item``, and is read more than once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwright.operators.lookup import join_lookup
-from logwright.session import materialize
+from logwright.operators.lookup import Lookup
 
 # The owners of one item meet in tiles of about this many on each side.
 TILE_SIZE = 500
 
 
-def shared_item_counts(memberships: DataFrame) -> DataFrame:
+def shared_item_counts(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """``(a, b, shared_count)`` for the owners ``a < b`` that share an item.
 
     Owners only meet on an item that both have, so every pair that is formed is part of the result.
     """
-    return _meetings(_with_popularity(memberships)).groupBy("a", "b").agg(F.count("*").alias("shared_count"))
+    meetings = _meetings(_with_popularity(memberships), tile_size)
+    return meetings.groupBy("a", "b").agg(F.count("*").alias("shared_count"))
 
 
-def similar_owners(memberships: DataFrame, one_in: int) -> DataFrame:
+def similar_owners(memberships: DataFrame, one_in: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """``(a, b)`` for the owners ``a < b`` that share at least one in ``one_in`` of all their items.
 
     Two such sets must share an item even without the most popular ``1 / one_in`` of each (prefix
@@ -27,27 +30,32 @@ def similar_owners(memberships: DataFrame, one_in: int) -> DataFrame:
     array, so the number of different items must be bounded.
     """
     rarest_first = F.sort_array(F.collect_list(F.struct("popularity", "item")))
-    sets = materialize(_with_popularity(memberships).groupBy("owner").agg(rarest_first.alias("items")))
+    sets = Lookup(_with_popularity(memberships).groupBy("owner").agg(rarest_first.alias("items")), "owner")
     size = F.size("items")
-    prefix = F.slice("items", 1, (size - F.ceil(size / one_in) + 1).cast("int"))
-    pairs = _meetings(sets.select("owner", F.inline(prefix))).distinct()
+    rarer_items = F.slice("items", 1, (size - F.ceil(size / one_in) + 1).cast("int"))
+    pairs = _meetings(sets.table.select("owner", F.inline(rarer_items)), tile_size).distinct()
     for side, other in ("ab", "ba"):
-        items = sets.select(F.col("owner").alias(side), F.col("items.item").alias(f"items_{side}"))
-        pairs = join_lookup(pairs, items, [side], spread_by=other)
+        pairs = sets.join(pairs.withColumn("owner", F.col(side)), spread_by=other)
+        pairs = pairs.withColumn(f"items_{side}", F.col("items.item")).drop("owner", "items")
     shared = F.size(F.array_intersect("items_a", "items_b"))
-    return pairs.where(shared * one_in >= F.size("items_a") + F.size("items_b") - shared).select("a", "b")
+    return pairs.where(shared * (one_in + 1) >= F.size("items_a") + F.size("items_b")).select("a", "b")
 
 
 def _with_popularity(memberships: DataFrame) -> DataFrame:
     popularity = memberships.groupBy("item").agg(F.count("*").alias("popularity"))
-    return join_lookup(memberships, popularity, ["item"], spread_by="owner")
+    return Lookup(popularity, "item").join(memberships, spread_by="owner")
 
 
-def _meetings(memberships: DataFrame) -> DataFrame:
+def _meetings(memberships: DataFrame, tile_size: int) -> DataFrame:
     """One row ``(a, b)`` per shared item. A popular item is cut into tiles, one task each."""
-    tiles = F.ceil(F.col("popularity") / TILE_SIZE)
+    shared = memberships.where(F.col("popularity") > 1)
+    tiles = F.ceil(F.col("popularity") / tile_size)
     own_tile = F.pmod(F.xxhash64("owner"), tiles)
     every_tile = F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1))
-    left = memberships.select("item", F.col("owner").alias("a"), own_tile.alias("i"), every_tile.alias("j"))
-    right = memberships.select("item", F.col("owner").alias("b"), every_tile.alias("i"), own_tile.alias("j"))
-    return left.join(right.hint("merge"), ["item", "i", "j"]).where(F.col("a") < F.col("b")).select("a", "b")
+    left = shared.select("item", F.col("owner").alias("a"), own_tile.alias("i"), every_tile.alias("j"))
+    right = shared.select("item", F.col("owner").alias("b"), every_tile.alias("i"), own_tile.alias("j"))
+    # The join's output is far larger than its input, by which Spark would otherwise size the tasks.
+    tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = ["item", "i", "j"]
+    met = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
+    return met.where(F.col("a") < F.col("b")).select("a", "b")

@@ -15,7 +15,7 @@ def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     ``percentile``.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("rows"))
-    return running(counts, keys, value, rows=F.sum)
+    return running(counts, keys, value, {"rows": F.sum})
 
 
 def percentile(value: str, percent: int, among: Column | None = None) -> Column:

@@ -11,14 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.functions import json_text, record_fields
+from logwright.functions.binding import let
 from logwright.sources.tables import LENGTH_LIMITS, RECORD_KEYS, REQUIRED_KEYS
 
-# What became of a file.
-READ = "read"
-MISSING = "missing"
-ROOT_NOT_LIST = "root_not_list"
-REFUSED = "refused"
-
 # Why a record is rejected; the first that applies is given.
 INVALID_JSON = "invalid_json"
 NOT_AN_OBJECT = "not_an_object"
@@ -27,6 +22,14 @@ BAD_TIMESTAMP = "bad_timestamp"
 NULL_REQUIRED = "null_required"
 TOO_LONG = "too_long"
 BAD_NUMBER = "bad_number"
+REASONS = (INVALID_JSON, NOT_AN_OBJECT, MISSING_REQUIRED, BAD_TIMESTAMP, NULL_REQUIRED, TOO_LONG, BAD_NUMBER)
+
+# What became of a file.
+READ = "read"
+MISSING = "missing"
+ROOT_NOT_LIST = "root_not_list"
+REFUSED = "refused"
+FILE_FAULTS = (MISSING, INVALID_JSON, ROOT_NOT_LIST, REFUSED)
 
 _NUMBER_KEYS = ("response_time_ms", "status_code")
 
@@ -35,36 +38,35 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse ``line_text``, which must be exactly one record. One row per line."""
     json_text.let_last_key_win(lines.sparkSession)
     text = F.col("line_text")
-    parsed = compute_once(lines, fields=json_text.sole_object(text, RECORD_KEYS))
-    return _validate(parsed, json_text.sole_value(text), raw_text=text).drop("line_text")
+    record = let(
+        json_text.sole_object(text, RECORD_KEYS), lambda fields: _checked(fields, json_text.sole_value(text))
+    )
+    # Catalyst would copy a projected parse into every later filter; it cannot enter a generator.
+    return _finish(lines.select("*", F.inline(F.array(record))), raw_text=text).drop("line_text")
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, whole_files: bool = False) -> DataFrame:
     """Parse ``file_text``, which must be exactly one array of records.
 
     One row per element, with ``file_status`` and its place ``entry_no``, counted from 1. A file
-    without elements keeps one row with a null ``entry_no``; if it is unreadable, its status is
-    that row's reason.
+    that gives no elements keeps one row with a null ``entry_no``; unless the array is merely empty,
+    the status is that row's reason. With ``whole_files``, an element that the table would refuse
+    makes its file ``refused``.
     """
     json_text.let_last_key_win(files.sparkSession)
-    text, elements, element = F.col("file_text"), F.col("elements"), F.col("element")
-    status = (
-        F.when(elements.isNotNull(), READ)
-        .when(text.isNull(), MISSING)
-        .when(json_text.sole_value(text).isNull(), INVALID_JSON)
-        .otherwise(ROOT_NOT_LIST)
-    )
+    text = F.col("file_text")
     passed_on = [name for name in files.columns if name != "file_text"]
-    opened = compute_once(files, elements=json_text.sole_array(text)).select(
-        *passed_on, elements, status.alias("file_status"), F.when(elements.isNull(), text).alias("bad_text")
+    opened = let(json_text.sole_array(text), lambda elements: _opened(text, elements, whole_files))
+    is_read = F.col("file_status") == READ
+    entries = (
+        files.select("*", F.inline(F.array(opened)))
+        .select(*passed_on, "file_status", "entry_count", "records", F.when(~is_read, text).alias("bad_file"))
+        .select("*", F.posexplode_outer(F.when(is_read, F.col("records"))).alias("place", "record"))
+        .select(*passed_on, "file_status", "entry_count", "bad_file", "place", "record.*")
+        .withColumn("entry_no", F.col("place") + 1)
+        .withColumn("reason", F.when(is_read, F.col("reason")).otherwise(F.col("file_status")))
     )
-    entries = opened.select("*", F.posexplode_outer(elements).alias("place", "element"))
-    entries = entries.withColumn("entry_no", F.col("place") + 1).drop("elements", "place")
-    parsed = compute_once(entries, fields=json_text.object_fields(element, RECORD_KEYS))
-    checked = _validate(parsed, element, raw_text=F.coalesce(F.to_json(element), "bad_text"))
-    file_fault = F.nullif(F.col("file_status"), F.lit(READ))
-    reason = F.when(F.col("entry_no").isNull(), file_fault).otherwise(F.col("reason"))
-    return checked.withColumn("reason", reason).drop("element", "bad_text")
+    return _finish(entries, raw_text=F.coalesce("bad_entry", "bad_file")).drop("place", "bad_entry", "bad_file")
 
 
 def is_valid() -> Column:
@@ -72,53 +74,74 @@ def is_valid() -> Column:
     return F.col("log_time").isNotNull() & F.col("reason").isNull()
 
 
-def voids_its_file() -> Column:
-    """Whether a parsed element makes a whole-file load give up on its file.
+def _finish(parsed: DataFrame, raw_text: Column) -> DataFrame:
+    return parsed.withColumns(
+        {
+            "log_date": F.when(is_valid(), F.to_date("log_time")),
+            "raw_text": F.when(F.col("reason").isNotNull(), raw_text),
+        }
+    )
+
+
+def _opened(text: Column, elements: Column, whole_files: bool) -> Column:
+    """A file's checked ``records``, their ``entry_count`` and its ``file_status``."""
+
+    def check_entry(fields: Column, element: Column) -> Column:
+        return let(
+            _checked(fields, element),
+            lambda record: record.withField("bad_entry", F.when(record["reason"].isNotNull(), F.to_json(element))),
+        )
+
+    def describe(records: Column) -> Column:
+        is_refused = F.exists(records, _voids_its_file) if whole_files else F.lit(False)
+        status = (
+            F.when(records.isNotNull(), F.when(is_refused, REFUSED).otherwise(READ))
+            .when(text.isNull(), MISSING)
+            .when(json_text.sole_value(text).isNull(), INVALID_JSON)
+            .otherwise(ROOT_NOT_LIST)
+        )
+        return F.struct(
+            records.alias("records"), F.array_size(records).alias("entry_count"), status.alias("file_status")
+        )
+
+    return let(F.zip_with(json_text.objects_of_array(text, elements, RECORD_KEYS), elements, check_entry), describe)
+
+
+def _voids_its_file(record: Column) -> Column:
+    """Whether an element makes a whole-file load give up on its file.
 
     Such a load skips what is plainly no record: strings, arrays, and objects without the required
     keys or a timestamp. A record that breaks the table's constraints, or a bare number, boolean or
     null, means that the file's writer is broken.
     """
-    is_bare_scalar = (F.col("reason") == NOT_AN_OBJECT) & ~F.substring("raw_text", 1, 1).isin('"', "[")
-    return F.col("reason").isin(NULL_REQUIRED, TOO_LONG, BAD_NUMBER) | is_bare_scalar
-
+    reason = record["reason"]
+    is_bare_scalar = (reason == NOT_AN_OBJECT) & ~F.substring(record["bad_entry"], 1, 1).isin('"', "[")
+    return reason.isin(NULL_REQUIRED, TOO_LONG, BAD_NUMBER) | is_bare_scalar
+
+
+def _checked(fields: Column, value: Column) -> Column:
+    """The typed record and its ``reason``, from the texts of its fields."""
+    record = F.struct(
+        record_fields.log_time(fields["timestamp"]).alias("log_time"),
+        fields["service"].alias("service"),
+        fields["level"].alias("log_level"),
+        fields["endpoint"].alias("endpoint"),
+        *[record_fields.whole_number(fields[key]).alias(key) for key in _NUMBER_KEYS],
+        fields["message"].alias("message"),
+    )
+    return let(record, lambda typed: typed.withField("reason", _reason(fields, typed, value)))
 
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns such that later filters use them instead of computing them again.
 
-    Catalyst copies a projection's expressions into every filter that it pushes through it. It
-    cannot push a filter through a generator.
-    """
-    named = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*named))))
-
-
-def _validate(parsed: DataFrame, value: Column, raw_text: Column) -> DataFrame:
-    """Type and check ``fields``. The variant ``value`` is looked at for faulty records only."""
-    fields = F.col("fields")
-    typed = compute_once(
-        parsed,
-        log_time=record_fields.log_time(fields["timestamp"]),
-        **{key: record_fields.whole_number(fields[key]) for key in _NUMBER_KEYS},
-    ).withColumns(
-        {
-            "service": fields["service"],
-            "log_level": fields["level"],
-            "endpoint": fields["endpoint"],
-            "message": fields["message"],
-            "log_date": F.to_date("log_time"),
-        }
-    )
+def _reason(fields: Column, typed: Column, value: Column) -> Column:
+    """Only faulty records evaluate the variant ``value``, which tells an absent key from a null."""
     absent = [fields[key].isNull() & json_text.member(value, key).isNull() for key in REQUIRED_KEYS]
-    too_long = [F.length(name) > limit for name, limit in LENGTH_LIMITS.items()]
-    not_numeric = [fields[key].isNotNull() & F.col(key).isNull() for key in _NUMBER_KEYS]
-    reason = (
+    too_long = [F.length(typed[name]) > limit for name, limit in LENGTH_LIMITS.items()]
+    not_numeric = [fields[key].isNotNull() & typed[key].isNull() for key in _NUMBER_KEYS]
+    return (
         F.when(fields.isNull(), F.when(value.isNull(), INVALID_JSON).otherwise(NOT_AN_OBJECT))
         .when(reduce(or_, absent), MISSING_REQUIRED)
-        .when(F.col("log_time").isNull(), BAD_TIMESTAMP)
-        .when(F.col("service").isNull() | F.col("log_level").isNull(), NULL_REQUIRED)
+        .when(typed["log_time"].isNull(), BAD_TIMESTAMP)
+        .when(typed["service"].isNull() | typed["log_level"].isNull(), NULL_REQUIRED)
         .when(reduce(or_, too_long), TOO_LONG)
         .when(reduce(or_, not_numeric), BAD_NUMBER)
     )
-    checked = typed.withColumn("reason", reason)
-    return checked.withColumn("raw_text", F.when(F.col("reason").isNotNull(), raw_text)).drop("fields")

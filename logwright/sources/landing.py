@@ -1,9 +1,14 @@
 """Raw logs in a landing folder.
 
 A path may be a file, a folder or a glob, and files may be compressed. Every row carries the
-``file_path`` and ``modified_at`` of its file, which together identify one delivery.
+``file_path`` and ``modified_at`` of its file, which together identify one delivery, and has the raw
+text as its last column. Files must land complete: write them under a name that starts with a dot or
+an underscore, then rename them.
 """
 
+from collections.abc import Callable
+from datetime import datetime, timezone
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,45 +17,48 @@ from logwright.sources.tables import LOG_LINES
 
 DELIVERY = ["file_path", "modified_at"]
 
+# One of the ``read_`` functions below: it takes the session, a path and file-source options.
+Reader = Callable[..., DataFrame]
+
 _WHOLE_TREE = {"recursiveFileLookup": "true"}
 _BROKEN = "broken_envelope"
 _ENVELOPE_SCHEMA = f"{LOG_LINES.schema}, {_BROKEN} string"
 _ENVELOPE_OPTIONS = {**_WHOLE_TREE, "columnNameOfCorruptRecord": _BROKEN}
 
+# Spark does not tell when a zero-byte file was modified.
+_UNKNOWN_SECOND = 0
+
 
 def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The files that have content, without reading it."""
     return _listing(spark, path).select(*_delivery_columns())
 
 
-def read_array_files(spark: SparkSession, path: str) -> DataFrame:
+def read_array_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """One row per file, its whole content in ``file_text``.
 
     A JSON array cannot be split, so each file is parsed by one task and must fit its memory. Feeds
     with very large files should deliver one record per line instead.
     """
-    texts = spark.read.options(**_WHOLE_TREE).text(path, wholetext=True)
+    texts = spark.read.options(**_WHOLE_TREE, **options).text(path, wholetext=True)
     files = texts.select(*_delivery_columns(), F.col("value").alias("file_text"))
-    return files.unionByName(_zero_byte_files(spark, path), allowMissingColumns=True)
+    return files.unionByName(_zero_byte_files(_listing(spark, path, **options)))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """One row per line of line-delimited JSON files. Large files are split over many tasks."""
-    return spark.read.options(**_WHOLE_TREE).text(path).select(
-        *_delivery_columns(),
-        F.lit(None).cast("bigint").alias("line_id"),
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("value").alias("line_text"),
-    )
+    lines = spark.read.options(**_WHOLE_TREE, **options).text(path)
+    source_file = _plain_uri(F.col("_metadata.file_path")).alias("source_file")
+    return lines.select(*_delivery_columns(), source_file, F.col("value").alias("line_text"))
 
 
-def read_shipped_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_shipped_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """One row per line sent by a log shipper.
 
     The shipper writes line-delimited JSON, wrapping each log line in an envelope with the keys
     ``line_id``, ``source_file``, ``shipped_at`` and ``line_text``.
     """
-    envelopes = spark.read.schema(_ENVELOPE_SCHEMA).options(**_ENVELOPE_OPTIONS).json(path)
+    envelopes = spark.read.schema(_ENVELOPE_SCHEMA).options(**_ENVELOPE_OPTIONS, **options).json(path)
     return envelopes.select(*_delivery_columns(), *_envelope_columns())
 
 
@@ -60,9 +68,22 @@ def stream_shipped_lines(spark: SparkSession, path: str, **options: str) -> Data
     return reader.json(path).select(*_envelope_columns())
 
 
+def modified_since(unix_second: int) -> dict[str, str]:
+    """Reader options that leave older files unopened."""
+    moment = datetime.fromtimestamp(unix_second, timezone.utc)
+    return {"modifiedAfter": moment.strftime("%Y-%m-%dT%H:%M:%S"), "timeZone": "UTC"}
+
+
+def is_read_since(unix_second: int) -> Column:
+    """Whether a reader given ``modified_since(unix_second)`` may return a delivery."""
+    modified = F.unix_seconds("modified_at")
+    return (modified >= unix_second) | (modified == _UNKNOWN_SECOND)
+
+
 def _envelope_columns() -> list[Column | str]:
     # A broken envelope takes the place of its line, and so ends up in quarantine.
-    return ["line_id", "source_file", "shipped_at", F.coalesce(_BROKEN, "line_text").alias("line_text")]
+    line_id = F.when(F.col(_BROKEN).isNull(), F.col("line_id")).alias("line_id")
+    return [line_id, "source_file", "shipped_at", F.coalesce(_BROKEN, "line_text").alias("line_text")]
 
 
 def _delivery_columns() -> list[Column]:
@@ -72,18 +93,16 @@ def _delivery_columns() -> list[Column]:
     ]
 
 
-def _listing(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").options(**_WHOLE_TREE).load(path)
+def _listing(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    return spark.read.format("binaryFile").options(**_WHOLE_TREE, **options).load(path)
 
 
-def _zero_byte_files(spark: SparkSession, path: str) -> DataFrame:
+def _zero_byte_files(listing: DataFrame) -> DataFrame:
     """Spark lists zero-byte files but never scans them, which would hide a failed delivery."""
-    listing = _listing(spark, path)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(listing.inputFiles(), pa.string())}))
-    return (
-        listed.select(_plain_uri(F.col("uri")).alias("file_path"))
-        .join(listing.select(*_delivery_columns()), "file_path", "left_anti")
-        .select("file_path", F.timestamp_seconds(F.lit(0)).alias("modified_at"), F.lit("").alias("file_text"))
+    uris = pa.table({"uri": pa.array(listing.inputFiles(), pa.string())})
+    listed = listing.sparkSession.createDataFrame(uris).select(_plain_uri(F.col("uri")).alias("file_path"))
+    return listed.join(listing.select(*_delivery_columns()), "file_path", "left_anti").withColumns(
+        {"modified_at": F.timestamp_seconds(F.lit(_UNKNOWN_SECOND)), "file_text": F.lit("")}
     )
 
 

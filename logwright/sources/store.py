@@ -1,62 +1,55 @@
 """A folder of Parquet tables that change together or not at all.
 
-Plain Parquet has no transactions, and a load must add staging rows, quarantine rows and its record
-of loaded files as one. So a job writes into a hidden folder and commits by renaming it::
+A load must add staging rows, quarantine rows and its record of loaded files as one, and a reader
+must never meet a half-written summary. So a job lets Spark write into a hidden folder and then
+publishes that folder with one rename::
 
-    <root>/commit=0000000007/_contents.json
-    <root>/commit=0000000007/table=staging_logs/write=append/log_date=2025-04-13/*.parquet
+    <root>/commit=0000000007/_version.json
+    <root>/commit=0000000007/write=append-0/table=staging_logs/log_date=2025-04-13/*.parquet
 
-``_contents.json`` lists the folders that make up every table as of that commit, and the marks by
-which jobs remember their progress. Committed files never change, so a reader keeps the version it
+``_version.json`` lists the folders that make up every table as of that commit, and the marks by
+which jobs remember their progress. Published files never change, so a reader keeps the version it
 started on. The file system must rename folders atomically, as HDFS and POSIX systems do.
 """
 
 import json
-import threading
 import uuid
-from collections.abc import Collection, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from logwright.functions.clock import on_days
 from logwright.sources.filesystem import FileSystem
 from logwright.sources.parquet import read_parquet
 from logwright.sources.tables import Table
 
-# A keyed table is folded into one folder once it is spread over this many.
-MAX_CHANGE_FOLDERS = 32
-
-_CONTENTS = "_contents.json"
+_VERSION_FILE = "_version.json"
 _COMMIT = "commit="
 _DAY = "/log_date="
-_THIS_COMMIT = _COMMIT + "this"
-
-# A local rename checks its target and moves in two steps; streams of one process take turns.
-_commit_lock = threading.Lock()
 
 
 class ConflictError(RuntimeError):
-    """Another job changed the same table first. Nothing was committed; run the job again."""
+    """Another job changed the same data first. Nothing was committed; run the job again."""
 
 
 @dataclass(frozen=True)
-class Written:
-    """What one write stored."""
-
-    row_count: int
-    days: tuple[date, ...] = ()
+class Version:
+    """The store as one commit left it."""
 
-
-@dataclass(frozen=True)
-class _Contents:
     number: int = 0
-    tables: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
+    def folders_of(self, table: Table) -> list[str]:
+        return self.folders.get(table.name, [])
+
 
 class Store:
     """The tables under one root folder, which need not exist yet."""
@@ -68,32 +61,13 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the latest commit; empty if nothing was written to it yet."""
-        return self._read(table, self._latest().tables.get(table.name, []))
+        return self.read_folders(table, self.latest().folders_of(table))
 
     def stream(self, table: Table, **options: str) -> DataFrame:
-        """The rows of every committed append. Rewrites and attached data are not repeated."""
+        """The rows of every append to a table kept by day. Rewritten rows do not come again."""
         reader = self.spark.readStream.schema(table.schema).options(basePath=self.root, **options)
-        return reader.parquet(f"{self.root}/{_COMMIT}*/table={table.name}/write=append").select(*table.columns)
-
-    def table_names(self) -> list[str]:
-        return sorted(self._latest().tables)
-
-    def unused_folders(self) -> list[str]:
-        """Data that the latest commit no longer needs, for an operator to delete.
-
-        The store leaves it in place, since only the operator knows whether a reader of an older
-        version or a stream that lags behind is still running.
-        """
-        latest = self._latest()
-        used = {folder for folders in latest.tables.values() for folder in folders}
-        writes = f"{self.root}/{_COMMIT}*/table=*/write=*"
-        days = self.files.matching(f"{writes}{_DAY}*")
-        with_days = {folder.rpartition(_DAY)[0] for folder in days}
-        stored = days + [folder for folder in self.files.matching(writes) if folder not in with_days]
-        next_commit = f"{self.root}/{_commit_name(latest.number + 1)}"
-        return sorted(
-            folder for folder in stored if folder < next_commit and folder[len(self.root) + 1 :] not in used
-        )
+        appends = f"{self.root}/{_COMMIT}*/write=append-*/table={table.name}"
+        return reader.parquet(appends).select(*table.columns)
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -106,57 +80,57 @@ class Store:
             transaction.discard()
             raise
 
-    def _latest(self) -> _Contents:
+    def latest(self) -> Version:
         folder = self.files.last_matching(f"{self.root}/{_COMMIT}*")
         if folder is None:
-            return _Contents()
-        return _Contents(**json.loads(self.files.read_text(f"{folder}/{_CONTENTS}")))
+            return Version()
+        return Version(**json.loads(self.files.read_text(f"{folder}/{_VERSION_FILE}")))
 
-    def _read(self, table: Table, folders: list[str]) -> DataFrame:
-        parts = [
-            read_parquet(self.spark, path, table).withColumns({"deleted": F.lit(False), "commit": F.lit(0)})
-            for path in _attached(folders)
-        ]
-        own = [f"{self.root}/{folder}" for folder in folders if folder.startswith(_COMMIT)]
+    def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        parts = [read_parquet(self.spark, path, table) for path in folders if _is_attached(path)]
+        own = [f"{self.root}/{folder}" for folder in folders if not _is_attached(folder)]
         if own:
-            reader = self.spark.read.schema(f"{table.schema}, deleted boolean, commit bigint")
-            parts.append(reader.option("basePath", self.root).parquet(*own).drop("table", "write"))
-        if not parts:
-            return table.empty(self.spark)
-        rows = reduce(DataFrame.unionByName, parts)
-        if any(folder.endswith("/write=change") for folder in folders):
-            if len(folders) > 1:
-                newest_first = Window.partitionBy(*table.key).orderBy(F.desc("commit"))
-                rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-            rows = rows.where(~F.col("deleted").eqNullSafe(True))
-        return rows.select(*table.columns)
+            options = {"basePath": self.root} if table.by_day else {}
+            rows = self.spark.read.schema(table.schema).options(**options).parquet(*own)
+            parts.append(rows.select(*table.columns))
+        return reduce(DataFrame.unionByName, parts) if parts else table.empty(self.spark)
+
+    def unused_folders(self) -> list[str]:
+        """Data that the latest commit no longer needs, for an operator to delete.
+
+        The store leaves it in place, since only the operator knows whether a reader of an older
+        version or a stream that lags behind is still running.
+        """
+        stored = _data_folders(self.files, f"{self.root}/{_COMMIT}*/write=*/table=*")
+        used = {f"{self.root}/{folder}" for folders in self.latest().folders.values() for folder in folders}
+        return sorted(set(stored) - used)
 
 
 class Transaction:
-    """Changes to a store that become visible together. Reads show the store as it was at the start."""
+    """Changes that become visible together. Reads show the store as it was at the start."""
 
     def __init__(self, store: Store):
         self.store = store
-        self._start = store._latest()
+        self._start = store.latest()
         self._pending = f"{store.root}/_pending-{uuid.uuid4().hex}"
-        self._tables: dict[str, list[str]] = {}
+        self._write_numbers = count()
+        self._folders: dict[Table, list[str]] = {}
         self._marks: dict[str, int] = {}
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """The table, or just some days of it; the folders of other days are not even listed."""
-        folders = self._start.tables.get(table.name, [])
+        folders = self._start.folders_of(table)
         if days is None:
-            return self.store._read(table, folders)
-        wanted = [folder for folder in folders if _day_of(folder) in {None, *days}]
-        return self.store._read(table, wanted).where(F.col("log_date").isin(*days))
+            return self.store.read_folders(table, folders)
+        wanted = [folder for folder in folders if _is_attached(folder) or _day_of(folder) in days]
+        return self.store.read_folders(table, wanted).where(on_days(days))
 
-    def is_empty(self, table: Table) -> bool:
-        """Whether nothing has been written to the table or attached to it."""
-        return not self._start.tables.get(table.name)
+    def folder_count(self, table: Table) -> int:
+        return len(self._start.folders_of(table))
 
-    def folders_per_day(self, table: Table) -> dict[date, int]:
-        days = [_day_of(folder) for folder in self._start.tables.get(table.name, [])]
-        return {day: days.count(day) for day in set(days) if day}
+    def folders_per_day(self, table: Table) -> Counter[date]:
+        folders = self._start.folders_of(table)
+        return Counter(_day_of(folder) for folder in folders if not _is_attached(folder))
 
     def mark(self, name: str) -> int | None:
         return self._start.marks.get(name)
@@ -167,113 +141,133 @@ class Transaction:
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent."""
         for table in tables:
-            if table.name not in self._start.tables:
-                self._tables.setdefault(table.name, [])
+            if table.name not in self._start.folders:
+                self._folders.setdefault(table, [])
 
     def attach(self, table: Table, path: str) -> None:
         """Make existing Parquet data the first rows of an empty table, without copying it."""
-        if self._folders(table):
+        if self._folders_of(table):
             raise ValueError(f"{table.name} already has rows")
-        self._tables[table.name] = [self.store.files.qualified(path)]
+        if not self.store.files.exists(path):
+            raise FileNotFoundError(path)
+        self._folders[table] = [self.store.files.qualified(path)]
+
+    def append(self, table: Table, rows: DataFrame) -> int:
+        """Add rows to the table, and count them."""
+        return self._write(table, rows, "append")
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
-        return self._write(table, table.conform(rows), "append", keep=self._folders(table))
+    def append_split(self, rows: DataFrame, routes: dict[Table, Column]) -> DataFrame:
+        """Append each row to the first table whose condition it meets, if any, in a single pass.
 
-    def replace(self, table: Table, rows: DataFrame) -> Written:
-        return self._write(table, table.conform(rows), "rewrite", keep=[])
+        The rows are written as they are partitioned, with all their columns, and are returned as
+        read back, so that reporting on them does not compute them again.
+        """
+        folder = self._new_folder("append")
+        names = [F.when(condition, table.name) for table, condition in routes.items()]
+        routed = rows.withColumn("table", F.coalesce(*names, F.lit("none")))
+        order = [name for table in routes for name in table.sort_by]
+        routed.sortWithinPartitions("table", "log_date", *order).write.parquet(
+            folder, partitionBy=["table", "log_date"]
+        )
+        for table in routes:
+            self._add(table, folder)
+        return self.store.spark.read.schema(routed.schema).parquet(folder).select(*rows.columns)
+
+    def replace(self, table: Table, rows: DataFrame) -> int:
+        """Make ``rows`` the whole table, and count them."""
+        self._folders[table] = []
+        return self._write(table, rows, "rewrite")
 
     def replace_days(self, table: Table, days: Collection[date], rows: DataFrame | None = None) -> None:
         """Replace some days by ``rows``, or drop them. The other days' files stay as they are.
 
         Attached data is not laid out by day, so its other days are moved into day folders now.
         """
-        folders = self._folders(table)
-        keep = [folder for folder in folders if _day_of(folder) not in {None, *days}]
+        folders = self._folders_of(table)
+        attached = [folder for folder in folders if _is_attached(folder)]
+        self._folders[table] = [
+            folder for folder in folders if not _is_attached(folder) and _day_of(folder) not in days
+        ]
         parts = [] if rows is None else [table.conform(rows)]
-        if _attached(folders):
-            parts.append(self.store._read(table, _attached(folders)).where(~F.col("log_date").isin(*days)))
-        self._tables[table.name] = keep
+        if attached:
+            parts.append(self.store.read_folders(table, attached).where(~on_days(days)))
         if parts:
-            self._write(table, reduce(DataFrame.unionByName, parts), "rewrite", keep)
-
-    def record_changes(self, table: Table, changes: DataFrame) -> None:
-        """Upsert by writing just the changed keys; a row with a true ``deleted`` removes its key.
-
-        Readers pick the newest row of each key, so a small batch does not rewrite a large table.
-        """
-        deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
-        changes = table.conform(changes, deleted.alias("deleted"))
-        folders = self._folders(table)
-        if len(folders) < MAX_CHANGE_FOLDERS:
-            self._write(table, changes, "change", keep=folders)
-        else:
-            stored = self.read(table).withColumns({"deleted": F.lit(False), "age": F.lit(1)})
-            both = stored.unionByName(changes.withColumn("age", F.lit(0)))
-            place = F.row_number().over(Window.partitionBy(*table.key).orderBy("age"))
-            self.replace(table, both.withColumn("place", place).where("place = 1 AND NOT deleted"))
+            self._write(table, reduce(DataFrame.unionByName, parts), "rewrite")
 
     def commit(self) -> None:
-        """Publish the changes. Jobs that change different tables may commit side by side."""
-        if not self._tables and not self._marks:
-            return
+        """Publish the changes on top of whatever other jobs have committed in the meantime."""
         files = self.store.files
-        with _commit_lock:
-            while True:
-                contents = self._on_top_of(self.store._latest())
-                files.write_text(f"{self._pending}/{_CONTENTS}", json.dumps(vars(contents), indent=1))
-                if files.rename_if_absent(self._pending, f"{self.store.root}/{_commit_name(contents.number)}"):
-                    return
+        while self._folders or self._marks:
+            version = self._on_top_of(self.store.latest())
+            files.write_text(f"{self._pending}/{_VERSION_FILE}", json.dumps(asdict(version), indent=1))
+            if files.rename_if_absent(self._pending, f"{self.store.root}/{_commit_name(version.number)}"):
+                return
+        self.discard()
 
     def discard(self) -> None:
         """Remove the hidden folder that this transaction made."""
         self.store.files.remove(self._pending)
 
-    def _on_top_of(self, latest: _Contents) -> _Contents:
-        start = self._start
-        clashes = [name for name in self._tables if latest.tables.get(name, []) != start.tables.get(name, [])]
-        clashes += [name for name in self._marks if latest.marks.get(name) != start.marks.get(name)]
+    def _on_top_of(self, latest: Version) -> Version:
+        number = latest.number + 1
+        folders = dict(latest.folders)
+        clashes = [name for name in self._marks if latest.marks.get(name) != self.mark(name)]
+        for table, wanted in self._folders.items():
+            before, now = set(self._start.folders_of(table)), set(latest.folders_of(table))
+            dropped, added = before - set(wanted), set(wanted) - before
+            # Appends go side by side with anything, unless they could break the table's key.
+            if not dropped <= now or (table.key and now != before):
+                clashes.append(table.name)
+            published = {folder.replace(self._pending, _commit_name(number)) for folder in added}
+            folders[table.name] = sorted((now - dropped) | published)
         if clashes:
             raise ConflictError(f"changed by another job in the meantime: {', '.join(clashes)}")
-        number = latest.number + 1
-        changed = {
-            name: [folder.replace(_THIS_COMMIT, _commit_name(number)) for folder in folders]
-            for name, folders in self._tables.items()
-        }
-        return _Contents(number, latest.tables | changed, latest.marks | self._marks)
+        return Version(number, folders, latest.marks | self._marks)
+
+    def _folders_of(self, table: Table) -> list[str]:
+        return self._folders.get(table, self._start.folders_of(table))
 
-    def _folders(self, table: Table) -> list[str]:
-        return self._tables.get(table.name, self._start.tables.get(table.name, []))
+    def _new_folder(self, kind: str) -> str:
+        return f"{self._pending}/write={kind}-{next(self._write_numbers)}"
 
-    def _write(self, table: Table, rows: DataFrame, kind: str, keep: list[str]) -> Written:
-        folder = f"table={table.name}/write={kind}"
+    def _add(self, table: Table, folder: str) -> None:
+        if written := _data_folders(self.store.files, f"{folder}/table={table.name}"):
+            self._folders[table] = self._folders_of(table) + written
+
+    def _write(self, table: Table, rows: DataFrame, kind: str) -> int:
         partitions = ["log_date"] if table.by_day else []
-        if table.by_day:
-            # Rebalancing gives each day few files, and splits a heavy day over many tasks.
-            rows = rows.hint("rebalance", "log_date")
+        rows = table.conform(rows)
         counted = Observation()
-        rows = rows.observe(counted, F.count("*").alias("rows"))
+        rows = (gather_days(rows) if table.by_day else rows).observe(counted, F.count("*").alias("rows"))
         if partitions or table.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
-        rows.write.partitionBy(*partitions).parquet(f"{self._pending}/{folder}")
+        folder = self._new_folder(kind)
+        rows.write.parquet(f"{folder}/table={table.name}", partitionBy=partitions)
+        row_count = counted.get["rows"]
+        if row_count:
+            self._add(table, folder)
+        return row_count
+
 
-        written = Written(counted.get["rows"])
-        added = [folder] if written.row_count else []
-        if table.by_day:
-            days = [_day_of(path) for path in self.store.files.matching(f"{self._pending}/{folder}{_DAY}*")]
-            written = Written(written.row_count, tuple(days))
-            added = [f"{folder}{_DAY}{day}" for day in days]
-        self._tables[table.name] = keep + [f"{_THIS_COMMIT}/{name}" for name in added]
-        return written
+def gather_days(rows: DataFrame) -> DataFrame:
+    """Shuffle rows for writing: a day gets few files, and a heavy day is split over many tasks."""
+    return rows.hint("rebalance", "log_date")
 
 
 def _commit_name(number: int) -> str:
     return f"{_COMMIT}{number:010d}"
 
 
-def _attached(folders: list[str]) -> list[str]:
-    return [folder for folder in folders if not folder.startswith(_COMMIT)]
+def _is_attached(folder: str) -> bool:
+    return "/write=" not in folder
+
+
+def _day_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition(_DAY)[2])
 
 
-def _day_of(folder: str) -> date | None:
-    _, is_day, day = folder.rpartition(_DAY)
-    return date.fromisoformat(day) if is_day else None
+def _data_folders(files: FileSystem, table_folders: str) -> list[str]:
+    """The folders that hold Parquet files: those matching the glob, or their day folders."""
+    days = files.matching(f"{table_folders}{_DAY}*")
+    with_days = {folder.rpartition(_DAY)[0] for folder in days}
+    return days + [folder for folder in files.matching(table_folders) if folder not in with_days]

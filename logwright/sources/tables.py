@@ -2,11 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table's name, its columns with their Spark types, and its layout.
 
@@ -25,13 +24,13 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    def conform(self, rows: DataFrame, *extra: str | Column) -> DataFrame:
+    def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in order and type. A column that ``rows`` lacks is an error."""
-        return rows.select(*[F.col(name).cast(kind) for name, kind in self.columns.items()], *extra)
+        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()])
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items()]
-        return spark.range(1).select(*nulls).limit(0)
+        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
+        return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 # The keys of a raw log record, the first three of which are required.
@@ -119,6 +118,24 @@ SERVICE_HEALTH = Table(
 
 SUMMARIES = (DAILY_ERROR_COUNTS, ENDPOINT_LATENCY, SERVICE_HEALTH)
 
+# Tables derived from staging for a single purpose.
+DAILY_LATENCY_TOTALS = Table(
+    "daily_latency_totals",
+    {"endpoint": "string", "request_count": "bigint", "total_ms": "bigint", "log_date": "date"},
+    key=("endpoint", "log_date"),
+    by_day=True,
+)
+
+DAILY_LATENCY_SKETCHES = Table(
+    "daily_latency_sketches",
+    {"service": "string", "log_date": "date", "request_count": "bigint", "sketch": "binary"},
+    key=("service", "log_date"),
+)
+
+MESSAGE_FIELDS = Table("message_fields", {"id": "bigint", "field_name": "string", "field_value": "string"})
+
+LOG_SAMPLE = Table("log_sample", {**LOG_COLUMNS, "sample_weight": "int"})
+
 # Feeds: whole delivered files, shipped lines, and the calls made to the metric reads.
 LOG_FILES = Table(
     "log_files",
