@@ -24,24 +24,21 @@ BAD_QUARTER_MIN_ERRORS = 2
 BAD_QUARTER_ONE_IN = 4
 
 
-def bad_quarters(logs: DataFrame, *further_aggregates: Column) -> DataFrame:
-    """The quarter hours in which a service had a high error rate; ``quarter`` numbers them."""
+def is_bad_quarter() -> Column:
+    """Whether a quarter hour's ``total_requests`` and ``error_count`` show a high error rate."""
     errors = F.col("error_count")
-    return (
-        logs.groupBy("service", _quarter())
-        .agg(*traffic_counts(), *further_aggregates)
-        .where((errors >= BAD_QUARTER_MIN_ERRORS) & (errors * BAD_QUARTER_ONE_IN >= F.col("total_requests")))
-    )
+    return (errors >= BAD_QUARTER_MIN_ERRORS) & (errors * BAD_QUARTER_ONE_IN >= F.col("total_requests"))
 
 
-def incident_quarters(logs: DataFrame, *further_aggregates: Column) -> DataFrame:
-    """``bad_quarters``, where directly consecutive ones share their first as ``chain_start``."""
-    return with_chain_start(bad_quarters(logs, *further_aggregates), ["service"], "quarter", "quarter", max_gap=1)
+def bad_quarters(logs: DataFrame) -> DataFrame:
+    """The bad quarter hours of each service; ``quarter`` numbers them."""
+    return logs.groupBy("service", _quarter()).agg(*traffic_counts()).where(is_bad_quarter())
 
 
 def incident_windows(logs: DataFrame) -> DataFrame:
     """One row per unbroken stretch of bad quarter hours of a service."""
-    quarters = Lookup(incident_quarters(logs), "service", "quarter")
+    chained = with_chain_start(bad_quarters(logs), ["service"], "quarter", "quarter", max_gap=1)
+    quarters = Lookup(chained, "service", "quarter")
     incident = ["service", "chain_start"]
     sizes = quarters.table.groupBy(*incident).agg(
         F.max("quarter").alias("last_quarter"),

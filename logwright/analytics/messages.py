@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.functions import text
-from logwright.functions.binding import let
+from logwright.functions.arrays import last_per_key
 from logwright.functions.clock import logged_before, logged_from, utc_today
 from logwright.functions.outcomes import is_error
 from logwright.operators.ordering import number_rows
@@ -61,14 +61,5 @@ def message_fields(logs: DataFrame) -> DataFrame:
 
     Repeats are resolved inside the row, so nothing is shuffled.
     """
-
-    def as_pair(word: Column, place: Column) -> Column:
-        return F.struct(F.substring_index(word, "=", 1).alias("field_name"), place.alias("place"), word.alias("word"))
-
-    def last_of_each_name(pairs: Column) -> Column:
-        return F.filter(pairs, lambda pair, i: ~pair["field_name"].eqNullSafe(F.get(pairs, i + 1)["field_name"]))
-
-    by_name = F.sort_array(F.transform(text.name_value_words(F.col("message")), as_pair))
-    fields = logs.select("id", F.inline(let(by_name, last_of_each_name)))
-    value = F.substr(F.col("word"), F.length("field_name") + 2)
-    return fields.select("id", "field_name", value.alias("field_value"))
+    pairs = last_per_key(text.name_value_pairs(F.col("message")))
+    return logs.where(F.col("message").contains("=")).select("id", F.inline(pairs).alias("field_name", "field_value"))

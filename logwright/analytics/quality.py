@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from logwright.analytics.summaries import service_health
 from logwright.functions import json_text, record_fields
-from logwright.functions.binding import let
+from logwright.functions.arrays import last_per_key
 from logwright.functions.clock import MINUTE, SECOND, tick
-from logwright.functions.outcomes import STANDARD_LEVELS, is_error, is_success
+from logwright.functions.outcomes import has_standard_level, is_error, is_success
 from logwright.operators.percentiles import cumulative_counts, percentile
+from logwright.operators.validation import parsed_once
 from logwright.sources.tables import LENGTH_LIMITS, RECORD_KEYS, REQUIRED_COLUMNS
 
 
@@ -42,10 +43,9 @@ def check_constraints(logs: DataFrame) -> DataFrame:
 
 def raw_field_profile(lines: DataFrame) -> DataFrame:
     """The top-level keys and JSON types in shipped lines: schema drift, and what ingest drops."""
-    json_text.let_last_key_win(lines.sparkSession)
-    members = F.try_variant_get(json_text.sole_value(F.col("line_text")), "$", "map<string,variant>")
+    members = last_per_key(json_text.sole_members(json_text.mark_strings(F.col("line_text"))))
     return (
-        lines.select("shipped_at", F.explode(members).alias("field_name", "value"))
+        lines.select("shipped_at", F.inline(members).alias("field_name", "value"))
         .groupBy("field_name", json_text.json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("line_count"),
@@ -58,24 +58,21 @@ def raw_field_profile(lines: DataFrame) -> DataFrame:
 
 def timestamp_zone_audit(lines: DataFrame) -> DataFrame:
     """Per service and written zone offset, the lines that land on another day than they would in UTC."""
-    json_text.let_last_key_win(lines.sparkSession)
-    texts = let(
-        json_text.sole_value(F.col("line_text")),
-        lambda record: F.struct(*[json_text.string_member(record, key).alias(key) for key in ("service", "timestamp")]),
+    fields = json_text.sole_object(json_text.mark_strings(F.col("line_text")), ["service", "timestamp"])
+    timestamp = json_text.marked_string(F.col("fields.timestamp"))
+    records = lines.select(fields.alias("fields")).select(
+        json_text.marked_string(F.col("fields.service")).alias("service"),
+        record_fields.log_time(timestamp).alias("log_time"),
+        record_fields.zone_minutes(timestamp).alias("minutes"),
     )
-    written = F.struct(
-        record_fields.log_time(F.col("timestamp")).alias("log_time"),
-        record_fields.zone_minutes(F.col("timestamp")).alias("minutes"),
-    )
-    # Generators keep the filter below from parsing each line again.
-    records = lines.select(F.inline(F.array(texts))).select("service", F.inline(F.array(written)))
 
     minutes = F.col("minutes")
     is_shifted = F.to_date(F.col("log_time") - F.lit(MINUTE) * minutes) != F.to_date("log_time")
     sign = F.when(minutes < 0, "-").otherwise("+")
     offset = F.format_string("%s%02d:%02d", sign, F.floor(F.abs(minutes) / 60), F.abs(minutes) % 60)
     return (
-        records.dropna(subset=["service", "log_time"])
+        parsed_once(records)
+        .dropna(subset=["service", "log_time"])
         .groupBy("service", "minutes")
         .agg(
             F.when(minutes.isNull(), "none").otherwise(offset).alias("zone_offset"),
@@ -97,7 +94,7 @@ def outcome_overlap(logs: DataFrame) -> DataFrame:
         F.count_if(~error & success).alias("success_only"),
         F.count_if(error & success).alias("both_count"),
         F.count_if(~error & ~success).alias("neither_count"),
-        F.count_if(~F.col("log_level").isin(*STANDARD_LEVELS)).alias("odd_level_count"),
+        F.count_if(~has_standard_level()).alias("odd_level_count"),
     )
 
 

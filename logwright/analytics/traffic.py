@@ -7,7 +7,7 @@ from logwright.functions.clock import MILLISECOND, MINUTE, tick, tick_start, wee
 from logwright.functions.outcomes import is_error, percent, rounded_percent, traffic_counts
 from logwright.functions.rollup import mean_response_time, partial_totals, summed
 from logwright.operators.ordering import running
-from logwright.sources.tables import LOG_COLUMNS
+from logwright.sources.tables import RECORD_COLUMNS
 
 # A service's timeline is swept in pieces of 2**20 ms, about 17 minutes.
 _TIMELINE_CHUNK_BITS = 20
@@ -87,4 +87,4 @@ def weighted_sample(logs: DataFrame, one_in: int = 10) -> DataFrame:
     """
     is_drawn = F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0
     weight = F.when(is_error(), 1).otherwise(one_in).alias("sample_weight")
-    return logs.where(is_error() | is_drawn).select(*LOG_COLUMNS, weight)
+    return logs.where(is_error() | is_drawn).select("id", *RECORD_COLUMNS, weight)

@@ -1,102 +1,108 @@
-"""Strict JSON parsing: a text counts only if it is exactly one JSON value.
+"""Strict JSON reading on top of ``from_json``, which is lenient in two ways that matter for logs.
 
-Spark's parsers stop after the first value, so two records glued together would pass as one. The
-``sole_`` functions parse ``[<text>,<seal>]`` instead and accept the text if the seal comes second.
+It stops after the first value, so two records glued together would pass as one. The functions here
+parse ``[<text>,<seal>]`` instead, and accept the text only if the seal comes second.
+
+It also gives the same text for ``42`` and ``"42"``. Where that difference counts, ``mark_strings``
+is applied first.
 """
 
-import secrets
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logwright.functions.binding import let
+from logwright.functions.arrays import let
 
-# Random, so that no log text can imitate it.
-_SEAL = f"s{secrets.token_hex(6)}"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
+_SEAL = "~end-of-text~"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
-# JSON's types by the first character of a value; any other character starts a number.
-_TYPE_BY_FIRST_CHARACTER = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
+_STRING_MARK = " "
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+_KEY_OR_STRING_VALUE = rf'("{_REST_OF_STRING}\s*+:)|(")({_REST_OF_STRING})'
 
+# JSON's types by the first character of a marked value; any other character starts a number.
+_TYPE_BY_FIRST_CHARACTER = {_STRING_MARK: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
-def let_last_key_win(spark: SparkSession) -> None:
-    """Make a variant keep the last value of a repeated key; by default it refuses the text."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value."""
+    parsed = _parse_sealed(text, "string", f'"{_SEAL}"')
+    return _is_intact(parsed, lambda seal: seal).eqNullSafe(True)
 
-def sole_value(text: Column) -> Column:
-    """The text as a variant, null unless it is exactly one JSON value."""
 
-    def unseal(pair: Column) -> Column:
-        is_sealed = F.try_variant_get(pair, "$[1]", "string") == _SEAL
-        return F.when(is_sealed, F.try_variant_get(pair, "$[0]", "variant"))
+def sole_object(text: Column, keys: Sequence[str]) -> Column:
+    """The given keys as a struct of texts, null unless the text is exactly one JSON object.
 
-    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))), unseal)
+    A value that is no string becomes its JSON text, and of a repeated key the last value counts.
+    Select the result as a column of its own: generated code then parses each text once.
+    """
+    parsed = _parse_sealed(text, _struct_of_texts(keys), f'{{"{keys[0]}":"{_SEAL}"}}')
+    return _unseal(parsed, lambda seal: seal[keys[0]])
 
 
-def sole_array(text: Column) -> Column:
-    """The elements as variants, null unless the text is exactly one JSON array."""
-    return _sole(text, "array<variant>", f'["{_SEAL}"]', lambda seal: F.get(seal, 0).cast("string"))
+def sole_members(text: Column) -> Column:
+    """All members as ``(key, value)`` texts in order, null unless the text is exactly one JSON object."""
+    parsed = _parse_sealed(text, "map<string,string>", f'{{"":"{_SEAL}"}}')
+    return F.map_entries(let(parsed, lambda whole: _unseal(whole, lambda seal: seal[""])))
 
 
-def sole_object(text: Column, keys: Sequence[str]) -> Column:
-    """The given keys as a struct of texts, null unless the text is exactly one JSON object.
+def sole_array(text: Column, keys: Sequence[str]) -> Column:
+    """Each element's JSON ``text`` and, for an object, the ``fields`` that ``sole_object`` would give.
 
-    A value that is no string becomes its JSON text. Other keys are skipped without being decoded.
+    Null unless the text is exactly one JSON array. An array of nothing but objects is decoded in one
+    go. Any other element makes Spark give up on that, and the array is decoded element by element.
     """
-    return _sole(text, _text_struct(keys), f'{{"{keys[0]}":"{_SEAL}"}}', lambda seal: seal[keys[0]])
+    record = _struct_of_texts(keys)
 
+    def decode_one(element: Column, marked: Column) -> Column:
+        quoted = F.btrim(F.to_json(F.array(element)), F.lit("[]"))
+        own_text = F.when(marked.startswith(_STRING_MARK), quoted).otherwise(element)
+        return F.struct(own_text, F.when(marked.startswith("{"), F.from_json(element, record)))
 
-def objects_of_array(text: Column, elements: Column, keys: Sequence[str]) -> Column:
-    """What ``sole_object`` gives for each element, where ``elements`` is ``sole_array(text)``.
+    def decode(elements: Column, objects: Column) -> Column:
+        entries = f"array<struct<text:string,fields:{record}>>"
+        one_by_one = F.zip_with(elements, F.from_json(mark_strings(text), "array<string>"), decode_one).cast(entries)
+        return F.when(objects.isNull(), one_by_one).otherwise(F.arrays_zip(elements, objects).cast(entries))
 
-    An array of nothing but objects is decoded in one go. Any other element makes Spark give up on
-    the whole array, which is then decoded element by element.
-    """
-    record = _text_struct(keys)
-    one_by_one = F.zip_with(
-        elements,
-        F.from_json(text, "array<string>"),
-        lambda element, own_text: F.when(is_object(element), F.from_json(own_text, record)),
-    )
-    return F.when(F.forall(elements, is_object), F.from_json(text, f"array<{record}>")).otherwise(one_by_one)
+    def if_array(whole: Column) -> Column:
+        decoded = let(F.from_json(text, f"array<{record}>"), lambda objects: decode(whole[_SEAL][0], objects))
+        return F.when(_unseal(whole, lambda seal: F.get(seal, 0)).isNotNull(), decoded)
 
+    return let(_parse_sealed(text, "array<string>", f'["{_SEAL}"]'), if_array)
 
-def member(value: Column, key: str) -> Column:
-    """One member of a variant object: null if the key is absent, a JSON null if it says so."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
 
+def mark_strings(text: Column) -> Column:
+    """The same JSON with a blank at the start of each string value, where no other value has one."""
+    return F.regexp_replace(text, _KEY_OR_STRING_VALUE, f"$1$2{_STRING_MARK}$3")
 
-def string_member(value: Column, key: str) -> Column:
-    """One member of a variant object, null unless it is a JSON string."""
-    return F.when(json_type(member(value, key)) == "string", member(value, key).cast("string"))
 
-
-def is_object(value: Column) -> Column:
-    """Only an object can be cast to a struct; asking for a key that it lacks decodes nothing."""
-    return F.try_variant_get(value, "$", _text_struct([_SEAL])).isNotNull()
+def marked_string(value: Column) -> Column:
+    """A value read from marked JSON as it was written, null unless it is a string."""
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
 
 
 def json_type(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``; null for no value."""
-    types = F.create_map(*[F.lit(text) for pair in _TYPE_BY_FIRST_CHARACTER.items() for text in pair])
-    return F.when(value.isNotNull(), F.coalesce(types[F.substring(F.to_json(value), 1, 1)], F.lit("number")))
+    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``, for a value of marked JSON."""
+    name = F.when(value.isNull(), "null")
+    for first, type_name in _TYPE_BY_FIRST_CHARACTER.items():
+        name = name.when(value.startswith(first), type_name)
+    return name.otherwise("number")
 
 
-def _text_struct(keys: Sequence[str]) -> str:
+def _struct_of_texts(keys: Sequence[str]) -> str:
     return "struct<" + ",".join(f"`{key}`:string" for key in keys) + ">"
 
 
-def _sole(text: Column, value_type: str, seal: str, open_seal: Callable[[Column], Column]) -> Column:
-    def unseal(whole: Column) -> Column:
-        pair = whole[_SEAL]
-        return F.when(whole["broken"].isNull() & (open_seal(F.get(pair, 1)) == _SEAL), F.get(pair, 0))
-
+def _parse_sealed(text: Column, value_type: str, seal: str) -> Column:
     # The outer object gives Spark a place to flag a text that it could parse only in part.
     wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
-    return let(F.from_json(wrapped, f"{_SEAL} array<{value_type}>, broken string", _STRICT), unseal)
+    return F.from_json(wrapped, f"`{_SEAL}` array<{value_type}>, broken string", _STRICT)
+
+
+def _is_intact(parsed: Column, open_seal: Callable[[Column], Column]) -> Column:
+    return parsed["broken"].isNull() & (open_seal(F.get(parsed[_SEAL], 1)) == _SEAL)
+
+
+def _unseal(parsed: Column, open_seal: Callable[[Column], Column]) -> Column:
+    return F.when(_is_intact(parsed, open_seal), F.get(parsed[_SEAL], 0))

@@ -19,6 +19,10 @@ def is_success() -> Column:
     return F.col("log_level").isin(*SUCCESS_LEVELS) | answered_well
 
 
+def has_standard_level() -> Column:
+    return F.col("log_level").isin(*STANDARD_LEVELS)
+
+
 def has_endpoint() -> Column:
     return F.col("endpoint").isNotNull()
 

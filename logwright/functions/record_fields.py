@@ -29,4 +29,5 @@ def zone_minutes(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """A decimal number rounded half away from zero, if the result fits an int."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("decimal(18,0)").try_cast("int"))
+    rounded = F.coalesce(text.try_cast("int"), text.try_cast("decimal(18,0)").try_cast("int"))
+    return F.when(text.rlike(_NUMBER), rounded)

@@ -29,9 +29,14 @@ def signature(message: Column) -> Column:
     return mask_ids(F.regexp_extract(F.coalesce(message, F.lit("")), _FIRST_LINE, 0))
 
 
-def name_value_words(message: Column) -> Column:
-    """The ``name=value`` words of a message, in order."""
-    return F.regexp_extract_all(message, F.lit(_NAME_VALUE_WORD), 0)
+def name_value_pairs(message: Column) -> Column:
+    """The ``name=value`` words of a message as ``(key, value)`` structs, in order."""
+
+    def as_pair(word: Column) -> Column:
+        value = F.substr(word, F.instr(word, "=") + 1)
+        return F.struct(F.substring_index(word, "=", 1).alias("key"), value.alias("value"))
+
+    return F.transform(F.regexp_extract_all(message, F.lit(_NAME_VALUE_WORD), 0), as_pair)
 
 
 def digest(text: Column) -> Column:

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ log = logging.getLogger(__name__)
 
 _LAST_ID = "staging_logs.last_id"
 
-# What a parsed row says about its file; lines come from files that cannot fail as a whole.
-_FILE_COLUMNS = {"file_status": "string", "entry_count": "int"}
+
+class NothingLoadedError(RuntimeError):
+    """A load found no valid record in any new file."""
 
 
 @dataclass(frozen=True)
@@ -41,21 +43,34 @@ class LoadReport:
     def rejected_count(self) -> int:
         return sum(self.rejected_entries.values())
 
+    def require_rows(self) -> None:
+        """Fail unless the load added something, for callers that expect input on every run."""
+        if not self.ingested_count:
+            raise NothingLoadedError(f"nothing was loaded: {self}")
+
 
 def ingest_array_files(
-    store: Store, path: str, *, whole_files: bool = False, reload: bool = False, now: datetime | None = None
+    store: Store,
+    path: str,
+    *,
+    whole_files: bool = False,
+    announced: DataFrame | None = None,
+    reload: bool = False,
+    now: datetime | None = None,
 ) -> LoadReport:
     """Load files that each hold one JSON array of records.
 
-    A bad entry is quarantined and harms no other. With ``whole_files``, a file with an entry that
-    the table refuses is quarantined in one piece instead. Files that an earlier run loaded are
-    left out unless ``reload`` is set.
+    A bad entry is quarantined and harms no other. With ``whole_files``, an entry that the table
+    refuses takes the rest of its file to quarantine with it. An unreadable file is quarantined once,
+    and so is one that ``announced`` lists by its full URI in ``file_path`` but that is not there.
+    Files that an earlier run loaded are left out unless ``reload`` is set.
     """
 
     def parse(files: DataFrame) -> DataFrame:
-        return validation.parse_files(files.withColumn("source_file", F.col("file_path")), whole_files)
+        files = files.withColumn("source_file", F.col("file_path"))
+        return validation.parse_files(files, all_or_nothing_by=DELIVERY if whole_files else ())
 
-    return _load(store, path, landing.read_array_files, parse, reload, now)
+    return _load(store, path, partial(landing.read_array_files, announced=announced), parse, reload, now)
 
 
 def ingest_line_files(
@@ -73,23 +88,20 @@ def report_deliveries(spark: SparkSession, path: str, announced: DataFrame | Non
     Its other columns are passed on, and a file that is not there is reported as missing.
     ``exit_code`` is 1 for a file that would add no row.
     """
-    report = _per_file(validation.parse_files(landing.read_array_files(spark, path))).drop("modified_at")
+    report = _per_file(validation.parse_files(landing.read_array_files(spark, path, announced))).drop("modified_at")
     if announced is not None:
-        absent = {"file_status": validation.MISSING, "found_count": 0, "ingested_count": 0, "skipped_count": 0}
-        report = announced.join(report, "file_path", "full").fillna(absent)
+        report = announced.join(report, "file_path", "right")
     return report.withColumn("exit_code", (F.col("ingested_count") == 0).cast("int"))
 
 
 def stage(transaction: Transaction, parsed: DataFrame, now: datetime) -> tuple[LoadReport, DataFrame]:
     """Append parsed rows to staging or quarantine. Returns a report and the rows as read back."""
-    declared = STAGING.columns | _FILE_COLUMNS
-    absent = {name: F.lit(None).cast(kind) for name, kind in declared.items() if name not in parsed.columns}
+    absent = {name: F.lit(None).cast(kind) for name, kind in STAGING.columns.items() if name not in parsed.columns}
     # Ids are given after the last shuffle, where a retried task cannot repeat another task's ids.
     new_id = F.monotonically_increasing_id() + (last_id(transaction) + 1)
     rows = gather_days(parsed).withColumns(absent | {"id": new_id, "ingestion_time": wall_time(now)})
 
-    reason, status = F.col("reason"), F.col("file_status")
-    entry_reason = F.when(~reason.eqNullSafe(status), reason)
+    reason, entry_reason, status = F.col("reason"), validation.entry_reason(), F.col("file_status")
     seen = Observation()
     rows = rows.observe(
         seen,
@@ -166,17 +178,7 @@ def _read_unloaded(transaction: Transaction, path: str, read: landing.Reader) ->
 
 
 def _per_file(parsed: DataFrame) -> DataFrame:
-    status = F.coalesce("file_status", F.lit(validation.READ)).alias("file_status")
-    files = parsed.groupBy(*DELIVERY, status).agg(
-        F.max("entry_count").alias("entry_count"),
-        F.count_if(F.col("file_status").isNull()).alias("line_count"),
-        F.count("log_date").alias("ingested_count"),
-    )
-    found = F.coalesce("entry_count", "line_count")
-    return files.select(
-        *DELIVERY,
-        "file_status",
-        found.alias("found_count"),
-        "ingested_count",
-        (found - F.col("ingested_count")).alias("skipped_count"),
+    ingested, skipped = F.count("log_date"), F.count(validation.entry_reason())
+    return parsed.groupBy(*DELIVERY, "file_status").agg(
+        (ingested + skipped).alias("found_count"), ingested.alias("ingested_count"), skipped.alias("skipped_count")
     )

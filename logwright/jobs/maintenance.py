@@ -3,7 +3,7 @@
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logwright.analytics import duplicates
@@ -46,6 +46,14 @@ def archive_old_staging(store: Store, retention_days: int = 30, today: date | No
     return moved
 
 
+def inventory(store: Store) -> DataFrame:
+    """Per day, the rows and the range of ids that staging and the archive hold."""
+    staged = store.read(STAGING).withColumn("stored_in", F.lit("staging"))
+    archived = store.read(ARCHIVE).withColumn("stored_in", F.lit("archive"))
+    days = staged.unionByName(archived).groupBy("log_date", "stored_in")
+    return days.agg(F.count("*").alias("row_count"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+
+
 def compact(store: Store, table: Table = STAGING, min_folders: int = 8) -> int:
     """Rewrite what many small appends left in at least ``min_folders`` folders; count those folders.
 

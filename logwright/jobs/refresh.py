@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.analytics import sketches, summaries
@@ -50,6 +51,12 @@ class RefreshReport:
         return self.written_count + self.kept_count
 
 
+def tabulate(spark: SparkSession, reports: Sequence[RefreshReport]) -> DataFrame:
+    """One row per report, for a run log."""
+    columns = ["table_name", "inserted_count", "replaced_count", "written_count", "kept_count", "final_count"]
+    return spark.createDataFrame(pa.table({name: [getattr(report, name) for report in reports] for name in columns}))
+
+
 def refresh_summaries(
     store: Store, tables: Sequence[Table] = SUMMARIES, now: datetime | None = None
 ) -> list[RefreshReport]:

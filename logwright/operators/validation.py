@@ -1,20 +1,20 @@
 """From raw JSON to typed log records, each with the reason why it is rejected, if it is.
 
-Both parsers add the seven record columns, ``log_date``, ``reason`` and, for a rejected record,
-``raw_text``. They need no shuffle and work on streams too.
+Both parsers add the seven record columns, ``log_date``, ``reason``, ``file_status`` and, for what is
+rejected, ``raw_text``. They need no shuffle and work on streams too.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwright.functions import json_text, record_fields
-from logwright.functions.binding import let
 from logwright.sources.tables import LENGTH_LIMITS, RECORD_KEYS, REQUIRED_KEYS
 
-# Why a record is rejected; the first that applies is given.
+# Why an entry is rejected; the first that applies is given.
 INVALID_JSON = "invalid_json"
 NOT_AN_OBJECT = "not_an_object"
 MISSING_REQUIRED = "missing_required"
@@ -22,51 +22,65 @@ BAD_TIMESTAMP = "bad_timestamp"
 NULL_REQUIRED = "null_required"
 TOO_LONG = "too_long"
 BAD_NUMBER = "bad_number"
-REASONS = (INVALID_JSON, NOT_AN_OBJECT, MISSING_REQUIRED, BAD_TIMESTAMP, NULL_REQUIRED, TOO_LONG, BAD_NUMBER)
-
-# What became of a file.
+FILE_REFUSED = "file_refused"
+REASONS = (
+    INVALID_JSON,
+    NOT_AN_OBJECT,
+    MISSING_REQUIRED,
+    BAD_TIMESTAMP,
+    NULL_REQUIRED,
+    TOO_LONG,
+    BAD_NUMBER,
+    FILE_REFUSED,
+)
+
+# Whether a file could be read, or why not.
 READ = "read"
 MISSING = "missing"
 ROOT_NOT_LIST = "root_not_list"
-REFUSED = "refused"
-FILE_FAULTS = (MISSING, INVALID_JSON, ROOT_NOT_LIST, REFUSED)
+FILE_FAULTS = (MISSING, INVALID_JSON, ROOT_NOT_LIST)
 
 _NUMBER_KEYS = ("response_time_ms", "status_code")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse ``line_text``, which must be exactly one record. One row per line."""
-    json_text.let_last_key_win(lines.sparkSession)
-    text = F.col("line_text")
-    record = let(
-        json_text.sole_object(text, RECORD_KEYS), lambda fields: _checked(fields, json_text.sole_value(text))
+    entries = lines.withColumnRenamed("line_text", "raw_text").withColumns(
+        {"file_status": F.lit(READ), "fields": json_text.sole_object(F.col("raw_text"), RECORD_KEYS)}
     )
-    # Catalyst would copy a projected parse into every later filter; it cannot enter a generator.
-    return _finish(lines.select("*", F.inline(F.array(record))), raw_text=text).drop("line_text")
+    return _finish(_validate(entries), F.col("reason"))
 
 
-def parse_files(files: DataFrame, whole_files: bool = False) -> DataFrame:
+def parse_files(files: DataFrame, all_or_nothing_by: Sequence[str] = ()) -> DataFrame:
     """Parse ``file_text``, which must be exactly one array of records.
 
-    One row per element, with ``file_status`` and its place ``entry_no``, counted from 1. A file
-    that gives no elements keeps one row with a null ``entry_no``; unless the array is merely empty,
-    the status is that row's reason. With ``whole_files``, an element that the table would refuse
-    makes its file ``refused``.
+    One row per element, with its place ``entry_no``, counted from 1. A file that gives no elements
+    keeps one row with a null ``entry_no``; unless the array is merely empty, the file's status is
+    that row's reason.
+
+    Given the columns that identify a file as ``all_or_nothing_by``, an element that the table would
+    refuse gets the rest of its file rejected too. That takes one shuffle by file.
     """
-    json_text.let_last_key_win(files.sparkSession)
-    text = F.col("file_text")
-    passed_on = [name for name in files.columns if name != "file_text"]
-    opened = let(json_text.sole_array(text), lambda elements: _opened(text, elements, whole_files))
-    is_read = F.col("file_status") == READ
+    text, elements, status = F.col("file_text"), F.col("elements"), F.col("file_status")
+    opened = files.withColumn("elements", json_text.sole_array(text, RECORD_KEYS)).withColumn(
+        "file_status",
+        F.when(elements.isNotNull(), READ)
+        .when(text.isNull(), MISSING)
+        .when(json_text.is_json(text), ROOT_NOT_LIST)
+        .otherwise(INVALID_JSON),
+    )
+    raw_text = F.when(status == READ, F.coalesce("entry.text", F.lit("null"))).otherwise(text)
     entries = (
-        files.select("*", F.inline(F.array(opened)))
-        .select(*passed_on, "file_status", "entry_count", "records", F.when(~is_read, text).alias("bad_file"))
-        .select("*", F.posexplode_outer(F.when(is_read, F.col("records"))).alias("place", "record"))
-        .select(*passed_on, "file_status", "entry_count", "bad_file", "place", "record.*")
-        .withColumn("entry_no", F.col("place") + 1)
-        .withColumn("reason", F.when(is_read, F.col("reason")).otherwise(F.col("file_status")))
+        opened.withColumn("file_text", F.when(elements.isNull(), text))
+        .select("*", F.posexplode_outer(elements).alias("entry_no", "entry"))
+        .withColumns({"entry_no": F.col("entry_no") + 1, "raw_text": raw_text, "fields": F.col("entry.fields")})
+        .drop("file_text", "elements", "entry")
     )
-    return _finish(entries, raw_text=F.coalesce("bad_entry", "bad_file")).drop("place", "bad_entry", "bad_file")
+    reason = F.col("reason")
+    if all_or_nothing_by:
+        is_refused = F.bool_or(_voids_its_file()).over(Window.partitionBy(*all_or_nothing_by))
+        reason = F.coalesce(reason, F.when(is_refused, FILE_REFUSED))
+    return _finish(_validate(entries), F.when(status != READ, status).when(F.col("entry_no").isNotNull(), reason))
 
 
 def is_valid() -> Column:
@@ -74,74 +88,62 @@ def is_valid() -> Column:
     return F.col("log_time").isNotNull() & F.col("reason").isNull()
 
 
-def _finish(parsed: DataFrame, raw_text: Column) -> DataFrame:
-    return parsed.withColumns(
-        {
-            "log_date": F.when(is_valid(), F.to_date("log_time")),
-            "raw_text": F.when(F.col("reason").isNotNull(), raw_text),
-        }
-    )
+def entry_reason() -> Column:
+    """Why a parsed row is rejected, unless it stands for a whole unreadable file."""
+    return F.when(F.col("file_status") == READ, F.col("reason"))
 
 
-def _opened(text: Column, elements: Column, whole_files: bool) -> Column:
-    """A file's checked ``records``, their ``entry_count`` and its ``file_status``."""
+def parsed_once(rows: DataFrame) -> DataFrame:
+    """The same rows behind a generator. Catalyst would otherwise copy the parse into later filters."""
+    return rows.select(F.inline(F.array(F.struct("*"))))
 
-    def check_entry(fields: Column, element: Column) -> Column:
-        return let(
-            _checked(fields, element),
-            lambda record: record.withField("bad_entry", F.when(record["reason"].isNotNull(), F.to_json(element))),
-        )
 
-    def describe(records: Column) -> Column:
-        is_refused = F.exists(records, _voids_its_file) if whole_files else F.lit(False)
-        status = (
-            F.when(records.isNotNull(), F.when(is_refused, REFUSED).otherwise(READ))
-            .when(text.isNull(), MISSING)
-            .when(json_text.sole_value(text).isNull(), INVALID_JSON)
-            .otherwise(ROOT_NOT_LIST)
-        )
-        return F.struct(
-            records.alias("records"), F.array_size(records).alias("entry_count"), status.alias("file_status")
-        )
+def _validate(entries: DataFrame) -> DataFrame:
+    """Turn the ``fields`` found in ``raw_text`` into the record columns and ``reason``."""
+    fields = F.col("fields")
+    record = {
+        "log_time": record_fields.log_time(fields["timestamp"]),
+        "service": fields["service"],
+        "log_level": fields["level"],
+        "endpoint": fields["endpoint"],
+        **{key: record_fields.whole_number(fields[key]) for key in _NUMBER_KEYS},
+        "message": fields["message"],
+    }
+    return entries.withColumns(record).withColumn("reason", _reason(F.col("raw_text"), fields)).drop("fields")
 
-    return let(F.zip_with(json_text.objects_of_array(text, elements, RECORD_KEYS), elements, check_entry), describe)
 
+def _reason(text: Column, fields: Column) -> Column:
+    """Only faulty entries have their text read again, to tell one fault from another."""
+    lacks_value = reduce(or_, [fields[key].isNull() for key in REQUIRED_KEYS])
+    lacks_key = F.size(F.array_except(F.lit(list(REQUIRED_KEYS)), F.json_object_keys(text))) > 0
+    too_long = [F.length(name) > limit for name, limit in LENGTH_LIMITS.items()]
+    not_numeric = [fields[key].isNotNull() & F.col(key).isNull() for key in _NUMBER_KEYS]
+    return (
+        F.when(fields.isNull(), F.when(json_text.is_json(text), NOT_AN_OBJECT).otherwise(INVALID_JSON))
+        .when(lacks_value & lacks_key, MISSING_REQUIRED)
+        .when(F.col("log_time").isNull(), BAD_TIMESTAMP)
+        .when(lacks_value, NULL_REQUIRED)
+        .when(reduce(or_, too_long), TOO_LONG)
+        .when(reduce(or_, not_numeric), BAD_NUMBER)
+    )
 
-def _voids_its_file(record: Column) -> Column:
-    """Whether an element makes a whole-file load give up on its file.
+
+def _voids_its_file() -> Column:
+    """Whether an element makes an all-or-nothing load give up on its file.
 
     Such a load skips what is plainly no record: strings, arrays, and objects without the required
     keys or a timestamp. A record that breaks the table's constraints, or a bare number, boolean or
     null, means that the file's writer is broken.
     """
-    reason = record["reason"]
-    is_bare_scalar = (reason == NOT_AN_OBJECT) & ~F.substring(record["bad_entry"], 1, 1).isin('"', "[")
+    reason = F.col("reason")
+    is_bare_scalar = (reason == NOT_AN_OBJECT) & ~F.substring("raw_text", 1, 1).isin('"', "[")
     return reason.isin(NULL_REQUIRED, TOO_LONG, BAD_NUMBER) | is_bare_scalar
 
 
-def _checked(fields: Column, value: Column) -> Column:
-    """The typed record and its ``reason``, from the texts of its fields."""
-    record = F.struct(
-        record_fields.log_time(fields["timestamp"]).alias("log_time"),
-        fields["service"].alias("service"),
-        fields["level"].alias("log_level"),
-        fields["endpoint"].alias("endpoint"),
-        *[record_fields.whole_number(fields[key]).alias(key) for key in _NUMBER_KEYS],
-        fields["message"].alias("message"),
-    )
-    return let(record, lambda typed: typed.withField("reason", _reason(fields, typed, value)))
-
-
-def _reason(fields: Column, typed: Column, value: Column) -> Column:
-    """Only faulty records evaluate the variant ``value``, which tells an absent key from a null."""
-    absent = [fields[key].isNull() & json_text.member(value, key).isNull() for key in REQUIRED_KEYS]
-    too_long = [F.length(typed[name]) > limit for name, limit in LENGTH_LIMITS.items()]
-    not_numeric = [fields[key].isNotNull() & typed[key].isNull() for key in _NUMBER_KEYS]
-    return (
-        F.when(fields.isNull(), F.when(value.isNull(), INVALID_JSON).otherwise(NOT_AN_OBJECT))
-        .when(reduce(or_, absent), MISSING_REQUIRED)
-        .when(typed["log_time"].isNull(), BAD_TIMESTAMP)
-        .when(typed["service"].isNull() | typed["log_level"].isNull(), NULL_REQUIRED)
-        .when(reduce(or_, too_long), TOO_LONG)
-        .when(reduce(or_, not_numeric), BAD_NUMBER)
+def _finish(entries: DataFrame, reason: Column) -> DataFrame:
+    return parsed_once(entries.withColumn("reason", reason)).withColumns(
+        {
+            "log_date": F.when(is_valid(), F.to_date("log_time")),
+            "raw_text": F.when(F.col("reason").isNotNull(), F.col("raw_text")),
+        }
     )

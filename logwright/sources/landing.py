@@ -9,10 +9,10 @@ an underscore, then rename them.
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwright.sources.filesystem import input_files
 from logwright.sources.tables import LOG_LINES
 
 DELIVERY = ["file_path", "modified_at"]
@@ -34,15 +34,15 @@ def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
     return _listing(spark, path).select(*_delivery_columns())
 
 
-def read_array_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """One row per file, its whole content in ``file_text``.
+def read_array_files(spark: SparkSession, path: str, announced: DataFrame | None = None, **options: str) -> DataFrame:
+    """One row per file, its whole content in ``file_text``; null if it is ``announced`` but not there.
 
     A JSON array cannot be split, so each file is parsed by one task and must fit its memory. Feeds
     with very large files should deliver one record per line instead.
     """
     texts = spark.read.options(**_WHOLE_TREE, **options).text(path, wholetext=True)
     files = texts.select(*_delivery_columns(), F.col("value").alias("file_text"))
-    return files.unionByName(_zero_byte_files(_listing(spark, path, **options)))
+    return files.unionByName(_files_without_content(_listing(spark, path), announced))
 
 
 def read_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -93,16 +93,21 @@ def _delivery_columns() -> list[Column]:
     ]
 
 
-def _listing(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    return spark.read.format("binaryFile").options(**_WHOLE_TREE, **options).load(path)
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").options(**_WHOLE_TREE).load(path)
 
 
-def _zero_byte_files(listing: DataFrame) -> DataFrame:
+def _files_without_content(listing: DataFrame, announced: DataFrame | None) -> DataFrame:
     """Spark lists zero-byte files but never scans them, which would hide a failed delivery."""
-    uris = pa.table({"uri": pa.array(listing.inputFiles(), pa.string())})
-    listed = listing.sparkSession.createDataFrame(uris).select(_plain_uri(F.col("uri")).alias("file_path"))
-    return listed.join(listing.select(*_delivery_columns()), "file_path", "left_anti").withColumns(
-        {"modified_at": F.timestamp_seconds(F.lit(_UNKNOWN_SECOND)), "file_text": F.lit("")}
+    known = input_files(listing).select(_plain_uri(F.col("uri")).alias("file_path"), F.lit("").alias("file_text"))
+    if announced is not None:
+        known = known.unionByName(announced.select("file_path"), allowMissingColumns=True)
+    named = known.unionByName(listing.select(*_delivery_columns()), allowMissingColumns=True)
+    files = named.groupBy("file_path").agg(F.count("file_text").alias("listed"), F.count("modified_at").alias("scanned"))
+    return files.where(F.col("scanned") == 0).select(
+        "file_path",
+        F.timestamp_seconds(F.lit(_UNKNOWN_SECOND)).alias("modified_at"),
+        F.when(F.col("listed") > 0, "").alias("file_text"),
     )
 
 

@@ -69,6 +69,10 @@ class Store:
         appends = f"{self.root}/{_COMMIT}*/write=append-*/table={table.name}"
         return reader.parquet(appends).select(*table.columns)
 
+    def checkpoint_folder(self, stream_name: str) -> str:
+        """Where a stream that writes to this store keeps its progress."""
+        return f"{self.root}/_checkpoints/{stream_name}"
+
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Collect changes and commit them when the block ends without an error."""

@@ -134,7 +134,7 @@ DAILY_LATENCY_SKETCHES = Table(
 
 MESSAGE_FIELDS = Table("message_fields", {"id": "bigint", "field_name": "string", "field_value": "string"})
 
-LOG_SAMPLE = Table("log_sample", {**LOG_COLUMNS, "sample_weight": "int"})
+LOG_SAMPLE = Table("log_sample", {"id": "bigint", **RECORD_COLUMNS, "sample_weight": "int"})
 
 # Feeds: whole delivered files, shipped lines, and the calls made to the metric reads.
 LOG_FILES = Table(

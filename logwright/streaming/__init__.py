@@ -1,5 +1,10 @@
 """Structured Streaming jobs that keep tables of a store current.
 
+Each job takes a streaming DataFrame and a store, and returns the started query. By default it works
+off the input that is there and stops; given ``every``, it keeps running.
+
 No job uses a watermark: a late row counts like any other, so the tables do not depend on arrival
-order, batch boundaries or restarts.
+order, batch boundaries or restarts. Spark's state store could then never let go of a key, so it is
+used only for one row per service and day. State that grows with the traffic lives in the store's
+tables instead, of which a batch reads only what it can change.
 """
