@@ -1,10 +1,10 @@
 """Records and files that arrived more than once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwright.functions.clock import on_days
-from logwright.functions.text import digest
+from logwright.functions.text import digest, fingerprint
 from logwright.operators import validation
 from logwright.operators.lookup import Lookup
 from logwright.session import materialize, materialize_and_measure
@@ -50,29 +50,22 @@ def redelivered_files(files: DataFrame) -> DataFrame:
 def reconcile_files(files: DataFrame, logs: DataFrame) -> DataFrame:
     """For each delivered file, how many of its valid records staging holds already.
 
-    Only the days that the files mention are read from staging, and records travel as digests.
+    Only the days that the files mention are read from staging, and records travel as fingerprints.
     """
+    record = fingerprint(*RECORD_COLUMNS)
     entries = validation.parse_files(files.select("file_id", "file_text")).select(
-        "file_id", "log_date", F.when(validation.is_valid(), _record_digest()).alias("digest")
+        "file_id", "log_date", F.when(validation.is_valid(), record).alias("record")
     )
     entries, found = materialize_and_measure(entries, days=F.collect_set("log_date"))
-    staged = logs.where(on_days(found["days"])).select(_record_digest().alias("digest"))
-
-    sides = staged.withColumn("is_staged", F.lit(True)).union(entries.select("digest", F.lit(False)))
+    staged = logs.where(on_days(found["days"])).select(record.alias("record"), F.lit(True).alias("is_staged"))
     on_both_sides = (
-        sides.groupBy("digest")
+        staged.union(entries.select("record", F.lit(False)))
+        .groupBy("record")
         .agg(F.bool_or("is_staged").alias("is_staged"), F.bool_or(~F.col("is_staged")).alias("is_delivered"))
         .where("is_staged AND is_delivered")
     )
-    checked = Lookup(on_both_sides.drop("is_delivered"), "digest").join(entries, spread_by="file_id")
+    checked = Lookup(on_both_sides.drop("is_delivered"), "record").join(entries, spread_by="file_id")
     counts = checked.groupBy("file_id").agg(
-        F.count("digest").alias("valid_count"), F.count("is_staged").alias("staged_count")
+        F.count("record").alias("valid_count"), F.count("is_staged").alias("staged_count")
     )
     return counts.withColumn("missing_count", F.col("valid_count") - F.col("staged_count"))
-
-
-def _record_digest() -> Column:
-    """Each field is preceded by its length, so that no two different records give the same text."""
-    texts = [F.col(name).cast("string") for name in RECORD_COLUMNS]
-    parts = [part for text in texts for part in (F.coalesce(F.octet_length(text), F.lit(-1)), text)]
-    return digest(F.concat_ws(":", *parts))

@@ -10,6 +10,7 @@ from logwright.functions.arrays import last_per_key
 from logwright.functions.clock import logged_before, logged_from, utc_today
 from logwright.functions.outcomes import is_error
 from logwright.operators.ordering import number_rows
+from logwright.session import materialize
 from logwright.sources.tables import RECORD_COLUMNS
 
 
@@ -30,7 +31,8 @@ def search_logs(
         rows = rows.where(logged_before(end))
     if containing:
         rows = rows.where(text.contains_ignoring_case(F.col("message"), containing))
-    return number_rows(rows.select("id", *RECORD_COLUMNS), F.desc("log_time"), F.desc("id"))
+    # Sorting samples its input first, which would run the search a second time.
+    return number_rows(materialize(rows.select("id", *RECORD_COLUMNS)), F.desc("log_time"), F.desc("id"))
 
 
 def error_signatures(logs: DataFrame, today: date | None = None, new_for_days: int = 7) -> DataFrame:

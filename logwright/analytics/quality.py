@@ -19,28 +19,32 @@ def check_constraints(logs: DataFrame) -> DataFrame:
     """One row per constraint of the staging table, none of which Parquet enforces."""
     broken = {f"{name}_not_null": F.col(name).isNull() for name in REQUIRED_COLUMNS}
     broken |= {f"{name}_length": F.length(name) > limit for name, limit in LENGTH_LIMITS.items()}
-    faults = F.array_compact(F.array(*[F.when(condition, name) for name, condition in broken.items()]))
-    in_rows = logs.select(F.explode(faults).alias("constraint_name"), "id", F.lit(1).alias("rows"))
-
-    is_ambiguous = F.col("id").isNull() | (F.col("rows") > 1)
-    per_id = logs.groupBy("id").agg(F.count("*").alias("rows"))
-    per_id = per_id.withColumns({"constraint_name": F.when(is_ambiguous, "id_unique"), "checked": F.col("rows")})
-
-    verdicts = []
-    for name in ["id_unique", *broken]:
-        is_violation = F.col("constraint_name") == name
-        verdicts.append(
-            F.struct(
-                F.lit(name).alias("constraint_name"),
-                F.coalesce(F.sum("checked"), F.lit(0)).alias("checked_count"),
-                F.coalesce(F.sum(F.when(is_violation, F.col("rows"))), F.lit(0)).alias("violation_count"),
-                F.min(F.when(is_violation, F.col("id"))).alias("first_id"),
-            )
+    findings = logs.select("id", F.lit(1).alias("checked"), *[holds.cast("int").alias(name) for name, holds in broken.items()])
+    findings = findings.unionByName(_ambiguous_ids(logs).withColumnRenamed("count", "id_unique"), allowMissingColumns=True)
+    verdicts = [
+        F.struct(
+            F.lit(name).alias("constraint_name"),
+            F.count("checked").alias("checked_count"),
+            F.coalesce(F.sum(name), F.lit(0)).alias("violation_count"),
+            F.min(F.when(F.col(name) > 0, F.col("id"))).alias("first_id"),
         )
-    findings = per_id.unionByName(in_rows, allowMissingColumns=True)
+        for name in ["id_unique", *broken]
+    ]
     return findings.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
 
 
+def _ambiguous_ids(logs: DataFrame) -> DataFrame:
+    """The ids that are null or repeated, each with its ``count``.
+
+    A first pass packs 64 neighbouring ids into one word. Only if a word has fewer bits than rows
+    are the ids themselves shuffled.
+    """
+    bits = F.bit_count(F.bit_or(F.expr("shiftleft(1L, CAST(id & 63 AS int))")))
+    words = logs.groupBy(F.shiftright("id", 6)).agg(F.count("*").eqNullSafe(bits).alias("is_sound"))
+    ambiguous = logs.groupBy("id").count().where(F.col("id").isNull() | (F.col("count") > 1))
+    return ambiguous if words.where("NOT is_sound").count() else ambiguous.limit(0)
+
+
 def raw_field_profile(lines: DataFrame) -> DataFrame:
     """The top-level keys and JSON types in shipped lines: schema drift, and what ingest drops."""
     members = last_per_key(json_text.sole_members(json_text.mark_strings(F.col("line_text"))))

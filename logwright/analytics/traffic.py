@@ -6,12 +6,9 @@ from pyspark.sql import functions as F
 from logwright.functions.clock import MILLISECOND, MINUTE, tick, tick_start, week_start
 from logwright.functions.outcomes import is_error, percent, rounded_percent, traffic_counts
 from logwright.functions.rollup import mean_response_time, partial_totals, summed
-from logwright.operators.ordering import running
+from logwright.operators.intervals import sweep
 from logwright.sources.tables import RECORD_COLUMNS
 
-# A service's timeline is swept in pieces of 2**20 ms, about 17 minutes.
-_TIMELINE_CHUNK_BITS = 20
-
 
 def health_rollup(logs: DataFrame) -> DataFrame:
     """Service health by service and week, by service, by week and overall, told apart by ``grain``."""
@@ -57,26 +54,16 @@ def hourly_load_profile(logs: DataFrame) -> DataFrame:
 
 def peak_concurrency(logs: DataFrame) -> DataFrame:
     """The most requests that each service had in flight at once, when, and how long it was busy."""
+    start = tick("log_time", MILLISECOND)
     requests = logs.where(F.col("response_time_ms") > 0).select(
-        "service", tick("log_time", MILLISECOND).alias("start"), "response_time_ms"
-    )
-    ends = F.posexplode(F.array("start", F.col("start") + F.col("response_time_ms"))).alias("is_end", "at")
-    changes = (
-        requests.select("service", ends)
-        .groupBy("service", "at")
-        .agg(F.sum(1 - 2 * F.col("is_end")).alias("change"), F.sum("is_end").alias("ended"))
+        "service", start.alias("start"), (start + F.col("response_time_ms")).alias("end")
     )
-    timeline = running(changes, ["service"], "at", {"change": F.sum, "ended": F.sum}, _TIMELINE_CHUNK_BITS)
-
-    after = F.col("change_so_far")
-    before = after - F.col("change")
-    # Busy time is the sum of the instants at which work ceases, less those at which it resumes.
-    busy = F.sum(F.col("at").cast("decimal(20,0)") * ((after == 0).cast("int") - (before == 0).cast("int")))
-    return timeline.groupBy("service").agg(
-        F.max("ended_overall").alias("request_count"),
-        F.max(after).alias("peak_in_flight"),
-        tick_start(F.min_by("at", F.struct(-after, "at")), MILLISECOND).alias("peak_at"),
-        busy.cast("bigint").alias("busy_ms"),
+    return sweep(requests, ["service"], "start", "end").select(
+        "service",
+        F.col("interval_count").alias("request_count"),
+        F.col("peak").alias("peak_in_flight"),
+        tick_start(F.col("peak_at"), MILLISECOND).alias("peak_at"),
+        F.col("covered").alias("busy_ms"),
     )
 
 

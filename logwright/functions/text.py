@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Possessive quantifiers and look-behinds keep these linear on 30 KB stack traces.
 _NUMERIC_SEGMENT = r"(?<![^/])[0-9]++(?![^/])"
 _FIRST_LINE = r"\A[^\r\n]*+"
-_RUN_WITH_DIGIT = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
+_RUN_WITH_DIGIT = r"(?<!\p{Alnum})\p{Alpha}*+[0-9]\p{Alnum}*+"
 _NAME_VALUE_WORD = r"(?<![^ \t\r\n])[A-Za-z_][A-Za-z0-9_]*+=[^ \t\r\n]*+"
 
 
@@ -44,6 +44,13 @@ def digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def fingerprint(*values: str | Column) -> Column:
+    """128 bits that stand for the values. Not cryptographic, but cheap enough for every log row."""
+    # The hash skips nulls, so it is told where they are.
+    nulls = [F.isnull(value) for value in values]
+    return F.struct(*[F.xxhash64(F.lit(half), *nulls, *values).alias(half) for half in ("high", "low")])
+
+
 def equal_if_given(**wanted: str | None) -> Column:
     """Whether the named columns have the wanted texts; ``None`` or an empty text asks for nothing."""
     return reduce(and_, [F.col(name) == text for name, text in wanted.items() if text], F.lit(True))

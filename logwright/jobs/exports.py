@@ -10,19 +10,18 @@ from logwright.sources.tables import DAILY_ERROR_COUNTS, LOG_SAMPLE, MESSAGE_FIE
 _RESPONSE_SCHEMA = f"data array<struct<{DAILY_ERROR_COUNTS.schema}>>, count bigint"
 
 
-def export_error_responses(error_counts: DataFrame, folder: str) -> None:
+def export_error_responses(error_counts: DataFrame, folder: str, one_file_each: bool = False) -> None:
     """Write one JSON document ``{"data": [...], "count": n}`` per service into a new folder.
 
-    Service names make unsafe file names, so each document lies in ``service_sha256=<hex digest>``.
+    By default each is one line of a few large files, ready to be loaded into a cache. For a static
+    web server, ``one_file_each`` puts each into ``service_sha256=<hex digest of the name>``.
     """
-    documents = metrics.error_responses(error_counts).select(
-        F.sha2("service", 256).alias("service_sha256"),
-        F.col("data_rows").alias("data"),
-        F.col("row_count").alias("count"),
-    )
-    # Opening files is the cost here, not their size, so every core gets its share of them.
-    writers = error_counts.sparkSession.sparkContext.defaultParallelism
-    documents.repartition(writers, "service_sha256").write.partitionBy("service_sha256").json(folder)
+    documents = metrics.error_responses(error_counts).withColumnsRenamed({"data_rows": "data", "row_count": "count"})
+    if one_file_each:
+        named = documents.withColumn("service_sha256", F.sha2("service", 256))
+        named.drop("service").write.partitionBy("service_sha256").json(folder)
+    else:
+        documents.drop("service").write.json(folder)
 
 
 def read_error_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Keeping staging small: removing copies, archiving old days and merging small files."""
 
 import logging
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation
@@ -15,13 +16,20 @@ from logwright.sources.tables import ARCHIVE, STAGING, Table
 log = logging.getLogger(__name__)
 
 
-def dedupe_staging(store: Store) -> int:
-    """Keep only the first row of each set of copies, and count the rows removed."""
+def dedupe_staging(store: Store, days: Collection[date] | None = None) -> int:
+    """Keep only the first row of each set of copies, and count the rows removed.
+
+    Copies share their day, so naming the ``days`` of a repeated load spares the rest of the table.
+    """
     with store.transaction() as transaction:
         reserve_ids(transaction)
         seen = Observation()
-        kept = duplicates.first_of_copies(transaction.read(STAGING))
-        transaction.replace(STAGING, kept.observe(seen, F.sum("removed_count").alias("removed")))
+        kept = duplicates.first_of_copies(transaction.read(STAGING, days))
+        kept = kept.observe(seen, F.sum("removed_count").alias("removed"))
+        if days is None:
+            transaction.replace(STAGING, kept)
+        else:
+            transaction.replace_days(STAGING, days, kept)
     removed = seen.get["removed"] or 0
     log.info("removed %d copies from staging", removed)
     return removed

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logwright.functions.outcomes import has_standard_level
 from logwright.functions.text import mask_ids
+from logwright.operators.lookup import Lookup
 from logwright.session import materialize_and_measure
 
 # Clues are hashed, so the model has this size however large the vocabulary is.
@@ -34,14 +35,18 @@ class LogLevelModel:
         if len(levels) == 1:
             return cls(levels, None)
         labelled = examples.withColumn("label", F.array_position(F.lit(levels), F.col("log_level")) - 1)
-        return cls(levels, NaiveBayes(smoothing=_SMOOTHING, weightCol="count").fit(_with_features(labelled)))
+        learner = NaiveBayes(smoothing=_SMOOTHING, weightCol="count", rawPredictionCol="", probabilityCol="")
+        return cls(levels, learner.fit(_with_features(labelled)))
 
     def predict(self, logs: DataFrame) -> DataFrame:
-        """Add ``inferred_level``, whatever level a row has."""
+        """Add ``inferred_level``, whatever level a row has. Rows that differ only in ids are judged once."""
         if self.classifier is None:
             return logs.withColumn("inferred_level", F.lit(self.levels[0]))
-        judged = self.classifier.transform(_with_features(logs.select("*", _evidence())))
-        return judged.select(*logs.columns, F.lit(self.levels)[F.col("prediction").cast("int")].alias("inferred_level"))
+        rows = logs.select("*", _evidence())
+        judged = self.classifier.transform(_with_features(rows.select("evidence").distinct()))
+        level = F.lit(self.levels)[F.col("prediction").cast("int")].alias("inferred_level")
+        verdicts = Lookup(judged.select("evidence", level), "evidence")
+        return verdicts.join(rows, spread_by="id").select(*logs.columns, "inferred_level")
 
 
 def _evidence() -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.functions.arrays import let
-from logwright.functions.text import digest
+from logwright.functions.text import fingerprint
 from logwright.operators.lookup import Lookup
-from logwright.session import materialize
+from logwright.session import materialize, spool
 
 WILDCARD = "<*>"
 
@@ -20,6 +20,9 @@ WILDCARD = "<*>"
 _RUN_WITH_DIGIT = r"[a-z]*+[0-9][a-z0-9]*+"
 _VALUE = rf"(?<![a-z0-9])-?{_RUN_WITH_DIGIT}(?:[-.:]{_RUN_WITH_DIGIT})*+"
 
+# Parts a name from its value for the time of learning. No tab is left in a line by then.
+_SOFT_BREAK = "\t "
+
 # A template must keep this many words that are no wildcard.
 _MIN_FIXED_WORDS = 2
 
@@ -32,25 +35,31 @@ def assign_templates(logs: DataFrame, min_variants: int = 4) -> DataFrame:
     once, so stack traces of any depth share one. A null or blank message has the empty template.
     """
     masked = F.regexp_replace(F.lower(F.coalesce("message", F.lit(""))), _VALUE, WILDCARD).alias("masked")
-    shapes = logs.select(masked).distinct()
-    split = F.transform(F.split("masked", r"[\r\n]+"), lambda line: F.trim(F.regexp_replace(line, r"\s+", " ")))
+    messages = spool(logs.select("id", masked))
+    shapes = messages.select("masked").distinct()
+    split = F.transform(F.split("masked", r"[\r\n]+"), _spaced)
     shape_lines = materialize(
-        shapes.select(digest(F.col("masked")).alias("shape"), F.array_distinct(split).alias("lines"))
+        shapes.select(fingerprint("masked").alias("shape"), F.array_distinct(split).alias("lines"))
         .select("shape", F.posexplode("lines").alias("place", "line"))
         .where(F.col("line") != "")
     )
 
-    shape_lines = shape_lines.withColumn("key", digest(F.col("line")))
+    shape_lines = shape_lines.withColumn("key", fingerprint("line"))
     learnt = Lookup(_line_templates(shape_lines.select("key", "line").distinct(), min_variants), "key")
     in_order = F.sort_array(F.collect_list(F.struct("place", "template")))["template"]
     templates = learnt.join(shape_lines, spread_by="shape").groupBy("shape")
     templates = Lookup(templates.agg(F.array_join(F.array_distinct(in_order), "\n").alias("template")), "shape")
 
     template = F.coalesce("template", F.lit(""))
-    rows = templates.join(logs.select("id", digest(masked).alias("shape")), spread_by="id")
+    rows = templates.join(messages.select("id", fingerprint("masked").alias("shape")), spread_by="id")
     return rows.select("id", F.xxhash64(template).alias("template_id"), template.alias("template"))
 
 
+def _spaced(line: Column) -> Column:
+    """The line with one blank between its words, where ``name=`` is a word of its own."""
+    return F.regexp_replace(F.trim(F.regexp_replace(line, r"\s+", " ")), r"(?<=\w=)(?=\S)", _SOFT_BREAK)
+
+
 def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
     """The ``template`` for each line's ``key``, generalising one word at a time until none varies."""
     patterns = materialize(_without_rare_words(lines, min_variants))
@@ -62,7 +71,7 @@ def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
         is_variable = (F.col("variants") >= min_variants) | (F.col("is_known") & (F.col("variants") > 1))
         variable = Lookup(variants.where(is_variable), "context")
         if not variable.row_count:
-            return patterns.select("key", F.array_join("words", " ").alias("template"))
+            return patterns.select("key", F.replace(F.array_join("words", " "), F.lit(_SOFT_BREAK)).alias("template"))
         found = variable.join(gaps.where(F.col("word") != WILDCARD), spread_by="key", how="inner")
         clearest = found.groupBy("key").agg(F.max_by("place", F.struct("is_known", "variants", "place")).alias("place"))
         opened = F.transform("words", lambda word, i: F.when(i == F.col("place"), WILDCARD).otherwise(word))

@@ -14,6 +14,7 @@ from math import isqrt
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from logwright.operators.lookup import Lookup
 from logwright.session import materialize, materialize_and_measure
@@ -21,7 +22,13 @@ from logwright.session import materialize, materialize_and_measure
 # Values share a cell if they agree in this many leading bits: under 300,000 cells for each sign.
 CELL_BITS = 15
 
-_OUTCOME = "kept_count bigint, mean double, low bigint, high bigint, rounds bigint, is_done boolean"
+_OUTCOME = StructType(
+    [
+        *[StructField(name, LongType()) for name in ("kept_count", "low", "high", "rounds")],
+        StructField("mean", DoubleType()),
+        StructField("is_done", BooleanType()),
+    ]
+)
 
 
 def clip_outliers(
@@ -32,7 +39,7 @@ def clip_outliers(
     One row per key with at least ``min_rows`` rows: its ``row_count``, the ``kept_count``, ``mean``,
     ``low`` and ``high`` of the values left, and in ``rounds`` how often something was dropped.
     """
-    counts = materialize(rows.groupBy(key, F.col(value).cast("bigint").alias("value")).count())
+    counts = rows.select(key, F.col(value).cast("bigint").alias("value"), F.lit(1).alias("count"))
     keys = _cells(counts, key, cell_bits).where(F.col("row_count") >= min_rows).withColumn("earlier", F.lit(0))
     finished = []
     while True:
@@ -45,6 +52,7 @@ def clip_outliers(
             return reduce(DataFrame.unionByName, finished)
 
         limits = Lookup(outcomes.where("NOT is_done"), key)
+        counts = counts.groupBy(key, "value").agg(F.sum("count").alias("count"))
         inside = limits.join(counts, spread_by="value", how="inner").where("value BETWEEN low AND high")
         counts = materialize(inside.select(*counts.columns))
         progress = limits.table.select(key, "row_count", F.col("rounds").alias("earlier"))
@@ -90,7 +98,7 @@ def _clip_cells(cells: pa.Array, deviations: pa.Array) -> pa.Array:
             rounds += not is_done
             start, stop = bisect_left(high, lowest, start, stop), bisect_right(low, highest, start, stop)
             if is_done or low[start] < lowest or high[stop - 1] > highest:
-                return dict(kept_count=n, mean=s / n, low=lowest, high=highest, rounds=rounds, is_done=is_done)
+                return dict(kept_count=n, low=lowest, high=highest, rounds=rounds, mean=s / n, is_done=is_done)
 
     bounds = [0, *accumulate(cells.value_lengths().to_pylist())]
     return pa.array(map(clip, bounds, bounds[1:], deviations.to_pylist()))

@@ -4,6 +4,9 @@ Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components in
 Beyond" (2014). Even a long chain takes only a logarithmic number of passes.
 """
 
+from collections.abc import Hashable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +17,39 @@ from logwright.session import materialize
 def smallest_connected(edges: DataFrame) -> DataFrame:
     """Label the nodes of the edges ``(a, b)``: one row per ``node``, with its component's ``root``.
 
-    Edges are distinct, with ``a < b``, and are read several times. The root is the smallest node of
-    a component and has no row itself.
+    Nodes are numbers, texts or structs of them. The root is the smallest node of a component and has
+    no row itself.
     """
-    links = edges.select(F.col("b").alias("node"), F.col("a").alias("root"))
+    links = materialize(_contract_locally(edges.select(F.col("b").alias("node"), F.col("a").alias("root"))).distinct())
     while not _all_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
     return links
 
 
+def _contract_locally(links: DataFrame) -> DataFrame:
+    """Replace each batch of edges by stars that connect the same nodes, which saves the first passes."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root_of(node: Hashable) -> Hashable:
+            while node in parents:
+                parents[node] = parents.get(parents[node], parents[node])
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            parents.clear()
+            for edge in batch.to_pylist():
+                ends = [tuple(end.values()) if isinstance(end, dict) else end for end in edge.values()]
+                low, high = sorted(map(root_of, ends))
+                if low != high:
+                    parents[high] = low
+            yield pa.RecordBatch.from_pydict({"node": list(parents), "root": list(map(root_of, parents))}, batch.schema)
+
+    return links.mapInArrow(contract, links.schema)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest node around it."""
     lowest = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("lowest"))

@@ -1,4 +1,4 @@
-"""Chaining intervals that overlap or lie close together."""
+"""Intervals that overlap or lie close together."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,6 +6,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logwright.functions.rollup import summed
+
 
 def with_chain_start(
     intervals: DataFrame, keys: Sequence[str], start: str, end: str, max_gap: int | timedelta
@@ -21,3 +23,49 @@ def with_chain_start(
     opens_chain = F.coalesce(F.col(start) - reach > F.lit(max_gap), F.lit(True))
     opened = intervals.withColumn("chain_start", F.when(opens_chain, F.col(start)))
     return opened.withColumn("chain_start", F.max("chain_start").over(in_order))
+
+
+def sweep(intervals: DataFrame, keys: Sequence[str], start: str, end: str, chunk_bits: int = 20) -> DataFrame:
+    """How each key's integer intervals ``[start, end)`` overlap.
+
+    Gives the ``interval_count``, the ``peak`` number that are open at once, the first position
+    ``peak_at`` where they are, and the length ``covered`` by at least one.
+
+    The line is swept in chunks of ``2 ** chunk_bits`` positions, each as if nothing were open at its
+    start. Only a summary of each chunk meets the others, so no task sweeps all of a hot key.
+    """
+    at, level = F.col("at"), F.col("level")
+    changes = (
+        intervals.select(*keys, F.posexplode(F.array(end, start)).alias("is_start", "at"))
+        .groupBy(*keys, "at")
+        .agg(F.sum(2 * F.col("is_start") - 1).alias("change"), F.sum("is_start").alias("started"))
+        .withColumn("chunk", F.shiftright(at, chunk_bits))
+    )
+    inside = Window.partitionBy("chunk", *keys).orderBy("at")
+    so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
+    swept = changes.withColumns({"level": F.sum("change").over(so_far), "length": F.lead(at).over(inside) - at})
+    levels = swept.groupBy("chunk", *keys, "level").agg(
+        *summed("change", "started", "length"), F.min(at).alias("first"), F.max(at).alias("last")
+    )
+    chunks = levels.groupBy("chunk", *keys).agg(
+        *summed("change", "started"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.max(level).alias("high"),
+        F.max_by("first", level).alias("high_at"),
+        F.min(level).alias("low"),
+        F.coalesce(F.min_by("length", level), F.lit(0)).alias("low_length"),
+    )
+
+    in_order = Window.partitionBy(*keys).orderBy("chunk")
+    open_after = F.sum("change").over(in_order)
+    open_before = open_after - F.col("change")
+    idle_inside = F.when(open_before + F.col("low") == 0, F.col("low_length")).otherwise(0)
+    idle_after = F.coalesce(F.when(open_after == 0, F.lead("first").over(in_order) - F.col("last")), F.lit(0))
+    placed = chunks.withColumns({"high": open_before + F.col("high"), "idle": idle_inside + idle_after})
+    return placed.groupBy(*keys).agg(
+        F.sum("started").alias("interval_count"),
+        F.max("high").alias("peak"),
+        F.min_by("high_at", F.struct(-F.col("high"), "high_at")).alias("peak_at"),
+        (F.max("last") - F.min("first") - F.sum("idle")).alias("covered"),
+    )

@@ -51,31 +51,25 @@ def running(
     """Aggregate each key's rows up to and including every integer ``position``.
 
     A measure maps a column to ``F.sum``, ``F.min`` or ``F.max``, and adds ``<column>_so_far`` and
-    ``<column>_overall``. Rows are aggregated within chunks of ``2 ** chunk_bits`` positions and the
-    chunks' totals are carried over, so with one row per position no task sorts more than a chunk of
-    a hot key. Keys must not be null.
+    ``<column>_overall``. Rows are aggregated within chunks of ``2 ** chunk_bits`` positions, between
+    two stand-in rows for all the chunks before and after. So with one row per position, no task sorts
+    more than a chunk of a hot key.
     """
-    chunked = rows.withColumn("chunk", F.shiftright(position, chunk_bits))
-    chunks = Window.partitionBy(*keys).orderBy("chunk")
-    earlier = chunks.rowsBetween(Window.unboundedPreceding, -1)
-    everything = chunks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    chunked = rows.withColumns({"chunk": F.shiftright(position, chunk_bits), "side": F.lit(0)})
     totals = chunked.groupBy(*keys, "chunk").agg(*[how(name).alias(name) for name, how in measures.items()])
-    carried = totals.select(
-        *keys,
-        "chunk",
-        *[how(name).over(earlier).alias(f"{name}_before") for name, how in measures.items()],
-        *[how(name).over(everything).alias(f"{name}_overall") for name, how in measures.items()],
-    )
-    inside = Window.partitionBy(*keys, "chunk").orderBy(position)
-    so_far = {
-        f"{name}_so_far": _combine(how, F.col(f"{name}_before"), how(name).over(inside))
-        for name, how in measures.items()
-    }
-    joined = chunked.join(carried, [*keys, "chunk"]).withColumns(so_far)
-    return joined.drop("chunk", *[f"{name}_before" for name in measures])
-
-
-def _combine(aggregate: Aggregate, before: Column, inside: Column) -> Column:
-    if aggregate is F.sum:
-        return F.coalesce(before, F.lit(0)) + F.coalesce(inside, F.lit(0))
-    return {F.min: F.least, F.max: F.greatest}[aggregate](before, inside)
+
+    def stand_in(side: int) -> Column:
+        towards_chunk = Window.partitionBy(*keys).orderBy(F.col("chunk") * -side)
+        others = towards_chunk.rowsBetween(Window.unboundedPreceding, -1)
+        merged = [how(name).over(others).alias(name) for name, how in measures.items()]
+        return F.struct(F.lit(side).alias("side"), F.count("*").over(others).alias("chunks"), *merged)
+
+    stand_ins = totals.select(*keys, "chunk", F.array(stand_in(-1), stand_in(1)).alias("both"))
+    stand_ins = stand_ins.select(*keys, "chunk", F.inline("both")).where(F.col("chunks") > 0).drop("chunks")
+
+    chunk = Window.partitionBy(*keys, "chunk").orderBy("side", position)
+    whole_chunk = chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    frames = {"so_far": chunk, "overall": whole_chunk}
+    results = {f"{name}_{kind}": how(name).over(frame) for name, how in measures.items() for kind, frame in frames.items()}
+    padded = chunked.unionByName(stand_ins, allowMissingColumns=True)
+    return padded.withColumns(results).where(F.col("side") == 0).drop("chunk", "side")

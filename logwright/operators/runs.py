@@ -16,8 +16,9 @@ def find_runs(rows: DataFrame, keys: Sequence[str], time: str, tie_breaker: str,
     one instant. Runs are found per slice, and only the two pieces at the ends of each slice meet
     those of the key's other slices.
     """
-    ordered = rows.select(*keys, time, tie_breaker, holds.alias("holds"))
-    single_rows = ordered.repartitionByRange(*keys, time, tie_breaker).withColumns(
+    # Spark compares the first sort column fastest, so a hash of the keys goes in front of them.
+    ordered = rows.select(F.xxhash64(*keys).alias("hash"), time, tie_breaker, *keys, holds.alias("holds"))
+    single_rows = ordered.repartitionByRange("hash", time, tie_breaker).withColumns(
         {
             "slice": F.spark_partition_id(),
             "run_length": F.col("holds").cast("int"),
@@ -25,7 +26,7 @@ def find_runs(rows: DataFrame, keys: Sequence[str], time: str, tie_breaker: str,
             "ended_at": F.when(~F.col("holds"), F.col(time)),
         }
     )
-    pieces = _join_pieces(single_rows, [*keys, "slice"], [time, tie_breaker], "piece")
+    pieces = _join_pieces(single_rows, ["hash", "slice", *keys], [time, tie_breaker], "piece")
 
     is_complete = (F.col("piece") > 0) & F.col("ended_at").isNotNull()
     pieces = pieces.where(~is_complete | (F.col("run_length") > 0))

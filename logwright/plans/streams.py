@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwright.plans.snapshot import empty_store, read, stream
+from logwright.plans.snapshot import empty_store, store_with, stream
 from logwright.sources.tables import ENDPOINT_LATENCY, LOG_LINES, SERVICE_HEALTH
 from logwright.streaming import alerts, bursts, status, summaries
 
@@ -37,8 +37,8 @@ def stream_error_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_slow_request_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that took five times their endpoint's stored mean or more."""
-    store, latency = empty_store(spark), read(spark, data_dir, ENDPOINT_LATENCY)
-    alerts.flag_slow_requests(stream(spark, data_dir), store, latency).awaitTermination()
+    store = store_with(spark, data_dir, ENDPOINT_LATENCY)
+    alerts.flag_slow_requests(stream(spark, data_dir), store).awaitTermination()
     return store.read(alerts.SLOW_REQUEST_ALERTS)
 
 

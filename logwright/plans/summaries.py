@@ -20,6 +20,21 @@ from logwright.sources.tables import (
 )
 
 
+def daily_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors per day and service, straight from staging."""
+    return summaries.daily_error_counts(read(spark, data_dir))
+
+
+def endpoint_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean response time per endpoint, straight from staging."""
+    return summaries.endpoint_latency(read(spark, data_dir), RUN_TIME)
+
+
+def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health per service and day, straight from staging."""
+    return summaries.service_health(read(spark, data_dir))
+
+
 def refreshed(spark: SparkSession, data_dir: str, table: Table, keep_prior: bool = True) -> DataFrame:
     """One summary table as read back after its refresh, which starts from the prior rows or from none."""
     store = store_with(spark, data_dir, STAGING, *([table] if keep_prior else []))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logwright.functions.clock import QUARTER_HOUR, tick, tick_start
+from logwright.functions.clock import QUARTER_HOUR, on_days, tick, tick_start
 from logwright.functions.outcomes import is_timed_request, rounded_percent, traffic_counts
 from logwright.functions.rollup import summed
 from logwright.operators.lookup import Lookup
 from logwright.session import materialize, materialize_and_measure
 from logwright.sources.store import Store, Transaction
-from logwright.sources.tables import Table
+from logwright.sources.tables import ENDPOINT_LATENCY, Table
 from logwright.streaming import sink
 
 # Every window, since a late row can turn any of them into an alert. ``log_date`` is the day it starts on.
@@ -41,7 +41,6 @@ ERROR_RATE_ALERTS = Table(
         "log_date": "date",
     },
     key=SLIDING_HOURS.key,
-    by_day=True,
 )
 
 SLOW_REQUEST_ALERTS = Table(
@@ -76,23 +75,19 @@ def keep_error_rate_alerts(
             {"window_end": F.expr("window_start + INTERVAL 1 HOUR"), "error_rate_percent": rounded_percent(errors, total)}
         )
         transaction.replace_days(SLIDING_HOURS, days, hours)
-        transaction.replace_days(ERROR_RATE_ALERTS, days, alerts)
+        transaction.replace(ERROR_RATE_ALERTS, transaction.read(ERROR_RATE_ALERTS).where(~on_days(days)).unionByName(alerts))
 
     return sink.start(logs.select("service", "log_time", "log_level"), store, ERROR_RATE_ALERTS.name, update, every)
 
 
 def flag_slow_requests(
-    logs: DataFrame,
-    store: Store,
-    latency: DataFrame,
-    every: timedelta | None = None,
-    min_requests: int = 10,
-    min_slowdown: float = 5.0,
+    logs: DataFrame, store: Store, every: timedelta | None = None, min_requests: int = 10, min_slowdown: float = 5.0
 ) -> StreamingQuery:
-    """Append an alert for each request that takes ``min_slowdown`` times its endpoint's mean in ``latency``.
+    """Append an alert for each request that takes ``min_slowdown`` times its endpoint's stored mean.
 
     The means are read once, at the start. One that rests on fewer than ``min_requests`` is not trusted.
     """
+    latency = store.read(ENDPOINT_LATENCY)
     trusted = latency.where((F.col("request_count") >= min_requests) & (F.col("avg_response_time_ms") > 0))
     baselines = Lookup(trusted.select("endpoint", F.col("avg_response_time_ms").alias("baseline_ms")), "endpoint")
 
