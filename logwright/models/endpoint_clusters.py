@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from logwright.functions.outcomes import has_endpoint, is_error
 from logwright.session import materialize_and_measure
 
-# A coordinate that varies less than this is constant but for rounding.
-_ROUNDING_NOISE = 1e-12
+# Differences beyond this many decimals come from the order in which values were added up.
+_DECIMALS = 10
 
 # Clusters are good if all are used and leave at most this share of the variance within them.
 _GOOD_ENOUGH = 0.5
@@ -36,9 +36,9 @@ def cluster_endpoints(logs: DataFrame, clusters: int = 5, min_requests: int = 10
         deviations=F.array(*map(F.stddev_pop, figures)),
     )
     coordinates = [
-        (figure - mean) / deviation
+        F.round((figure - mean) / deviation, _DECIMALS)
         for figure, mean, deviation in zip(figures, found["means"], found["deviations"])
-        if deviation and deviation > _ROUNDING_NOISE
+        if round(deviation or 0, _DECIMALS)
     ]
     if not coordinates:
         return profiles.withColumn("cluster_no", F.lit(1))

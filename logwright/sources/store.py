@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from logwright.functions.clock import on_days
 from logwright.sources.filesystem import FileSystem
-from logwright.sources.parquet import read_parquet
+from logwright.sources.parquet import read_parquet, stream_parquet
 from logwright.sources.tables import Table
 
 _VERSION_FILE = "_version.json"
@@ -64,10 +64,10 @@ class Store:
         return self.read_folders(table, self.latest().folders_of(table))
 
     def stream(self, table: Table, **options: str) -> DataFrame:
-        """The rows of every append to a table kept by day. Rewritten rows do not come again."""
-        reader = self.spark.readStream.schema(table.schema).options(basePath=self.root, **options)
+        """The rows of every append to a table of logs. Attached and rewritten rows are not among them."""
         appends = f"{self.root}/{_COMMIT}*/write=append-*/table={table.name}"
-        return reader.parquet(appends).select(*table.columns)
+        # Folder names must not become columns: a stream may start before there is any folder.
+        return stream_parquet(self.spark, appends, table, recursiveFileLookup="true", **options)
 
     def checkpoint_folder(self, stream_name: str) -> str:
         """Where a stream that writes to this store keeps its progress."""

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from logwright.operators.lookup import BROADCAST_LIMIT_SETTING
+from logwright.sources.store import Store
 from logwright.sources.tables import STAGING, Table
 
 NOON = datetime(2025, 4, 1, 12)
@@ -65,6 +66,11 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[dict | tuple]) -> Da
     return spark.createDataFrame(arrow_table(table.columns, rows), table.schema)
 
 
+def add_rows(store: Store, table: Table, rows: Iterable[dict | tuple]) -> None:
+    with store.transaction() as transaction:
+        transaction.append(table, frame(store.spark, table, rows))
+
+
 def log_rows(rows: Iterable[dict]) -> list[dict]:
     """Staging rows from the fields that matter to a test; ids count from 1."""
     plain = {"log_time": NOON, "service": "shop", "log_level": "INFO"}
