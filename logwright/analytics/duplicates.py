@@ -14,16 +14,14 @@ from logwright.sources.tables import RECORD_COLUMNS
 def first_of_copies(logs: DataFrame) -> DataFrame:
     """Of the rows that are equal in all seven record fields, the one with the smallest id.
 
-    ``removed_count`` says how many of the given rows it replaces. ``copy_count`` says how many
-    loaded rows it stands for, those removed on earlier occasions included.
+    ``copy_count`` says how many loaded rows it stands for, those removed on earlier occasions included.
     """
     own_columns = [name for name in logs.columns if name not in {*RECORD_COLUMNS, "copy_count"}]
     firsts = logs.groupBy(*RECORD_COLUMNS).agg(
         *[F.min_by(name, "id").alias(name) for name in own_columns],
         F.sum(F.coalesce("copy_count", F.lit(1))).alias("copy_count"),
-        (F.count("*") - 1).alias("removed_count"),
     )
-    return firsts.select(*logs.columns, "removed_count")
+    return firsts.select(*logs.columns)
 
 
 def redelivered_files(files: DataFrame) -> DataFrame:

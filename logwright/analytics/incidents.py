@@ -37,8 +37,7 @@ def bad_quarters(logs: DataFrame) -> DataFrame:
 
 def incident_windows(logs: DataFrame) -> DataFrame:
     """One row per unbroken stretch of bad quarter hours of a service."""
-    chained = with_chain_start(bad_quarters(logs), ["service"], "quarter", "quarter", max_gap=1)
-    quarters = Lookup(chained, "service", "quarter")
+    quarters = Lookup(_incident_quarters(logs), "service", "quarter")
     incident = ["service", "chain_start"]
     sizes = quarters.table.groupBy(*incident).agg(
         F.max("quarter").alias("last_quarter"),
@@ -97,11 +96,16 @@ def service_silences(
 def co_failing_services(logs: DataFrame) -> DataFrame:
     """The pairs of services that share a bad quarter hour, with the Jaccard similarity of the two.
 
-    The result itself is quadratic in the services hit by one outage. For a large fleet,
-    ``failure_families`` answers the same question with one row per service.
+    A pair is formed once per overlap of two incidents, but the result itself is quadratic in the
+    services hit by one outage. For a large fleet, ``failure_families`` answers with one row per service.
     """
     bad_count = F.count("*").over(Window.partitionBy("service")).alias("bad_count")
-    memberships = bad_quarters(logs).select(F.struct("service", bad_count).alias("owner"), F.col("quarter").alias("item"))
+    memberships = _incident_quarters(logs).select(
+        F.struct("service", bad_count).alias("owner"),
+        F.col("quarter").alias("item"),
+        F.col("chain_start").alias("first"),
+        F.max("quarter").over(Window.partitionBy("service", "chain_start")).alias("last"),
+    )
     either = F.col("a.bad_count") + F.col("b.bad_count") - F.col("shared_count")
     return shared_item_counts(materialize(memberships)).select(
         F.col("a.service").alias("service_a"),
@@ -149,5 +153,10 @@ def failure_families(logs: DataFrame, one_in: int = 10) -> DataFrame:
     )
 
 
+def _incident_quarters(logs: DataFrame) -> DataFrame:
+    """``bad_quarters``, where directly consecutive ones share their first as ``chain_start``."""
+    return with_chain_start(bad_quarters(logs), ["service"], "quarter", "quarter", max_gap=1)
+
+
 def _quarter() -> Column:
     return tick("log_time", QUARTER_HOUR).alias("quarter")

@@ -1,6 +1,6 @@
 """Reads of the three summary tables.
 
-Results come sorted, with their place in ``row_no``. A filter that is ``None`` or empty filters
+Rankings come sorted, with their place in ``row_no``. A filter that is ``None`` or empty filters
 nothing, and "today" is the date in UTC.
 """
 
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.functions.clock import utc_today
-from logwright.functions.outcomes import rounded_percent
+from logwright.functions.outcomes import percent, rounded_percent
+from logwright.functions.rollup import summed
 from logwright.functions.text import equal_if_given
 from logwright.operators.ordering import number_rows, top_rows
 
@@ -62,6 +63,32 @@ def slowest_endpoints(latency: DataFrame, min_requests: int = 10, limit: int = 1
     return top_rows(trusted.select(*columns), limit, F.desc("avg_response_time_ms"), "endpoint")
 
 
+def error_budget_burn(
+    health: DataFrame, today: date | None = None, days: int = 28, allowed_percent: float = 5.0
+) -> DataFrame:
+    """How much of its error budget each service has left, and how fast it is using it up.
+
+    The budget is ``allowed_percent`` of the requests of the last ``days`` days, today included. A burn
+    rate of 1 uses exactly the budget; it is null for a period without requests.
+    """
+    today = today or utc_today()
+
+    def is_in_last(span: int) -> Column:
+        return F.col("log_date").between(today - timedelta(days=span - 1), today)
+
+    def burn_rate(span: int) -> Column:
+        errors, requests = (F.sum(F.when(is_in_last(span), F.col(name))) for name in ("error_count", "total_requests"))
+        return percent(errors, requests) / allowed_percent
+
+    services = health.where(is_in_last(days) & (F.col("total_requests") > 0)).groupBy("service")
+    return services.agg(
+        *summed("total_requests", "error_count"),
+        (100 * (1 - burn_rate(days))).alias("budget_left_percent"),
+        burn_rate(7).alias("burn_rate_7d"),
+        burn_rate(1).alias("burn_rate_today"),
+    )
+
+
 def error_responses(error_counts: DataFrame) -> DataFrame:
     """Each service's error counts as one list, newest first. It has at most one element per day."""
     newest_first = F.sort_array(F.collect_list(F.struct("log_date", "service", "error_count")), asc=False)

@@ -19,8 +19,9 @@ def check_constraints(logs: DataFrame) -> DataFrame:
     """One row per constraint of the staging table, none of which Parquet enforces."""
     broken = {f"{name}_not_null": F.col(name).isNull() for name in REQUIRED_COLUMNS}
     broken |= {f"{name}_length": F.length(name) > limit for name, limit in LENGTH_LIMITS.items()}
-    findings = logs.select("id", F.lit(1).alias("checked"), *[holds.cast("int").alias(name) for name, holds in broken.items()])
-    findings = findings.unionByName(_ambiguous_ids(logs).withColumnRenamed("count", "id_unique"), allowMissingColumns=True)
+    flags = [condition.cast("int").alias(name) for name, condition in broken.items()]
+    ambiguous = _ambiguous_ids(logs).withColumnRenamed("count", "id_unique")
+    findings = logs.select("id", F.lit(1).alias("checked"), *flags).unionByName(ambiguous, allowMissingColumns=True)
     verdicts = [
         F.struct(
             F.lit(name).alias("constraint_name"),

@@ -137,6 +137,11 @@ def _dedupe(store: Store, args: argparse.Namespace) -> dict:
     return {"removed_count": maintenance.dedupe_staging(store, args.days)}
 
 
+def _repair(store: Store, args: argparse.Namespace) -> dict:
+    """Load the quarantined entries whose only faults are the spelling of a timestamp or a unit."""
+    return {"ingested_count": maintenance.reload_quarantine(store)}
+
+
 def _archive(store: Store, args: argparse.Namespace) -> dict:
     """Move expired days from staging to the archive."""
     return {"moved_count": maintenance.archive_old_staging(store, args.retention_days)}
@@ -193,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("folder")
     export.add_argument("--one-file-each", action="store_true")
     job(_dedupe).add_argument("--days", type=day, nargs="+")
+    job(_repair)
     job(_archive).add_argument("--retention-days", type=int, default=30)
     job(_compact)
     return parser

@@ -120,7 +120,7 @@ def stage(transaction: Transaction, parsed: DataFrame, now: datetime) -> tuple[L
         {name: found for name, found in zip(validation.REASONS, counts["entries"]) if found},
         {name: found for name, found in zip(validation.FILE_FAULTS, counts["files"]) if found},
     )
-    log.info("%s", report)
+    log.info("ingested %d entries and rejected %d: %s", report.ingested_count, report.rejected_count, report)
     return report, written
 
 

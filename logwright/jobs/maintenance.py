@@ -1,17 +1,22 @@
-"""Keeping staging small: removing copies, archiving old days and merging small files."""
+"""Keeping staging in shape: removing copies, taking in repairs, archiving old days and merging small files."""
 
 import logging
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwright.analytics import duplicates
-from logwright.functions.clock import utc_today
-from logwright.jobs.ingest import reserve_ids
+from logwright.analytics.rejections import Repair, parse_repaired
+from logwright.functions.clock import utc_now, utc_today
+from logwright.functions.repairs import repaired
+from logwright.jobs.ingest import reserve_ids, stage
+from logwright.operators.lookup import Lookup
+from logwright.operators.validation import FILE_REFUSED, is_valid
+from logwright.session import materialize
 from logwright.sources.store import Store
-from logwright.sources.tables import ARCHIVE, STAGING, Table
+from logwright.sources.tables import ARCHIVE, ORIGIN_COLUMNS, QUARANTINE, STAGING, Table
 
 log = logging.getLogger(__name__)
 
@@ -23,18 +28,31 @@ def dedupe_staging(store: Store, days: Collection[date] | None = None) -> int:
     """
     with store.transaction() as transaction:
         reserve_ids(transaction)
-        seen = Observation()
-        kept = duplicates.first_of_copies(transaction.read(STAGING, days))
-        kept = kept.observe(seen, F.sum("removed_count").alias("removed"))
-        if days is None:
-            transaction.replace(STAGING, kept)
-        else:
-            transaction.replace_days(STAGING, days, kept)
-    removed = seen.get["removed"] or 0
+        logs = transaction.read(STAGING, days)
+        kept = duplicates.first_of_copies(logs)
+        written = transaction.replace(STAGING, kept) if days is None else transaction.replace_days(STAGING, days, kept)
+    removed = logs.count() - written
     log.info("removed %d copies from staging", removed)
     return removed
 
 
+def reload_quarantine(store: Store, repair: Repair = repaired, now: datetime | None = None) -> int:
+    """Move the quarantined entries that are valid after ``repair`` to staging, and count them.
+
+    The others stay as they are, and so does all that belongs to a file which was refused as a whole.
+    """
+    with store.transaction() as transaction:
+        held = transaction.read(QUARANTINE)
+        refused = held.where(F.col("reason") == FILE_REFUSED).select("source_file", F.lit(True).alias("is_refused"))
+        held = Lookup(refused.distinct(), "source_file").join(held, spread_by="entry_no")
+        parsed = materialize(parse_repaired(held, repair))
+        is_won = is_valid() & F.col("rejected.is_refused").isNull()
+        transaction.replace(QUARANTINE, parsed.where(~is_won).select("rejected.*"))
+        origin = {name: F.col("rejected")[name] for name in ORIGIN_COLUMNS}
+        report, _ = stage(transaction, parsed.where(is_won).withColumns(origin).drop("rejected"), now or utc_now())
+    return report.ingested_count
+
+
 def archive_old_staging(store: Store, retention_days: int = 30, today: date | None = None) -> int:
     """Move the days that lie more than ``retention_days`` back to the archive, and count their rows.
 
@@ -49,7 +67,7 @@ def archive_old_staging(store: Store, retention_days: int = 30, today: date | No
             return 0
         reserve_ids(transaction)
         moved = transaction.append(ARCHIVE, expired)
-        transaction.replace_days(STAGING, days)
+        transaction.drop_days(STAGING, days)
     log.info("archived %d rows of %d days", moved, len(days))
     return moved
 

@@ -50,7 +50,8 @@ def score_hours(logs: DataFrame, now: datetime | None = None, min_score: float =
         "latency_score": excess_log_ms / _LEAST_LOG_MS_DEVIATION,
     }
     # Busy services vary by more than counting noise, so each is measured by its own spread.
-    spreads = {name: F.median(F.abs(name)).over(Window.partitionBy("service")) * _MAD_TO_DEVIATION for name in residuals}
+    service = Window.partitionBy("service")
+    spreads = {name: F.median(F.abs(name)).over(service) * _MAD_TO_DEVIATION for name in residuals}
     scored = hours.withColumns(residuals).withColumns(
         {name: F.col(name) / F.greatest(spread, F.lit(1.0)) for name, spread in spreads.items()}
     )
@@ -80,7 +81,8 @@ def _every_hour(logs: DataFrame) -> DataFrame:
     )
     own, hour = F.col("active_hour"), F.col("hour")
     following = F.lead(own).over(Window.partitionBy("service").orderBy(own))
-    spans = active.withColumn("until", F.when(following - own <= _LONGEST_SILENCE // HOUR, following - 1).otherwise(own))
+    resumes = following - own <= _LONGEST_SILENCE // HOUR
+    spans = active.withColumn("until", F.when(resumes, following - 1).otherwise(own))
     totals = ["total_requests", "error_count", "timed_count", "total_log_ms"]
     return spans.withColumn("hour", F.explode(F.sequence(own, "until"))).select(
         "service",
@@ -103,7 +105,8 @@ def _with_expected_totals(hours: DataFrame) -> DataFrame:
         hours = hours.withColumn(f"is_usual_{name}", place.between(left_out + 1, weeks - left_out))
 
     def usual_sum(name: str, column: str, *time_of_week: str) -> Column:
-        return F.sum(F.when(F.col(f"is_usual_{name}"), F.col(column))).over(Window.partitionBy("service", *time_of_week))
+        usual = F.when(F.col(f"is_usual_{name}"), F.col(column))
+        return F.sum(usual).over(Window.partitionBy("service", *time_of_week))
 
     hours = hours.withColumns(
         {

@@ -137,7 +137,8 @@ def _paths(onsets: DataFrame, observed_seconds: int) -> DataFrame:
 
     # Onsets within the lag of each other share at least one of these two slots.
     slots = F.flatten(F.transform("seconds", lambda second: F.array(F.floor(second / lag), F.floor(second / lag) + 1)))
-    memberships = histories.table.select(F.col("service").alias("owner"), F.explode(F.array_distinct(slots)).alias("item"))
+    item = F.explode(F.array_distinct(slots)).alias("item")
+    memberships = histories.table.select(F.col("service").alias("owner"), item)
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     pairs = similar_owners(memberships, RELATED_ONE_IN).select(F.inline(both_ways).alias("leader", "follower"))
     for role, other in (("leader", "follower"), ("follower", "leader")):

@@ -75,7 +75,7 @@ def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
         found = variable.join(gaps.where(F.col("word") != WILDCARD), spread_by="key", how="inner")
         clearest = found.groupBy("key").agg(F.max_by("place", F.struct("is_known", "variants", "place")).alias("place"))
         opened = F.transform("words", lambda word, i: F.when(i == F.col("place"), WILDCARD).otherwise(word))
-        patterns = materialize(patterns.join(clearest, "key", "left").select("key", opened.alias("words")))
+        patterns = spool(patterns.join(clearest, "key", "left").select("key", opened.alias("words")))
 
 
 def _without_rare_words(lines: DataFrame, min_variants: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from logwright.operators.lookup import Lookup
-from logwright.session import materialize, materialize_and_measure
+from logwright.session import materialize_and_measure, spool
 
 # Values share a cell if they agree in this many leading bits: under 300,000 cells for each sign.
 CELL_BITS = 15
@@ -54,7 +54,7 @@ def clip_outliers(
         limits = Lookup(outcomes.where("NOT is_done"), key)
         counts = counts.groupBy(key, "value").agg(F.sum("count").alias("count"))
         inside = limits.join(counts, spread_by="value", how="inner").where("value BETWEEN low AND high")
-        counts = materialize(inside.select(*counts.columns))
+        counts = spool(inside.select(*counts.columns))
         progress = limits.table.select(key, "row_count", F.col("rounds").alias("earlier"))
         keys = _cells(counts, key, cell_bits).drop("row_count").join(progress, key)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwright.operators.lookup import Lookup
-from logwright.session import materialize
+from logwright.session import materialize, spool
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     """
     links = materialize(_contract_locally(edges.select(F.col("b").alias("node"), F.col("a").alias("root"))).distinct())
     while not _all_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = spool(_small_star(materialize(_large_star(links))))
     return links
 
 

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwright.session import materialize
+from logwright.session import materialize_and_measure
 
 # ``monotonically_increasing_id`` keeps a row's place in the low 33 bits and its partition above.
 _PLACE_BITS = 33
@@ -20,10 +20,11 @@ def number_rows(rows: DataFrame, *order: str | Column) -> DataFrame:
     The sorted rows are materialized, so a retried task sees the same numbers. Only one count per
     partition is collected.
     """
-    placed = materialize(rows.orderBy(*order).withColumn("row_no", F.monotonically_increasing_id()))
     partition = F.shiftright("row_no", _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    placed = rows.orderBy(*order).withColumn("row_no", F.monotonically_increasing_id())
+    placed, found = materialize_and_measure(placed, last=F.coalesce(F.max(partition), F.lit(0)))
+    sizes = dict(placed.groupBy(partition).count().collect()) if found["last"] else {}
+    starts = accumulate((sizes.get(index, 0) for index in range(found["last"])), initial=1)
     start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})")[partition]
     return placed.withColumn("row_no", start + F.col("row_no").bitwiseAND((1 << _PLACE_BITS) - 1))
 
@@ -69,7 +70,7 @@ def running(
 
     chunk = Window.partitionBy(*keys, "chunk").orderBy("side", position)
     whole_chunk = chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    frames = {"so_far": chunk, "overall": whole_chunk}
-    results = {f"{name}_{kind}": how(name).over(frame) for name, how in measures.items() for kind, frame in frames.items()}
+    so_far = {f"{name}_so_far": how(name).over(chunk) for name, how in measures.items()}
+    overall = {f"{name}_overall": how(name).over(whole_chunk) for name, how in measures.items()}
     padded = chunked.unionByName(stand_ins, allowMissingColumns=True)
-    return padded.withColumns(results).where(F.col("side") == 0).drop("chunk", "side")
+    return padded.withColumns(so_far | overall).where(F.col("side") == 0).drop("chunk", "side")

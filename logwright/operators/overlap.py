@@ -15,10 +15,19 @@ TILE_SIZE = 500
 def shared_item_counts(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """``(a, b, shared_count)`` for the owners ``a < b`` that share an item.
 
-    Owners only meet on an item that both have, so every pair that is formed is part of the result.
+    Items are integers, and each row names the ``first`` and ``last`` item of the unbroken run that it
+    belongs to. Two runs meet once, where the later one begins, however long they overlap. So every
+    pair that is formed is part of the result.
     """
-    meetings = _meetings(_with_popularity(memberships), tile_size)
-    return meetings.groupBy("a", "b").agg(F.count("*").alias("shared_count"))
+    members = _with_popularity(memberships).withColumn("member", F.struct("owner", "first", "last"))
+    met = _meet(members.where(F.col("item") == F.col("first")), members, tile_size)
+    once = met.where((F.col("b.first") < F.col("item")) | (F.col("a.owner") < F.col("b.owner")))
+    overlaps = once.select(
+        F.least("a.owner", "b.owner").alias("a"),
+        F.greatest("a.owner", "b.owner").alias("b"),
+        (F.least("a.last", "b.last") - F.col("item") + 1).alias("length"),
+    )
+    return overlaps.groupBy("a", "b").agg(F.sum("length").alias("shared_count"))
 
 
 def similar_owners(memberships: DataFrame, one_in: int, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -33,7 +42,8 @@ def similar_owners(memberships: DataFrame, one_in: int, tile_size: int = TILE_SI
     sets = Lookup(_with_popularity(memberships).groupBy("owner").agg(rarest_first.alias("items")), "owner")
     size = F.size("items")
     rarer_items = F.slice("items", 1, (size - F.ceil(size / one_in) + 1).cast("int"))
-    pairs = _meetings(sets.table.select("owner", F.inline(rarer_items)), tile_size).distinct()
+    members = sets.table.select(F.col("owner").alias("member"), F.inline(rarer_items))
+    pairs = _meet(members, members, tile_size).where(F.col("a") < F.col("b")).select("a", "b").distinct()
     for side, other in ("ab", "ba"):
         pairs = sets.join(pairs.withColumn("owner", F.col(side)), spread_by=other)
         pairs = pairs.withColumn(f"items_{side}", F.col("items.item")).drop("owner", "items")
@@ -46,16 +56,16 @@ def _with_popularity(memberships: DataFrame) -> DataFrame:
     return Lookup(popularity, "item").join(memberships, spread_by="owner")
 
 
-def _meetings(memberships: DataFrame, tile_size: int) -> DataFrame:
-    """One row ``(a, b)`` per shared item. A popular item is cut into tiles, one task each."""
-    shared = memberships.where(F.col("popularity") > 1)
-    tiles = F.ceil(F.col("popularity") / tile_size)
-    own_tile = F.pmod(F.xxhash64("owner"), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1))
-    left = shared.select("item", F.col("owner").alias("a"), own_tile.alias("i"), every_tile.alias("j"))
-    right = shared.select("item", F.col("owner").alias("b"), every_tile.alias("i"), own_tile.alias("j"))
+def _meet(left: DataFrame, right: DataFrame, tile_size: int) -> DataFrame:
+    """``(item, a, b)`` for each ``member`` of either side. A popular item is cut into tiles, one task each."""
+    tile, tiles = ["item", "tile_a", "tile_b"], F.ceil(F.col("popularity") / tile_size)
     # The join's output is far larger than its input, by which Spark would otherwise size the tasks.
-    tasks = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tile = ["item", "i", "j"]
-    met = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
-    return met.where(F.col("a") < F.col("b")).select("a", "b")
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(members: DataFrame, side: str, other: str) -> DataFrame:
+        own_tile = F.pmod(F.xxhash64("member"), tiles).alias(f"tile_{side}")
+        every_tile = F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1)).alias(f"tile_{other}")
+        shared = members.where(F.col("popularity") > 1)
+        return shared.select("item", F.col("member").alias(side), own_tile, every_tile).repartition(tasks, *tile)
+
+    return tiled(left, "a", "b").join(tiled(right, "b", "a").hint("merge"), tile).select("item", "a", "b")

@@ -58,6 +58,11 @@ def slowest_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.slowest_endpoints(refreshed(spark, data_dir, ENDPOINT_LATENCY, keep_prior=False))
 
 
+def error_budget_burn(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """What each service has left of a four-week budget of five percent errors, and its burn rates."""
+    return metrics.error_budget_burn(refreshed(spark, data_dir, SERVICE_HEALTH), today)
+
+
 def answer_error_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and the leading row of the answer to every logged call of the error metric."""
     calls = read(spark, data_dir, METRIC_REQUESTS)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwright.analytics import duplicates, quality
+from logwright.analytics import duplicates, quality, rejections
 from logwright.plans.snapshot import read
 from logwright.sources.tables import LOG_FILES, LOG_LINES, SERVICE_HEALTH
 
@@ -22,6 +22,16 @@ def timestamp_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.timestamp_zone_audit(read(spark, data_dir, LOG_LINES))
 
 
+def rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many shipped lines are rejected each day, and why."""
+    return rejections.rejection_counts(read(spark, data_dir, LOG_LINES))
+
+
+def repair_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that can be won from rejected lines by respelling timestamps and dropping units."""
+    return rejections.repairable_lines(read(spark, data_dir, LOG_LINES))
+
+
 def outcome_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service, the rows that are an error, a success, both or neither."""
     return quality.outcome_overlap(read(spark, data_dir))

@@ -1,6 +1,6 @@
 WITH numbered AS (
-    SELECT *, count(*) FILTER (log_level <> 'ERROR') OVER (PARTITION BY service, endpoint ORDER BY log_time DESC, id DESC)
-        AS run
+    SELECT *, count(*) FILTER (log_level <> 'ERROR')
+        OVER (PARTITION BY service, endpoint ORDER BY log_time DESC, id DESC) AS run
     FROM staging_logs
     WHERE endpoint IS NOT NULL
 ), failures AS (

@@ -15,6 +15,7 @@ REPORTS: dict[str, tuple[Table, Callable[[DataFrame], DataFrame]]] = {
     "endpoint-latency": (ENDPOINT_LATENCY, metrics.latency_metrics),
     "slowest-endpoints": (ENDPOINT_LATENCY, metrics.slowest_endpoints),
     "health-today": (SERVICE_HEALTH, metrics.health_report),
+    "error-budget": (SERVICE_HEALTH, metrics.error_budget_burn),
     "constraints": (STAGING, quality.check_constraints),
     "outcome-overlap": (STAGING, quality.outcome_overlap),
     "ingestion-lag": (STAGING, quality.ingestion_lag),

@@ -53,7 +53,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spool(rows: DataFrame) -> DataFrame:
-    """``materialize`` as a Parquet table, which pays off for one row per log row."""
+    """``materialize`` as a Parquet table, which pays off for one row per log row.
+
+    Loops need it too: a checkpoint keeps its plan's size estimate, which every join multiplies until
+    planning spends minutes on that one number.
+    """
     folder = scratch_folder(rows.sparkSession, "spool")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -103,12 +103,11 @@ def _files_without_content(listing: DataFrame, announced: DataFrame | None) -> D
     if announced is not None:
         known = known.unionByName(announced.select("file_path"), allowMissingColumns=True)
     named = known.unionByName(listing.select(*_delivery_columns()), allowMissingColumns=True)
-    files = named.groupBy("file_path").agg(F.count("file_text").alias("listed"), F.count("modified_at").alias("scanned"))
-    return files.where(F.col("scanned") == 0).select(
-        "file_path",
-        F.timestamp_seconds(F.lit(_UNKNOWN_SECOND)).alias("modified_at"),
-        F.when(F.col("listed") > 0, "").alias("file_text"),
+    files = named.groupBy("file_path").agg(
+        F.count("modified_at").alias("scans"), F.when(F.count("file_text") > 0, "").alias("file_text")
     )
+    unknown_time = F.timestamp_seconds(F.lit(_UNKNOWN_SECOND)).alias("modified_at")
+    return files.where(F.col("scans") == 0).select("file_path", unknown_time, "file_text")
 
 
 def _plain_uri(uri: Column) -> Column:

@@ -32,6 +32,7 @@ from logwright.sources.tables import Table
 
 _VERSION_FILE = "_version.json"
 _COMMIT = "commit="
+_PENDING = "_pending-"
 _DAY = "/log_date="
 
 
@@ -100,14 +101,17 @@ class Store:
         return reduce(DataFrame.unionByName, parts) if parts else table.empty(self.spark)
 
     def unused_folders(self) -> list[str]:
-        """Data that the latest commit no longer needs, for an operator to delete.
+        """What the latest commit no longer needs and what unfinished jobs have written, for an operator to delete.
 
-        The store leaves it in place, since only the operator knows whether a reader of an older
-        version or a stream that lags behind is still running.
+        The store leaves it in place, since only the operator knows whether such a job, a reader of an
+        older version or a stream that lags behind is still running.
         """
-        stored = _data_folders(self.files, f"{self.root}/{_COMMIT}*/write=*/table=*")
-        used = {f"{self.root}/{folder}" for folders in self.latest().folders.values() for folder in folders}
-        return sorted(set(stored) - used)
+        commits = self.files.matching(f"{self.root}/{{{_COMMIT},{_PENDING}}}*")
+        data = _data_folders(self.files, f"{self.root}/{_COMMIT}*/write=*/table=*")
+        latest = self.latest()
+        used = {f"{self.root}/{folder}" for folders in latest.folders.values() for folder in folders}
+        live = {f"{self.root}/{_commit_name(latest.number)}", *map(_commit_of, used)}
+        return sorted({*commits} - live | {folder for folder in data if _commit_of(folder) in live} - used)
 
 
 class Transaction:
@@ -116,7 +120,7 @@ class Transaction:
     def __init__(self, store: Store):
         self.store = store
         self._start = store.latest()
-        self._pending = f"{store.root}/_pending-{uuid.uuid4().hex}"
+        self._pending = f"{store.root}/{_PENDING}{uuid.uuid4().hex}"
         self._write_numbers = count()
         self._folders: dict[Table, list[str]] = {}
         self._marks: dict[str, int] = {}
@@ -182,21 +186,20 @@ class Transaction:
         self._folders[table] = []
         return self._write(table, rows, "rewrite")
 
-    def replace_days(self, table: Table, days: Collection[date], rows: DataFrame | None = None) -> None:
-        """Replace some days by ``rows``, or drop them. The other days' files stay as they are.
+    def replace_days(self, table: Table, days: Collection[date], rows: DataFrame) -> int:
+        """Replace some days by ``rows``, and count them."""
+        self.drop_days(table, days)
+        return self._write(table, rows, "rewrite")
+
+    def drop_days(self, table: Table, days: Collection[date]) -> None:
+        """Drop some days. The other days' files stay as they are.
 
-        Attached data is not laid out by day, so its other days are moved into day folders now.
+        Attached data is not laid out by day, so its other days are copied into day folders now.
         """
         folders = self._folders_of(table)
-        attached = [folder for folder in folders if _is_attached(folder)]
-        self._folders[table] = [
-            folder for folder in folders if not _is_attached(folder) and _day_of(folder) not in days
-        ]
-        parts = [] if rows is None else [table.conform(rows)]
-        if attached:
-            parts.append(self.store.read_folders(table, attached).where(~on_days(days)))
-        if parts:
-            self._write(table, reduce(DataFrame.unionByName, parts), "rewrite")
+        self._folders[table] = [path for path in folders if not _is_attached(path) and _day_of(path) not in days]
+        if attached := list(filter(_is_attached, folders)):
+            self._write(table, self.store.read_folders(table, attached).where(~on_days(days)), "rewrite")
 
     def commit(self) -> None:
         """Publish the changes on top of whatever other jobs have committed in the meantime."""
@@ -262,6 +265,10 @@ def _commit_name(number: int) -> str:
     return f"{_COMMIT}{number:010d}"
 
 
+def _commit_of(folder: str) -> str:
+    return folder.rpartition("/write=")[0]
+
+
 def _is_attached(folder: str) -> bool:
     return "/write=" not in folder
 

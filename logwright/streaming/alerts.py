@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logwright.functions.clock import QUARTER_HOUR, on_days, tick, tick_start
+from logwright.functions.clock import HOUR, QUARTER_HOUR, on_days, tick, tick_start
 from logwright.functions.outcomes import is_timed_request, rounded_percent, traffic_counts
 from logwright.functions.rollup import summed
 from logwright.operators.lookup import Lookup
@@ -71,11 +71,14 @@ def keep_error_rate_alerts(
         days = set(found["days"])
         both = transaction.read(SLIDING_HOURS, days).unionByName(fresh)
         hours = materialize(both.groupBy(*SLIDING_HOURS.key, "log_date").agg(*summed("total_requests", "error_count")))
-        alerts = hours.where((errors >= min_errors) & (errors * one_in >= total)).withColumns(
-            {"window_end": F.expr("window_start + INTERVAL 1 HOUR"), "error_rate_percent": rounded_percent(errors, total)}
+        alerts = (
+            hours.where((errors >= min_errors) & (errors * one_in >= total))
+            .withColumn("window_end", F.col("window_start") + F.lit(HOUR))
+            .withColumn("error_rate_percent", rounded_percent(errors, total))
         )
+        other_days = transaction.read(ERROR_RATE_ALERTS).where(~on_days(days))
         transaction.replace_days(SLIDING_HOURS, days, hours)
-        transaction.replace(ERROR_RATE_ALERTS, transaction.read(ERROR_RATE_ALERTS).where(~on_days(days)).unionByName(alerts))
+        transaction.replace(ERROR_RATE_ALERTS, other_days.unionByName(alerts))
 
     return sink.start(logs.select("service", "log_time", "log_level"), store, ERROR_RATE_ALERTS.name, update, every)
 

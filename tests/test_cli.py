@@ -23,7 +23,8 @@ def test_from_files_to_answers(spark, run, landing, tmp_path):
     request = {"timestamp": today, "endpoint": "/pay", "response_time_ms": 30}
     land(landing, "a.json", [record(**request, level="ERROR"), record(**request), record(level="ERROR"), 7])
 
-    assert run("ingest", landing) == (0, {"ingested_count": 3, "rejected_entries": {"not_an_object": 1}, "rejected_files": {}})
+    report = {"ingested_count": 3, "rejected_entries": {"not_an_object": 1}, "rejected_files": {}}
+    assert run("ingest", landing) == (0, report)
     assert run("transform")[0] == 0
 
     row = {"log_date": "2025-04-01", "service": "shop", "error_count": 1, "row_no": 1}
@@ -39,6 +40,7 @@ def test_from_files_to_answers(spark, run, landing, tmp_path):
     assert run("follow", "latency")[0] == 0
     assert run("export", tmp_path / "responses")[0] == 0
     assert run("dedupe") == (0, {"removed_count": 0})
+    assert run("repair") == (0, {"ingested_count": 0})
     assert run("archive") == (0, {"moved_count": 1})
     assert run("compact")[1]["merged_folders"] == 0
 

@@ -71,7 +71,8 @@ def test_distinct_endpoints_are_within_five_percent(spark, rows):
 def test_frequent_error_endpoints_are_all_found(spark, rows):
     errors = Counter(row["endpoint"] for row in rows if row["log_level"] == "ERROR" and row["endpoint"] is not None)
     found = values(sketches.frequent_error_endpoints(frame(spark, STAGING, rows).repartition(3)))
-    assert {row[0] for row in found} >= {name for name, count in errors.items() if count >= errors.total() / 100} != set()
+    frequent = {name for name, count in errors.items() if count >= errors.total() / 100}
+    assert frequent and frequent <= {row[0] for row in found}
     for endpoint, estimate, total in found:
         assert total == errors.total()
         assert errors[endpoint] >= total / 200 >= abs(estimate - errors[endpoint])

@@ -56,7 +56,8 @@ def test_compacting_a_table_without_days(store):
 
 
 def test_each_response_can_be_a_file_of_its_own(spark, tmp_path):
-    counts = frame(spark, DAILY_ERROR_COUNTS, [(LONG_AGO.date(), "../a", 1), (NOON.date(), "../a", 2), (NOON.date(), "", 3)])
+    rows = [(LONG_AGO.date(), "../a", 1), (NOON.date(), "../a", 2), (NOON.date(), "", 3)]
+    counts = frame(spark, DAILY_ERROR_COUNTS, rows)
     exports.export_error_responses(counts, str(tmp_path / "out"), one_file_each=True)
     [document] = (tmp_path / "out" / f"service_sha256={hashlib.sha256(b'../a').hexdigest()}").glob("*.json")
     assert json.loads(document.read_text()) == {

@@ -47,7 +47,8 @@ def test_forecasts_beat_the_flat_mean(spark, sample_dir, earlier):
     active_days = history.agg(lambda times: times.dt.date.nunique())
     assert found.groupby("service").size().to_dict() == dict.fromkeys(active_days.index[active_days >= 14], 7)
     flat = found.service.map(history.size() / 35)
-    assert (found.forecast_requests - found.actual_requests).abs().sum() < 0.9 * (flat - found.actual_requests).abs().sum()
+    actual = found.actual_requests
+    assert (found.forecast_requests - actual).abs().sum() < 0.9 * (flat - actual).abs().sum()
 
 
 def test_forecasts_ignore_storms_and_the_future_and_notice_starts_and_stops(spark):
@@ -106,7 +107,8 @@ def test_clusters_are_tight_and_settled(spark, sample_dir):
 @pytest.mark.parametrize("kinds", [1, 2, 5])
 def test_few_distinct_endpoints_get_a_cluster_each(spark, kinds):
     rows = [{"endpoint": f"/{n}", "response_time_ms": 10 ** min(n, kinds - 1)} for n in range(20)] * 10
-    assert set(values(endpoint_clusters.cluster_endpoints(logs_of(spark, rows)), "cluster_no")) == set(range(1, kinds + 1))
+    found = endpoint_clusters.cluster_endpoints(logs_of(spark, rows))
+    assert set(values(found, "cluster_no")) == set(range(1, kinds + 1))
 
 
 def test_templates_are_recovered(spark):
@@ -155,7 +157,8 @@ def test_a_cascade_is_traced_to_its_origin(spark):
 
     starts = [MONDAY + timedelta(days=day, minutes=7 * day) for day in range(6)]
     delays = {"db": 0, "api": 4, "web": 9}
-    rows = [row for at in starts for name, delay in delays.items() for row in failure(name, at + timedelta(minutes=delay))]
+    onsets = [(name, start + timedelta(minutes=delay)) for start in starts for name, delay in delays.items()]
+    rows = [row for onset in onsets for row in failure(*onset)]
     logs = logs_of(spark, rows + failure("bystander", starts[2] - timedelta(minutes=3)))
 
     paths = values(incident_causes.error_propagation(logs), "leader", "follower", "spread_count", "avg_lag_seconds")

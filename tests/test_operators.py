@@ -36,7 +36,8 @@ def test_rows_are_numbered_across_partitions(spark):
 
 
 def test_running_aggregates_carry_over_chunks(spark, random):
-    series = {key: {at: random.randint(-9, 9) for at in sorted(random.sample(range(-60, 60), 30))} for key in (None, "a")}
+    positions = {key: sorted(random.sample(range(-60, 60), 30)) for key in (None, "a")}
+    series = {key: {at: random.randint(-9, 9) for at in positions[key]} for key in positions}
     rows = [(key, at, n, n) for key, steps in series.items() for at, n in steps.items()]
     found = running(
         spark.createDataFrame(rows, "key string, at int, n int, low int"), ["key"], "at", {"n": F.sum, "low": F.min}, 3
@@ -56,14 +57,16 @@ def test_a_large_lookup_spreads_a_hot_key(spark):
 
 
 def test_runs_continue_over_slices(spark, random):
-    rows = [(key, n // 50, n, random.random() < share) for key, share in enumerate((0.5, 0.97, 1, 0)) for n in range(300)]
+    shares = (0.5, 0.97, 1, 0)
+    rows = [(key, n // 50, n, random.random() < share) for key, share in enumerate(shares) for n in range(300)]
     expected = []
     for (key, holds), run in groupby(rows, key=lambda row: (row[0], row[3])):
         places = [row[2] for row in run]
         if holds:
             expected.append((key, len(places), places[0] // 50, None if places[-1] == 299 else (places[-1] + 1) // 50))
     with settings(spark, {"spark.sql.shuffle.partitions": "23"}):
-        found = find_runs(spark.createDataFrame(rows, ["key", "time", "id", "bad"]), ["key"], "time", "id", F.col("bad"))
+        table = spark.createDataFrame(rows, ["key", "time", "id", "bad"])
+        found = find_runs(table, ["key"], "time", "id", F.col("bad"))
         assert Counter(values(found)) == Counter(expected)
 
 
@@ -117,8 +120,13 @@ def test_long_chains_get_their_smallest_node(spark, random):
 
 
 def test_overlaps_equal_comparing_all_pairs(spark, random):
-    sets = {owner: {0, *random.sample(range(60), random.randint(0, 12))} for owner in range(30)}
-    memberships = spark.createDataFrame([(owner, item) for owner in sets for item in sets[owner]], ["owner", "item"])
+    sets = {owner: {0, *random.sample(range(30), random.randint(0, 12))} for owner in range(30)}
+    rows = []
+    for owner, items in sets.items():
+        for _, numbered in groupby(enumerate(sorted(items)), key=lambda pair: pair[1] - pair[0]):
+            run = [item for _, item in numbered]
+            rows += [(owner, item, run[0], run[-1]) for item in run]
+    memberships = spark.createDataFrame(rows, ["owner", "item", "first", "last"])
     shared = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2)]
     assert values(shared_item_counts(memberships, tile_size=4)) == shared
     similar = [(a, b) for a, b, count in shared if count * 5 >= len(sets[a] | sets[b])]

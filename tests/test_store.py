@@ -31,6 +31,7 @@ def test_a_reader_keeps_the_version_that_it_started_on(spark, store):
         meanwhile = store.read(DAILY_ERROR_COUNTS)
     assert values(meanwhile, "error_count") == [1]
     assert values(store.read(DAILY_ERROR_COUNTS), "error_count") == [2]
+    assert store.unused_folders() == [f"{store.root}/commit=0000000001"]
 
 
 def test_a_failed_write_takes_the_other_changes_with_it(spark, store, tmp_path):
@@ -85,7 +86,7 @@ def test_attached_data_is_read_in_place_and_never_changed(store, tmp_path):
         transaction.attach(STAGING, export)
     assert values(store.read(STAGING), "log_date") == [date(1, 1, 1), DAY]
     with store.transaction() as transaction:
-        transaction.replace_days(STAGING, {DAY})
+        transaction.drop_days(STAGING, {DAY})
     assert values(store.read(STAGING), "log_date") == [date(1, 1, 1)]
     assert Path(export).read_bytes() == content
 

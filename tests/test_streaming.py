@@ -73,7 +73,8 @@ def test_shuffled_batches_with_a_crash_between_them(spark, store, landing, awkwa
 
 def test_each_shipped_line_is_taken_once(spark, store, landing, monkeypatch):
     # The line that is no JSON is made up for the test.
-    texts = {1: json.dumps(record()), 2: json.dumps(record()), 3: "no JSON", 4: json.dumps(record(timestamp="2020-01-01"))}
+    recent, expired = json.dumps(record()), json.dumps(record(timestamp="2020-01-01"))
+    texts = {1: recent, 2: recent, 3: "no JSON", 4: expired}
 
     def ship(name, *line_ids):
         land(landing, name, "\n".join(json.dumps({"line_id": n, "line_text": texts[n]}) for n in line_ids))

@@ -103,7 +103,8 @@ def test_a_record_inside_a_string_is_no_record(spark):
 def test_only_what_the_table_refuses_voids_a_whole_file(spark):
     skipped = ["7", "", [1], {"level": None}, record(timestamp="soon", service=None)]
     voiding = [7, None, False, record(service=None), record(level="x" * 11), record(status_code="OK")]
-    rows = parsed_files(spark, [json.dumps([record(), odd]) for odd in skipped + voiding], all_or_nothing_by=["file_id"])
+    files = [json.dumps([record(), odd]) for odd in skipped + voiding]
+    rows = parsed_files(spark, files, all_or_nothing_by=["file_id"])
     reasons = [reason for _, reason in values(rows.where("entry_no = 1"), "file_id", "reason")]
     assert reasons == [None] * len(skipped) + ["file_refused"] * len(voiding)
 
@@ -121,7 +122,8 @@ def by_hand(value):
         return "not_an_object"
     if not {"timestamp", "service", "level"} <= value.keys():
         return "missing_required"
-    pattern = r"(\d{4})-(\d\d)-(\d\d)(?:[T ](\d\d)(?::(\d\d)(?::(\d\d)(?:\.\d+)?)?)?(?:Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d)?)?"
+    zone = r"Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d"
+    pattern = rf"(\d\d\d\d)-(\d\d)-(\d\d)(?:[T ](\d\d)(?::(\d\d)(?::(\d\d)(?:\.\d+)?)?)?(?:{zone})?)?"
     try:
         time = datetime(*map(int, re.fullmatch(pattern, str(value["timestamp"])).groups("0")))
     except (AttributeError, ValueError):
