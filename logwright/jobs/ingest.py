@@ -9,7 +9,6 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +69,7 @@ def ingest_array_files(
         files = files.withColumn("source_file", F.col("file_path"))
         return validation.parse_files(files, all_or_nothing_by=DELIVERY if whole_files else ())
 
-    return _load(store, path, partial(landing.read_array_files, announced=announced), parse, reload, now)
+    return _load(store, path, landing.read_array_files(store.spark, path, announced), parse, reload, now)
 
 
 def ingest_line_files(
@@ -78,7 +77,7 @@ def ingest_line_files(
 ) -> LoadReport:
     """Load files with one JSON record per line or, if ``shipped``, one shipper's envelope per line."""
     read = landing.read_shipped_lines if shipped else landing.read_lines
-    return _load(store, path, read, validation.parse_lines, reload, now)
+    return _load(store, path, read(store.spark, path), validation.parse_lines, reload, now)
 
 
 def report_deliveries(spark: SparkSession, path: str, announced: DataFrame | None = None) -> DataFrame:
@@ -141,40 +140,32 @@ def reserve_ids(transaction: Transaction) -> None:
 
 
 def _load(
-    store: Store,
-    path: str,
-    read: landing.Reader,
-    parse: Callable[[DataFrame], DataFrame],
-    reload: bool,
-    now: datetime | None,
+    store: Store, path: str, raw: DataFrame, parse: Callable[[DataFrame], DataFrame], reload: bool, now: datetime | None
 ) -> LoadReport:
     now = now or utc_now()
     with store.transaction() as transaction:
         transaction.create(STAGING, QUARANTINE, LOADED_FILES)
-        if reload or not transaction.folder_count(LOADED_FILES):
-            raw = read(store.spark, path)
-        else:
-            raw = _read_unloaded(transaction, path, read)
-        if raw is None:
+        new = raw if reload else _without_loaded_files(transaction, path, raw)
+        if new is None:
             log.info("no new files in %s", path)
             return LoadReport()
-        report, written = stage(transaction, parse(raw), now)
+        report, written = stage(transaction, parse(new), now)
         transaction.append(LOADED_FILES, _per_file(written).withColumn("ingestion_time", wall_time(now)))
     return report
 
 
-def _read_unloaded(transaction: Transaction, path: str, read: landing.Reader) -> DataFrame | None:
-    """Read the files that are not loaded yet, if any. Files older than all of them stay unopened."""
-    spark = transaction.store.spark
+def _without_loaded_files(transaction: Transaction, path: str, raw: DataFrame) -> DataFrame | None:
+    """The rows of the files that are not loaded yet, if any. Files older than all of them stay unopened."""
+    if not transaction.folder_count(LOADED_FILES):
+        return raw
     loaded = transaction.read(LOADED_FILES).select(*DELIVERY)
-    unloaded = landing.list_deliveries(spark, path).join(loaded, DELIVERY, "left_anti")
+    unloaded = landing.list_deliveries(raw.sparkSession, path).join(loaded, DELIVERY, "left_anti")
     oldest = unloaded.agg(F.min(F.unix_seconds("modified_at"))).first()[0]
     if oldest is None:
         return None
-    since = oldest - 1
-    opened_again = Lookup(loaded.where(landing.is_read_since(since)).distinct(), *DELIVERY)
-    raw = read(spark, path, **landing.modified_since(since))
-    return opened_again.join(raw, spread_by=raw.columns[-1], how="left_anti")
+    is_opened = landing.modified_since(oldest)
+    opened_again = Lookup(loaded.where(is_opened).distinct(), *DELIVERY)
+    return opened_again.join(raw.where(is_opened), spread_by=raw.columns[-1], how="left_anti")
 
 
 def _per_file(parsed: DataFrame) -> DataFrame:

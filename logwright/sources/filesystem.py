@@ -1,15 +1,12 @@
 """The few file operations that a store needs, on any file system that Spark can reach."""
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
-def input_files(rows: DataFrame) -> DataFrame:
-    """``rows.inputFiles()`` as a column ``uri``, fetched from the JVM in one call instead of two per file."""
-    spark = rows.sparkSession
-    uris = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", rows._jdf.inputFiles())
-    return spark.createDataFrame(pa.table({"uri": pa.array(uris.split(" ") if uris else [], pa.string())}))
+def input_files(rows: DataFrame) -> list[str]:
+    """``rows.inputFiles()``, fetched from the JVM in one call instead of two per file."""
+    return rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", rows._jdf.inputFiles()).split()
 
 
 class FileSystem:

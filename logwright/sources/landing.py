@@ -6,9 +6,7 @@ text as its last column. Files must land complete: write them under a name that
 an underscore, then rename them.
 """
 
-from collections.abc import Callable
-from datetime import datetime, timezone
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +15,9 @@ from logwright.sources.tables import LOG_LINES
 
 DELIVERY = ["file_path", "modified_at"]
 
-# One of the ``read_`` functions below: it takes the session, a path and file-source options.
-Reader = Callable[..., DataFrame]
-
 _WHOLE_TREE = {"recursiveFileLookup": "true"}
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
+
 _BROKEN = "broken_envelope"
 _ENVELOPE_SCHEMA = f"{LOG_LINES.schema}, {_BROKEN} string"
 _ENVELOPE_OPTIONS = {**_WHOLE_TREE, "columnNameOfCorruptRecord": _BROKEN}
@@ -31,34 +28,46 @@ _UNKNOWN_SECOND = 0
 
 def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The files that have content, without reading it."""
-    return _listing(spark, path).select(*_delivery_columns())
+    return _binary_files(spark, path).select(*_delivery_columns())
+
 
+def modified_since(unix_second: int) -> Column:
+    """A filter on the rows of any reader here, by which Spark leaves older files unopened."""
+    modified = F.unix_seconds("modified_at")
+    return (modified >= unix_second) | (modified == _UNKNOWN_SECOND)
 
-def read_array_files(spark: SparkSession, path: str, announced: DataFrame | None = None, **options: str) -> DataFrame:
+
+def read_array_files(spark: SparkSession, path: str, announced: DataFrame | None = None) -> DataFrame:
     """One row per file, its whole content in ``file_text``; null if it is ``announced`` but not there.
 
     A JSON array cannot be split, so each file is parsed by one task and must fit its memory. Feeds
     with very large files should deliver one record per line instead.
     """
-    texts = spark.read.options(**_WHOLE_TREE, **options).text(path, wholetext=True)
-    files = texts.select(*_delivery_columns(), F.col("value").alias("file_text"))
-    return files.unionByName(_files_without_content(_listing(spark, path), announced))
-
-
-def read_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    files = _binary_files(spark, path)
+    uris = input_files(files)
+    # Only the text source decompresses, but it takes three times as long to open a file.
+    if any(uri.endswith(_COMPRESSED) for uri in uris):
+        source, text = spark.read.options(**_WHOLE_TREE).text(path, wholetext=True), F.col("value")
+    else:
+        source, text = files, F.col("content").cast("string")
+    contents = source.select(*_delivery_columns(), F.make_valid_utf8(text).alias("file_text"))
+    return contents.unionByName(_files_without_content(files, uris, announced))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of line-delimited JSON files. Large files are split over many tasks."""
-    lines = spark.read.options(**_WHOLE_TREE, **options).text(path)
-    source_file = _plain_uri(F.col("_metadata.file_path")).alias("source_file")
-    return lines.select(*_delivery_columns(), source_file, F.col("value").alias("line_text"))
+    lines = spark.read.options(**_WHOLE_TREE).text(path)
+    source_file = _plain_uri("_metadata.file_path").alias("source_file")
+    return lines.select(*_delivery_columns(), source_file, F.make_valid_utf8("value").alias("line_text"))
 
 
-def read_shipped_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def read_shipped_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line sent by a log shipper.
 
     The shipper writes line-delimited JSON, wrapping each log line in an envelope with the keys
     ``line_id``, ``source_file``, ``shipped_at`` and ``line_text``.
     """
-    envelopes = spark.read.schema(_ENVELOPE_SCHEMA).options(**_ENVELOPE_OPTIONS, **options).json(path)
+    envelopes = spark.read.schema(_ENVELOPE_SCHEMA).options(**_ENVELOPE_OPTIONS).json(path)
     return envelopes.select(*_delivery_columns(), *_envelope_columns())
 
 
@@ -68,18 +77,6 @@ def stream_shipped_lines(spark: SparkSession, path: str, **options: str) -> Data
     return reader.json(path).select(*_envelope_columns())
 
 
-def modified_since(unix_second: int) -> dict[str, str]:
-    """Reader options that leave older files unopened."""
-    moment = datetime.fromtimestamp(unix_second, timezone.utc)
-    return {"modifiedAfter": moment.strftime("%Y-%m-%dT%H:%M:%S"), "timeZone": "UTC"}
-
-
-def is_read_since(unix_second: int) -> Column:
-    """Whether a reader given ``modified_since(unix_second)`` may return a delivery."""
-    modified = F.unix_seconds("modified_at")
-    return (modified >= unix_second) | (modified == _UNKNOWN_SECOND)
-
-
 def _envelope_columns() -> list[Column | str]:
     # A broken envelope takes the place of its line, and so ends up in quarantine.
     line_id = F.when(F.col(_BROKEN).isNull(), F.col("line_id")).alias("line_id")
@@ -88,28 +85,29 @@ def _envelope_columns() -> list[Column | str]:
 
 def _delivery_columns() -> list[Column]:
     return [
-        _plain_uri(F.col("_metadata.file_path")).alias("file_path"),
+        _plain_uri("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
     ]
 
 
-def _listing(spark: SparkSession, path: str) -> DataFrame:
+def _binary_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").options(**_WHOLE_TREE).load(path)
 
 
-def _files_without_content(listing: DataFrame, announced: DataFrame | None) -> DataFrame:
+def _files_without_content(files: DataFrame, uris: list[str], announced: DataFrame | None) -> DataFrame:
     """Spark lists zero-byte files but never scans them, which would hide a failed delivery."""
-    known = input_files(listing).select(_plain_uri(F.col("uri")).alias("file_path"), F.lit("").alias("file_text"))
+    listed = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    mentions = listed.select(_plain_uri("uri").alias("file_path"), F.lit(True).alias("is_listed"))
+    mentions = mentions.unionByName(files.select(*_delivery_columns()), allowMissingColumns=True)
     if announced is not None:
-        known = known.unionByName(announced.select("file_path"), allowMissingColumns=True)
-    named = known.unionByName(listing.select(*_delivery_columns()), allowMissingColumns=True)
-    files = named.groupBy("file_path").agg(
-        F.count("modified_at").alias("scans"), F.when(F.count("file_text") > 0, "").alias("file_text")
+        mentions = mentions.unionByName(announced.select("file_path"), allowMissingColumns=True)
+    known = mentions.groupBy("file_path").agg(
+        F.count("modified_at").alias("scans"), F.when(F.bool_or("is_listed"), "").alias("file_text")
     )
     unknown_time = F.timestamp_seconds(F.lit(_UNKNOWN_SECOND)).alias("modified_at")
-    return files.where(F.col("scans") == 0).select("file_path", unknown_time, "file_text")
+    return known.where(F.col("scans") == 0).select("file_path", unknown_time, "file_text")
 
 
-def _plain_uri(uri: Column) -> Column:
+def _plain_uri(column: str) -> Column:
     """Spark spells a path without a host both ``file:///a`` and ``file:/a``."""
-    return F.replace(uri, F.lit(":///"), F.lit(":/"))
+    return F.replace(F.col(column), F.lit(":///"), F.lit(":/"))

@@ -65,6 +65,24 @@ def test_a_file_is_loaded_once_unless_it_changes_or_is_reloaded(store, landing):
     assert len(set(values(store.read(STAGING), "id"))) == 11
 
 
+def test_files_older_than_all_new_ones_are_not_opened(store, landing):
+    def deliver_old(content):
+        (landing / "old.json.gz").write_bytes(content)
+        os.utime(landing / "old.json.gz", (1000, 1000))
+
+    deliver_old(gzip.compress(json.dumps([record()]).encode()))
+    assert ingest.ingest_array_files(store, str(landing)) == ingest.LoadReport(1)
+    deliver_old(b"would fail to decompress")
+    land(landing, "new.json", [record()])
+    assert ingest.ingest_array_files(store, str(landing)) == ingest.LoadReport(1)
+
+
+def test_bytes_that_are_no_text_are_replaced(store, landing):
+    (landing / "a.json").write_bytes(b"\xff[]")
+    ingest.ingest_array_files(store, str(landing))
+    assert values(store.read(QUARANTINE), "raw_text", "reason") == [("\ufffd[]", "invalid_json")]
+
+
 def test_a_load_that_is_killed_before_its_commit_shows_nothing(store, landing, monkeypatch):
     def kill(transaction):
         raise KeyboardInterrupt
