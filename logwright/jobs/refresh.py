@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +16,7 @@ from logwright.operators.upsert import INSERTED, KEPT, REPLACED, upsert
 from logwright.session import materialize, materialize_and_measure
 from logwright.sources.store import Store, Transaction
 from logwright.sources.tables import (
+    ARCHIVE,
     DAILY_ERROR_COUNTS,
     DAILY_LATENCY_SKETCHES,
     DAILY_LATENCY_TOTALS,
@@ -66,16 +67,7 @@ def refresh_summaries(
     longer produces keeps its row: summaries outlive the logs behind them.
     """
     with store.transaction() as transaction:
-        logs = transaction.read(STAGING)
-        fresh = {
-            DAILY_ERROR_COUNTS: summaries.daily_error_counts(logs),
-            ENDPOINT_LATENCY: summaries.endpoint_latency(logs, now or utc_now()),
-            SERVICE_HEALTH: summaries.service_health(logs),
-        }
-        if DAILY_ERROR_COUNTS in tables and SERVICE_HEALTH in tables:
-            # One scan serves both. Latency needs other columns, so it gains nothing from sharing it.
-            fresh[SERVICE_HEALTH] = materialize(fresh[SERVICE_HEALTH])
-            fresh[DAILY_ERROR_COUNTS] = summaries.error_counts_in(fresh[SERVICE_HEALTH])
+        fresh = _recompute(_staged_days(transaction), tables, now or utc_now())
         return [upsert_table(transaction, table, fresh[table]) for table in tables]
 
 
@@ -104,7 +96,7 @@ def refresh_health_incrementally(store: Store, since: datetime | None = None) ->
             is_new = F.lit(True) if done is None else F.col("id") > done
         days = transaction.read(STAGING).where(is_new).select("log_date").distinct().collect()
 
-        logs = transaction.read(STAGING, {row.log_date for row in days})
+        logs = _staged_days(transaction, {row.log_date for row in days})
         health = summaries.service_health(logs, F.bool_or(is_new).alias("is_touched"))
         merged = upsert(transaction.read(SERVICE_HEALTH), health.where("is_touched"), SERVICE_HEALTH.key)
         merged = materialize(merged.withColumn("recomputed", F.col("outcome") != KEPT).drop("outcome"))
@@ -133,10 +125,34 @@ def refresh_latency_totals(store: Store) -> bool:
 def refresh_latency_sketches(store: Store) -> RefreshReport:
     """Store a mergeable sketch of the response times of each service and day in staging."""
     with store.transaction() as transaction:
-        fresh = sketches.daily_latency_sketches(transaction.read(STAGING))
+        fresh = sketches.daily_latency_sketches(_staged_days(transaction))
         return upsert_table(transaction, DAILY_LATENCY_SKETCHES, fresh)
 
 
+def _recompute(logs: DataFrame, tables: Sequence[Table], now: datetime) -> dict[Table, DataFrame]:
+    fresh = {}
+    if ENDPOINT_LATENCY in tables:
+        fresh[ENDPOINT_LATENCY] = summaries.endpoint_latency(logs, now)
+    if SERVICE_HEALTH in tables and DAILY_ERROR_COUNTS in tables:
+        # One scan serves both. Latency needs other columns, so it gains nothing from sharing it.
+        fresh[SERVICE_HEALTH] = materialize(summaries.service_health(logs))
+        fresh[DAILY_ERROR_COUNTS] = summaries.error_counts_in(fresh[SERVICE_HEALTH])
+    elif SERVICE_HEALTH in tables:
+        fresh[SERVICE_HEALTH] = summaries.service_health(logs)
+    elif DAILY_ERROR_COUNTS in tables:
+        fresh[DAILY_ERROR_COUNTS] = summaries.daily_error_counts(logs)
+    return fresh
+
+
+def _staged_days(transaction: Transaction, days: set[date] | None = None) -> DataFrame:
+    """All rows of the days in staging, or of some. Late rows of an archived day must not stand for all of it."""
+    logs = transaction.read(STAGING, days)
+    wanted = transaction.folders_per_day(STAGING).keys() if days is None else days
+    if reopened := transaction.folders_per_day(ARCHIVE).keys() & wanted:
+        return logs.unionByName(transaction.read(ARCHIVE, reopened))
+    return logs
+
+
 def _add_load(transaction: Transaction, load_number: int, logs: DataFrame) -> bool:
     done = transaction.mark(_TOTALS_DONE)
     if done is not None and load_number <= done:

@@ -108,4 +108,6 @@ def _sliding_hours(logs: DataFrame) -> DataFrame:
     quarter = tick_start(tick("log_time", QUARTER_HOUR), QUARTER_HOUR).alias("quarter")
     quarters = logs.groupBy("service", quarter).agg(*traffic_counts())
     placed = quarters.withColumn("window_start", F.window("quarter", "1 hour", "15 minutes")["start"])
-    return placed.drop("quarter").withColumn("log_date", F.to_date("window_start"))
+    # Some loggers write an unset time as the first instant of year 1, and no day comes before that.
+    day = F.greatest(F.to_date("window_start"), F.expr("DATE '0001-01-01'"))
+    return placed.drop("quarter").withColumn("log_date", day)

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from logwright.analytics.summaries import latency_from_totals
-from logwright.jobs import refresh
+from logwright.jobs import maintenance, refresh
 from logwright.sources.tables import (
     DAILY_ERROR_COUNTS,
     DAILY_LATENCY_TOTALS,
@@ -70,6 +70,16 @@ def test_an_incremental_refresh_recomputes_what_late_rows_touch(store):
     assert run() == [("mail", 1, False), ("shop", 2, False), ("web", 1, False)]
 
 
+@pytest.mark.parametrize("job", [refresh.refresh_summaries, refresh.refresh_health_incrementally])
+def test_a_late_row_adds_to_a_day_that_was_archived(store, job):
+    add_rows(store, STAGING, log_rows([{}] * 3))
+    job(store)
+    maintenance.archive_old_staging(store, retention_days=0, today=NEXT_DAY.date())
+    add_rows(store, STAGING, log_rows([{"id": 4}]))
+    job(store)
+    assert values(store.read(SERVICE_HEALTH), "total_requests") == [4]
+
+
 def test_a_load_enters_the_latency_totals_once(spark, store):
     load = logs_of(spark, [{"endpoint": "", "response_time_ms": 2**31 - 1}] * 2)
     applied = [refresh.add_load_to_latency_totals(store, number, load) for number in (1, 1, 2, 1)]

@@ -112,6 +112,13 @@ def test_later_rows_withdraw_an_alert(store):
     assert store.read(alerts.ERROR_RATE_ALERTS).isEmpty()
 
 
+@pytest.mark.parametrize("job", [alerts.keep_error_rate_alerts, bursts.keep_error_bursts])
+def test_the_ends_of_the_calendar_do_not_stop_a_stream(store, job):
+    for _ in range(2):
+        follow(job, store, [error_at(datetime.min), error_at(datetime.max)])
+    assert list(store.latest().marks.values()) == [1]
+
+
 def test_a_late_good_row_cuts_a_run_of_errors(store):
     follow(status.keep_service_status, store, [error_at(NOON, id=number) for number in (1, 2, 4)])
     follow(status.keep_service_status, store, [{"id": 3}])
