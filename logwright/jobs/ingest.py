@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from logwright.functions.clock import utc_now, wall_time
 from logwright.operators import validation
 from logwright.operators.lookup import Lookup
+from logwright.session import on_all_cores
 from logwright.sources import landing
 from logwright.sources.landing import DELIVERY
 from logwright.sources.store import Store, Transaction, gather_days
@@ -77,7 +78,7 @@ def ingest_line_files(
 ) -> LoadReport:
     """Load files with one JSON record per line or, if ``shipped``, one shipper's envelope per line."""
     read = landing.read_shipped_lines if shipped else landing.read_lines
-    return _load(store, path, read(store.spark, path), validation.parse_lines, reload, now)
+    return _load(store, path, on_all_cores(read(store.spark, path)), validation.parse_lines, reload, now)
 
 
 def report_deliveries(spark: SparkSession, path: str, announced: DataFrame | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logwright.analytics import duplicates, quality, rejections
-from logwright.plans.snapshot import read
+from logwright.plans.snapshot import read, read_to_parse
 from logwright.sources.tables import LOG_FILES, LOG_LINES, SERVICE_HEALTH
 
 
@@ -14,22 +14,22 @@ def check_staging_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that the shipped lines carry."""
-    return quality.raw_field_profile(read(spark, data_dir, LOG_LINES))
+    return quality.raw_field_profile(read_to_parse(spark, data_dir, LOG_LINES))
 
 
 def timestamp_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone offsets that services log with, and the lines that these move to another day."""
-    return quality.timestamp_zone_audit(read(spark, data_dir, LOG_LINES))
+    return quality.timestamp_zone_audit(read_to_parse(spark, data_dir, LOG_LINES))
 
 
 def rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shipped lines are rejected each day, and why."""
-    return rejections.rejection_counts(read(spark, data_dir, LOG_LINES))
+    return rejections.rejection_counts(read_to_parse(spark, data_dir, LOG_LINES))
 
 
 def repair_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that can be won from rejected lines by respelling timestamps and dropping units."""
-    return rejections.repairable_lines(read(spark, data_dir, LOG_LINES))
+    return rejections.repairable_lines(read_to_parse(spark, data_dir, LOG_LINES))
 
 
 def outcome_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +54,4 @@ def find_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_files_with_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of each delivered file staging holds already, to plan a backfill."""
-    return duplicates.reconcile_files(read(spark, data_dir, LOG_FILES), read(spark, data_dir))
+    return duplicates.reconcile_files(read_to_parse(spark, data_dir, LOG_FILES), read(spark, data_dir))

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from logwright.jobs.daily_run import create_tables
-from logwright.session import scratch_folder
+from logwright.session import on_all_cores, scratch_folder
 from logwright.sources.parquet import read_parquet, stream_parquet
 from logwright.sources.store import Store
 from logwright.sources.tables import STAGING, SUMMARIES, Table
@@ -25,6 +25,11 @@ def read(spark: SparkSession, data_dir: str, table: Table = STAGING) -> DataFram
     return read_parquet(spark, path(data_dir, table), table)
 
 
+def read_to_parse(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
+    """Raw JSON packs so well that a single Parquet row group can take minutes to parse."""
+    return on_all_cores(read(spark, data_dir, feed))
+
+
 def stream(spark: SparkSession, data_dir: str, table: Table = STAGING) -> DataFrame:
     return stream_parquet(spark, path(data_dir, table), table)
 

@@ -46,6 +46,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/logwright/{label}-{uuid.uuid4().hex}"
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan of few splits before costly work on each row. A large scan is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -1,6 +1,5 @@
 """The few file operations that a store needs, on any file system that Spark can reach."""
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,12 +12,9 @@ class FileSystem:
     """Hadoop's file system for one root, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._gateway = spark.sparkContext._gateway
-        self._jvm = self._gateway.jvm
-        self._hadoop = self._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path(root).getFileSystem(self._settings)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toString()
@@ -50,18 +46,22 @@ class FileSystem:
 
     def rename_if_absent(self, source: str, target: str) -> bool:
         """Rename a folder in one step; false if the target exists already."""
-        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
-        no_options = self._gateway.new_array(self._hadoop.Options.Rename, 0)
-        try:
-            context.rename(self._path(source), self._path(target), no_options)
-        except Py4JJavaError:
-            if self.exists(source) and self.exists(target):
-                return False
-            raise
+        if self.exists(target):
+            return False
+        self._rename(source, target)
+        # If another job made the target just now, Hadoop has moved the folder into it instead of failing.
+        misplaced = f"{target}/{source.rpartition('/')[2]}"
+        if self.exists(misplaced):
+            self._rename(misplaced, source)
+            return False
         return True
 
     def remove(self, folder: str) -> None:
         self._fs.delete(self._path(folder), True)
 
+    def _rename(self, source: str, target: str) -> None:
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._path(pattern)) or []

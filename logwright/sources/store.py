@@ -156,9 +156,10 @@ class Transaction:
         """Make existing Parquet data the first rows of an empty table, without copying it."""
         if self._folders_of(table):
             raise ValueError(f"{table.name} already has rows")
-        if not self.store.files.exists(path):
+        files = FileSystem(self.store.spark, path)
+        if not files.exists(path):
             raise FileNotFoundError(path)
-        self._folders[table] = [self.store.files.qualified(path)]
+        self._folders[table] = [files.qualified(path)]
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to the table, and count them."""

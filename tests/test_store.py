@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logwright.sources.store import ConflictError, Store, Transaction
 from logwright.sources.tables import DAILY_ERROR_COUNTS, LOG_COLUMNS, STAGING
-from tests.support import NOON, frame, log_rows, logs_of, values, write_parquet
+from tests.support import NOON, frame, log_rows, logs_of, settings, values, write_parquet
 
 DAY = NOON.date()
 
@@ -53,6 +53,21 @@ def test_appends_of_two_jobs_both_arrive(spark, store):
     assert values(store.read(STAGING), "id") == [1, 2]
 
 
+def test_a_job_that_loses_the_race_for_a_commit_takes_the_next(spark, store, monkeypatch):
+    slow, quick = Transaction(store), Transaction(store)
+    slow.append(STAGING, logs_of(spark, [{"id": 1}]))
+    quick.append(STAGING, logs_of(spark, [{"id": 2}]))
+
+    def absent_until_just_now(path):
+        monkeypatch.undo()
+        quick.commit()
+        return False
+
+    monkeypatch.setattr(store.files, "exists", absent_until_just_now)
+    slow.commit()
+    assert (values(store.read(STAGING), "id"), store.latest().number) == ([1, 2], 2)
+
+
 def test_the_later_of_two_rewrites_is_refused(spark, store):
     with pytest.raises(ConflictError, match="daily_error_counts"), store.transaction() as slow:
         slow.replace(DAILY_ERROR_COUNTS, counts(spark, 1))
@@ -91,6 +106,16 @@ def test_attached_data_is_read_in_place_and_never_changed(store, tmp_path):
     assert Path(export).read_bytes() == content
 
 
+def test_a_store_may_lie_on_another_file_system_than_attached_data(spark, tmp_path):
+    export = write_parquet(tmp_path / "export.parquet", LOG_COLUMNS, log_rows([{}]))
+    with settings(spark, {"fs.viewfs.mounttable.logs.link./shared": tmp_path.as_uri()}):
+        store = Store(spark, "viewfs://logs/shared/store")
+        with store.transaction() as transaction:
+            transaction.attach(STAGING, export)
+            transaction.append(STAGING, logs_of(spark, [{"id": 2}]))
+        assert values(store.read(STAGING), "id") == [1, 2]
+
+
 def test_the_root_may_have_blanks_and_accents(spark, tmp_path):
     store = Store(spark, str(tmp_path / "log store é%"))
     with store.transaction() as transaction:
