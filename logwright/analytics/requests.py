@@ -14,7 +14,6 @@ from logwright.analytics.metrics import served_error_rate
 from logwright.functions.clock import day_number
 from logwright.operators.lookup import Lookup
 from logwright.operators.ordering import running
-from logwright.session import materialize
 
 _ANY = ""
 
@@ -67,7 +66,7 @@ def answer_latency_requests(requests: DataFrame, latency: DataFrame) -> DataFram
     asked = requests.where(F.col("metric") == "latency").select("request_id", _scope("endpoint"), threshold)
     questions = asked.select("scope", "threshold").distinct()
     in_order = F.struct(-F.col("avg_response_time_ms"), "endpoint", "avg_response_time_ms", "request_count")
-    endpoints = materialize(latency.drop("last_updated")).select(
+    endpoints = latency.select(
         F.col("endpoint").alias("scope"), "request_count", F.lit(1).alias("rows"), in_order.alias("first")
     )
 

@@ -71,8 +71,10 @@ def _ingest(store: Store, args: argparse.Namespace) -> ingest.LoadReport:
     return report
 
 
-def _transform(store: Store, args: argparse.Namespace) -> list[refresh.RefreshReport]:
+def _transform(store: Store, args: argparse.Namespace) -> list[refresh.RefreshReport] | dict:
     """Refresh the three summaries from staging."""
+    if args.new_health_only:
+        return {"recomputed_count": refresh.refresh_health_incrementally(store).where("recomputed").count()}
     return refresh.refresh_summaries(store)
 
 
@@ -179,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--format", choices=["array", "lines", "shipped"], default="array")
     load.add_argument("--whole-files", action="store_true", help="load each array file wholly or not at all")
     load.add_argument("--reload", action="store_true", help="load files again that were loaded before")
-    job(_transform)
+    job(_transform).add_argument("--new-health-only", action="store_true", help="just the service days with new rows")
     job(_run).add_argument("path")
     follow = job(_follow)
     follow.add_argument("stream", choices=[*_LINE_STREAMS, *_STAGING_STREAMS])

@@ -15,6 +15,7 @@ SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 QUARTER_HOUR = timedelta(minutes=15)
 HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
 # A Monday midnight before every log time, so that integer division always rounds down.
 _ORIGIN = datetime(1, 1, 1)
@@ -59,10 +60,6 @@ def day_number(day: str | Column) -> Column:
     return F.unix_date(day)
 
 
-def midnight(day: date) -> datetime:
-    return datetime(day.year, day.month, day.day)
-
-
 def on_days(days: Collection[date]) -> Column:
     """Whether ``log_date`` is one of ``days``."""
     return F.col("log_date").isin([F.expr(f"DATE '{day.isoformat()}'") for day in sorted(days)])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwright.analytics.incidents import BAD_QUARTER_ONE_IN, is_bad_quarter
-from logwright.functions.clock import MINUTE, QUARTER_HOUR, SECOND, tick, tick_start
+from logwright.functions.clock import DAY, MINUTE, QUARTER_HOUR, SECOND, tick, tick_start
 from logwright.functions.outcomes import is_error, traffic_counts
 from logwright.functions.rollup import summed
 from logwright.operators.components import smallest_connected
@@ -29,13 +29,13 @@ MAX_LAG = timedelta(minutes=30)
 MIN_OCCURRENCES = 2
 MIN_LIFT = 5
 
-# Two services are related if they share one in so many of the times around their onsets.
+# A path also needs the two services to share one in so many of the times around their onsets.
 RELATED_ONE_IN = 25
 
-# A failure goes on across one quarter hour that is not bad.
+# A failure goes on across this many quarter hours that are not bad.
 _RESPITE_QUARTERS = 1
 
-_MINUTES_PER_QUARTER = QUARTER_HOUR // MINUTE
+_LAG_SECONDS = MAX_LAG // SECOND
 
 
 def error_propagation(logs: DataFrame) -> DataFrame:
@@ -44,49 +44,32 @@ def error_propagation(logs: DataFrame) -> DataFrame:
     ``confidence`` is the share of the follower's failures that the leader's explain, a little less
     for a follower that seldom failed.
     """
+    count = F.size("spreads").cast("bigint")
+    total_lag = F.aggregate("spreads", F.lit(0.0), lambda total, spread: total + spread["to"] - spread["from"])
     return _paths(*_onsets(logs)).select(
-        "leader",
-        "follower",
-        F.size("spreads").cast("bigint").alias("spread_count"),
-        "confidence",
-        (_total(F.transform("spreads", lambda spread: spread["to"] - spread["from"])) / F.size("spreads")).alias(
-            "avg_lag_seconds"
-        ),
+        "leader", "follower", count.alias("spread_count"), "confidence", (total_lag / count).alias("avg_lag_seconds")
     )
 
 
 def rank_incident_causes(logs: DataFrame, limit: int = 5) -> DataFrame:
-    """The ``limit`` most likely origins of each incident, which its first onset names.
+    """The ``limit`` most likely origins of each incident, which is named by its first onset.
 
     A service is a likely origin if no known path explains its onset, and its own paths explain
     others. ``origin_probability`` sums to 1 over all of an incident's onsets.
     """
-    onsets, observed_seconds = _onsets(logs)
-    spreads = materialize(
-        _paths(onsets, observed_seconds)
+    onsets, observed = _onsets(logs)
+    links = materialize(
+        _paths(onsets, observed)
         .select("leader", "follower", "confidence", F.inline("spreads"))
         .select(_node("from", "leader").alias("a"), _node("to", "follower").alias("b"), "confidence")
     )
-    confidence = F.col("confidence")
-    caused = spreads.select(F.col("a").alias("node"), confidence.alias("explains"))
-    suffered = spreads.select(F.col("b").alias("node"), confidence, F.col("a.service").alias("leader"))
-    evidence = (
-        caused.unionByName(suffered, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(
-            F.sum("explains").alias("explains"),
-            F.product(1 - confidence).alias("unexplained"),
-            F.max(F.struct(confidence, "leader"))["leader"].alias("spread_from"),
-        )
-    )
-    score = F.coalesce("unexplained", F.lit(1.0)) * (1 + F.coalesce("explains", F.lit(0.0)))
-    members = (
+    members = materialize(
         onsets.withColumn("node", _node("second", "service"))
-        .join(smallest_connected(spreads.select("a", "b")), "node", "left")
-        .join(evidence, "node", "left")
-        .withColumns({"incident": F.coalesce("root", "node"), "score": score})
+        .join(smallest_connected(links), "node", "left")
+        .join(_origin_scores(links), "node", "left")
+        .withColumn("incident", F.coalesce("root", "node"))
+        .fillna({"score": 1.0})
     )
-    members = materialize(members)
     totals = members.groupBy("incident").agg(F.count("*").alias("onset_count"), F.sum("score").alias("total_score"))
     likeliest = top_per_group(members, ["incident"], limit, F.desc(F.round("score", 9)), "node")
     return likeliest.join(totals, "incident").select(
@@ -102,63 +85,81 @@ def rank_incident_causes(logs: DataFrame, limit: int = 5) -> DataFrame:
     )
 
 
-def _onsets(logs: DataFrame) -> tuple[DataFrame, int]:
-    """Each failure's ``service``, ``error_count`` and first ``second``, and the seconds that they span.
+def _onsets(logs: DataFrame) -> tuple[DataFrame, timedelta]:
+    """Each failure's ``service``, first ``second`` and ``error_count``; and the length of the days that had any."""
+    bad = _quarters_with_turning_point(logs).where(is_bad_quarter())
+    failures = with_chain_start(bad, ["service"], "quarter", "quarter", max_gap=_RESPITE_QUARTERS + 1)
+    onsets = failures.groupBy("service", "chain_start").agg(F.min("second").alias("second"), *summed("error_count"))
+    days = F.size(F.collect_set(F.floor(F.col("second") / (DAY // SECOND))))
+    onsets, found = materialize_and_measure(onsets.drop("chain_start"), days=days)
+    return onsets, max(found["days"], 1) * DAY
+
+
+def _quarters_with_turning_point(logs: DataFrame) -> DataFrame:
+    """Each service's quarter hours, with the ``second`` at which a failure that shows in one would have begun.
 
-    A busy service always has some errors, so the first one of a bad quarter hour says nothing. The
-    onset is the minute from which errors outweigh the other rows the most, which may lie in the
-    quarter hour before.
+    A busy service always has some errors, so the first one says nothing. The turning point is where
+    the running excess of errors is lowest (a CUSUM change point), in this quarter hour or the one before.
     """
-    minutes = logs.groupBy("service", tick("log_time", MINUTE).alias("minute")).agg(
-        *traffic_counts(), F.min(F.when(is_error(), F.col("log_time"))).alias("first_error")
-    )
-    minutes = minutes.withColumn("quarter", F.floor(F.col("minute") / _MINUTES_PER_QUARTER))
+    first_error = tick(F.min(F.when(is_error(), F.col("log_time"))), SECOND).alias("second")
+    minutes = logs.groupBy("service", tick("log_time", MINUTE).alias("minute")).agg(*traffic_counts(), first_error)
     excess = F.col("error_count") * BAD_QUARTER_ONE_IN - F.col("total_requests")
-    before = F.sum(excess).over(Window.partitionBy("service").orderBy("minute")) - excess
-    turn = F.when(F.col("error_count") > 0, F.struct(before, tick("first_error", SECOND).alias("second")))
-    quarters = minutes.withColumn("turn", turn).groupBy("service", "quarter")
-    quarters = quarters.agg(*summed("total_requests", "error_count"), F.min("turn").alias("turn"))
-
-    with_previous = Window.partitionBy("service").orderBy("quarter").rangeBetween(-1, 0)
-    bad = quarters.withColumn("second", F.min("turn").over(with_previous)["second"]).where(is_bad_quarter())
-    failures = with_chain_start(bad, ["service"], "quarter", "quarter", max_gap=_RESPITE_QUARTERS + 1)
-    onsets = failures.groupBy("service", "chain_start").agg(F.min("second").alias("second"), *summed("error_count"))
-    onsets, found = materialize_and_measure(
-        onsets.drop("chain_start"), days=F.size(F.collect_set(F.floor(F.col("second") / (timedelta(days=1) // SECOND))))
+    excess_before = F.sum(excess).over(Window.partitionBy("service").orderBy("minute")) - excess
+    quarters = (
+        minutes.withColumn("turn", F.when(F.col("error_count") > 0, F.struct(excess_before, "second")))
+        .groupBy("service", F.floor(F.col("minute") / (QUARTER_HOUR // MINUTE)).alias("quarter"))
+        .agg(*summed("total_requests", "error_count"), F.min("turn").alias("turn"))
     )
-    return onsets, found["days"] * (timedelta(days=1) // SECOND)
+    with_previous = Window.partitionBy("service").orderBy("quarter").rangeBetween(-1, 0)
+    return quarters.withColumn("second", F.min("turn").over(with_previous)["second"])
 
 
-def _paths(onsets: DataFrame, observed_seconds: int) -> DataFrame:
+def _paths(onsets: DataFrame, observed: timedelta) -> DataFrame:
     """``leader``, ``follower``, ``confidence``, and the ``spreads`` as seconds ``(from, to)``."""
-    lag = MAX_LAG // SECOND
+
+    def spread_to(second: Column) -> Column:
+        just_before = F.filter("leader_seconds", lambda earlier: (second - earlier).between(1, _LAG_SECONDS))
+        return F.struct(F.array_max(just_before).alias("from"), second.alias("to"))
+
+    spreads = F.filter(F.transform("follower_seconds", spread_to), lambda spread: spread["from"].isNotNull())
+    seen, failures = F.size("spreads"), F.size("follower_seconds")
+    by_chance = failures * (F.size("leader_seconds") * (MAX_LAG / observed))
+    return (
+        _related_services(onsets)
+        .withColumn("spreads", spreads)
+        .where(seen >= F.greatest(F.lit(MIN_OCCURRENCES), MIN_LIFT * by_chance))
+        .select("leader", "follower", "spreads", (seen / (failures + 1)).alias("confidence"))
+    )
+
+
+def _related_services(onsets: DataFrame) -> DataFrame:
+    """The pairs that often fail around the same time, both ways round, each side with all its onsets."""
     histories = onsets.groupBy("service").agg(F.sort_array(F.collect_list("second")).alias("seconds"))
     histories = Lookup(histories.where(F.size("seconds") >= MIN_OCCURRENCES), "service")
 
-    # Onsets within the lag of each other share at least one of these two slots.
-    slots = F.flatten(F.transform("seconds", lambda second: F.array(F.floor(second / lag), F.floor(second / lag) + 1)))
-    item = F.explode(F.array_distinct(slots)).alias("item")
-    memberships = histories.table.select(F.col("service").alias("owner"), item)
-    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    pairs = similar_owners(memberships, RELATED_ONE_IN).select(F.inline(both_ways).alias("leader", "follower"))
+    # Onsets within the lag of each other share their own slot or the next one.
+    slots = F.transform("seconds", lambda second: F.floor(second / _LAG_SECONDS))
+    item = F.explode(F.array_union(slots, F.transform(slots, lambda slot: slot + 1))).alias("item")
+    related = similar_owners(histories.table.select(F.col("service").alias("owner"), item), RELATED_ONE_IN)
+
+    pairs = related.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("leader", "follower"))
     for role, other in (("leader", "follower"), ("follower", "leader")):
         pairs = histories.join(pairs.withColumn("service", F.col(role)), spread_by=other)
         pairs = pairs.withColumnRenamed("seconds", f"{role}_seconds").drop("service")
+    return pairs
 
-    def spread_to(second: Column) -> Column:
-        just_before = F.filter("leader_seconds", lambda earlier: (second - earlier).between(1, lag))
-        return F.struct(F.array_max(just_before).alias("from"), second.alias("to"))
 
-    spreads = F.filter(F.transform("follower_seconds", spread_to), lambda spread: spread["from"].isNotNull())
-    seen, failures = F.size("spreads"), F.size("follower_seconds")
-    by_chance = failures * (F.size("leader_seconds") * (lag / max(observed_seconds, 1)))
-    paths = pairs.withColumn("spreads", spreads).where((seen >= MIN_OCCURRENCES) & (seen >= MIN_LIFT * by_chance))
-    return paths.select("leader", "follower", "spreads", (seen / (failures + 1)).alias("confidence"))
+def _origin_scores(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``score``, and the service that it most likely ``spread_from``."""
+    confidence = F.col("confidence")
+    outgoing = links.select(F.col("a").alias("node"), confidence.alias("explains"))
+    incoming = links.select(F.col("b").alias("node"), confidence, F.col("a.service").alias("leader"))
+    ends = outgoing.unionByName(incoming, allowMissingColumns=True).fillna(0.0)
+    return ends.groupBy("node").agg(
+        (F.product(1 - confidence) * (1 + F.sum("explains"))).alias("score"),
+        F.max(F.struct(confidence, "leader"))["leader"].alias("spread_from"),
+    )
 
 
 def _node(second: str, service: str) -> Column:
     return F.struct(F.col(second).alias("second"), F.col(service).alias("service"))
-
-
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda a, b: a + b)

@@ -17,8 +17,8 @@ from logwright.session import materialize, spool
 WILDCARD = "<*>"
 
 # A number or id, signed or not, with any further parts as in an address, a time or a UUID.
-_RUN_WITH_DIGIT = r"[a-z]*+[0-9][a-z0-9]*+"
-_VALUE = rf"(?<![a-z0-9])-?{_RUN_WITH_DIGIT}(?:[-.:]{_RUN_WITH_DIGIT})*+"
+_RUN_WITH_DIGIT = r"\p{Alpha}*+[0-9]\p{Alnum}*+"
+_VALUE = rf"(?<!\p{{Alnum}})-?{_RUN_WITH_DIGIT}(?:[-.:]{_RUN_WITH_DIGIT})*+"
 
 # Parts a name from its value for the time of learning. No tab is left in a line by then.
 _SOFT_BREAK = "\t "
@@ -34,70 +34,73 @@ def assign_templates(logs: DataFrame, min_variants: int = 4) -> DataFrame:
     in lower case with single blanks. That of a message with several lines lists each kind of line
     once, so stack traces of any depth share one. A null or blank message has the empty template.
     """
-    masked = F.regexp_replace(F.lower(F.coalesce("message", F.lit(""))), _VALUE, WILDCARD).alias("masked")
-    messages = spool(logs.select("id", masked))
-    shapes = messages.select("masked").distinct()
-    split = F.transform(F.split("masked", r"[\r\n]+"), _spaced)
-    shape_lines = materialize(
-        shapes.select(fingerprint("masked").alias("shape"), F.array_distinct(split).alias("lines"))
-        .select("shape", F.posexplode("lines").alias("place", "line"))
-        .where(F.col("line") != "")
-    )
+    masked = F.regexp_replace(F.lower(F.coalesce("message", F.lit(""))), _VALUE, WILDCARD)
+    messages = spool(logs.select("id", masked.alias("masked"))).withColumn("shape", fingerprint("masked"))
+    lines = materialize(_lines_of(messages.select("shape", "masked").distinct()))
 
-    shape_lines = shape_lines.withColumn("key", fingerprint("line"))
-    learnt = Lookup(_line_templates(shape_lines.select("key", "line").distinct(), min_variants), "key")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "template")))["template"]
-    templates = learnt.join(shape_lines, spread_by="shape").groupBy("shape")
-    templates = Lookup(templates.agg(F.array_join(F.array_distinct(in_order), "\n").alias("template")), "shape")
+    drafts = Lookup(_without_rare_words(lines.select("line_key", "line").distinct(), min_variants), "line_key")
+    merged = Lookup(_merge_variants(drafts.table.select("draft").distinct(), min_variants), "draft")
+    learnt = merged.join(drafts.join(lines, spread_by="shape"), spread_by="shape")
 
-    template = F.coalesce("template", F.lit(""))
-    rows = templates.join(messages.select("id", fingerprint("masked").alias("shape")), spread_by="id")
-    return rows.select("id", F.xxhash64(template).alias("template_id"), template.alias("template"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "template")))["template"]
+    templates = learnt.groupBy("shape").agg(F.array_join(F.array_distinct(in_order), "\n").alias("template"))
+    rows = Lookup(templates, "shape").join(messages, spread_by="id").fillna({"template": ""})
+    return rows.select("id", F.xxhash64("template").alias("template_id"), "template")
 
 
-def _spaced(line: Column) -> Column:
-    """The line with one blank between its words, where ``name=`` is a word of its own."""
-    return F.regexp_replace(F.trim(F.regexp_replace(line, r"\s+", " ")), r"(?<=\w=)(?=\S)", _SOFT_BREAK)
+def _lines_of(shapes: DataFrame) -> DataFrame:
+    """Each shape's distinct lines, with one blank between words. ``name=`` is a word of its own."""
 
+    def spaced(line: Column) -> Column:
+        return F.regexp_replace(F.trim(F.regexp_replace(line, r"\s+", " ")), r"(?<=\w=)(?=\S)", _SOFT_BREAK)
 
-def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
-    """The ``template`` for each line's ``key``, generalising one word at a time until none varies."""
-    patterns = materialize(_without_rare_words(lines, min_variants))
-    while True:
-        gaps = _gaps(patterns)
-        variants = gaps.groupBy("context").agg(
-            F.count_distinct("word").alias("variants"), F.bool_or(F.col("word") == WILDCARD).alias("is_known")
-        )
-        is_variable = (F.col("variants") >= min_variants) | (F.col("is_known") & (F.col("variants") > 1))
-        variable = Lookup(variants.where(is_variable), "context")
-        if not variable.row_count:
-            return patterns.select("key", F.replace(F.array_join("words", " "), F.lit(_SOFT_BREAK)).alias("template"))
-        found = variable.join(gaps.where(F.col("word") != WILDCARD), spread_by="key", how="inner")
-        clearest = found.groupBy("key").agg(F.max_by("place", F.struct("is_known", "variants", "place")).alias("place"))
-        opened = F.transform("words", lambda word, i: F.when(i == F.col("place"), WILDCARD).otherwise(word))
-        patterns = spool(patterns.join(clearest, "key", "left").select("key", opened.alias("words")))
+    distinct_lines = F.array_remove(F.array_distinct(F.transform(F.split("masked", r"[\r\n]+"), spaced)), "")
+    lines = shapes.select("shape", F.posexplode(distinct_lines).alias("line_no", "line"))
+    return lines.withColumn("line_key", fingerprint("line"))
 
 
 def _without_rare_words(lines: DataFrame, min_variants: int) -> DataFrame:
-    """Each line's ``words``, less those that are far rarer in their place than the line's typical word.
+    """Each line's ``draft``: its words, less those that are far rarer in their place than its median word.
 
     This finds several variables at once, even if no two lines differ in just one of them.
     """
-    split = lines.select("key", F.split("line", " ").alias("words")).withColumn("length", F.size("words"))
-    placed = split.select("key", "length", F.posexplode("words").alias("place", "word"))
+    split = lines.select("line_key", F.split("line", " ").alias("words")).withColumn("length", F.size("words"))
+    placed = split.select("line_key", "length", F.posexplode("words").alias("place", "word"))
     slot = ["length", "place", "word"]
-    shared = Lookup(placed.groupBy(*slot).count().where(F.col("count") > 1), *slot)
-    item = F.struct("place", "word", F.coalesce("count", F.lit(1)).alias("support"))
-    items = shared.join(placed, spread_by="key").groupBy("key").agg(F.sort_array(F.collect_list(item)).alias("items"))
+    shared = Lookup(placed.groupBy(*slot).agg(F.count("*").alias("support")).where(F.col("support") > 1), *slot)
+    supported = (
+        shared.join(placed, spread_by="line_key")
+        .fillna({"support": 1})
+        .groupBy("line_key")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word", "support"))).alias("items"))
+    )
 
-    def generalised(typical: Column) -> Column:
+    def draft(ascending: Column) -> Column:
+        median = F.get(ascending, ((F.size(ascending) - 1) / 2).cast("int"))
         return F.transform(
-            "items", lambda item: F.when(item["support"] * min_variants <= typical, WILDCARD).otherwise(item["word"])
+            "items", lambda item: F.when(item["support"] * min_variants <= median, WILDCARD).otherwise(item["word"])
         )
 
     supports = F.sort_array(F.filter("items", lambda item: item["word"] != WILDCARD)["support"])
-    median = let(supports, lambda ascending: F.get(ascending, ((F.size(ascending) - 1) / 2).cast("int")))
-    return items.select("key", let(median, generalised).alias("words"))
+    return supported.select("line_key", let(supports, draft).alias("draft"))
+
+
+def _merge_variants(drafts: DataFrame, min_variants: int) -> DataFrame:
+    """Each ``draft`` with its ``template``, opening one word per pass until none varies."""
+    patterns = drafts.select("draft", fingerprint("draft").alias("key"), F.col("draft").alias("words"))
+    while True:
+        gaps = _gaps(patterns)
+        contexts = gaps.groupBy("context").agg(
+            F.count_distinct("word").alias("variants"), F.bool_or(F.col("word") == WILDCARD).alias("is_open")
+        )
+        is_variable = F.col("variants") >= F.when(F.col("is_open"), 2).otherwise(min_variants)
+        variable = Lookup(contexts.where(is_variable), "context")
+        if not variable.row_count:
+            return patterns.select("draft", F.replace(F.array_join("words", " "), F.lit(_SOFT_BREAK)).alias("template"))
+        found = variable.join(gaps.where(F.col("word") != WILDCARD), spread_by="key", how="inner")
+        clearest = found.groupBy("key").agg(F.max_by("place", F.struct("is_open", "variants", "place")).alias("place"))
+        opened = F.transform("words", lambda word, i: F.when(i == F.col("place"), WILDCARD).otherwise(word))
+        patterns = spool(patterns.join(clearest, "key", "left").select("draft", "key", opened.alias("words")))
 
 
 def _gaps(patterns: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ publishes that folder with one rename::
 ``_version.json`` lists the folders that make up every table as of that commit, and the marks by
 which jobs remember their progress. Published files never change, so a reader keeps the version it
 started on. The file system must rename folders atomically, as HDFS and POSIX systems do.
+
+Spark does all reading and writing; this module only decides which folders count.
 """
 
 import json

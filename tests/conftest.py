@@ -7,10 +7,17 @@ from logwright.sources.store import Store
 
 pytest.register_assert_rewrite("tests.support")
 
+SMALL_AND_QUIET = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"})
+    session = build_session("local[*]", SMALL_AND_QUIET)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

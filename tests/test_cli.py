@@ -25,6 +25,7 @@ def test_from_files_to_answers(spark, run, landing, tmp_path):
 
     report = {"ingested_count": 3, "rejected_entries": {"not_an_object": 1}, "rejected_files": {}}
     assert run("ingest", landing) == (0, report)
+    assert run("transform", "--new-health-only") == (0, {"recomputed_count": 2})
     assert run("transform")[0] == 0
 
     row = {"log_date": "2025-04-01", "service": "shop", "error_count": 1, "row_no": 1}

@@ -7,8 +7,11 @@ from random import Random
 
 import pytest
 
-from logwright.analytics import sketches, traffic
-from logwright.plans import latency, maintenance
+from logwright.analytics.traffic import weighted_sample
+from logwright.plans.errors import approx_frequent_errors
+from logwright.plans.latency import approx_latency_percentiles
+from logwright.plans.maintenance import sample_logs
+from logwright.plans.traffic import approx_distinct_endpoints
 from logwright.sources.tables import LOG_COLUMNS, STAGING
 from tests.awkward import staging_rows
 from tests.support import NOON, frame, log_rows, values, write_parquet
@@ -34,7 +37,9 @@ def rows():
 @pytest.fixture(scope="module")
 def data_dir(rows, tmp_path_factory):
     folder = tmp_path_factory.mktemp("busy")
-    write_parquet(folder / "staging_logs.parquet", LOG_COLUMNS, rows)
+    (folder / "staging_logs.parquet").mkdir()
+    for part in range(3):
+        write_parquet(folder / "staging_logs.parquet" / f"{part}.parquet", LOG_COLUMNS, rows[part::3])
     return str(folder)
 
 
@@ -48,7 +53,7 @@ def by_service_and_week(rows, column):
 
 def test_weekly_percentiles_are_within_one_percent_in_rank(spark, rows, data_dir):
     groups = by_service_and_week(rows, "response_time_ms")
-    for found in latency.approx_latency_percentiles(spark, data_dir).collect():
+    for found in approx_latency_percentiles(spark, data_dir).collect():
         times = sorted(groups.pop((found.service, found.week_start)))
         assert found.request_count == len(times)
         for share in (50, 95, 99):
@@ -57,9 +62,9 @@ def test_weekly_percentiles_are_within_one_percent_in_rank(spark, rows, data_dir
     assert not groups
 
 
-def test_distinct_endpoints_are_within_five_percent(spark, rows):
+def test_distinct_endpoints_are_within_five_percent(spark, rows, data_dir):
     groups, so_far = by_service_and_week(rows, "endpoint"), defaultdict(set)
-    found = values(sketches.distinct_endpoints(frame(spark, STAGING, rows).repartition(3)))
+    found = values(approx_distinct_endpoints(spark, data_dir))
     assert [row[:2] for row in found] == sorted(groups)
     for service, week, request_count, in_week, up_to_week in found:
         so_far[service].update(groups[service, week])
@@ -68,9 +73,9 @@ def test_distinct_endpoints_are_within_five_percent(spark, rows):
         assert up_to_week == pytest.approx(len(so_far[service]), rel=0.05)
 
 
-def test_frequent_error_endpoints_are_all_found(spark, rows):
+def test_frequent_error_endpoints_are_all_found(spark, rows, data_dir):
     errors = Counter(row["endpoint"] for row in rows if row["log_level"] == "ERROR" and row["endpoint"] is not None)
-    found = values(sketches.frequent_error_endpoints(frame(spark, STAGING, rows).repartition(3)))
+    found = values(approx_frequent_errors(spark, data_dir))
     frequent = {name for name, count in errors.items() if count >= errors.total() / 100}
     assert frequent and frequent <= {row[0] for row in found}
     for endpoint, estimate, total in found:
@@ -79,8 +84,8 @@ def test_frequent_error_endpoints_are_all_found(spark, rows):
 
 
 def test_the_sample_keeps_all_errors_and_the_same_tenth_of_the_rest(spark, rows, data_dir):
-    weights = dict(values(maintenance.sample_logs(spark, data_dir), "id", "sample_weight"))
-    assert sorted(weights) == values(traffic.weighted_sample(frame(spark, STAGING, rows[::-1]).repartition(5)), "id")
+    weights = dict(values(sample_logs(spark, data_dir), "id", "sample_weight"))
+    assert sorted(weights) == values(weighted_sample(frame(spark, STAGING, rows[::-1]).repartition(5)), "id")
     groups = defaultdict(list)
     for row in rows:
         if row["log_level"] == "ERROR":

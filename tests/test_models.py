@@ -12,15 +12,44 @@ from logwright.models import anomalies, endpoint_clusters, forecast, incident_ca
 from logwright.models.log_level import LogLevelModel
 from logwright.models.response_time import ResponseTimeModel
 from logwright.plans import models
-from tests.support import LIKE_A_CLUSTER, logs_of, settings, values
+from logwright.sources.tables import LOG_COLUMNS
+from tests.awkward import staging_rows
+from tests.support import LIKE_A_CLUSTER, logs_of, settings, values, write_parquet
 
 MONDAY = datetime(2025, 3, 3)
 SPLIT = datetime(2025, 4, 7)
 
 
+def regular_rows():
+    """Six weeks with quiet weekends, where the endpoint decides the time and the message tells the level."""
+    random = Random(10)
+    texts = {"INFO": "served order", "DEBUG": "pool size", "WARN": "quota near", "ERROR": "no answer from shard"}
+    for day in range(42):
+        for _ in range(random.randint(450, 550) // (3 if day % 7 > 4 else 1)):
+            kind, level = random.randrange(30), random.choice(list(texts))
+            yield {
+                "log_time": MONDAY + timedelta(day, random.randrange(86400)),
+                "service": f"service-{kind % 3}",
+                "log_level": level,
+                "endpoint": f"/{'abcde'[kind % 5]}/{kind}",
+                "response_time_ms": int(random.lognormvariate(2 + kind % 5, 0.3)),
+                "message": f"{texts[level]} {random.randrange(999)}",
+            }
+
+
+@pytest.fixture(scope="module", params=["sample", "built"])
+def data_dir(request, tmp_path_factory):
+    if request.param == "sample":
+        return request.getfixturevalue("sample_dir")
+    folder = tmp_path_factory.mktemp("regular")
+    rows = [{**row, "id": number} for number, row in enumerate([*regular_rows(), *staging_rows(100)])]
+    write_parquet(folder / "staging_logs.parquet", LOG_COLUMNS, rows)
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
-def earlier(sample_dir):
-    logs = pd.read_parquet(f"{sample_dir}/staging_logs.parquet")
+def earlier(data_dir):
+    logs = pd.read_parquet(f"{data_dir}/staging_logs.parquet")
     return logs[logs.log_time < SPLIT]
 
 
@@ -41,8 +70,8 @@ def test_awkward_rows_all_get_an_answer(spark, awkward_dir, plan, column):
     assert len(answers) and answers.notna().all()
 
 
-def test_forecasts_beat_the_flat_mean(spark, sample_dir, earlier):
-    found = models.forecast_daily_traffic(spark, sample_dir).toPandas()
+def test_forecasts_beat_the_flat_mean(spark, data_dir, earlier):
+    found = models.forecast_daily_traffic(spark, data_dir).toPandas()
     history = earlier[earlier.log_time >= MONDAY].groupby("service").log_time
     active_days = history.agg(lambda times: times.dt.date.nunique())
     assert found.groupby("service").size().to_dict() == dict.fromkeys(active_days.index[active_days >= 14], 7)
@@ -66,8 +95,8 @@ def test_forecasts_ignore_storms_and_the_future_and_notice_starts_and_stops(spar
     assert found.actual_requests.sum() == 900
 
 
-def test_predicted_times_beat_the_median(spark, sample_dir, earlier):
-    found = models.predict_response_time(spark, sample_dir).toPandas()
+def test_predicted_times_beat_the_median(spark, data_dir, earlier):
+    found = models.predict_response_time(spark, data_dir).toPandas()
     actual, median = np.log1p(found.response_time_ms), earlier.query("response_time_ms >= 0").response_time_ms.median()
     assert (found.predicted_ms >= 0).all()
     assert (np.log1p(found.predicted_ms) - actual).abs().mean() < 0.75 * (np.log1p(median) - actual).abs().mean()
@@ -80,8 +109,8 @@ def test_a_new_service_gets_the_time_of_its_kind_of_call(spark):
     assert values(model.predict(unseen), "predicted_ms") == [pytest.approx(5000, rel=0.1)]
 
 
-def test_inferred_levels_match_held_out_ones(spark, sample_dir):
-    holdout = models.infer_log_level(spark, sample_dir).where("is_holdout").toPandas()
+def test_inferred_levels_match_held_out_ones(spark, data_dir):
+    holdout = models.infer_log_level(spark, data_dir).where("is_holdout").toPandas()
     is_right = holdout.inferred_level == holdout.log_level
     assert is_right.mean() > 0.9 and is_right[holdout.log_level == "ERROR"].mean() > 0.8
 
@@ -93,8 +122,8 @@ def test_levels_can_be_learnt_when_some_never_occur(spark, levels, expected):
     assert values(model.predict(odd), "inferred_level") == [expected]
 
 
-def test_clusters_are_tight_and_settled(spark, sample_dir):
-    found = models.cluster_endpoints(spark, sample_dir).toPandas()
+def test_clusters_are_tight_and_settled(spark, data_dir):
+    found = models.cluster_endpoints(spark, data_dir).toPandas()
     points = np.column_stack([np.log(found.request_count), found.mean_log_ms, found.error_share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert sorted(set(found.cluster_no)) == [1, 2, 3, 4, 5]

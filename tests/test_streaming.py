@@ -86,6 +86,9 @@ def test_each_shipped_line_is_taken_once(spark, store, landing, monkeypatch):
     maintenance.archive_old_staging(store, today=NOON.date())
     ship("second", 1, 2, 3, 4)
     ship("only resends", 2, 3)
+    last_commit = store.latest()
+    ingest_lines(stream_shipped_lines(spark, str(landing)), store).awaitTermination()
+    assert store.latest() == last_commit
     assert values(store.read(STAGING), "line_id") == [1, 2]
     assert values(store.read(QUARANTINE), "line_id", "reason") == [(3, "invalid_json")]
 
