@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from logwright.functions.clock import QUARTER_HOUR, SECOND, tick, tick_start, utc_now, wall_time, whole_steps
 from logwright.functions.outcomes import has_endpoint, is_error, traffic_counts
-from logwright.functions.text import digest
-from logwright.operators.components import smallest_connected
 from logwright.operators.intervals import with_chain_start
 from logwright.operators.lookup import Lookup
-from logwright.operators.overlap import shared_item_counts, similar_owners
+from logwright.operators.overlap import shared_item_counts
 from logwright.operators.runs import find_runs
+from logwright.operators.similarity import families
 from logwright.session import materialize
 
 # A quarter hour is bad with at least this many errors, if they are one in so many of its rows.
@@ -121,29 +120,12 @@ def failure_families(logs: DataFrame, one_in: int = 10) -> DataFrame:
     """Each service's family: the services that it fails with, directly or through others.
 
     Two services are linked if at least one in ``one_in`` of the quarter hours that are bad for
-    either is bad for both. Services with exactly the same bad quarter hours are twins and enter the
-    graph as one node, so an outage that hits thousands of them alike forms no pairs among them.
+    either is bad for both. An outage that hits thousands of services links them in blocks, not pair by pair.
     """
-    histories = bad_quarters(logs).groupBy("service").agg(F.sort_array(F.collect_list("quarter")).alias("quarters"))
-    histories = materialize(histories.withColumn("history", digest(F.col("quarters").cast("string"))))
-    node = F.struct(F.min("service").alias("name"), F.count("*").alias("twins")).alias("node")
-    nodes = materialize(histories.groupBy("history").agg(node, F.first("quarters").alias("quarters")))
-
-    memberships = nodes.select(F.col("node").alias("owner"), F.explode("quarters").alias("item"))
-    links = materialize(similar_owners(memberships, one_in))
-    both_ways = links.union(links.select("b", "a"))
-    neighbours = both_ways.groupBy(F.col("a").alias("node")).agg(F.sum("b.twins").alias("neighbours"))
-
-    members = nodes.join(smallest_connected(links), "node", "left").join(neighbours, "node", "left")
-    members = members.select(
-        "history",
-        "node.twins",
-        F.coalesce("root", "node")["name"].alias("family"),
-        (F.coalesce("neighbours", F.lit(0)) + F.col("node.twins") - 1).alias("link_count"),
-    )
-    members = Lookup(members, "history")
-    sizes = Lookup(members.table.groupBy("family").agg(F.sum("twins").alias("family_size")), "family")
-    failing = sizes.join(members.join(histories, spread_by="service"), spread_by="service")
+    memberships = bad_quarters(logs).select(F.col("service").alias("owner"), F.col("quarter").alias("item"))
+    members = materialize(families(materialize(memberships), one_in).toDF("service", "family", "link_count"))
+    sizes = members.groupBy("family").agg(F.count("*").alias("family_size"))
+    failing = Lookup(sizes, "family").join(members, spread_by="service")
     services = logs.select("service").distinct()
     return services.join(failing, "service", "left").select(
         "service",

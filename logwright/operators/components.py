@@ -20,7 +20,8 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     Nodes are numbers, texts or structs of them. The root is the smallest node of a component and has
     no row itself.
     """
-    links = materialize(_contract_locally(edges.select(F.col("b").alias("node"), F.col("a").alias("root"))).distinct())
+    links = edges.select(F.col("b").alias("node"), F.col("a").alias("root")).hint("rebalance", "root")
+    links = materialize(_contract_locally(links).distinct())
     while not _all_stars(links):
         links = spool(_small_star(materialize(_large_star(links))))
     return links

@@ -19,8 +19,8 @@ def shared_item_counts(memberships: DataFrame, tile_size: int = TILE_SIZE) -> Da
     belongs to. Two runs meet once, where the later one begins, however long they overlap. So every
     pair that is formed is part of the result.
     """
-    members = _with_popularity(memberships).withColumn("member", F.struct("owner", "first", "last"))
-    met = _meet(members.where(F.col("item") == F.col("first")), members, tile_size)
+    members = with_popularity(memberships).withColumn("member", F.struct("owner", "first", "last"))
+    met = meet(members.where(F.col("item") == F.col("first")), members, tile_size)
     once = met.where((F.col("b.first") < F.col("item")) | (F.col("a.owner") < F.col("b.owner")))
     overlaps = once.select(
         F.least("a.owner", "b.owner").alias("a"),
@@ -30,35 +30,18 @@ def shared_item_counts(memberships: DataFrame, tile_size: int = TILE_SIZE) -> Da
     return overlaps.groupBy("a", "b").agg(F.sum("length").alias("shared_count"))
 
 
-def similar_owners(memberships: DataFrame, one_in: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """``(a, b)`` for the owners ``a < b`` that share at least one in ``one_in`` of all their items.
-
-    Two such sets must share an item even without the most popular ``1 / one_in`` of each (prefix
-    filtering; Chaudhuri, Ganti and Kaushik, 2006). So an item that nearly everyone has makes few
-    candidates, and the candidates are then checked on their whole sets. Each set is held as an
-    array, so the number of different items must be bounded.
-    """
-    rarest_first = F.sort_array(F.collect_list(F.struct("popularity", "item")))
-    sets = Lookup(_with_popularity(memberships).groupBy("owner").agg(rarest_first.alias("items")), "owner")
-    size = F.size("items")
-    rarer_items = F.slice("items", 1, (size - F.ceil(size / one_in) + 1).cast("int"))
-    members = sets.table.select(F.col("owner").alias("member"), F.inline(rarer_items))
-    pairs = _meet(members, members, tile_size).where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    for side, other in ("ab", "ba"):
-        pairs = sets.join(pairs.withColumn("owner", F.col(side)), spread_by=other)
-        pairs = pairs.withColumn(f"items_{side}", F.col("items.item")).drop("owner", "items")
-    shared = F.size(F.array_intersect("items_a", "items_b"))
-    return pairs.where(shared * (one_in + 1) >= F.size("items_a") + F.size("items_b")).select("a", "b")
-
-
-def _with_popularity(memberships: DataFrame) -> DataFrame:
+def with_popularity(memberships: DataFrame) -> DataFrame:
+    """Add ``popularity``, the number of owners that have the item."""
     popularity = memberships.groupBy("item").agg(F.count("*").alias("popularity"))
     return Lookup(popularity, "item").join(memberships, spread_by="owner")
 
 
-def _meet(left: DataFrame, right: DataFrame, tile_size: int) -> DataFrame:
-    """``(item, a, b)`` for each ``member`` of either side. A popular item is cut into tiles, one task each."""
-    tile, tiles = ["item", "tile_a", "tile_b"], F.ceil(F.col("popularity") / tile_size)
+def meet(left: DataFrame, right: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Join on ``item`` and ``popularity``, naming the ``member`` of each side ``a`` and ``b``.
+
+    A popular item is cut into tiles, which go to different tasks.
+    """
+    tile, tiles = ["item", "popularity", "tile_a", "tile_b"], F.ceil(F.col("popularity") / tile_size)
     # The join's output is far larger than its input, by which Spark would otherwise size the tasks.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -66,6 +49,7 @@ def _meet(left: DataFrame, right: DataFrame, tile_size: int) -> DataFrame:
         own_tile = F.pmod(F.xxhash64("member"), tiles).alias(f"tile_{side}")
         every_tile = F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1)).alias(f"tile_{other}")
         shared = members.where(F.col("popularity") > 1)
-        return shared.select("item", F.col("member").alias(side), own_tile, every_tile).repartition(tasks, *tile)
+        placed = shared.select("item", "popularity", F.col("member").alias(side), own_tile, every_tile)
+        return placed.repartition(tasks, *tile)
 
-    return tiled(left, "a", "b").join(tiled(right, "b", "a").hint("merge"), tile).select("item", "a", "b")
+    return tiled(left, "a", "b").join(tiled(right, "b", "a").hint("merge"), tile).drop("tile_a", "tile_b")

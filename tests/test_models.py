@@ -180,10 +180,20 @@ def test_planted_anomalies_are_the_only_ones(spark):
     assert values(found, "hour_start", "signal") == expected
 
 
-def test_a_cascade_is_traced_to_its_origin(spark):
-    def failure(service, start):
-        return [{"service": service, "log_time": start + timedelta(minutes=n), "log_level": "ERROR"} for n in range(30)]
+def failure(service, start):
+    return [{"service": service, "log_time": start + timedelta(minutes=n), "log_level": "ERROR"} for n in range(30)]
+
+
+def test_outages_of_a_whole_fleet_are_one_incident_each_and_teach_no_paths(spark):
+    starts = [MONDAY + timedelta(days=day) for day in range(3)]
+    rows = [row for start in starts for n in range(12) for row in failure(f"app-{n}", start + timedelta(seconds=n))]
+    logs = logs_of(spark, rows)
+    assert incident_causes.error_propagation(logs, crowd=10).isEmpty()
+    origins = incident_causes.rank_incident_causes(logs, limit=1, crowd=10)
+    assert values(origins, "onset_at", "service", "onset_count") == [(start, "app-0", 12) for start in starts]
 
+
+def test_a_cascade_is_traced_to_its_origin(spark):
     starts = [MONDAY + timedelta(days=day, minutes=7 * day) for day in range(6)]
     delays = {"db": 0, "api": 4, "web": 9}
     onsets = [(name, start + timedelta(minutes=delay)) for start in starts for name, delay in delays.items()]

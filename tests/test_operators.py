@@ -13,8 +13,9 @@ from logwright.operators.components import smallest_connected
 from logwright.operators.intervals import sweep, with_chain_start
 from logwright.operators.lookup import Lookup
 from logwright.operators.ordering import number_rows, running
-from logwright.operators.overlap import shared_item_counts, similar_owners
+from logwright.operators.overlap import shared_item_counts
 from logwright.operators.runs import find_runs
+from logwright.operators.similarity import families, similar_with_rare_item
 from tests.support import LIKE_A_CLUSTER, settings, values
 
 
@@ -129,5 +130,42 @@ def test_overlaps_equal_comparing_all_pairs(spark, random):
     memberships = spark.createDataFrame(rows, ["owner", "item", "first", "last"])
     shared = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2)]
     assert values(shared_item_counts(memberships, tile_size=4)) == shared
-    similar = [(a, b) for a, b, count in shared if count * 5 >= len(sets[a] | sets[b])]
-    assert values(similar_owners(memberships, one_in=5, tile_size=4)) == similar
+
+
+@pytest.fixture
+def sets(random):
+    """Sets of all sizes, with a few items that many of them have."""
+    return {
+        owner: {*random.sample(range(4), random.randint(0, 2)), *random.sample(range(4, 150), owner % 9)} or {-owner}
+        for owner in range(70)
+    }
+
+
+def memberships_of(spark, sets):
+    return spark.createDataFrame([(owner, item) for owner in sets for item in sets[owner]], ["owner", "item"])
+
+
+def similar_pairs(sets, one_in):
+    return [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) * one_in >= len(sets[a] | sets[b])]
+
+
+@pytest.mark.parametrize("crowd", [0, 2, 8, 1000])
+def test_families_equal_following_every_link(spark, sets, crowd):
+    pairs = similar_pairs(sets, one_in=5)
+    roots = {owner: owner for owner in sets}
+    for a, b in pairs * len(sets):
+        roots[a] = roots[b] = min(roots[a], roots[b])
+    expected = [(owner, roots[owner], sum(owner in pair for pair in pairs)) for owner in sets]
+    assert values(families(memberships_of(spark, sets), one_in=5, crowd=crowd)) == expected
+
+
+def test_a_billion_links_through_one_item_are_counted_without_forming_them(spark):
+    memberships = spark.range(50_000).selectExpr("id AS owner", "explode(array(-1, id)) AS item")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10000"}):
+        assert values(families(memberships, one_in=3).groupBy("root", "link_count").count()) == [(0, 49_999, 50_000)]
+
+
+def test_similar_owners_with_a_rare_item_are_all_found(spark, sets):
+    popularity = Counter(item for items in sets.values() for item in items)
+    expected = [(a, b) for a, b in similar_pairs(sets, 7) if any(popularity[item] <= 8 for item in sets[a] & sets[b])]
+    assert values(similar_with_rare_item(memberships_of(spark, sets), one_in=7, crowd=8)) == expected != []
