@@ -65,6 +65,8 @@ def _ingest(store: Store, args: argparse.Namespace) -> ingest.LoadReport:
     """Load the new files under a path into staging."""
     if args.format == "array":
         report = ingest.ingest_array_files(store, args.path, whole_files=args.whole_files, reload=args.reload)
+    elif args.whole_files:
+        raise ValueError("--whole-files applies to array files only")
     else:
         report = ingest.ingest_line_files(store, args.path, shipped=args.format == "shipped", reload=args.reload)
     report.require_rows()

@@ -13,7 +13,7 @@ from logwright.analytics import sketches, summaries
 from logwright.functions.clock import utc_now, wall_time
 from logwright.jobs.ingest import last_id
 from logwright.operators.upsert import INSERTED, KEPT, REPLACED, upsert
-from logwright.session import materialize, materialize_and_measure
+from logwright.session import materialize, materialize_and_measure, side_by_side
 from logwright.sources.store import Store, Transaction
 from logwright.sources.tables import (
     ARCHIVE,
@@ -67,8 +67,19 @@ def refresh_summaries(
     longer produces keeps its row: summaries outlive the logs behind them.
     """
     with store.transaction() as transaction:
-        fresh = _recompute(_staged_days(transaction), tables, now or utc_now())
-        return [upsert_table(transaction, table, fresh[table]) for table in tables]
+        logs = _staged_days(transaction)
+
+        def refresh_dated() -> list[RefreshReport]:
+            return [upsert_table(transaction, table, rows) for table, rows in _dated_summaries(logs, tables).items()]
+
+        def refresh_latency() -> list[RefreshReport]:
+            if ENDPOINT_LATENCY not in tables:
+                return []
+            return [upsert_table(transaction, ENDPOINT_LATENCY, summaries.endpoint_latency(logs, now or utc_now()))]
+
+        # The two read different columns of staging, so they gain nothing from sharing a scan.
+        dated, latency = side_by_side(store.spark, refresh_dated, refresh_latency)
+    return sorted(dated + latency, key=lambda report: report.table_name)
 
 
 def upsert_table(transaction: Transaction, table: Table, fresh: DataFrame) -> RefreshReport:
@@ -129,19 +140,13 @@ def refresh_latency_sketches(store: Store) -> RefreshReport:
         return upsert_table(transaction, DAILY_LATENCY_SKETCHES, fresh)
 
 
-def _recompute(logs: DataFrame, tables: Sequence[Table], now: datetime) -> dict[Table, DataFrame]:
-    fresh = {}
-    if ENDPOINT_LATENCY in tables:
-        fresh[ENDPOINT_LATENCY] = summaries.endpoint_latency(logs, now)
+def _dated_summaries(logs: DataFrame, tables: Sequence[Table]) -> dict[Table, DataFrame]:
+    """Those of ``tables`` that are kept per service and day. One scan serves both."""
     if SERVICE_HEALTH in tables and DAILY_ERROR_COUNTS in tables:
-        # One scan serves both. Latency needs other columns, so it gains nothing from sharing it.
-        fresh[SERVICE_HEALTH] = materialize(summaries.service_health(logs))
-        fresh[DAILY_ERROR_COUNTS] = summaries.error_counts_in(fresh[SERVICE_HEALTH])
-    elif SERVICE_HEALTH in tables:
-        fresh[SERVICE_HEALTH] = summaries.service_health(logs)
-    elif DAILY_ERROR_COUNTS in tables:
-        fresh[DAILY_ERROR_COUNTS] = summaries.daily_error_counts(logs)
-    return fresh
+        health = materialize(summaries.service_health(logs))
+        return {SERVICE_HEALTH: health, DAILY_ERROR_COUNTS: summaries.error_counts_in(health)}
+    builders = {SERVICE_HEALTH: summaries.service_health, DAILY_ERROR_COUNTS: summaries.daily_error_counts}
+    return {table: build(logs) for table, build in builders.items() if table in tables}
 
 
 def _staged_days(transaction: Transaction, days: set[date] | None = None) -> DataFrame:

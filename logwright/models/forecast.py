@@ -12,7 +12,9 @@ from logwright.session import materialize_and_measure
 _CLIP_DEVIATIONS = 3
 _CLIP_SHARE = 0.1
 
-# A service has stopped if its closing silence misses this many rows more than all its earlier ones.
+# A service has stopped if its closing silence lasts this long, and misses this many rows more than
+# all its earlier ones together.
+_STOPPED_AFTER_DAYS = 2
 _STOPPED_AFTER_ROWS = 9
 
 
@@ -26,40 +28,43 @@ def forecast_daily_traffic(
     and clips storms and outages. ``actual_requests`` is what ``logs`` holds for the day so far.
     """
     start, last_day = first_day - timedelta(weeks=history_weeks), first_day + timedelta(days=days_ahead - 1)
-    day, requests = F.col("log_date"), F.col("requests")
-    is_history = day < first_day
-
+    day = F.col("log_date")
     daily = logs.where(day.between(start, last_day)).groupBy("service", "log_date").agg(F.count("*").alias("requests"))
-    per_weekday = [F.sum(F.when(is_history & (F.weekday(day) == number), requests)) for number in range(7)]
+    per_weekday = [F.sum(F.when((day < first_day) & (F.weekday(day) == n), F.col("requests"))) for n in range(7)]
     daily, found = materialize_and_measure(daily, weekdays=F.array(*per_weekday))
+
     factor = F.lit(_weekday_factors(found["weekdays"]))[F.weekday(day)]
+    series = _with_level(_every_day(daily, last_day).withColumn("factor", factor), first_day)
+    return series.where((day >= first_day) & (F.col("active_days") >= min_active_days)).select(
+        "service",
+        "log_date",
+        F.col("requests").alias("actual_requests"),
+        (F.col("level") * F.col("factor")).alias("forecast_requests"),
+    )
 
-    service = Window.partitionBy("service")
+
+def _with_level(series: DataFrame, first_day: date) -> DataFrame:
+    """Add each service's ``active_days`` and ``level``, both from the days before ``first_day``."""
+    day, requests, factor, usual = map(F.col, ("log_date", "requests", "factor", "usual"))
 
     def in_history(aggregate: Callable[[Column], Column], value: Column) -> Column:
-        return aggregate(F.when(is_history, value)).over(service)
+        return aggregate(F.when(day < first_day, value)).over(Window.partitionBy("service"))
 
-    series = _every_day(daily, last_day).withColumns(
+    described = series.withColumns(
         {
             "active_days": in_history(F.count_if, requests > 0),
             "last_active": in_history(F.max, F.when(requests > 0, day)),
             "usual": in_history(F.median, requests / factor) * factor,
         }
     )
-    usual = F.col("usual")
     leeway = _CLIP_DEVIATIONS * F.sqrt(usual + 1) + _CLIP_SHARE * usual
     clipped = F.least(F.greatest(requests, usual - leeway), usual + leeway)
     level = in_history(F.sum, clipped) / in_history(F.sum, factor)
-    silent = F.when(requests == 0, usual).otherwise(0)
-    missed_earlier = in_history(F.sum, F.when(day < F.col("last_active"), silent).otherwise(0))
-    has_stopped = in_history(F.sum, silent) - missed_earlier > missed_earlier + _STOPPED_AFTER_ROWS
-    forecasts = series.where(F.col("active_days") >= min_active_days).select(
-        "service",
-        "log_date",
-        requests.alias("actual_requests"),
-        F.when(has_stopped, 0.0).otherwise(level * factor).alias("forecast_requests"),
-    )
-    return forecasts.where(~is_history)
+
+    missed_more_lately = F.when(day > F.col("last_active"), usual).when(requests == 0, -usual)
+    silent_days = F.date_diff(F.lit(first_day), "last_active") - 1
+    has_stopped = (silent_days >= _STOPPED_AFTER_DAYS) & (in_history(F.sum, missed_more_lately) > _STOPPED_AFTER_ROWS)
+    return described.withColumn("level", F.when(has_stopped, 0.0).otherwise(level))
 
 
 def _weekday_factors(totals: list[int | None]) -> list[float]:

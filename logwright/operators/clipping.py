@@ -82,23 +82,27 @@ def _cells(counts: DataFrame, key: str, cell_bits: int) -> DataFrame:
 @F.arrow_udf(_OUTCOME)
 def _clip_cells(cells: pa.Array, deviations: pa.Array) -> pa.Array:
     """Clip a batch of keys. The comparison needs more digits than Spark's decimals have."""
-    base, low, high, count, total, squares = (field.to_pylist() for field in cells.flatten().flatten())
-    counts = [0, *accumulate(count)]
-    sums = [0, *accumulate(b * n + t for b, n, t in zip(base, count, total))]
-    sums_of_squares = [0, *accumulate(b * (b * n + 2 * t) + int(s) for b, n, t, s in zip(base, count, total, squares))]
+    bases, lows, highs, counts, offsets, squares = (field.to_pylist() for field in cells.flatten().flatten())
+    cell_sums = [base * count + offset for base, count, offset in zip(bases, counts, offsets)]
+    cell_squares = [
+        base * (total + offset) + int(square) for base, total, offset, square in zip(bases, cell_sums, offsets, squares)
+    ]
+    prefix_sums = [[0, *accumulate(column)] for column in (counts, cell_sums, cell_squares)]
 
     def clip(start: int, stop: int, allowed: int) -> dict:
         rounds = 0
         while True:
-            n, s, q = (so_far[stop] - so_far[start] for so_far in (counts, sums, sums_of_squares))
-            # A value v stays if |n * v - s| <= reach.
-            reach = isqrt(allowed**2 * (n * q - s * s))
-            lowest, highest = max(-((reach - s) // n), low[start]), min((s + reach) // n, high[stop - 1])
-            is_done = (lowest, highest) == (low[start], high[stop - 1])
+            count, total, total_of_squares = (so_far[stop] - so_far[start] for so_far in prefix_sums)
+            # A value stays if |count * value - total| <= reach.
+            reach = isqrt(allowed**2 * (count * total_of_squares - total**2))
+            low = max(-((reach - total) // count), lows[start])
+            high = min((total + reach) // count, highs[stop - 1])
+            is_done = (low, high) == (lows[start], highs[stop - 1])
             rounds += not is_done
-            start, stop = bisect_left(high, lowest, start, stop), bisect_right(low, highest, start, stop)
-            if is_done or low[start] < lowest or high[stop - 1] > highest:
-                return dict(kept_count=n, low=lowest, high=highest, rounds=rounds, mean=s / n, is_done=is_done)
+            start, stop = bisect_left(highs, low, start, stop), bisect_right(lows, high, start, stop)
+            cuts_a_cell = lows[start] < low or highs[stop - 1] > high
+            if is_done or cuts_a_cell:
+                return dict(kept_count=count, low=low, high=high, rounds=rounds, mean=total / count, is_done=is_done)
 
     bounds = [0, *accumulate(cells.value_lengths().to_pylist())]
     return pa.array(map(clip, bounds, bounds[1:], deviations.to_pylist()))

@@ -21,16 +21,16 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     no row itself.
     """
     links = edges.select(F.col("b").alias("node"), F.col("a").alias("root")).hint("rebalance", "root")
-    links = materialize(_contract_locally(links).distinct())
+    links = materialize(_local_stars(links).distinct())
     while not _all_stars(links):
         links = spool(_small_star(materialize(_large_star(links))))
     return links
 
 
-def _contract_locally(links: DataFrame) -> DataFrame:
+def _local_stars(links: DataFrame) -> DataFrame:
     """Replace each batch of edges by stars that connect the same nodes, which saves the first passes."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents = {}
 
         def root_of(node: Hashable) -> Hashable:
@@ -48,7 +48,7 @@ def _contract_locally(links: DataFrame) -> DataFrame:
                     parents[high] = low
             yield pa.RecordBatch.from_pydict({"node": list(parents), "root": list(map(root_of, parents))}, batch.schema)
 
-    return links.mapInArrow(contract, links.schema)
+    return links.mapInArrow(to_stars, links.schema)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
-"""The Spark session, and the shared folder that holds intermediate results."""
+"""The Spark session, ways to keep it busy, and the shared folder that holds intermediate results."""
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -46,6 +49,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/logwright/{label}-{uuid.uuid4().hex}"
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps as concurrent Spark jobs. All of them end before any error is raised."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan of few splits before costly work on each row. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -1,11 +1,13 @@
 """The command line, from a landing folder to answers."""
 
+import inspect
 import json
 
 import pytest
 
 from logwright.cli import main
 from logwright.functions.clock import utc_today
+from logwright.reports import REPORTS
 from tests.support import land, record
 
 
@@ -46,6 +48,11 @@ def test_from_files_to_answers(spark, run, landing, tmp_path):
     assert run("compact")[1]["merged_folders"] == 0
 
 
+def test_every_report_needs_nothing_but_its_table():
+    for table, compute in REPORTS.values():
+        inspect.signature(compute).bind(table)
+
+
 def test_an_ingest_fails_if_it_loads_nothing(run, landing):
     land(landing, "a.json", [])
     assert run("ingest", landing) == (1, None)

@@ -82,7 +82,7 @@ def test_forecasts_beat_the_flat_mean(spark, data_dir, earlier):
 
 def test_forecasts_ignore_storms_and_the_future_and_notice_starts_and_stops(spark):
     series = {"stormy": [20] * 10 + [400] + [20] * 24 + [900], "young": [0] * 21 + [20] * 14, "retired": [20] * 30}
-    series |= {"steady": [200] * 35, "too young": [0] * 22 + [20] * 20}
+    series |= {"steady": [200] * 35, "down for a day": [20] * 34, "too young": [0] * 22 + [20] * 20}
     rows = [
         {"service": service, "log_time": MONDAY + timedelta(day)}
         for service, counts in series.items()
@@ -91,7 +91,8 @@ def test_forecasts_ignore_storms_and_the_future_and_notice_starts_and_stops(spar
     ]
     found = forecast.forecast_daily_traffic(logs_of(spark, rows), SPLIT.date()).toPandas()
     means = found.groupby("service").forecast_requests.mean().to_dict()
-    assert means == pytest.approx({"stormy": 20, "young": 20, "retired": 0, "steady": 200}, rel=0.05)
+    expected = {"stormy": 20, "young": 20, "retired": 0, "steady": 200, "down for a day": 20}
+    assert means == pytest.approx(expected, rel=0.05)
     assert found.actual_requests.sum() == 900
 
 
