@@ -27,6 +27,12 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[Store, argparse.Namespace], object]
 
+_DERIVED_TABLES = {
+    "latency-totals": refresh.refresh_latency_totals,
+    "latency-sketches": refresh.refresh_latency_sketches,
+    "message-fields": exports.extract_message_fields,
+    "sample": exports.sample_logs,
+}
 _LINE_STREAMS = {"ingest": ingest_lines, "health": summaries.keep_service_health}
 _STAGING_STREAMS = {
     "error-counts": summaries.keep_daily_error_counts,
@@ -36,6 +42,14 @@ _STAGING_STREAMS = {
     "bursts": bursts.keep_error_bursts,
     "status": status.keep_service_status,
 }
+_LIVE_TABLES = (
+    summaries.LIVE_ERROR_COUNTS,
+    summaries.LIVE_ENDPOINT_LATENCY,
+    alerts.ERROR_RATE_ALERTS,
+    alerts.SLOW_REQUEST_ALERTS,
+    bursts.ERROR_BURSTS,
+    status.SERVICE_STATUS,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -80,6 +94,11 @@ def _transform(store: Store, args: argparse.Namespace) -> list[refresh.RefreshRe
     return refresh.refresh_summaries(store)
 
 
+def _derive(store: Store, args: argparse.Namespace) -> dict:
+    """Bring a table that is derived from staging up to date with the rows loaded since."""
+    return {args.table: _DERIVED_TABLES[args.table](store)}
+
+
 def _run(store: Store, args: argparse.Namespace) -> daily_run.RunReport:
     """Load the new array files under a path, then refresh the summaries."""
     return daily_run.run(store, args.path)
@@ -125,8 +144,8 @@ def _report(store: Store, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(store: Store, args: argparse.Namespace) -> DataFrame:
-    """Run a Spark SQL query on staging, quarantine, the archive, the loaded files and the summaries."""
-    create_views(store)
+    """Run a Spark SQL query on the store's tables."""
+    create_views(store, *_LIVE_TABLES)
     return store.spark.sql(args.query)
 
 
@@ -184,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--whole-files", action="store_true", help="load each array file wholly or not at all")
     load.add_argument("--reload", action="store_true", help="load files again that were loaded before")
     job(_transform).add_argument("--new-health-only", action="store_true", help="just the service days with new rows")
+    job(_derive).add_argument("table", choices=_DERIVED_TABLES)
     job(_run).add_argument("path")
     follow = job(_follow)
     follow.add_argument("stream", choices=[*_LINE_STREAMS, *_STAGING_STREAMS])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.analytics import messages, metrics, traffic
+from logwright.jobs.progress import catch_up
 from logwright.sources.store import Store
 from logwright.sources.tables import DAILY_ERROR_COUNTS, LOG_SAMPLE, MESSAGE_FIELDS, STAGING
 
@@ -35,12 +36,14 @@ def read_error_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_message_fields(store: Store) -> int:
-    """Rebuild the table of the ``name=value`` pairs in staged messages, and count its rows."""
+    """Add the ``name=value`` pairs of the messages staged since the last call to their table, and count them."""
     with store.transaction() as transaction:
-        return transaction.replace(MESSAGE_FIELDS, messages.message_fields(transaction.read(STAGING)))
+        logs = transaction.read(STAGING).where(catch_up(transaction, MESSAGE_FIELDS))
+        return transaction.append(MESSAGE_FIELDS, messages.message_fields(logs))
 
 
 def sample_logs(store: Store, one_in: int = 10) -> int:
-    """Rebuild the weighted sample of staging, and count its rows."""
+    """Add to the sample from the rows staged since the last call, and count those drawn. It outlives staging."""
     with store.transaction() as transaction:
-        return transaction.replace(LOG_SAMPLE, traffic.weighted_sample(transaction.read(STAGING), one_in))
+        logs = transaction.read(STAGING).where(catch_up(transaction, LOG_SAMPLE))
+        return transaction.append(LOG_SAMPLE, traffic.weighted_sample(logs, one_in))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.functions.clock import utc_now, wall_time
+from logwright.jobs.progress import last_id, set_last_id
 from logwright.operators import validation
 from logwright.operators.lookup import Lookup
 from logwright.session import on_all_cores
@@ -24,8 +25,6 @@ from logwright.sources.tables import LOADED_FILES, QUARANTINE, STAGING
 
 log = logging.getLogger(__name__)
 
-_LAST_ID = "staging_logs.last_id"
-
 
 class NothingLoadedError(RuntimeError):
     """A load found no valid record in any new file."""
@@ -114,7 +113,7 @@ def stage(transaction: Transaction, parsed: DataFrame, now: datetime) -> tuple[L
 
     counts = seen.get
     if counts["ingested"]:
-        transaction.set_mark(_LAST_ID, counts["last_id"])
+        set_last_id(transaction, counts["last_id"])
     report = LoadReport(
         counts["ingested"],
         {name: found for name, found in zip(validation.REASONS, counts["entries"]) if found},
@@ -124,22 +123,6 @@ def stage(transaction: Transaction, parsed: DataFrame, now: datetime) -> tuple[L
     return report, written
 
 
-def last_id(transaction: Transaction) -> int:
-    """An id that no staged row exceeds, and that every row loaded later will."""
-    marked = transaction.mark(_LAST_ID)
-    if marked is not None:
-        return marked
-    if not transaction.folder_count(STAGING):
-        return 0
-    return transaction.read(STAGING).agg(F.max("id")).first()[0] or 0
-
-
-def reserve_ids(transaction: Transaction) -> None:
-    """Call before removing rows from staging, so that their ids are never given out again."""
-    if transaction.mark(_LAST_ID) is None:
-        transaction.set_mark(_LAST_ID, last_id(transaction))
-
-
 def _load(
     store: Store, path: str, raw: DataFrame, parse: Callable[[DataFrame], DataFrame], reload: bool, now: datetime | None
 ) -> LoadReport:

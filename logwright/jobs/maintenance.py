@@ -11,7 +11,8 @@ from logwright.analytics import duplicates
 from logwright.analytics.rejections import Repair, parse_repaired
 from logwright.functions.clock import utc_now, utc_today
 from logwright.functions.repairs import repaired
-from logwright.jobs.ingest import reserve_ids, stage
+from logwright.jobs.ingest import stage
+from logwright.jobs.progress import reserve_ids
 from logwright.operators.lookup import Lookup
 from logwright.operators.validation import FILE_REFUSED, is_valid
 from logwright.session import materialize

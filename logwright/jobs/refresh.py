@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.analytics import sketches, summaries
 from logwright.functions.clock import utc_now, wall_time
-from logwright.jobs.ingest import last_id
+from logwright.jobs.progress import catch_up, last_id
 from logwright.operators.upsert import INSERTED, KEPT, REPLACED, upsert
 from logwright.session import materialize, materialize_and_measure, side_by_side
 from logwright.sources.store import Store, Transaction
@@ -29,8 +29,6 @@ from logwright.sources.tables import (
 
 log = logging.getLogger(__name__)
 
-# The staging ids up to which the incremental jobs are done.
-_HEALTH_DONE = "service_health.last_id"
 _TOTALS_DONE = "daily_latency_totals.last_load"
 
 
@@ -100,19 +98,14 @@ def refresh_health_incrementally(store: Store, since: datetime | None = None) ->
     counts as new. Returns the new summary, with ``recomputed`` saying which rows changed hands.
     """
     with store.transaction() as transaction:
-        done = transaction.mark(_HEALTH_DONE)
+        is_new = catch_up(transaction, SERVICE_HEALTH)
         if since:
             is_new = (F.col("ingestion_time") >= wall_time(since)) | F.col("ingestion_time").isNull()
-        else:
-            is_new = F.lit(True) if done is None else F.col("id") > done
-        days = transaction.read(STAGING).where(is_new).select("log_date").distinct().collect()
-
-        logs = _staged_days(transaction, {row.log_date for row in days})
+        logs = _touched_days(transaction, is_new)
         health = summaries.service_health(logs, F.bool_or(is_new).alias("is_touched"))
         merged = upsert(transaction.read(SERVICE_HEALTH), health.where("is_touched"), SERVICE_HEALTH.key)
         merged = materialize(merged.withColumn("recomputed", F.col("outcome") != KEPT).drop("outcome"))
         transaction.replace(SERVICE_HEALTH, merged)
-        transaction.set_mark(_HEALTH_DONE, last_id(transaction))
     return merged
 
 
@@ -134,10 +127,10 @@ def refresh_latency_totals(store: Store) -> bool:
 
 
 def refresh_latency_sketches(store: Store) -> RefreshReport:
-    """Store a mergeable sketch of the response times of each service and day in staging."""
+    """Store a mergeable sketch of the response times of each service, for the days that received rows."""
     with store.transaction() as transaction:
-        fresh = sketches.daily_latency_sketches(_staged_days(transaction))
-        return upsert_table(transaction, DAILY_LATENCY_SKETCHES, fresh)
+        logs = _touched_days(transaction, catch_up(transaction, DAILY_LATENCY_SKETCHES))
+        return upsert_table(transaction, DAILY_LATENCY_SKETCHES, sketches.daily_latency_sketches(logs))
 
 
 def _dated_summaries(logs: DataFrame, tables: Sequence[Table]) -> dict[Table, DataFrame]:
@@ -149,6 +142,12 @@ def _dated_summaries(logs: DataFrame, tables: Sequence[Table]) -> dict[Table, Da
     return {table: build(logs) for table, build in builders.items() if table in tables}
 
 
+def _touched_days(transaction: Transaction, is_new: Column) -> DataFrame:
+    """All rows of the days that have a new one."""
+    days = transaction.read(STAGING).where(is_new).select("log_date").distinct().collect()
+    return _staged_days(transaction, {row.log_date for row in days})
+
+
 def _staged_days(transaction: Transaction, days: set[date] | None = None) -> DataFrame:
     """All rows of the days in staging, or of some. Late rows of an archived day must not stand for all of it."""
     logs = transaction.read(STAGING, days)

@@ -136,6 +136,8 @@ MESSAGE_FIELDS = Table("message_fields", {"id": "bigint", "field_name": "string"
 
 LOG_SAMPLE = Table("log_sample", {"id": "bigint", **RECORD_COLUMNS, "sample_weight": "int"})
 
+DERIVED = (DAILY_LATENCY_TOTALS, DAILY_LATENCY_SKETCHES, MESSAGE_FIELDS, LOG_SAMPLE)
+
 # Feeds: whole delivered files, shipped lines, and the calls made to the metric reads.
 LOG_FILES = Table(
     "log_files",

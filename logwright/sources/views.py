@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from logwright.sources.store import Store
-from logwright.sources.tables import ARCHIVE, LOADED_FILES, QUARANTINE, STAGING, SUMMARIES, Table
+from logwright.sources.tables import ARCHIVE, DERIVED, LOADED_FILES, QUARANTINE, STAGING, SUMMARIES, Table
 
 
 def create_views(store: Store, *further_tables: Table) -> None:
@@ -12,7 +12,7 @@ def create_views(store: Store, *further_tables: Table) -> None:
     Log rows also answer to ``timestamp`` and ``level``, the names that these fields have in raw records.
     """
     version = store.latest()
-    for table in (STAGING, ARCHIVE, QUARANTINE, LOADED_FILES, *SUMMARIES, *further_tables):
+    for table in (STAGING, ARCHIVE, QUARANTINE, LOADED_FILES, *SUMMARIES, *DERIVED, *further_tables):
         rows = store.read_folders(table, version.folders_of(table))
         if table in (STAGING, ARCHIVE):
             rows = rows.withColumns({"timestamp": F.col("log_time"), "level": F.col("log_level")})

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logwright.functions.clock import on_days
 from logwright.functions.outcomes import is_error
 from logwright.operators.lookup import Lookup
-from logwright.session import materialize
+from logwright.session import materialize_and_measure
 from logwright.sources.store import Store, Transaction
 from logwright.sources.tables import Table
 from logwright.streaming import sink
@@ -30,25 +31,38 @@ SERVICE_STATUS = Table(
 )
 
 # The errors since each service's last good row. A late good row may cut this run anywhere.
-TRAILING_ERRORS = Table("trailing_errors", {"service": "string", "log_time": "timestamp_ntz", "id": "bigint"})
+TRAILING_ERRORS = Table(
+    "trailing_errors",
+    {"service": "string", "log_time": "timestamp_ntz", "id": "bigint", "log_date": "date"},
+    by_day=True,
+)
 
 
 def keep_service_status(logs: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Keep each service's latest row, latest error and current run of errors, in ``log_time`` order.
 
-    A service that fails for good has an endless run, so runs are kept as a table and not in state.
+    A service that fails for good has an endless run. So runs are kept as a table and not in state,
+    and a batch rewrites only the days on which one gains or loses an error.
     """
-    return sink.start(logs.select("service", "log_time", "id", "log_level"), store, SERVICE_STATUS.name, _update, every)
+    rows = logs.select(*TRAILING_ERRORS.columns, "log_level")
+    return sink.start(rows, store, SERVICE_STATUS.name, _update, every)
 
 
 def _update(transaction: Transaction, batch: DataFrame) -> None:
     latest = Lookup(_latest_rows(transaction.read(SERVICE_STATUS), batch), "service")
-    errors = transaction.read(TRAILING_ERRORS).unionByName(batch.where(is_error()).drop("log_level"))
+    stored = transaction.read(TRAILING_ERRORS).withColumn("was_trailing", F.lit(True))
+    arrived = TRAILING_ERRORS.conform(batch.where(is_error())).withColumn("was_trailing", F.lit(False))
+    errors = latest.join(stored.unionByName(arrived), spread_by="id")
+
     is_trailing = F.col("last_good").isNull() | (_place() > F.col("last_good"))
-    trailing = materialize(TRAILING_ERRORS.conform(latest.join(errors, spread_by="id").where(is_trailing)))
+    daily = errors.groupBy("service", "log_date").agg(
+        F.count_if(is_trailing).alias("trailing"), F.bool_or(is_trailing != F.col("was_trailing")).alias("has_changed")
+    )
+    daily, found = materialize_and_measure(daily, days=F.collect_set(F.when(F.col("has_changed"), F.col("log_date"))))
+    days = set(found["days"])
+    transaction.replace_days(TRAILING_ERRORS, days, errors.where(is_trailing & on_days(days)))
 
-    runs = trailing.groupBy("service").agg(F.count("*").alias("errors_in_a_row"))
-    transaction.replace(TRAILING_ERRORS, trailing)
+    runs = daily.groupBy("service").agg(F.sum("trailing").alias("errors_in_a_row"))
     transaction.replace(SERVICE_STATUS, latest.table.join(runs, "service", "left").fillna({"errors_in_a_row": 0}))
 
 

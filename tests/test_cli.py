@@ -41,6 +41,8 @@ def test_from_files_to_answers(spark, run, landing, tmp_path):
     assert [tuple(row) for row in spark.read.parquet(str(tmp_path / "top")).collect()] == [("shop", 1, 1)]
 
     assert run("follow", "latency")[0] == 0
+    assert run("sql", "SELECT request_count FROM live_endpoint_latency")[1]["data"] == [{"request_count": 2}]
+    assert run("derive", "latency-totals") == (0, {"latency-totals": True})
     assert run("export", tmp_path / "responses")[0] == 0
     assert run("dedupe") == (0, {"removed_count": 0})
     assert run("repair") == (0, {"ingested_count": 0})

@@ -4,8 +4,10 @@ import hashlib
 import json
 from datetime import date, datetime
 
+import pytest
+
 from logwright.jobs import exports, ingest, maintenance
-from logwright.sources.tables import ARCHIVE, DAILY_ERROR_COUNTS, QUARANTINE, STAGING
+from logwright.sources.tables import ARCHIVE, DAILY_ERROR_COUNTS, LOG_SAMPLE, MESSAGE_FIELDS, QUARANTINE, STAGING
 from tests.support import NOON, add_rows, frame, land, log_rows, record, values
 
 LONG_AGO = datetime(2025, 1, 1)
@@ -55,6 +57,18 @@ def test_compacting_a_table_without_days(store):
     assert (values(store.read(QUARANTINE), "line_id"), len(store.read(QUARANTINE).inputFiles())) == ([0, 1], 1)
 
 
+@pytest.mark.parametrize(
+    "job, table", [(exports.extract_message_fields, MESSAGE_FIELDS), (exports.sample_logs, LOG_SAMPLE)]
+)
+def test_a_derived_table_takes_each_row_once_and_outlives_staging(store, job, table):
+    row = {"log_level": "ERROR", "message": "tenant=7"}
+    add_rows(store, STAGING, log_rows([{**row, "log_time": LONG_AGO}, row]))
+    assert (job(store), job(store)) == (2, 0)
+    add_rows(store, STAGING, log_rows([{**row, "id": 3}]))
+    maintenance.archive_old_staging(store, 30, NOON.date())
+    assert (job(store), values(store.read(table), "id")) == (1, [1, 2, 3])
+
+
 def test_each_response_can_be_a_file_of_its_own(spark, tmp_path):
     rows = [(LONG_AGO.date(), "../a", 1), (NOON.date(), "../a", 2), (NOON.date(), "", 3)]
     counts = frame(spark, DAILY_ERROR_COUNTS, rows)

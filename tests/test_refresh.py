@@ -8,6 +8,7 @@ from logwright.analytics.summaries import latency_from_totals
 from logwright.jobs import maintenance, refresh
 from logwright.sources.tables import (
     DAILY_ERROR_COUNTS,
+    DAILY_LATENCY_SKETCHES,
     DAILY_LATENCY_TOTALS,
     ENDPOINT_LATENCY,
     SERVICE_HEALTH,
@@ -93,3 +94,11 @@ def test_latency_totals_follow_staging(store):
     add_rows(store, STAGING, log_rows([{"id": 4, "endpoint": "/a", "response_time_ms": 50}]))
     assert (refresh.refresh_latency_totals(store), refresh.refresh_latency_totals(store)) == (True, False)
     assert values(latency_from_totals(store.read(DAILY_LATENCY_TOTALS))) == [("/a", 20.0, 4, 80, 2)]
+
+
+def test_sketches_are_rebuilt_only_for_days_with_new_rows(store):
+    add_rows(store, STAGING, log_rows([{"response_time_ms": 1}, {"response_time_ms": 1, "log_time": NEXT_DAY}]))
+    refresh.refresh_latency_sketches(store)
+    add_rows(store, STAGING, log_rows([{"id": 3, "response_time_ms": 1}]))
+    assert refresh.refresh_latency_sketches(store) == refresh.RefreshReport("daily_latency_sketches", 0, 1, 1)
+    assert values(store.read(DAILY_LATENCY_SKETCHES), "log_date", "request_count") == [(DAY, 2), (NEXT_DAY.date(), 1)]
