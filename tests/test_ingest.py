@@ -6,6 +6,7 @@ import os
 from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from logwright.jobs import daily_run, ingest
 from logwright.sources.store import Transaction
@@ -77,6 +78,25 @@ def test_files_older_than_all_new_ones_are_not_opened(store, landing):
     assert ingest.ingest_array_files(store, str(landing)) == ingest.LoadReport(1)
 
 
+def test_a_damaged_compressed_file_fails_the_load_by_name(store, landing):
+    land(landing, "fine.json", [record()])
+    (landing / "damaged.json.gz").write_bytes(gzip.compress(json.dumps([record()]).encode())[:30])
+    with pytest.raises(Py4JJavaError, match="damaged.json.gz"):
+        ingest.ingest_array_files(store, str(landing))
+    assert store.read(STAGING).isEmpty()
+
+
+def test_a_zero_byte_file_is_noticed_with_the_next_load_and_taken_once_it_is_filled(store, landing):
+    def deliver(name, content):
+        land(landing, name, content)
+        return ingest.ingest_array_files(store, str(landing))
+
+    deliver("a.json", [record()])
+    assert deliver("b.json", "") == ingest.LoadReport()
+    assert deliver("c.json", [record()]) == ingest.LoadReport(1, rejected_files={"invalid_json": 1})
+    assert deliver("b.json", [record()]) == ingest.LoadReport(1)
+
+
 def test_bytes_that_are_no_text_are_replaced(store, landing):
     (landing / "a.json").write_bytes(b"\xff[]")
     ingest.ingest_array_files(store, str(landing))

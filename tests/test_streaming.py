@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from logwright.jobs import daily_run, maintenance
+from logwright.jobs.refresh import refresh_summaries
 from logwright.plans import snapshot
 from logwright.plans.sql import statement
 from logwright.sources.landing import stream_shipped_lines
@@ -140,3 +141,26 @@ def test_a_running_stream_sees_appends_but_not_rewrites(store):
     finally:
         query.stop()
     assert values(store.read(summaries.LIVE_ERROR_COUNTS)) == [(NOON.date(), "shop", 2, 0)]
+
+
+def test_streams_and_a_refresh_share_a_store_at_the_same_time(spark, store, landing):
+    entry = json.dumps(record(level="ERROR", endpoint="/a", response_time_ms=5))
+    every = timedelta(milliseconds=200)
+    daily_run.create_tables(store)
+    queries = [
+        ingest_lines(stream_shipped_lines(spark, str(landing)), store, every),
+        summaries.keep_endpoint_latency(store.stream(STAGING), store, every),
+        bursts.keep_error_bursts(store.stream(STAGING), store, every),
+    ]
+    try:
+        for number in range(3):
+            land(landing, ".unfinished", {"line_id": number, "line_text": entry})
+            (landing / ".unfinished").rename(landing / f"{number}.jsonl")
+            refresh_summaries(store)
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert values(store.read(summaries.LIVE_ENDPOINT_LATENCY), "request_count") == [3]
+    assert values(store.read(bursts.ERROR_BURSTS), "error_count") == [3]
