@@ -15,7 +15,7 @@ from logwright.session import spool
 
 
 def measure(docs: DataFrame, document: Column, seed: int = 0) -> DataFrame:
-    """What mixing needs of each row: its ``source``, its ``size`` in words, its ``draw`` and the ``document`` itself."""
+    """Each row's ``source``, ``size`` in words (0 for null) and random ``draw``, with ``document`` to pass on."""
     draw = F.xxhash64("doc_id", whole_text(), F.lit(seed))
     size = word_count(whole_text())
     return docs.select(document.alias("document"), "source", size.alias("size"), draw.alias("draw"))
@@ -40,7 +40,8 @@ def place(measured: DataFrame, schedules: DataFrame, budget_share: float = 1.0,
     sources = stretches.groupBy("origin").agg(F.sum("words").alias("source_size"))
     sources = spool(sources.join(_integrated(schedules), "origin", "left").fillna(0.0, ["weight"]))
     earlier = F.sum("words").over(Window.partitionBy("origin").orderBy("stretch.number")) - F.col("words")
-    stretches = stretches.withColumn("earlier", earlier).join(_with_targets(sources, budget_share, max_epochs), "origin")
+    targets = _with_targets(sources, budget_share, max_epochs)
+    stretches = stretches.withColumn("earlier", earlier).join(targets, "origin")
 
     queue = Window.partitionBy("stretch").orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     middle = F.col("earlier") + F.sum("size").over(queue) - F.col("size") / 2

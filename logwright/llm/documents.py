@@ -15,11 +15,6 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id``, as a long, and the whole ``text``."""
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-
-
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

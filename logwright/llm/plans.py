@@ -3,23 +3,49 @@
 The operators' docstrings say what becomes of nulls, repeated rows and empty tables.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwright.llm import curriculum, quality_classifier, radix_dedup, simhash
+from logwright.llm import (
+    curriculum,
+    licenses,
+    quality_classifier,
+    quality_rules,
+    radix_dedup,
+    simhash,
+    suffix_dedup,
+    url_filter,
+)
 from logwright.llm.documents import lower_ascii, whole_text
+from logwright.llm.piece_codec import SentencePiece
+from logwright.llm.resharding import Shards
 from logwright.operators.ordering import number_rows
-from logwright.session import spool
+from logwright.session import scratch_folder, spool
 
 QUALITY_THRESHOLD = 0.3
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
+PIECE_MODEL = "piece_bpe_32k.model"
+URL_RULES = (
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where it names them."""
+    return licenses.license_report(read_table(spark, folder, "documents"))
+
+
 def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of ``cycling_schedules`` takes, and when it first does."""
     docs = read_table(spark, folder, "documents")
@@ -42,12 +68,59 @@ def cycling_schedules(docs: DataFrame) -> DataFrame:
     return sources.select("source", F.array(weight - drift, weight + drift).alias("schedule"))
 
 
+def min_cost_reshard(spark: SparkSession, folder: str, shards: int = 24, output: str | None = None) -> DataFrame:
+    """Reshard the files of ``documents`` into shards of equal bytes, and list where each document is then.
+
+    The changed files go to ``output``, by default a new folder in the session's shared one.
+    """
+    old = Shards.from_files(spark, f"{folder}/documents.parquet")
+    new = old.reshard([1] * shards, output or scratch_folder(spark, "shards"))
+    return new.read().select(
+        "document.doc_id",
+        "size",
+        F.coalesce(F.crc32(F.col("document.text").cast("binary")), F.lit(0)).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def sentencepiece_ids(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Each document's token ids, whether SentencePiece agrees, and whether they decode to the text again."""
+    return encode_documents(read_table(spark, folder, "documents"), model_path=model_path)
+
+
+def encode_documents(docs: DataFrame, *carry: Column, model_path: str | None = None) -> DataFrame:
+    """One encoded row per row. The model is by default ``PIECE_MODEL`` in the folder ``$TOKENIZER_DIR``."""
+    model = SentencePiece(docs.sparkSession, model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    encoded = docs.select(F.struct("doc_id", *carry).alias("carried"), model.encode(F.col("text")).alias("encoded"))
+    return encoded.select("carried.*", F.size("encoded.ids").cast("long").alias("n_tokens"), "encoded.*")
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the id that stays of its equals, ignoring the case of A to Z, and a checksum."""
     checksum = F.sha2(lower_ascii(whole_text()), 256).alias("text_sha256")
     return radix_dedup.find_copies(read_table(spark, folder, "documents"), checksum)
 
 
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of 50 or more words that an earlier one has too."""
+    return suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
+
+
+def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's statistics, and whether it is long, varied and ordinary enough for its language and source."""
+    judged = quality_rules.judge_quality(read_table(spark, folder, "documents"))
+    return judged.drop("lang", "source", "n_lines", "n_capitals")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed: by ``URL_RULES``, or else by trees that learnt from the pages those fit."""
+    ruled = url_filter.apply_rules(read_table(spark, folder, "pages"), url_filter.rule_table(spark, URL_RULES))
+    return url_filter.train_url_model(ruled).judge(ruled).drop("url")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out from training."""
     docs = read_table(spark, folder, "documents")
