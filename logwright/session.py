@@ -1,9 +1,11 @@
 """The Spark session, ways to keep it busy, and the shared folder that holds intermediate results."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,6 +30,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let the workers of a local session import this package. A cluster gets it through ``--py-files``."""
+    context = spark.sparkContext
+    folder = str(Path(__file__).resolve().parents[1])
+    known = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if context.master.startswith("local") and folder not in known:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*known, folder])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
