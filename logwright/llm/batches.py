@@ -1,32 +1,23 @@
 """Texts inside a task: Arrow batches cut to a bounded size, and their words as NumPy arrays."""
 
-import os
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from logwright.session import share_library
+
 SLICE_BYTES = 2 << 20
 SPACE = 0x20
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let the workers of a local session import this package. A cluster gets it through ``--py-files``."""
-    context = spark.sparkContext
-    folder = str(Path(__file__).resolve().parents[2])
-    known = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if context.master.startswith("local") and folder not in known:
-        context.environment["PYTHONPATH"] = os.pathsep.join([*known, folder])
-
-
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of texts or lists that hold ``size`` bytes or items, plus at most one whole value."""
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)

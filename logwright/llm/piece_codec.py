@@ -19,8 +19,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from logwright.llm.batches import SPACE, cut_bytes, flat_bytes, offsets_of, run_sums, share_library, slices
+from logwright.llm.batches import SPACE, cut_bytes, flat_bytes, offsets_of, run_sums, slices
 from logwright.llm.piece_model import METASPACE, PieceModel, without_normalizer
+from logwright.session import share_library
 
 MAX_MODEL_BYTES = 64 << 20
 

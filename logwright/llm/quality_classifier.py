@@ -13,10 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwright.llm.batches import Words, map_slices, offsets_of, share_library, slices
+from logwright.llm.batches import Words, map_slices, offsets_of, slices
 from logwright.llm.documents import whole_text
 from logwright.llm.factorisation import FactorisationMachine, SparseRows, fit_machine
 from logwright.operators.ordering import top_per_group
+from logwright.session import share_library
 
 MAX_RANK = 64
 
