@@ -4,12 +4,12 @@ Rows are first summarised per service and hour. All windows run over those hours
 follows the calendar, and they share one shuffle.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwright.functions.clock import HOUR, logged_before, tick, tick_start, utc_now
+from logwright.functions.clock import HOUR, logged_before, tick, tick_start, utc_now, wall_time
 from logwright.functions.outcomes import percent, traffic_counts
 
 # Each signal is a total and what it is a total over.
@@ -23,8 +23,8 @@ _SIGNALS = {
 _TIMES_OF_WEEK = (["weekday"], ["hour_of_day"], ["weekday", "hour_of_day"])
 _PRIOR_TOTAL = 20
 
-# After a longer gap a service counts as retired or its clock as wrong, not as silent.
-_LONGEST_SILENCE = timedelta(days=3)
+_HOURS_PER_DAY = 24
+_HOURS_PER_WEEK = 7 * _HOURS_PER_DAY
 
 _MAD_TO_DEVIATION = 1.4826
 _LEAST_LOG_MS_DEVIATION = 0.25
@@ -35,9 +35,12 @@ def score_hours(logs: DataFrame, now: datetime | None = None, min_score: float =
 
     Scores are in robust standard deviations. Volume counts in both directions, errors and latency
     only upwards; ``anomaly_score`` is the largest of the three and ``signal`` names it.
+
+    A silence is scored however long it lasts, also if it lasts until ``now``. ``is_retired`` marks such a
+    last silence once it is longer than a week or than the service's whole life.
     """
     this_hour = (now or utc_now()).replace(minute=0, second=0, microsecond=0)
-    hours = _with_expected_totals(_every_hour(logs.where(logged_before(this_hour))))
+    hours = _with_expected_totals(_with_outages(_every_hour(logs.where(logged_before(this_hour)), this_hour)))
 
     def surprise(name: str) -> Column:
         """The Anscombe residual, which has deviation 1 for Poisson counts however small."""
@@ -51,7 +54,7 @@ def score_hours(logs: DataFrame, now: datetime | None = None, min_score: float =
     }
     # Busy services vary by more than counting noise, so each is measured by its own spread.
     service = Window.partitionBy("service")
-    spreads = {name: F.median(F.abs(name)).over(service) * _MAD_TO_DEVIATION for name in residuals}
+    spreads = {name: F.median(_unless_out(F.abs(name))).over(service) * _MAD_TO_DEVIATION for name in residuals}
     scored = hours.withColumns(residuals).withColumns(
         {name: F.col(name) / F.greatest(spread, F.lit(1.0)) for name, spread in spreads.items()}
     )
@@ -71,41 +74,85 @@ def score_hours(logs: DataFrame, now: datetime | None = None, min_score: float =
         score.alias("anomaly_score"),
         signal.otherwise("volume").alias("signal"),
         (score >= min_score).alias("is_anomalous"),
+        "is_retired",
     )
 
 
-def _every_hour(logs: DataFrame) -> DataFrame:
+def _every_hour(logs: DataFrame, end: datetime) -> DataFrame:
+    """Each service's watched hours from its first one up to ``end``. A silent one has the length of its ``silence``."""
     log_ms = F.log1p(F.when(F.col("response_time_ms") >= 0, F.col("response_time_ms")))
     active = logs.groupBy("service", tick("log_time", HOUR).alias("active_hour")).agg(
         *traffic_counts(), F.count(log_ms).alias("timed_count"), F.sum(log_ms).alias("total_log_ms")
     )
-    own, hour = F.col("active_hour"), F.col("hour")
-    following = F.lead(own).over(Window.partitionBy("service").orderBy(own))
-    resumes = following - own <= _LONGEST_SILENCE // HOUR
-    spans = active.withColumn("until", F.when(resumes, following - 1).otherwise(own))
+    own, until, hour = F.col("active_hour"), F.col("until"), F.col("hour")
+    in_order = Window.partitionBy("service").orderBy(own)
+    following = F.lead(own).over(in_order)
+    spans = active.withColumns(
+        {
+            "until": F.coalesce(following, tick(wall_time(end), HOUR)) - 1,
+            "lifetime": F.when(following.isNull(), own - F.min(own).over(in_order) + 1),
+        }
+    )
+    first, last = F.greatest(own, F.col("watched")[0]), F.least(until, F.col("watched")[1])
+    spans = spans.withColumn("watched", F.explode(_watched_hours(logs))).where(first <= last)
+    is_last_silence = (hour > own) & F.col("lifetime").isNotNull()
     totals = ["total_requests", "error_count", "timed_count", "total_log_ms"]
-    return spans.withColumn("hour", F.explode(F.sequence(own, "until"))).select(
+    return spans.withColumn("hour", F.explode(F.sequence(first, last))).select(
         "service",
         "hour",
-        (F.floor(hour / 24) % 7).alias("weekday"),
-        (hour % 24).alias("hour_of_day"),
+        (F.floor(hour / _HOURS_PER_DAY) % 7).alias("weekday"),
+        (hour % _HOURS_PER_DAY).alias("hour_of_day"),
         F.lit(1).alias("hours"),
         *[F.when(hour == own, F.col(name)).otherwise(0).alias(name) for name in totals],
+        F.when(hour > own, until - own).otherwise(0).alias("silence"),
+        is_last_silence.alias("is_last_silence"),
+        (is_last_silence & (until - own > F.least("lifetime", F.lit(_HOURS_PER_WEEK)))).alias("is_retired"),
     )
 
 
+def _watched_hours(logs: DataFrame) -> Column:
+    """The first and last hour of each period in which logs were to be expected.
+
+    They are on the days on which any service logged, and afterwards for as many days as had logs before.
+    So an outage of the whole fleet is watched, but a stray row from long ago opens no empty decades.
+    """
+    hour = tick("log_time", HOUR)
+    days = sorted(logs.groupBy("log_date").agg(F.min(hour), F.max(hour)).collect())
+    periods = []
+    for days_before, (_, first, last) in enumerate(days):
+        if not periods or first > periods[-1][1] + _HOURS_PER_DAY:
+            periods.append([first, last])
+        periods[-1][1] = last + days_before * _HOURS_PER_DAY
+    return F.lit(periods).cast("array<array<bigint>>")
+
+
+def _with_outages(hours: DataFrame) -> DataFrame:
+    """Add ``is_out`` for the silences that must not be learnt as usual, unlike a quiet night or weekend.
+
+    Those are the last one, any longer than a week, and any longer than a day at a time that is mostly busy.
+    """
+    same_time = Window.partitionBy("service", "weekday", "hour_of_day")
+    is_no_habit = F.col("is_last_silence") | (F.col("silence") > _HOURS_PER_WEEK)
+    is_mostly_busy = F.avg(F.when(~is_no_habit, F.signum("total_requests"))).over(same_time) >= 0.5
+    return hours.withColumn("is_out", is_no_habit | ((F.col("silence") > _HOURS_PER_DAY) & is_mostly_busy))
+
+
+def _unless_out(value: Column) -> Column:
+    return F.when(~F.col("is_out"), value)
+
+
 def _with_expected_totals(hours: DataFrame) -> DataFrame:
     """Add ``expected_<signal>``, learnt without the extreme weeks of each hour of the week."""
     same_time = Window.partitionBy("service", "weekday", "hour_of_day")
     for name, (total, over) in _SIGNALS.items():
-        rate = F.try_divide(total, over)
+        rate = _unless_out(F.try_divide(total, over))
         weeks = F.count(rate).over(same_time)
         left_out = F.floor((weeks + 2) / 5)
         place = F.row_number().over(same_time.orderBy(rate.asc_nulls_last(), "hour"))
         hours = hours.withColumn(f"is_usual_{name}", place.between(left_out + 1, weeks - left_out))
 
     def usual_sum(name: str, column: str, *time_of_week: str) -> Column:
-        usual = F.when(F.col(f"is_usual_{name}"), F.col(column))
+        usual = F.when(F.col(f"is_usual_{name}"), F.col(column)).otherwise(0)
         return F.sum(usual).over(Window.partitionBy("service", *time_of_week))
 
     hours = hours.withColumns(

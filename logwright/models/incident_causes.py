@@ -4,9 +4,6 @@ An onset is the moment at which a service begins to fail. Errors spread from one
 if its onsets follow the other's more often than chance explains. Onsets that are linked in this way
 make up one incident, so unrelated failures at the same time stay apart. Times are taken as written:
 a service with a wrong clock seems to fail alone.
-
-If more than ``crowd`` services begin to fail within one half hour, that is a single outage. It
-says nothing about any two of them, and is put down to the first.
 """
 
 from datetime import timedelta
@@ -18,33 +15,17 @@ from logwright.analytics.incidents import BAD_QUARTER_ONE_IN, is_bad_quarter
 from logwright.functions.clock import DAY, MINUTE, QUARTER_HOUR, SECOND, tick, tick_start
 from logwright.functions.outcomes import is_error, traffic_counts
 from logwright.functions.rollup import summed
+from logwright.models.propagation import learn_paths
 from logwright.operators.components import smallest_connected
 from logwright.operators.intervals import with_chain_start
-from logwright.operators.lookup import Lookup
 from logwright.operators.ordering import top_per_group
-from logwright.operators.similarity import CROWD, similar_with_rare_item
 from logwright.session import materialize, materialize_and_measure
 
-# A failure can set off another one this much later at most.
-MAX_LAG = timedelta(minutes=30)
-
-# Errors spread along a path only if this was seen so often, and so many times more than by chance.
-MIN_OCCURRENCES = 2
-MIN_LIFT = 5
-
-# A path also needs the two services to share one in so many of the times around their onsets.
-RELATED_ONE_IN = 25
-
 # A failure goes on across this many quarter hours that are not bad.
 _RESPITE_QUARTERS = 1
 
-# Being the first of a crowd to fail is as likely chance as cause.
-_OUTAGE_CONFIDENCE = 0.5
-
-_LAG_SECONDS = MAX_LAG // SECOND
 
-
-def error_propagation(logs: DataFrame, crowd: int = CROWD) -> DataFrame:
+def error_propagation(logs: DataFrame) -> DataFrame:
     """The paths along which errors spread, from ``leader`` to ``follower``.
 
     ``confidence`` is the share of the follower's failures that the leader's explain, a little less
@@ -52,24 +33,23 @@ def error_propagation(logs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """
     count = F.size("spreads").cast("bigint")
     total_lag = F.aggregate("spreads", F.lit(0.0), lambda total, spread: total + spread["to"] - spread["from"])
-    return _paths(*_onsets(logs), crowd).select(
+    return learn_paths(*_onsets(logs)).select(
         "leader", "follower", count.alias("spread_count"), "confidence", (total_lag / count).alias("avg_lag_seconds")
     )
 
 
-def rank_incident_causes(logs: DataFrame, limit: int = 5, crowd: int = CROWD) -> DataFrame:
+def rank_incident_causes(logs: DataFrame, limit: int = 5) -> DataFrame:
     """The ``limit`` most likely origins of each incident, which is named by its first onset.
 
     A service is a likely origin if no known path explains its onset, and its own paths explain
     others. ``origin_probability`` sums to 1 over all of an incident's onsets.
     """
     onsets, observed = _onsets(logs)
-    along_paths = (
-        _paths(onsets, observed, crowd)
+    links = materialize(
+        learn_paths(onsets, observed)
         .select("leader", "follower", "confidence", F.inline("spreads"))
         .select(_node("from", "leader").alias("a"), _node("to", "follower").alias("b"), "confidence")
     )
-    links = materialize(along_paths.unionByName(_outage_links(onsets, crowd)))
     members = materialize(
         onsets.withColumn("node", _node("second", "service"))
         .join(smallest_connected(links), "node", "left")
@@ -121,50 +101,6 @@ def _quarters_with_turning_point(logs: DataFrame) -> DataFrame:
     return quarters.withColumn("second", F.min("turn").over(with_previous)["second"])
 
 
-def _paths(onsets: DataFrame, observed: timedelta, crowd: int) -> DataFrame:
-    """``leader``, ``follower``, ``confidence``, and the ``spreads`` as seconds ``(from, to)``."""
-
-    def spread_to(second: Column) -> Column:
-        just_before = F.filter("leader_seconds", lambda earlier: (second - earlier).between(1, _LAG_SECONDS))
-        return F.struct(F.array_max(just_before).alias("from"), second.alias("to"))
-
-    spreads = F.filter(F.transform("follower_seconds", spread_to), lambda spread: spread["from"].isNotNull())
-    seen, failures = F.size("spreads"), F.size("follower_seconds")
-    by_chance = failures * (F.size("leader_seconds") * (MAX_LAG / observed))
-    return (
-        _related_services(onsets, crowd)
-        .withColumn("spreads", spreads)
-        .where(seen >= F.greatest(F.lit(MIN_OCCURRENCES), MIN_LIFT * by_chance))
-        .select("leader", "follower", "spreads", (seen / (failures + 1)).alias("confidence"))
-    )
-
-
-def _related_services(onsets: DataFrame, crowd: int) -> DataFrame:
-    """The pairs that often fail around the same time, both ways round, each side with all its onsets."""
-    histories = onsets.groupBy("service").agg(F.sort_array(F.collect_list("second")).alias("seconds"))
-    histories = Lookup(histories.where(F.size("seconds") >= MIN_OCCURRENCES), "service")
-
-    # Onsets within the lag of each other share their own slot or the next one.
-    slots = F.transform("seconds", _slot)
-    item = F.explode(F.array_union(slots, F.transform(slots, lambda slot: slot + 1))).alias("item")
-    memberships = histories.table.select(F.col("service").alias("owner"), item)
-    related = similar_with_rare_item(memberships, RELATED_ONE_IN, crowd)
-
-    pairs = related.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("leader", "follower"))
-    for role, other in (("leader", "follower"), ("follower", "leader")):
-        pairs = histories.join(pairs.withColumn("service", F.col(role)), spread_by=other)
-        pairs = pairs.withColumnRenamed("seconds", f"{role}_seconds").drop("service")
-    return pairs
-
-
-def _outage_links(onsets: DataFrame, crowd: int) -> DataFrame:
-    """A link from the first onset of each crowded slot of time to every other one in it."""
-    placed = onsets.select(_slot(F.col("second")).alias("slot"), _node("second", "service").alias("b"))
-    outages = placed.groupBy("slot").agg(F.min("b").alias("a"), F.count("*").alias("size")).where(F.col("size") > crowd)
-    linked = Lookup(outages, "slot").join(placed, spread_by="b", how="inner").where(F.col("a") != F.col("b"))
-    return linked.select("a", "b", F.lit(_OUTAGE_CONFIDENCE).alias("confidence"))
-
-
 def _origin_scores(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``score``, and the service that it most likely ``spread_from``."""
     confidence = F.col("confidence")
@@ -177,9 +113,5 @@ def _origin_scores(links: DataFrame) -> DataFrame:
     )
 
 
-def _slot(second: Column) -> Column:
-    return F.floor(second / _LAG_SECONDS)
-
-
 def _node(second: str, service: str) -> Column:
     return F.struct(F.col(second).alias("second"), F.col(service).alias("service"))

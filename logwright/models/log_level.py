@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.functions.outcomes import has_standard_level
-from logwright.functions.text import mask_ids
+from logwright.functions.text import fingerprint, mask_ids
 from logwright.operators.lookup import Lookup
 from logwright.session import materialize_and_measure
 
@@ -45,8 +45,9 @@ class LogLevelModel:
         rows = logs.select("*", _evidence())
         judged = self.classifier.transform(_with_features(rows.select("evidence").distinct()))
         level = F.lit(self.levels)[F.col("prediction").cast("int")].alias("inferred_level")
-        verdicts = Lookup(judged.select("evidence", level), "evidence")
-        return verdicts.join(rows, spread_by="id").select(*logs.columns, "inferred_level")
+        case = fingerprint("evidence").alias("case")
+        verdicts = Lookup(judged.select(case, level), "case")
+        return verdicts.join(rows.select(*logs.columns, case), spread_by="id").drop("case")
 
 
 def _evidence() -> Column:

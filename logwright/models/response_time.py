@@ -1,6 +1,5 @@
 """How long a request should take, so that slow ones stand out."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,9 +18,6 @@ _FEATURES = ("service", "route", "action", "is_error", "hour")
 # An effect is shrunk as if this many more requests had shown none.
 _PRIOR_REQUESTS = 2
 
-# Longer times are overflowed counters rather than measurements.
-_LONGEST_CREDIBLE_MS = 600_000
-
 
 @dataclass(frozen=True)
 class ResponseTimeModel:
@@ -33,11 +29,10 @@ class ResponseTimeModel:
     @classmethod
     def fit(cls, logs: DataFrame) -> "ResponseTimeModel":
         """Learn from the rows with a time of 0 or more. They are read once, into totals per kind of request."""
-        log_ms = F.least(F.log1p("response_time_ms"), F.lit(math.log1p(_LONGEST_CREDIBLE_MS)))
         kinds = (
             _with_features(logs.where(F.col("response_time_ms") >= 0))
             .groupBy(*_FEATURES)
-            .agg(F.count("*").alias("requests"), F.avg(log_ms).alias("mean"))
+            .agg(F.count("*").alias("requests"), F.avg(F.log1p("response_time_ms")).alias("mean"))
             .withColumn("kind", F.xxhash64(*_FEATURES))
         )
         requests, mean = F.col("requests"), F.col("mean")

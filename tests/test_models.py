@@ -1,6 +1,7 @@
 """Models are accurate on rows that they have not seen, and find what a test has planted."""
 
 from datetime import datetime, timedelta
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -110,6 +111,12 @@ def test_a_new_service_gets_the_time_of_its_kind_of_call(spark):
     assert values(model.predict(unseen), "predicted_ms") == [pytest.approx(5000, rel=0.1)]
 
 
+def test_a_route_that_takes_half_an_hour_is_expected_to(spark):
+    seen = [{"endpoint": "/backup", "response_time_ms": 1_800_000}, {"endpoint": "/ping", "response_time_ms": 5}] * 200
+    predicted = ResponseTimeModel.fit(logs_of(spark, seen)).predict(logs_of(spark, seen[:1]))
+    assert values(predicted, "predicted_ms") == [pytest.approx(1_800_000, rel=0.01)]
+
+
 def test_inferred_levels_match_held_out_ones(spark, data_dir):
     holdout = models.infer_log_level(spark, data_dir).where("is_holdout").toPandas()
     is_right = holdout.inferred_level == holdout.log_level
@@ -181,17 +188,65 @@ def test_planted_anomalies_are_the_only_ones(spark):
     assert values(found, "hour_start", "signal") == expected
 
 
-def failure(service, start):
-    return [{"service": service, "log_time": start + timedelta(minutes=n), "log_level": "ERROR"} for n in range(30)]
+def steady_rows(service, hours):
+    return [{"service": service, "log_time": MONDAY + timedelta(hours=hour)} for hour in hours] * 25
+
+
+def flagged_hours(spark, rows):
+    scored = anomalies.score_hours(logs_of(spark, rows), now=MONDAY + timedelta(days=21)).toPandas()
+    scored["hour"] = (scored.hour_start - MONDAY) // timedelta(hours=1)
+    return scored, scored[scored.is_anomalous].groupby("service").hour.agg(sorted).to_dict()
+
+
+def test_long_and_lasting_silences_are_flagged_and_habits_are_not(spark):
+    hours = range(21 * 24)
+    silent = {"outage": range(200, 296), "dead": hours[-48:], "retired": hours[100:]}
+    rows = [row for name, gap in silent.items() for row in steady_rows(name, set(hours) - set(gap))]
+    rows += steady_rows("weekends", [hour for hour in hours if hour // 24 % 7 > 4])
+    scored, flagged = flagged_hours(spark, rows)
+    assert flagged == {name: list(gap) for name, gap in silent.items()}
+    assert set(scored.service[scored.is_retired]) == {"retired"}
+
+
+def test_an_outage_of_everything_is_flagged_but_a_stray_row_fills_in_no_decades(spark):
+    silent = [*range(200, 296), *range(19 * 24, 21 * 24)]
+    stray = datetime(2000, 1, 1)
+    rows = [{"log_time": stray}, *steady_rows("shop", set(range(21 * 24)) - set(silent))]
+    scored, flagged = flagged_hours(spark, rows)
+    assert (len(scored), flagged) == (1 + 21 * 24, {"shop": [(stray - MONDAY) // timedelta(hours=1), *silent]})
 
 
-def test_outages_of_a_whole_fleet_are_one_incident_each_and_teach_no_paths(spark):
-    starts = [MONDAY + timedelta(days=day) for day in range(3)]
-    rows = [row for start in starts for n in range(12) for row in failure(f"app-{n}", start + timedelta(seconds=n))]
-    logs = logs_of(spark, rows)
-    assert incident_causes.error_propagation(logs, crowd=10).isEmpty()
-    origins = incident_causes.rank_incident_causes(logs, limit=1, crowd=10)
-    assert values(origins, "onset_at", "service", "onset_count") == [(start, "app-0", 12) for start in starts]
+def failure(service, start, minutes=30):
+    times = [start + timedelta(minutes=minute) for minute in range(minutes)]
+    return [{"service": service, "log_time": time, "log_level": "ERROR"} for time in times]
+
+
+def test_outages_of_a_whole_fleet_are_put_down_to_the_service_that_always_fails_first(spark):
+    random, starts = Random(11), [MONDAY + timedelta(days=day) for day in range(4)]
+    onsets = [(f"app-{n}", start + timedelta(seconds=random.randint(1, 600))) for start in starts for n in range(300)]
+    logs = logs_of(spark, [row for onset in onsets + [("db", start) for start in starts] for row in failure(*onset, 3)])
+    origins = incident_causes.rank_incident_causes(logs, limit=1)
+    assert values(origins, "onset_at", "service", "onset_count") == [(start, "db", 301) for start in starts]
+
+
+@pytest.mark.parametrize(
+    "bystanders, always_the_same", [(0, False), (190, False), (210, False), (2000, False), (2000, True)]
+)
+def test_a_cascade_is_found_however_many_services_fail_beside_it(spark, bystanders, always_the_same):
+    random, starts = Random(12), [MONDAY + timedelta(days=day, minutes=7 * day) for day in range(6)]
+    delays = {"db": 0, "api": 4, "web": 9}
+    onsets = [(name, start + timedelta(minutes=delay)) for start in starts for name, delay in delays.items()]
+    for start, number in product(starts, range(bystanders)):
+        name = f"bystander-{number}" if always_the_same else f"bystander-{number}-{start.day}"
+        onsets.append((name, start + timedelta(seconds=random.randint(-600, 900))))
+        if not always_the_same:
+            onsets.append((name, MONDAY + timedelta(days=7, hours=len(onsets))))
+    logs = logs_of(spark, [row for onset in onsets for row in failure(*onset, 3)])
+
+    paths = values(incident_causes.error_propagation(logs), "leader", "follower", "spread_count")
+    assert paths == [("api", "web", 6), ("db", "api", 6), ("db", "web", 6)]
+    origins = incident_causes.rank_incident_causes(logs, limit=1).where("onset_count > 1")
+    assert values(origins, "service", "onset_at", "onset_count") == [("db", start, 3) for start in starts]
 
 
 def test_a_cascade_is_traced_to_its_origin(spark):
