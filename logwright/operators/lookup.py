@@ -10,7 +10,7 @@ DEFAULT_BROADCAST_LIMIT = 32 << 20
 
 
 class Lookup:
-    """A table with at most one row per key, computed and measured once.
+    """A table to look keys up in, computed and measured once.
 
     It is broadcast if it is within ``spark.logwright.broadcastLimitBytes``. Otherwise the rows that
     join it are salted. Each lookup row is then copied only to the salts that ask for it, so rare

@@ -29,6 +29,17 @@ def number_rows(rows: DataFrame, *order: str | Column) -> DataFrame:
     return placed.withColumn("row_no", start + F.col("row_no").bitwiseAND((1 << _PLACE_BITS) - 1))
 
 
+def with_unique_numbers(rows: DataFrame, name: str, first: int) -> DataFrame:
+    """Give each row another number from ``first`` on, in one pass and with small gaps.
+
+    The partitions take turns, so the numbers span the largest partition's rows times the turns. There
+    are four turns per shuffle partition, which leaves room for Spark to split heavy ones.
+    """
+    turns = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.monotonically_increasing_id().bitwiseAND((1 << _PLACE_BITS) - 1)
+    return rows.coalesce(turns).withColumn(name, place * turns + F.spark_partition_id() + first)
+
+
 def top_rows(rows: DataFrame, limit: int, *order: str | Column) -> DataFrame:
     """The first ``limit`` rows with their ``row_no``. Each task passes on only its own best."""
     best = rows.orderBy(*order).limit(limit)

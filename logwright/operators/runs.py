@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logwright.session import materialize
+
+_CUTS_PER_PARTITION = 8
+
 
 def find_runs(rows: DataFrame, keys: Sequence[str], time: str, tie_breaker: str, holds: Column) -> DataFrame:
     """One row per maximal run of a key's rows for which ``holds`` is true.
@@ -12,15 +16,19 @@ def find_runs(rows: DataFrame, keys: Sequence[str], time: str, tie_breaker: str,
     Gives the keys, ``run_length``, ``started_at`` and ``ended_at``: the time of the row after the
     run, null if there is none.
 
-    The ordered rows are cut into slices of equal size, so a hot key spans many of them, even within
-    one instant. Runs are found per slice, and only the two pieces at the ends of each slice meet
-    those of the key's other slices.
+    A bounded random sample of the rows cuts each key into slices, so a hot key spans many of them, even
+    within one instant. Runs are found per slice, and only the two pieces at the ends of each slice meet
+    those of the key's other slices. The sample decides the balance, never the result.
     """
     # Spark compares the first sort column fastest, so a hash of the keys goes in front of them.
     ordered = rows.select(F.xxhash64(*keys).alias("hash"), time, tie_breaker, *keys, holds.alias("holds"))
-    single_rows = ordered.repartitionByRange("hash", time, tie_breaker).withColumns(
+    place = F.struct(time, tie_breaker)
+    sample_size = _CUTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = ordered.select(F.xxhash64(place).alias("draw"), "hash", time, tie_breaker).orderBy("draw")
+    cuts = sample.limit(sample_size).groupBy("hash").agg(F.sort_array(F.collect_list(place)).alias("cuts"))
+    sliced = _with_slice(ordered.join(F.broadcast(materialize(cuts)), "hash", "left"), place, sample_size)
+    single_rows = sliced.withColumns(
         {
-            "slice": F.spark_partition_id(),
             "run_length": F.col("holds").cast("int"),
             "started_at": F.when(F.col("holds"), F.col(time)),
             "ended_at": F.when(~F.col("holds"), F.col(time)),
@@ -28,13 +36,22 @@ def find_runs(rows: DataFrame, keys: Sequence[str], time: str, tie_breaker: str,
     )
     pieces = _join_pieces(single_rows, ["hash", "slice", *keys], [time, tie_breaker], "piece")
 
-    is_complete = (F.col("piece") > 0) & F.col("ended_at").isNotNull()
+    is_complete = F.col("slice").isNull() | ((F.col("piece") > 0) & F.col("ended_at").isNotNull())
     pieces = pieces.where(~is_complete | (F.col("run_length") > 0))
     apart = pieces.withColumn("apart", F.when(is_complete, F.struct("slice", "piece")))
     runs = _join_pieces(apart, [*keys, "apart"], ["slice", "piece"], "run")
     return runs.where(F.col("run_length") > 0).select(*keys, "run_length", "started_at", "ended_at")
 
 
+def _with_slice(rows: DataFrame, place: Column, most_cuts: int) -> DataFrame:
+    """Add ``slice``: how many of the sorted ``cuts`` lie before a row's place, by bisection. Null without cuts."""
+    rows = rows.withColumn("slice", F.when(F.col("cuts").isNotNull(), 0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = F.col("slice") + (1 << bit)
+        rows = rows.withColumn("slice", F.when(F.get("cuts", further - 1) < place, further).otherwise(F.col("slice")))
+    return rows
+
+
 def _join_pieces(pieces: DataFrame, group: Sequence[str], order: Sequence[str], number: str) -> DataFrame:
     """Join each piece that has an end with the endless pieces directly before it."""
     before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,99 +1,138 @@
-"""Owners whose sets are similar: at least one in ``one_in`` of the items of either belongs to both.
+"""Families of owners with similar sets: at least one in ``one_in`` of the items of either belongs to both.
 
-The input has one row per ``owner`` and ``item``, and is read more than once. Each set is held as an
-array, so the number of different items must be bounded. An item is *common* if more than ``crowd``
-owners have it, and otherwise *rare*. The owners of a common item are never simply paired up.
+The input has one row per ``owner`` and integer ``item``, and is read more than once. Each set is held as
+an array, so the number of different items must be bounded.
+
+The owners of an item meet in tiles, where matrix products compare them. A pair is judged only at its
+first shared item, and a tile reports one row per owner, so no pair is ever shuffled. The comparisons
+themselves stay quadratic in the different sets that share a popular item; exact counts need them.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwright.functions.rollup import summed
 from logwright.functions.text import fingerprint
 from logwright.operators.components import smallest_connected
 from logwright.operators.lookup import Lookup
-from logwright.operators.overlap import meet, with_popularity
-from logwright.session import materialize
-
-CROWD = 200
-
-
-def similar_with_rare_item(memberships: DataFrame, one_in: int, crowd: int = CROWD) -> DataFrame:
-    """``(a, b)`` for the similar owners ``a < b`` that share more than just common items."""
-    sets = Lookup(_sets(memberships, crowd), "owner")
-    return _similar_pairs(sets, one_in, crowd, meets_on_common=F.lit(False)).select("a", "b")
+from logwright.operators.overlap import with_popularity
+from logwright.session import materialize, share_library
 
 
-def families(memberships: DataFrame, one_in: int, crowd: int = CROWD) -> DataFrame:
+def families(memberships: DataFrame, one_in: int, crowd: int = 200, tile_size: int = 256) -> DataFrame:
     """Each ``owner`` with the ``link_count`` of similar owners, and the smallest one that links lead to as ``root``.
 
-    The result is exact whatever ``crowd`` is. Owners with the same common items and the same size are
-    peers, and the smallest is their head. If common items alone make two heads similar, then so are
-    all their peers, and that one link stands for the whole block. Any other link needs a rare item.
+    The result is exact whatever ``crowd`` and ``tile_size`` are. An item is common if more than ``crowd``
+    owners have it, and otherwise rare. Owners with the same common items and the same size are peers,
+    and the smallest is their head. If common items alone make two heads similar, then so are all their
+    peers, and that one link stands for the whole block. Any other link needs a rare item.
     """
     owner, head = F.col("owner"), F.col("head")
     sets = materialize(_sets(memberships, crowd).withColumn("kind", fingerprint("common", "size")))
     kinds = sets.groupBy("kind").agg(F.min(owner).alias("head"), F.count("*").alias("peers"))
-    sets = Lookup(Lookup(kinds, "kind").join(sets, spread_by="owner").drop("kind"), "owner")
-
-    pairs = _similar_pairs(sets, one_in, crowd, meets_on_common=owner == head)
-    links = pairs.where("NOT by_common_items OR (a = head_a AND b = head_b)")
-    links = materialize(links.select("a", "b", "peers_a", "peers_b", "by_common_items"))
-    ends = links.select("by_common_items", F.stack(F.lit(2), "a", "peers_b", "b", "peers_a").alias("owner", "others"))
+    sets = Lookup(kinds, "kind").join(sets, spread_by="owner")
+    found = materialize(_links_by_tile(sets, one_in, tile_size))
 
     peers_are_similar = _suffices(F.size("common"), 2 * F.col("size"), one_in)
-    own_block = sets.table.where((owner == head) & peers_are_similar).select(owner, F.col("peers") - 1)
-    blocks = ends.where("by_common_items").select(owner.alias("head"), "others").union(own_block)
-    blocks = Lookup(blocks.groupBy(head).agg(F.sum("others").alias("block_links")), "head")
-    members = blocks.join(sets.table.select(owner, head), spread_by="owner")
-
-    to_heads = members.where((F.col("block_links") > 0) & (owner != head)).select(head, owner)
-    roots = smallest_connected(links.select("a", "b").union(to_heads)).withColumnRenamed("node", "owner")
-    singles = ends.where("NOT by_common_items").groupBy(owner).agg(F.count("*").alias("single_links"))
+    own_block = sets.where((owner == head) & peers_are_similar).select(head, F.col("peers") - 1)
+    blocks = found.select(owner.alias("head"), "block_links").union(own_block).where(F.col("block_links") > 0)
+    blocks = Lookup(blocks.groupBy(head).agg(*summed("block_links")), "head")
+    members = blocks.join(sets.select(owner, head), spread_by="owner")
+
+    to_heads = members.where(F.col("block_links").isNotNull()).select(head.alias("a"), owner.alias("b"))
+    links = to_heads.union(found.select("root", owner)).where(F.col("a") != F.col("b"))
+    roots = smallest_connected(links).withColumnRenamed("node", "owner")
+    singles = found.groupBy(owner).agg(*summed("single_links"))
     counted = members.join(singles, "owner", "left").fillna(0, ["block_links", "single_links"])
     link_count = (F.col("block_links") + F.col("single_links")).alias("link_count")
     return counted.join(roots, "owner", "left").select(owner, F.coalesce("root", owner).alias("root"), link_count)
 
 
 def _sets(memberships: DataFrame, crowd: int) -> DataFrame:
-    """Each owner's ``size`` and its ``rare`` and ``common`` items, the latter by ascending popularity."""
+    """Each owner's ``size`` and its ``rare`` and ``common`` items, by ascending popularity."""
     item, is_common = F.struct("popularity", "item"), F.col("popularity") > crowd
     owners = with_popularity(memberships).groupBy("owner")
     return owners.agg(
         F.count("*").alias("size"),
-        F.collect_list(F.when(~is_common, item)).alias("rare"),
+        F.sort_array(F.collect_list(F.when(~is_common, item))).alias("rare"),
         F.sort_array(F.collect_list(F.when(is_common, item))).alias("common"),
     )
 
 
-def _similar_pairs(sets: Lookup, one_in: int, crowd: int, meets_on_common: Column) -> DataFrame:
-    """The similar owners ``a < b`` that meet on an item, and whether they are so ``by_common_items`` alone.
+def _links_by_tile(sets: DataFrame, one_in: int, tile_size: int) -> DataFrame:
+    """For each meeting of tiles and ``owner`` linked there: its ``single_links``, ``block_links`` and local ``root``.
 
-    Similar sets share an item even without the most popular ``1 / one_in`` of each, so they need not
-    meet on those (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
+    Only heads meet on common items. Similar sets share an item even without the most popular
+    ``1 / one_in`` of each, so they need not meet on those (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
     """
+    is_head = F.col("owner") == F.col("head")
     needed = F.greatest(F.size("common") - F.ceil(F.col("size") / one_in) + 1, F.lit(0)).cast("int")
-    offered = F.concat("rare", F.slice("common", 1, F.when(meets_on_common, needed).otherwise(0)))
-    member = F.struct("owner", "size", F.size("common").alias("common_count")).alias("member")
-    members = sets.table.select(member, F.inline(offered))
-
-    rare, sizes = F.col("shared_rare"), F.col("sizes")
-    pairs = (
-        meet(members, members)
-        .where(F.col("a.owner") < F.col("b.owner"))
-        .groupBy("a", "b")
-        .agg(F.count_if(F.col("popularity") <= crowd).alias("shared_rare"))
-        .withColumn("sizes", F.col("a.size") + F.col("b.size"))
-        .where(_suffices(rare + F.least("a.common_count", "b.common_count"), sizes, one_in))
-        .select(F.col("a.owner").alias("a"), F.col("b.owner").alias("b"), rare, sizes)
+    offered = F.concat("rare", F.slice("common", 1, F.when(is_head, needed).otherwise(0)))
+    members = sets.select(
+        "owner",
+        F.when(is_head, F.col("peers")).otherwise(0).alias("stands_for"),
+        F.concat("rare.item", "common.item").alias("items"),
+        F.size("rare").alias("first_common"),
+        F.posexplode(offered).alias("place", "at"),
+    ).where(F.col("at.popularity") > 1)
+
+    tiles = F.ceil(F.col("at.popularity") / tile_size)
+    members = members.withColumn("tile", F.pmod(F.xxhash64("owner"), tiles))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1)))
+    members = members.withColumn("meeting", F.array("at.item", F.least("tile", "other"), F.greatest("tile", "other")))
+    # The work is far larger than the input, by which Spark would otherwise size the tasks.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owner_type = sets.schema["owner"].dataType.simpleString()
+    schema = f"owner {owner_type}, root {owner_type}, single_links long, block_links long"
+    share_library(sets.sparkSession)
+    meetings = members.repartition(tasks, "meeting").groupBy("meeting")
+    return meetings.applyInArrow(lambda present: _meet(present, one_in), schema)
+
+
+def _meet(members: pa.Table, one_in: int) -> pa.Table:
+    """Compare the members of two tiles with each other, or those of one tile among themselves."""
+    stands_for, first_common, place, tile, other = (
+        members[name].to_numpy() for name in ("stands_for", "first_common", "place", "tile", "other")
     )
-    for side, other in ("ab", "ba"):
-        pairs = sets.join(pairs.withColumn("owner", F.col(side)), spread_by=other)
-        pairs = pairs.withColumnsRenamed({name: f"{name}_{side}" for name in sets.table.columns})
-    common = F.size(F.array_intersect("common_a.item", "common_b.item"))
-    similar = pairs.where(_suffices(rare + common, sizes, one_in))
-    return similar.withColumn("by_common_items", _suffices(common, sizes, one_in))
-
-
-def _suffices(shared: Column, sizes: Column, one_in: int) -> Column:
+    sizes = pc.list_value_length(members["items"]).to_numpy()
+    rows = np.repeat(np.arange(len(members)), sizes)
+    places = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
+    items, columns = np.unique(pc.list_flatten(members["items"]).to_numpy(), return_inverse=True)
+
+    def shared(counts: np.ndarray) -> np.ndarray:
+        has_item = np.zeros((len(members), len(items)), np.float32)
+        has_item[rows[counts], columns[counts]] = 1
+        return (has_item @ has_item.T).astype(np.int64)
+
+    is_judged = (other[:, None] == tile) & (shared(places < place[rows]) == 0) & ~np.eye(len(members), dtype=bool)
+    by_common = _suffices(shared(places >= first_common[rows]), sizes[:, None] + sizes, one_in)
+    singly = is_judged & ~by_common & _suffices(shared(places >= 0), sizes[:, None] + sizes, one_in)
+    in_blocks = is_judged & by_common & (np.minimum(stands_for[:, None], stands_for) > 0)
+    is_linked = singly | in_blocks
+    found = {
+        "owner": members["owner"],
+        "root": members["owner"].take(_first_connected(is_linked)),
+        "single_links": singly.sum(axis=1),
+        "block_links": in_blocks @ stands_for,
+    }
+    return pa.table(found).filter(is_linked.any(axis=1))
+
+
+def _first_connected(is_linked: np.ndarray) -> np.ndarray:
+    """For each node of a symmetric matrix of links, the first node of its component."""
+    roots, is_unseen = np.arange(len(is_linked)), is_linked.any(axis=1)
+    while is_unseen.any():
+        first = is_unseen.argmax()
+        reached = [first]
+        while len(reached):
+            roots[reached], is_unseen[reached] = first, False
+            reached = np.flatnonzero(is_linked[reached].any(axis=0) & is_unseen)
+    return roots
+
+
+def _suffices(shared: Column | np.ndarray, sizes: Column | np.ndarray, one_in: int) -> Column | np.ndarray:
     """Whether two sets whose sizes add up to ``sizes`` are similar with this many shared items."""
     return shared * one_in >= sizes - shared

@@ -5,6 +5,7 @@ from fractions import Fraction
 from itertools import accumulate, combinations, groupby
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,8 +15,9 @@ from logwright.operators.intervals import sweep, with_chain_start
 from logwright.operators.lookup import Lookup
 from logwright.operators.ordering import number_rows, running
 from logwright.operators.overlap import shared_item_counts
+from logwright.operators.reachability import shortest_chains
 from logwright.operators.runs import find_runs
-from logwright.operators.similarity import families, similar_with_rare_item
+from logwright.operators.similarity import families
 from tests.support import LIKE_A_CLUSTER, settings, values
 
 
@@ -156,7 +158,7 @@ def test_families_equal_following_every_link(spark, sets, crowd):
     for a, b in pairs * len(sets):
         roots[a] = roots[b] = min(roots[a], roots[b])
     expected = [(owner, roots[owner], sum(owner in pair for pair in pairs)) for owner in sets]
-    assert values(families(memberships_of(spark, sets), one_in=5, crowd=crowd)) == expected
+    assert values(families(memberships_of(spark, sets), one_in=5, crowd=crowd, tile_size=6)) == expected
 
 
 def test_a_billion_links_through_one_item_are_counted_without_forming_them(spark):
@@ -165,7 +167,22 @@ def test_a_billion_links_through_one_item_are_counted_without_forming_them(spark
         assert values(families(memberships, one_in=3).groupBy("root", "link_count").count()) == [(0, 49_999, 50_000)]
 
 
-def test_similar_owners_with_a_rare_item_are_all_found(spark, sets):
-    popularity = Counter(item for items in sets.values() for item in items)
-    expected = [(a, b) for a, b in similar_pairs(sets, 7) if any(popularity[item] <= 8 for item in sets[a] & sets[b])]
-    assert values(similar_with_rare_item(memberships_of(spark, sets), one_in=7, crowd=8)) == expected != []
+def test_thousands_of_different_sets_on_few_items_are_linked_exactly(spark, random):
+    sets = {owner: random.sample(range(40), 12) for owner in range(3000)}
+    has_item = np.array([np.isin(range(40), items) for items in sets.values()], float)
+    link_counts = (has_item @ has_item.T >= 3).sum(axis=1) - 1
+    expected = [(owner, 0, count) for owner, count in enumerate(link_counts)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10000"}):
+        assert values(families(memberships_of(spark, sets), one_in=10)) == expected
+
+
+def test_shortest_chains_equal_a_breadth_first_search(spark, random):
+    edges = {(node, node + 1) for node in range(20)} | {(random.randrange(8), random.randrange(8)) for _ in range(9)}
+    expected = []
+    for start in range(21):
+        seen, frontier = {start}, {start}
+        for hops in range(1, 21):
+            frontier = {b for a, b in edges if a in frontier} - seen
+            seen |= frontier
+            expected += [(start, node, hops) for node in frontier]
+    assert values(shortest_chains(spark.createDataFrame(sorted(edges), ["a", "b"]))) == sorted(expected)
