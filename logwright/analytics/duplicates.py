@@ -11,6 +11,14 @@ from logwright.session import materialize, materialize_and_measure
 from logwright.sources.tables import RECORD_COLUMNS
 
 
+def with_suspicion(logs: DataFrame) -> DataFrame:
+    """Add ``is_suspect``: whether another row's record fields have the same hash. Only suspects can be copies."""
+    hashed = logs.withColumn("record_hash", F.xxhash64(*RECORD_COLUMNS))
+    repeated = hashed.groupBy("record_hash").count().where(F.col("count") > 1)
+    marked = Lookup(repeated, "record_hash").join(hashed, spread_by="id")
+    return marked.select(*logs.columns, F.col("count").isNotNull().alias("is_suspect"))
+
+
 def first_of_copies(logs: DataFrame) -> DataFrame:
     """Of the rows that are equal in all seven record fields, the one with the smallest id.
 

@@ -1,12 +1,16 @@
-"""Strict JSON reading on top of ``from_json``, which is lenient in two ways that matter for logs.
+"""Strict JSON reading on top of ``from_json``, which is lenient in three ways that matter for logs.
 
 It stops after the first value, so two records glued together would pass as one. The functions here
-parse ``[<text>,<seal>]`` instead, and accept the text only if the seal comes second.
+parse ``[<text>,<seal>]`` instead, and accept the text only if the seal comes second and last.
+
+It respells a number with a fraction or an exponent as a Java double. The few texts that hold one have it
+wrapped in a string for the parse, and unwrapped afterwards.
 
 It also gives the same text for ``42`` and ``"42"``. Where that difference counts, ``mark_strings``
 is applied first.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -14,13 +18,22 @@ from pyspark.sql import functions as F
 
 from logwright.functions.arrays import let
 
-_SEAL = "~end-of-text~"
+# Drawn anew by every process and never stored, so that no input can imitate it.
+_SEAL = f"~{secrets.token_hex(8)}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 _STRING_MARK = " "
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 _KEY_OR_STRING_VALUE = rf'("{_REST_OF_STRING}\s*+:)|(")({_REST_OF_STRING})'
 
+_NUMBER_START, _NUMBER_END, _SECRET_STRING_MARK = f"{_SEAL}<", f"{_SEAL}>", f"{_SEAL}="
+_END_OF_VALUE = r"(?=\s*+[,\]}])"
+_RESPELT_NUMBER = rf"(?:-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|-0){_END_OF_VALUE}"
+_TRACE_OF_RESPELT_NUMBER = rf"[-+.eE][0-9]++{_END_OF_VALUE}"
+_UP_TO_RESPELT_NUMBER = (
+    rf'\G((?:"{_REST_OF_STRING}|[^"0-9-]++|(?!{_RESPELT_NUMBER})[0-9-][0-9]*+)*+)({_RESPELT_NUMBER})'
+)
+
 # JSON's types by the first character of a marked value; any other character starts a number.
 _TYPE_BY_FIRST_CHARACTER = {_STRING_MARK: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
@@ -32,15 +45,20 @@ def is_json(text: Column) -> Column:
 
 
 def sole_object(text: Column, keys: Sequence[str]) -> Column:
-    """The given keys as a struct of texts, null unless the text is exactly one JSON object.
+    """The given keys as a struct to be read with ``field``, null unless the text is exactly one JSON object.
 
-    A value that is no string becomes its JSON text, and of a repeated key the last value counts.
-    Select the result as a column of its own: generated code then parses each text once.
+    Of a repeated key the last value counts. Select the result as a column of its own: generated code
+    then parses each text once.
     """
-    parsed = _parse_sealed(text, _struct_of_texts(keys), f'{{"{keys[0]}":"{_SEAL}"}}')
+    parsed = _parse_sealed(_wrap_numbers(text), _struct_of_texts(keys), f'{{"{keys[0]}":"{_SEAL}"}}')
     return _unseal(parsed, lambda seal: seal[keys[0]])
 
 
+def field(fields: Column, key: str) -> Column:
+    """The text of one of an object's fields. A value that is no string gives its JSON, numbers as written."""
+    return _unwrap_numbers(fields[key])
+
+
 def sole_members(text: Column) -> Column:
     """All members as ``(key, value)`` texts in order, null unless the text is exactly one JSON object."""
     parsed = _parse_sealed(text, "map<string,string>", f'{{"":"{_SEAL}"}}')
@@ -48,28 +66,41 @@ def sole_members(text: Column) -> Column:
 
 
 def sole_array(text: Column, keys: Sequence[str]) -> Column:
-    """Each element's JSON ``text`` and, for an object, the ``fields`` that ``sole_object`` would give.
+    """A struct whose ``objects`` hold for each element what ``sole_object`` would give.
 
-    Null unless the text is exactly one JSON array. An array of nothing but objects is decoded in one
-    go. Any other element makes Spark give up on that, and the array is decoded element by element.
+    They are null unless the text is exactly one JSON array. An array of nothing but objects is parsed
+    once. Any other element makes Spark give up on that, and the array is decoded element by element.
     """
     record = _struct_of_texts(keys)
 
-    def decode_one(element: Column, marked: Column) -> Column:
-        quoted = F.btrim(F.to_json(F.array(element)), F.lit("[]"))
-        own_text = F.when(marked.startswith(_STRING_MARK), quoted).otherwise(element)
-        return F.struct(own_text, F.when(marked.startswith("{"), F.from_json(element, record)))
+    def own_text(marked: Column) -> Column:
+        plain = F.replace(marked, F.lit(_SECRET_STRING_MARK))
+        quoted = F.btrim(F.to_json(F.array(plain)), F.lit("[]"))
+        return F.when(marked.startswith(_SECRET_STRING_MARK), quoted).otherwise(plain)
+
+    def one_by_one(texts: Column) -> Column:
+        objects = F.transform(texts, lambda element: F.when(element.startswith("{"), F.from_json(element, record)))
+        return F.struct(objects.alias("objects"), texts.alias("texts"))
+
+    def all_at_once(whole: Column) -> Column:
+        objects = _unseal(whole, lambda seal: F.get(seal, 0)[keys[0]])
+        no_texts = F.lit(None).cast("array<string>")
+        return F.when(objects.isNotNull(), F.struct(objects.alias("objects"), no_texts.alias("texts")))
 
-    def decode(elements: Column, objects: Column) -> Column:
-        entries = f"array<struct<text:string,fields:{record}>>"
-        one_by_one = F.zip_with(elements, F.from_json(mark_strings(text), "array<string>"), decode_one).cast(entries)
-        return F.when(objects.isNull(), one_by_one).otherwise(F.arrays_zip(elements, objects).cast(entries))
+    def decode(wrapped: Column) -> Column:
+        marked = F.regexp_replace(wrapped, f'"({_REST_OF_STRING})', f'"{_SECRET_STRING_MARK}$1')
+        elements = _parse_sealed(marked, "array<string>", f'["{_SEAL}"]')
+        texts = F.transform(let(elements, lambda whole: _unseal(whole, lambda seal: F.get(seal, 0))), own_text)
+        parsed = _parse_sealed(wrapped, f"array<{record}>", f'[{{"{keys[0]}":"{_SEAL}"}}]')
+        return F.coalesce(let(parsed, all_at_once), let(texts, one_by_one))
 
-    def if_array(whole: Column) -> Column:
-        decoded = let(F.from_json(text, f"array<{record}>"), lambda objects: decode(whole[_SEAL][0], objects))
-        return F.when(_unseal(whole, lambda seal: F.get(seal, 0)).isNotNull(), decoded)
+    return let(_wrap_numbers(text), decode)
 
-    return let(_parse_sealed(text, "array<string>", f'["{_SEAL}"]'), if_array)
+
+def element_texts(text: Column, array: Column) -> Column:
+    """The JSON of each element of a text that ``sole_array`` has made into ``array``. It may take another parse."""
+    texts = F.coalesce(array["texts"], F.from_json(_wrap_numbers(text), "array<string>"))
+    return F.transform(texts, lambda element: F.coalesce(_unwrap_numbers(element), F.lit("null")))
 
 
 def mark_strings(text: Column) -> Column:
@@ -90,6 +121,16 @@ def json_type(value: Column) -> Column:
     return name.otherwise("number")
 
 
+def _wrap_numbers(text: Column) -> Column:
+    wrapped = F.regexp_replace(text, _UP_TO_RESPELT_NUMBER, f'$1"{_NUMBER_START}$2{_NUMBER_END}"')
+    return F.when(text.rlike(_TRACE_OF_RESPELT_NUMBER), wrapped).otherwise(text)
+
+
+def _unwrap_numbers(value: Column) -> Column:
+    unwrapped = F.regexp_replace(value, f'"?{_NUMBER_START}|{_NUMBER_END}"?', "")
+    return F.when(value.contains(_SEAL), unwrapped).otherwise(value)
+
+
 def _struct_of_texts(keys: Sequence[str]) -> str:
     return "struct<" + ",".join(f"`{key}`:string" for key in keys) + ">"
 
@@ -101,7 +142,8 @@ def _parse_sealed(text: Column, value_type: str, seal: str) -> Column:
 
 
 def _is_intact(parsed: Column, open_seal: Callable[[Column], Column]) -> Column:
-    return parsed["broken"].isNull() & (open_seal(F.get(parsed[_SEAL], 1)) == _SEAL)
+    values = parsed[_SEAL]
+    return parsed["broken"].isNull() & (F.size(values) == 2) & (open_seal(F.get(values, 1)) == _SEAL)
 
 
 def _unseal(parsed: Column, open_seal: Callable[[Column], Column]) -> Column:

@@ -11,7 +11,7 @@ _TIME = rf"[T ]{_HOUR}(?::[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?)?"
 _TIMESTAMP = rf"\A({_DATE}(?:{_TIME}|\z))({_ZONE})?\z"
 _WHOLE_SECONDS_LENGTH = len("YYYY-MM-DDThh:mm:ss")
 
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]{1,4})?\z"
+_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def log_time(text: Column) -> Column:
@@ -29,5 +29,7 @@ def zone_minutes(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """A decimal number rounded half away from zero, if the result fits an int."""
-    rounded = F.coalesce(text.try_cast("int"), text.try_cast("decimal(18,0)").try_cast("int"))
-    return F.when(text.rlike(_NUMBER), rounded)
+    # The rough size keeps exponents like 1e-999999999 away from exact decimals, which would spell them out.
+    size = F.abs(text.try_cast("double"))
+    rounded = F.when(size < 0.25, 0).when(size < 1e10, text.try_cast("decimal(18,0)").try_cast("int"))
+    return F.when(text.rlike(_NUMBER), F.coalesce(text.try_cast("int"), rounded))

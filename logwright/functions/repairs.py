@@ -6,38 +6,63 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logwright.functions.arrays import let
-from logwright.functions.clock import SECOND, wall_time
-from logwright.functions.json_text import sole_object
+from logwright.functions.clock import SECOND, wall_time, week_start
+from logwright.functions.json_text import field, mark_strings, marked_string, sole_object
 from logwright.sources.tables import RECORD_KEYS
 
-# Seconds or milliseconds since 1970, for the years 2001 to 2033.
-_UNIX_TIME = r"\A(1[0-9]{9})(?:[0-9]{3}|\.[0-9]+)?\z"
+_UNIX_SECONDS = r"\A([0-9]{10})(?:\.[0-9]+)?\z"
+_UNIX_MILLISECONDS = r"\A(1[0-9]{9})[0-9]{3}\z"
 _UNIX_EPOCH = datetime(1970, 1, 1)
+_WEEK_DATE = r"\A([0-9]{4})-?W([0-5][0-9])-?([1-7])(?![0-9])"
 
-# Spellings of a timestamp, and what ISO 8601 has in their place.
+# Spellings of a timestamp, and what the extended form of ISO 8601 has in their place.
 _RESPELLINGS = {
-    r"(?:z| ?UTC| ?GMT)\z": "Z",
+    r"(?:z| UTC)\z": "Z",
+    r"([T ][0-9:.]++[+-][0-9]{2})\z": "$1:00",
     r"\A([0-9]{4})-([0-9])-": "$1-0$2-",
     r"\A([0-9]{4}-[0-9]{2})-([0-9])(?![0-9])": "$1-0$2",
-    r"(:[0-9]{2}),(?=[0-9])": "$1.",
+    r"\A([0-9]{4})([0-9]{2})([0-9]{2})(?![0-9])": "$1-$2-$3",
+    r"([T ][0-9]{2})([0-9]{2})([0-9]{2})": "$1:$2:$3",
+    r"([T ][0-9]{2})([0-9]{2})(?!:)": "$1:$2",
 }
+_DAY_FIRST = {r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})": "$3-$2-$1"}
+_DIALECTS = {r" ?(?:UTC|GMT)\z": "Z", r"(:[0-9]{2}),(?=[0-9])": "$1."}
 
 
-def repaired(text: Column) -> Column:
-    """A JSON record with its timestamp in ISO 8601 and no unit on its response time; null for other texts."""
+def repaired(text: Column, day_first: bool = False, dialects: bool = True) -> Column:
+    """A JSON record with its timestamp in ISO 8601 and no unit on its response time; null for other texts.
+
+    Understood are Unix seconds, the basic and week forms of ISO 8601, offsets in whole hours, ``z`` and
+    `` UTC``, months and days of one digit, and spaces around the timestamp. ``dialects`` adds Unix
+    milliseconds, ``GMT``, a decimal comma and spaces around numbers. A date like 04/01/2025 is
+    ambiguous, and is read only if the caller knows that it has the ``day_first``.
+    """
+    respellings = (_DAY_FIRST if day_first else {}) | (_DIALECTS if dialects else {}) | _RESPELLINGS
+    # The bare number 20250401 is no date, so only a string is respelt.
+    written = F.trim(marked_string(sole_object(mark_strings(text), ["timestamp"])["timestamp"]))
+    for pattern, replacement in respellings.items():
+        written = F.regexp_replace(written, pattern, replacement)
 
     def mended(fields: Column) -> Column:
-        milliseconds = F.regexp_replace(F.trim(fields["response_time_ms"]), r" ?ms\z", "")
-        changed = {"timestamp": _iso_timestamp(F.trim(fields["timestamp"])), "response_time_ms": milliseconds}
-        record = F.struct(*[changed.get(key, fields[key]).alias(key) for key in RECORD_KEYS])
-        return F.when(fields.isNotNull(), F.to_json(record))
+        record = {key: field(fields, key) for key in RECORD_KEYS}
+        unix_time, duration = record["timestamp"], record["response_time_ms"]
+        if dialects:
+            unix_time, duration = F.regexp_replace(F.trim(unix_time), _UNIX_MILLISECONDS, "$1"), F.trim(duration)
+        record["timestamp"] = F.coalesce(_from_unix_seconds(unix_time), let(written, _with_calendar_date))
+        record["response_time_ms"] = F.regexp_replace(duration, r" ?ms\z", "")
+        return F.when(fields.isNotNull(), F.to_json(F.struct(*[value.alias(key) for key, value in record.items()])))
 
     return let(sole_object(text, RECORD_KEYS), mended)
 
 
-def _iso_timestamp(text: Column) -> Column:
-    seconds = F.regexp_extract(text, _UNIX_TIME, 1).try_cast("bigint")
-    from_unix_time = (wall_time(_UNIX_EPOCH) + F.lit(SECOND) * seconds).cast("string")
-    for pattern, replacement in _RESPELLINGS.items():
-        text = F.regexp_replace(text, pattern, replacement)
-    return F.coalesce(from_unix_time, text)
+def _from_unix_seconds(text: Column) -> Column:
+    seconds = F.regexp_extract(text, _UNIX_SECONDS, 1).try_cast("bigint")
+    return (wall_time(_UNIX_EPOCH) + F.lit(SECOND) * seconds).cast("string")
+
+
+def _with_calendar_date(text: Column) -> Column:
+    """The text with a leading ISO week date, if its year has that week, spelt as year, month and day."""
+    year, week, weekday = (F.regexp_extract(text, _WEEK_DATE, group).try_cast("int") for group in (1, 2, 3))
+    day = F.date_add(week_start(F.make_date(year, F.lit(1), F.lit(4))), 7 * (week - 1) + weekday - 1)
+    respelt = F.concat(day.cast("string"), F.regexp_replace(text, _WEEK_DATE, ""))
+    return F.when(F.weekofyear(day) == week, respelt).otherwise(text)

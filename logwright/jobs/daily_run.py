@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import Column
+
 from logwright.jobs.ingest import LoadReport, ingest_array_files
 from logwright.jobs.refresh import RefreshReport, refresh_summaries
 from logwright.sources.store import Store
@@ -23,11 +25,12 @@ def create_tables(store: Store, existing: dict[Table, str] | None = None) -> Non
         transaction.create(STAGING, QUARANTINE, LOADED_FILES, *SUMMARIES)
 
 
-def run(store: Store, path: str, now: datetime | None = None) -> RunReport:
+def run(store: Store, path: str, now: datetime | None = None, identity: Column | None = None) -> RunReport:
     """Load the new array files under ``path`` and refresh all summaries.
 
     Serves the first run on an empty store and every later one. After a stop at any point, run it
     again: files that were loaded are not loaded twice, and the refresh always starts from staging.
+    ``identity`` is as for ``ingest_array_files``.
     """
     create_tables(store)
-    return RunReport(ingest_array_files(store, path, now=now), refresh_summaries(store, now=now))
+    return RunReport(ingest_array_files(store, path, identity=identity, now=now), refresh_summaries(store, now=now))

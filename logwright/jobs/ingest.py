@@ -10,13 +10,15 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwright.functions.clock import utc_now, wall_time
 from logwright.jobs.progress import last_id, set_last_id
 from logwright.operators import validation
 from logwright.operators.lookup import Lookup
+from logwright.operators.ordering import with_unique_numbers
+from logwright.session import materialize
 from logwright.sources import landing
 from logwright.sources.landing import DELIVERY
 from logwright.sources.store import Store, Transaction, gather_days
@@ -53,6 +55,7 @@ def ingest_array_files(
     *,
     whole_files: bool = False,
     announced: DataFrame | None = None,
+    identity: Column | None = None,
     reload: bool = False,
     now: datetime | None = None,
 ) -> LoadReport:
@@ -61,22 +64,31 @@ def ingest_array_files(
     A bad entry is quarantined and harms no other. With ``whole_files``, an entry that the table
     refuses takes the rest of its file to quarantine with it. An unreadable file is quarantined once,
     and so is one that ``announced`` lists by its full URI in ``file_path`` but that is not there.
-    Files that an earlier run loaded are left out unless ``reload`` is set.
+
+    Files that an earlier run loaded are left out unless ``reload`` is set. A file is known by its path
+    and modification time. If senders may land a delivery again, give an ``identity``: an expression on
+    ``file_path``, such as the path itself or a number in it. Only one readable file of each is then loaded.
     """
 
     def parse(files: DataFrame) -> DataFrame:
         files = files.withColumn("source_file", F.col("file_path"))
-        return validation.parse_files(files, all_or_nothing_by=DELIVERY if whole_files else ())
+        return validation.parse_files(files, all_or_nothing=whole_files)
 
-    return _load(store, path, landing.read_array_files(store.spark, path, announced), parse, reload, now)
+    return _load(store, path, landing.read_array_files(store.spark, path, announced), parse, identity, reload, now)
 
 
 def ingest_line_files(
-    store: Store, path: str, *, shipped: bool = False, reload: bool = False, now: datetime | None = None
+    store: Store,
+    path: str,
+    *,
+    shipped: bool = False,
+    identity: Column | None = None,
+    reload: bool = False,
+    now: datetime | None = None,
 ) -> LoadReport:
     """Load files with one JSON record per line or, if ``shipped``, one shipper's envelope per line."""
     read = landing.read_shipped_lines if shipped else landing.read_lines
-    return _load(store, path, read(store.spark, path), validation.parse_lines, reload, now)
+    return _load(store, path, read(store.spark, path), validation.parse_lines, identity, reload, now)
 
 
 def report_deliveries(spark: SparkSession, path: str, announced: DataFrame | None = None) -> DataFrame:
@@ -96,8 +108,8 @@ def stage(transaction: Transaction, parsed: DataFrame, now: datetime) -> tuple[L
     """Append parsed rows to staging or quarantine. Returns a report and the rows as read back."""
     absent = {name: F.lit(None).cast(kind) for name, kind in STAGING.columns.items() if name not in parsed.columns}
     # Ids are given after the last shuffle, where a retried task cannot repeat another task's ids.
-    new_id = F.monotonically_increasing_id() + (last_id(transaction) + 1)
-    rows = gather_days(parsed).withColumns(absent | {"id": new_id, "ingestion_time": wall_time(now)})
+    rows = gather_days(parsed).withColumns(absent | {"ingestion_time": wall_time(now)})
+    rows = with_unique_numbers(rows, "id", first=last_id(transaction) + 1)
 
     reason, entry_reason, status = F.col("reason"), validation.entry_reason(), F.col("file_status")
     seen = Observation()
@@ -123,12 +135,18 @@ def stage(transaction: Transaction, parsed: DataFrame, now: datetime) -> tuple[L
 
 
 def _load(
-    store: Store, path: str, raw: DataFrame, parse: Callable[[DataFrame], DataFrame], reload: bool, now: datetime | None
+    store: Store,
+    path: str,
+    raw: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    identity: Column | None,
+    reload: bool,
+    now: datetime | None,
 ) -> LoadReport:
     now = now or utc_now()
     with store.transaction() as transaction:
         transaction.create(STAGING, QUARANTINE, LOADED_FILES)
-        new = raw if reload else _without_loaded_files(transaction, path, raw)
+        new = raw if reload else _without_loaded_files(transaction, path, raw, identity)
         if new is None:
             log.info("no new files in %s", path)
             return LoadReport()
@@ -137,20 +155,33 @@ def _load(
     return report
 
 
-def _without_loaded_files(transaction: Transaction, path: str, raw: DataFrame) -> DataFrame | None:
+def _without_loaded_files(
+    transaction: Transaction, path: str, raw: DataFrame, identity: Column | None
+) -> DataFrame | None:
     """The rows of the files that are not loaded yet, if any. Files older than all of them stay unopened."""
-    if not transaction.folder_count(LOADED_FILES):
+    if identity is None and not transaction.folder_count(LOADED_FILES):
         return raw
-    loaded = transaction.read(LOADED_FILES).select(*DELIVERY)
-    unloaded = landing.list_deliveries(raw.sparkSession, path).join(loaded, DELIVERY, "left_anti")
-    oldest = unloaded.agg(F.min(F.unix_seconds("modified_at"))).first()[0]
+    loaded, landed = transaction.read(LOADED_FILES), landing.list_deliveries(raw.sparkSession, path)
+    done = loaded.select(*DELIVERY)
+    if identity is not None:
+        done = done.union(materialize(_landed_again(landed.join(done, DELIVERY, "left_anti"), loaded, identity)))
+    oldest = landed.join(done, DELIVERY, "left_anti").agg(F.min(F.unix_seconds("modified_at"))).first()[0]
     if oldest is None:
         return None
     is_opened = landing.modified_since(oldest)
-    opened_again = Lookup(loaded.where(is_opened).distinct(), *DELIVERY)
+    opened_again = Lookup(done.where(is_opened).distinct(), *DELIVERY)
     return opened_again.join(raw.where(is_opened), spread_by=raw.columns[-1], how="left_anti")
 
 
+def _landed_again(new: DataFrame, loaded: DataFrame, identity: Column) -> DataFrame:
+    """The ``new`` files whose identity a file that was read has too, or a newer one among them."""
+    was_read = loaded.where(F.col("file_status") == validation.READ).select(*DELIVERY, F.lit(False).alias("is_new"))
+    files = was_read.unionByName(new.withColumn("is_new", F.lit(True))).withColumn("identity", identity)
+    place = F.row_number().over(Window.partitionBy("identity").orderBy("is_new", F.desc("modified_at"), "file_path"))
+    ranked = files.where(F.col("identity").isNotNull()).withColumn("place", place)
+    return ranked.where(F.col("is_new") & (F.col("place") > 1)).select(*DELIVERY)
+
+
 def _per_file(parsed: DataFrame) -> DataFrame:
     ingested, skipped = F.count("log_date"), F.count(validation.entry_reason())
     return parsed.groupBy(*DELIVERY, "file_status").agg(

@@ -1,5 +1,6 @@
 """Keeping staging in shape: removing copies, taking in repairs, archiving old days and merging small files."""
 
+import json
 import logging
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
@@ -11,28 +12,39 @@ from logwright.analytics import duplicates
 from logwright.analytics.rejections import Repair, parse_repaired
 from logwright.functions.clock import utc_now, utc_today
 from logwright.functions.repairs import repaired
+from logwright.functions.rollup import summed
 from logwright.jobs.ingest import stage
 from logwright.jobs.progress import reserve_ids
 from logwright.operators.lookup import Lookup
 from logwright.operators.validation import FILE_REFUSED, is_valid
-from logwright.session import materialize
-from logwright.sources.store import Store
-from logwright.sources.tables import ARCHIVE, ORIGIN_COLUMNS, QUARANTINE, STAGING, Table
+from logwright.session import materialize_and_measure
+from logwright.sources.store import Store, Transaction
+from logwright.sources.tables import ARCHIVE, MOVED_LINES, ORIGIN_COLUMNS, QUARANTINE, RECORD_COLUMNS, STAGING, Table
 
 log = logging.getLogger(__name__)
 
+SMALL_FILE_BYTES = 32 << 20
+
 
 def dedupe_staging(store: Store, days: Collection[date] | None = None) -> int:
     """Keep only the first row of each set of copies, and count the rows removed.
 
     Copies share their day, so naming the ``days`` of a repeated load spares the rest of the table.
+    Only rows whose hash occurs again are compared in full.
     """
     with store.transaction() as transaction:
         reserve_ids(transaction)
-        logs = transaction.read(STAGING, days)
-        kept = duplicates.first_of_copies(logs)
-        written = transaction.replace(STAGING, kept) if days is None else transaction.replace_days(STAGING, days, kept)
-    removed = logs.count() - written
+        logs = duplicates.with_suspicion(transaction.read(STAGING, days))
+        suspects, found = materialize_and_measure(logs.where("is_suspect"), rows=F.count("*"), lines=F.count("line_id"))
+        firsts, left = materialize_and_measure(duplicates.first_of_copies(suspects), rows=F.count("*"))
+        kept = logs.where(~F.col("is_suspect")).fillna(1, ["copy_count"]).unionByName(firsts)
+        if days is None:
+            transaction.replace(STAGING, kept)
+        else:
+            transaction.replace_days(STAGING, days, kept)
+        if found["lines"]:
+            transaction.append(MOVED_LINES, _line_ids(suspects, is_repaired=False))
+    removed = found["rows"] - left["rows"]
     log.info("removed %d copies from staging", removed)
     return removed
 
@@ -46,14 +58,28 @@ def reload_quarantine(store: Store, repair: Repair = repaired, now: datetime | N
         held = transaction.read(QUARANTINE)
         refused = held.where(F.col("reason") == FILE_REFUSED).select("source_file", F.lit(True).alias("is_refused"))
         held = Lookup(refused.distinct(), "source_file").join(held, spread_by="entry_no")
-        parsed = materialize(parse_repaired(held, repair))
         is_won = is_valid() & F.col("rejected.is_refused").isNull()
+        parsed, found = materialize_and_measure(parse_repaired(held, repair), won=F.count_if(is_won))
+        if not found["won"]:
+            return 0
+        won = parsed.where(is_won).withColumns({name: F.col("rejected")[name] for name in ORIGIN_COLUMNS})
         transaction.replace(QUARANTINE, parsed.where(~is_won).select("rejected.*"))
-        origin = {name: F.col("rejected")[name] for name in ORIGIN_COLUMNS}
-        report, _ = stage(transaction, parsed.where(is_won).withColumns(origin).drop("rejected"), now or utc_now())
+        transaction.append(MOVED_LINES, _line_ids(won, is_repaired=True))
+        report, _ = stage(transaction, won.drop("rejected"), now or utc_now())
     return report.ingested_count
 
 
+def line_outcomes(store: Store) -> DataFrame:
+    """Where each shipped line is: ``loaded`` or ``repaired`` with its fields, or ``quarantined`` with its text."""
+    repaired_ids = store.read(MOVED_LINES).where("is_repaired")
+    staged = store.read(STAGING).where(F.col("line_id").isNotNull()).join(repaired_ids.distinct(), "line_id", "left")
+    outcome = F.when(F.col("is_repaired"), "repaired").otherwise("loaded")
+    held = store.read(QUARANTINE).where(F.col("line_id").isNotNull())
+    held = held.select("line_id", F.lit("quarantined").alias("outcome"), F.col("raw_text").alias("line_text"))
+    staged = staged.select("line_id", outcome.alias("outcome"), *RECORD_COLUMNS)
+    return staged.unionByName(held, allowMissingColumns=True)
+
+
 def archive_old_staging(store: Store, retention_days: int = 30, today: date | None = None) -> int:
     """Move the days that lie more than ``retention_days`` back to the archive, and count their rows.
 
@@ -81,18 +107,37 @@ def inventory(store: Store) -> DataFrame:
     return days.agg(F.count("*").alias("row_count"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
 
 
-def compact(store: Store, table: Table = STAGING, min_folders: int = 8) -> int:
-    """Rewrite what many small appends left in at least ``min_folders`` folders; count those folders.
+def compact(store: Store, table: Table = STAGING, small_bytes: int = SMALL_FILE_BYTES) -> int:
+    """Merge small files until no day has more than one, and count the files that were replaced.
 
-    A table that is kept by day is judged and rewritten day by day. Loads may go on meanwhile.
+    A table that is not kept by day counts as one day. Loads, streams and readers may go on meanwhile.
     """
-    with store.transaction() as transaction:
-        if table.by_day:
-            crowded = {day: n for day, n in transaction.folders_per_day(table).items() if n >= min_folders}
-            if crowded:
-                transaction.replace_days(table, crowded, transaction.read(table, crowded))
-            return sum(crowded.values())
-        if transaction.folder_count(table) < min_folders:
-            return 0
-        transaction.replace(table, transaction.read(table).hint("rebalance"))
-        return transaction.folder_count(table)
+    replaced, is_settled = 0, False
+    while not is_settled:
+        with store.transaction() as transaction:
+            files, is_settled = merge_small_files(transaction, table, small_bytes)
+        replaced += files
+    return replaced
+
+
+def merge_small_files(transaction: Transaction, table: Table, small_bytes: int) -> tuple[int, bool]:
+    """Rewrite the folders with a file below ``small_bytes``, on the days that have several such files.
+
+    Returns the number of files replaced, and whether each day got a single new one. Otherwise another
+    pass may find work, because tiny files can shrink to a fraction when they are merged.
+    """
+    counts = [F.count_if(F.col("length") < small_bytes).alias("small"), F.count("*").alias("files"), *summed("length")]
+    folders = transaction.files(table).groupBy("log_date", "folder").agg(*counts)
+    days = folders.where(F.col("small") > 0).groupBy("log_date")
+    days = days.agg(*summed("small", "files", "length"), F.collect_list("folder").alias("folders"))
+    crowded = days.where(F.col("small") > 1).collect()
+    parts = {str(day.log_date or ""): max(1, min(day.files - 1, day.length // (4 * small_bytes))) for day in crowded}
+    if crowded:
+        day_name = F.col("log_date").cast("string") if table.by_day else F.lit("")
+        part = F.pmod(F.xxhash64(*table.columns), F.from_json(F.lit(json.dumps(parts)), "map<string,int>")[day_name])
+        transaction.rewrite_folders(table, [folder for day in crowded for folder in day.folders], part)
+    return sum(day.files for day in crowded), all(count == 1 for count in parts.values())
+
+
+def _line_ids(rows: DataFrame, is_repaired: bool) -> DataFrame:
+    return rows.select("line_id", F.lit(is_repaired).alias("is_repaired")).dropna().distinct()

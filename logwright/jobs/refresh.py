@@ -65,7 +65,7 @@ def refresh_summaries(
     longer produces keeps its row: summaries outlive the logs behind them.
     """
     with store.transaction() as transaction:
-        logs = _staged_days(transaction)
+        logs = staged_days(transaction)
 
         def refresh_dated() -> list[RefreshReport]:
             return [upsert_table(transaction, table, rows) for table, rows in _dated_summaries(logs, tables).items()]
@@ -133,6 +133,15 @@ def refresh_latency_sketches(store: Store) -> RefreshReport:
         return upsert_table(transaction, DAILY_LATENCY_SKETCHES, sketches.daily_latency_sketches(logs))
 
 
+def staged_days(transaction: Transaction, days: set[date] | None = None) -> DataFrame:
+    """All rows of the days in staging, or of some. Late rows of an archived day must not stand for all of it."""
+    logs = transaction.read(STAGING, days)
+    wanted = transaction.folders_per_day(STAGING).keys() if days is None else days
+    if reopened := transaction.folders_per_day(ARCHIVE).keys() & wanted:
+        return logs.unionByName(transaction.read(ARCHIVE, reopened))
+    return logs
+
+
 def _dated_summaries(logs: DataFrame, tables: Sequence[Table]) -> dict[Table, DataFrame]:
     """Those of ``tables`` that are kept per service and day. One scan serves both."""
     if SERVICE_HEALTH in tables and DAILY_ERROR_COUNTS in tables:
@@ -145,16 +154,7 @@ def _dated_summaries(logs: DataFrame, tables: Sequence[Table]) -> dict[Table, Da
 def _touched_days(transaction: Transaction, is_new: Column) -> DataFrame:
     """All rows of the days that have a new one."""
     days = transaction.read(STAGING).where(is_new).select("log_date").distinct().collect()
-    return _staged_days(transaction, {row.log_date for row in days})
-
-
-def _staged_days(transaction: Transaction, days: set[date] | None = None) -> DataFrame:
-    """All rows of the days in staging, or of some. Late rows of an archived day must not stand for all of it."""
-    logs = transaction.read(STAGING, days)
-    wanted = transaction.folders_per_day(STAGING).keys() if days is None else days
-    if reopened := transaction.folders_per_day(ARCHIVE).keys() & wanted:
-        return logs.unionByName(transaction.read(ARCHIVE, reopened))
-    return logs
+    return staged_days(transaction, {row.log_date for row in days})
 
 
 def _add_load(transaction: Transaction, load_number: int, logs: DataFrame) -> bool:

@@ -4,11 +4,11 @@ Both parsers add the seven record columns, ``log_date``, ``reason``, ``file_stat
 rejected, ``raw_text``. They need no shuffle and work on streams too.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.functions import json_text, record_fields
@@ -45,42 +45,64 @@ _NUMBER_KEYS = ("response_time_ms", "status_code")
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse ``line_text``, which must be exactly one record. One row per line."""
-    entries = lines.withColumnRenamed("line_text", "raw_text").withColumns(
-        {"file_status": F.lit(READ), "fields": json_text.sole_object(F.col("raw_text"), RECORD_KEYS)}
+    text, fields = F.col("raw_text"), F.col("fields")
+    is_garbage = fields.isNull() & ~json_text.is_json(text)
+    return _finish(
+        lines.withColumnRenamed("line_text", "raw_text")
+        .withColumns({"file_status": F.lit(READ), "fields": json_text.sole_object(text, RECORD_KEYS)})
+        .withColumns(_record(fields))
+        .withColumn("reason", _fault(fields, F.col))
+        .withColumn("reason", F.when(is_garbage, INVALID_JSON).otherwise(_reason(F.col("reason"), text)))
+        .drop("fields")
     )
-    return _finish(_validate(entries), F.col("reason"))
 
 
-def parse_files(files: DataFrame, all_or_nothing_by: Sequence[str] = ()) -> DataFrame:
+def parse_files(files: DataFrame, all_or_nothing: bool = False) -> DataFrame:
     """Parse ``file_text``, which must be exactly one array of records.
 
     One row per element, with its place ``entry_no``, counted from 1. A file that gives no elements
     keeps one row with a null ``entry_no``; unless the array is merely empty, the file's status is
     that row's reason.
 
-    Given the columns that identify a file as ``all_or_nothing_by``, an element that the table would
-    refuse gets the rest of its file rejected too. That takes one shuffle by file.
+    With ``all_or_nothing``, an element that the table would refuse gets the rest of its file rejected too.
+    A file is judged while it is still one row, and parsed a second time only if it has a faulty element.
     """
-    text, elements, status = F.col("file_text"), F.col("elements"), F.col("file_status")
-    opened = files.withColumn("elements", json_text.sole_array(text, RECORD_KEYS)).withColumn(
-        "file_status",
-        F.when(elements.isNotNull(), READ)
+    text, objects, status = F.col("file_text"), F.col("array.objects"), F.col("file_status")
+
+    def judged(fault: Column, element: Column) -> Column:
+        return _as_struct({"reason": _reason(fault, element), "raw_text": element})
+
+    faults = F.zip_with(objects, "records", lambda fields, record: _fault(fields, record.getField))
+    verdicts = F.zip_with("faults", json_text.element_texts(text, F.col("array")), judged)
+    file_status = (
+        F.when(objects.isNotNull(), READ)
         .when(text.isNull(), MISSING)
         .when(json_text.is_json(text), ROOT_NOT_LIST)
-        .otherwise(INVALID_JSON),
+        .otherwise(INVALID_JSON)
     )
-    raw_text = F.when(status == READ, F.coalesce("entry.text", F.lit("null"))).otherwise(text)
+    is_refused = F.exists("verdicts", _voids_its_file) if all_or_nothing else F.lit(False)
     entries = (
-        opened.withColumn("file_text", F.when(elements.isNull(), text))
-        .select("*", F.posexplode_outer(elements).alias("entry_no", "entry"))
-        .withColumns({"entry_no": F.col("entry_no") + 1, "raw_text": raw_text, "fields": F.col("entry.fields")})
-        .drop("file_text", "elements", "entry")
+        files.withColumn("array", json_text.sole_array(text, RECORD_KEYS))
+        .withColumn("records", F.transform(objects, lambda fields: _as_struct(_record(fields))))
+        .withColumns({"faults": faults, "file_status": file_status})
+        .withColumn("verdicts", F.when(F.array_max("faults").isNotNull(), verdicts))
+        .withColumn("file_reason", F.when(status != READ, status).when(is_refused, FILE_REFUSED))
+    )
+    passed_on = [name for name in files.columns if name != "file_text"]
+    both = F.arrays_zip("records", F.coalesce("verdicts", F.array()).alias("verdicts"))
+    entries = entries.select(
+        *passed_on, status, "file_reason", F.when(status != READ, text).alias("file_text"), both.alias("entries")
+    ).select("*", F.posexplode_outer("entries").alias("place", "entry"))
+    return _finish(
+        entries.select(
+            *passed_on,
+            status,
+            (F.col("place") + 1).alias("entry_no"),
+            F.coalesce("entry.verdicts.raw_text", text).alias("raw_text"),
+            "entry.records.*",
+            F.coalesce("entry.verdicts.reason", "file_reason").alias("reason"),
+        )
     )
-    reason = F.col("reason")
-    if all_or_nothing_by:
-        is_refused = F.bool_or(_voids_its_file()).over(Window.partitionBy(*all_or_nothing_by))
-        reason = F.coalesce(reason, F.when(is_refused, FILE_REFUSED))
-    return _finish(_validate(entries), F.when(status != READ, status).when(F.col("entry_no").isNotNull(), reason))
 
 
 def is_valid() -> Column:
@@ -98,50 +120,57 @@ def parsed_once(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
-def _validate(entries: DataFrame) -> DataFrame:
-    """Turn the ``fields`` found in ``raw_text`` into the record columns and ``reason``."""
-    fields = F.col("fields")
-    record = {
+def _record(fields: Column) -> dict[str, Column]:
+    """The record columns from an entry's ``fields``."""
+    text = partial(json_text.field, fields)
+    return {
         "log_time": record_fields.log_time(fields["timestamp"]),
-        "service": fields["service"],
-        "log_level": fields["level"],
-        "endpoint": fields["endpoint"],
-        **{key: record_fields.whole_number(fields[key]) for key in _NUMBER_KEYS},
-        "message": fields["message"],
+        "service": text("service"),
+        "log_level": text("level"),
+        "endpoint": text("endpoint"),
+        **{key: record_fields.whole_number(text(key)) for key in _NUMBER_KEYS},
+        "message": text("message"),
     }
-    return entries.withColumns(record).withColumn("reason", _reason(F.col("raw_text"), fields)).drop("fields")
 
 
-def _reason(text: Column, fields: Column) -> Column:
-    """Only faulty entries have their text read again, to tell one fault from another."""
-    lacks_value = reduce(or_, [fields[key].isNull() for key in REQUIRED_KEYS])
-    lacks_key = F.size(F.array_except(F.lit(list(REQUIRED_KEYS)), F.json_object_keys(text))) > 0
-    too_long = [F.length(name) > limit for name, limit in LENGTH_LIMITS.items()]
-    not_numeric = [fields[key].isNotNull() & F.col(key).isNull() for key in _NUMBER_KEYS]
+def _as_struct(columns: dict[str, Column]) -> Column:
+    return F.struct(*[column.alias(name) for name, column in columns.items()])
+
+
+def _fault(fields: Column, record: Callable[[str], Column]) -> Column:
+    """What is wrong with an entry, as far as its ``fields`` and the columns of its ``record`` can tell."""
+    too_long = [F.length(record(name)) > limit for name, limit in LENGTH_LIMITS.items()]
+    not_numeric = [fields[key].isNotNull() & record(key).isNull() for key in _NUMBER_KEYS]
     return (
-        F.when(fields.isNull(), F.when(json_text.is_json(text), NOT_AN_OBJECT).otherwise(INVALID_JSON))
-        .when(lacks_value & lacks_key, MISSING_REQUIRED)
-        .when(F.col("log_time").isNull(), BAD_TIMESTAMP)
-        .when(lacks_value, NULL_REQUIRED)
+        F.when(fields.isNull(), NOT_AN_OBJECT)
+        .when(record("log_time").isNull(), BAD_TIMESTAMP)
+        .when(record("service").isNull() | record("log_level").isNull(), NULL_REQUIRED)
         .when(reduce(or_, too_long), TOO_LONG)
         .when(reduce(or_, not_numeric), BAD_NUMBER)
     )
 
 
-def _voids_its_file() -> Column:
+def _reason(fault: Column, text: Column) -> Column:
+    """Only an entry that lacks a value has its text read again, to tell a missing key from a null."""
+    lacks_key = F.size(F.array_except(F.lit(list(REQUIRED_KEYS)), F.json_object_keys(text))) > 0
+    may_lack_key = F.coalesce(fault.isin(BAD_TIMESTAMP, NULL_REQUIRED), F.lit(False))
+    return F.when(may_lack_key & lacks_key, MISSING_REQUIRED).otherwise(fault)
+
+
+def _voids_its_file(verdict: Column) -> Column:
     """Whether an element makes an all-or-nothing load give up on its file.
 
     Such a load skips what is plainly no record: strings, arrays, and objects without the required
     keys or a timestamp. A record that breaks the table's constraints, or a bare number, boolean or
     null, means that the file's writer is broken.
     """
-    reason = F.col("reason")
-    is_bare_scalar = (reason == NOT_AN_OBJECT) & ~F.substring("raw_text", 1, 1).isin('"', "[")
+    reason = verdict["reason"]
+    is_bare_scalar = (reason == NOT_AN_OBJECT) & ~F.substring(verdict["raw_text"], 1, 1).isin('"', "[")
     return reason.isin(NULL_REQUIRED, TOO_LONG, BAD_NUMBER) | is_bare_scalar
 
 
-def _finish(entries: DataFrame, reason: Column) -> DataFrame:
-    return parsed_once(entries.withColumn("reason", reason)).withColumns(
+def _finish(entries: DataFrame) -> DataFrame:
+    return parsed_once(entries).withColumns(
         {
             "log_date": F.when(is_valid(), F.to_date("log_time")),
             "raw_text": F.when(F.col("reason").isNotNull(), F.col("raw_text")),

@@ -1,12 +1,16 @@
-"""Jobs that shrink staging or derive a table from it. Each returns its tables as read back."""
+"""Jobs that mend or shrink staging, or derive a table from it. Each returns its tables as read back."""
 
-from datetime import date
+from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logwright.jobs import exports, maintenance
-from logwright.plans.snapshot import TODAY, store_with
-from logwright.sources.tables import LOG_COLUMNS, LOG_SAMPLE, MESSAGE_FIELDS, STAGING
+from logwright.functions.repairs import repaired
+from logwright.jobs import exports, maintenance, refresh, rollback
+from logwright.plans.snapshot import RUN_TIME, TODAY, empty_store, store_with, stream
+from logwright.sources.tables import LOG_COLUMNS, LOG_LINES, LOG_SAMPLE, MESSAGE_FIELDS, STAGING, SUMMARIES
+from logwright.streaming.ingest import ingest_lines
 
 
 def dedupe_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +27,30 @@ def archive_old_staging(spark: SparkSession, data_dir: str, retention_days: int
     return maintenance.inventory(store)
 
 
+def reload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each shipped line once, move those that can be repaired on to staging, and list where each is then.
+
+    The snapshot's loggers put the day first in a date with slashes, and speak no further dialects.
+    """
+    store = empty_store(spark)
+    ingest_lines(stream(spark, data_dir, LOG_LINES), store).awaitTermination()
+    maintenance.reload_quarantine(store, partial(repaired, day_first=True, dialects=False))
+    return maintenance.line_outcomes(store)
+
+
+def roll_back_load(
+    spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 4, 3), end: datetime = datetime(2025, 4, 4)
+) -> DataFrame:
+    """The rows of all three refreshed summaries, after taking back what was ingested from ``start`` until ``end``."""
+    store = store_with(spark, data_dir, STAGING, *SUMMARIES)
+    refresh.refresh_summaries(store, now=RUN_TIME)
+    rollback.roll_back_load(store, start, end, RUN_TIME)
+    tables = [store.read(table).withColumn("table_name", F.lit(table.name)) for table in SUMMARIES]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    counts = ["total_requests", "error_count", "success_count", "request_count"]
+    return rows.select("table_name", "service", "log_date", "endpoint", *counts, "avg_response_time_ms")
+
+
 def sample_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every error and a weighted tenth of the other rows, for cheap long-term storage."""
     store = store_with(spark, data_dir, STAGING)

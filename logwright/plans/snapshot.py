@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwright.jobs.daily_run import create_tables
 from logwright.session import on_all_cores, scratch_folder
-from logwright.sources.parquet import read_parquet, stream_parquet
+from logwright.sources.parquet import BATCH_BYTES, read_parquet, stream_parquet
 from logwright.sources.store import Store
 from logwright.sources.tables import STAGING, SUMMARIES, Table
 
@@ -31,7 +31,7 @@ def read_to_parse(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
 
 
 def stream(spark: SparkSession, data_dir: str, table: Table = STAGING) -> DataFrame:
-    return stream_parquet(spark, path(data_dir, table), table)
+    return stream_parquet(spark, path(data_dir, table), table, maxBytesPerTrigger=str(BATCH_BYTES))
 
 
 def empty_store(spark: SparkSession) -> Store:

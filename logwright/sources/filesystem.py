@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """``rows.inputFiles()``, fetched from the JVM in one call instead of two per file."""
-    return rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join(" ", rows._jdf.inputFiles()).split()
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan. The names never leave the JVM."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
 
 
 class FileSystem:
@@ -30,6 +33,9 @@ class FileSystem:
         found = self._glob(pattern)
         return found[len(found) - 1].getPath().toString() if len(found) else None
 
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

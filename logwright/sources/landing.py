@@ -6,7 +6,6 @@ text as its last column. Files must land complete: write them under a name that
 an underscore, then rename them.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from logwright.sources.tables import LOG_LINES
 DELIVERY = ["file_path", "modified_at"]
 
 _WHOLE_TREE = {"recursiveFileLookup": "true"}
-_COMPRESSED = (".bz2", ".deflate", ".gz", ".lz4", ".snappy", ".zst")
+_COMPRESSED = r"\.(?:bz2|deflate|gz|lz4|snappy|zst)\z"
 
 _BROKEN = "broken_envelope"
 _ENVELOPE_SCHEMA = f"{LOG_LINES.schema}, {_BROKEN} string"
@@ -44,14 +43,14 @@ def read_array_files(spark: SparkSession, path: str, announced: DataFrame | None
     with very large files should deliver one record per line instead.
     """
     files = _binary_files(spark, path)
-    uris = input_files(files)
+    listed = input_files(files)
     # Only the text source decompresses, but it takes three times as long to open a file.
-    if any(uri.endswith(_COMPRESSED) for uri in uris):
+    if not listed.where(F.col("uri").rlike(_COMPRESSED)).isEmpty():
         source, text = spark.read.options(**_WHOLE_TREE).text(path, wholetext=True), F.col("value")
     else:
         source, text = files, F.col("content").cast("string")
     contents = source.select(*_delivery_columns(), F.make_valid_utf8(text).alias("file_text"))
-    return contents.unionByName(_files_without_content(files, uris, announced))
+    return contents.unionByName(_files_without_content(files, listed, announced))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -94,9 +93,8 @@ def _binary_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").options(**_WHOLE_TREE).load(path)
 
 
-def _files_without_content(files: DataFrame, uris: list[str], announced: DataFrame | None) -> DataFrame:
+def _files_without_content(files: DataFrame, listed: DataFrame, announced: DataFrame | None) -> DataFrame:
     """Spark lists zero-byte files but never scans them, which would hide a failed delivery."""
-    listed = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
     mentions = listed.select(_plain_uri("uri").alias("file_path"), F.lit(True).alias("is_listed"))
     mentions = mentions.unionByName(files.select(*_delivery_columns()), allowMissingColumns=True)
     if announced is not None:

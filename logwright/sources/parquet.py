@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from logwright.sources.tables import Table
 
+# How much input a stream takes into one batch, so that a failure never repeats a whole backlog.
+BATCH_BYTES = 16 << 30
+
 
 def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a file or folder as ``table``; declared columns that it lacks are null."""

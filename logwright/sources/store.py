@@ -35,6 +35,7 @@ from logwright.sources.tables import Table
 _VERSION_FILE = "_version.json"
 _COMMIT = "commit="
 _PENDING = "_pending-"
+_CLAIMS = "_claims"
 _DAY = "/log_date="
 
 
@@ -44,11 +45,12 @@ class ConflictError(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """The store as one commit left it."""
+    """The store as one commit left it. ``attached`` is what each table started with, even if rewritten since."""
 
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
+    attached: dict[str, str] = field(default_factory=dict)
 
     def folders_of(self, table: Table) -> list[str]:
         return self.folders.get(table.name, [])
@@ -61,16 +63,19 @@ class Store:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
+        self._known_claim = 0
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the latest commit; empty if nothing was written to it yet."""
         return self.read_folders(table, self.latest().folders_of(table))
 
     def stream(self, table: Table, **options: str) -> DataFrame:
-        """The rows of every append to a table of logs. Attached and rewritten rows are not among them."""
+        """The rows that a table of logs was created with, and those of every append. A rewrite repeats none."""
         appends = f"{self.root}/{_COMMIT}*/write=append-*/table={table.name}"
+        paths = filter(None, [appends, self.latest().attached.get(table.name)])
         # Folder names must not become columns: a stream may start before there is any folder.
-        return stream_parquet(self.spark, appends, table, recursiveFileLookup="true", **options)
+        parts = [stream_parquet(self.spark, path, table, recursiveFileLookup="true", **options) for path in paths]
+        return reduce(DataFrame.unionByName, parts)
 
     def checkpoint_folder(self, stream_name: str) -> str:
         """Where a stream that writes to this store keeps its progress."""
@@ -88,7 +93,11 @@ class Store:
             raise
 
     def latest(self) -> Version:
-        folder = self.files.last_matching(f"{self.root}/{_COMMIT}*")
+        """The last commit, found in a logarithmic number of probes however many there are."""
+        claimed = self._last_claim()
+        folder = f"{self.root}/{_commit_name(claimed)}"
+        if not self.files.exists(folder):
+            folder = self.files.last_matching(f"{self.root}/{_COMMIT}*")
         if folder is None:
             return Version()
         return Version(**json.loads(self.files.read_text(f"{folder}/{_VERSION_FILE}")))
@@ -100,7 +109,8 @@ class Store:
             options = {"basePath": self.root} if table.by_day else {}
             rows = self.spark.read.schema(table.schema).options(**options).parquet(*own)
             parts.append(rows.select(*table.columns))
-        return reduce(DataFrame.unionByName, parts) if parts else table.empty(self.spark)
+        rows = reduce(DataFrame.unionByName, parts) if parts else table.empty(self.spark)
+        return table.conform(table.merge(rows)) if table.merge and len(folders) > 1 else rows
 
     def unused_folders(self) -> list[str]:
         """What the latest commit no longer needs and what unfinished jobs have written, for an operator to delete.
@@ -115,6 +125,17 @@ class Store:
         live = {f"{self.root}/{_commit_name(latest.number)}", *map(_commit_of, used)}
         return sorted({*commits} - live | {folder for folder in data if _commit_of(folder) in live} - used)
 
+    def _last_claim(self) -> int:
+        """The highest number that a job set out to commit. Unlike commits, claims are never deleted."""
+        number, step = self._known_claim, 1
+        while step:
+            if self.files.exists(f"{self.root}/{_CLAIMS}/{number + step}"):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        self._known_claim = number
+        return number
+
 
 class Transaction:
     """Changes that become visible together. Reads show the store as it was at the start."""
@@ -126,6 +147,7 @@ class Transaction:
         self._write_numbers = count()
         self._folders: dict[Table, list[str]] = {}
         self._marks: dict[str, int] = {}
+        self._attached: dict[str, str] = {}
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """The table, or just some days of it; the folders of other days are not even listed."""
@@ -142,6 +164,14 @@ class Transaction:
         folders = self._start.folders_of(table)
         return Counter(_day_of(folder) for folder in folders if not _is_attached(folder))
 
+    def files(self, table: Table) -> DataFrame:
+        """The ``folder``, ``log_date`` and ``length`` of each of the table's files, attached ones apart."""
+        own = [f"{self.store.root}/{folder}" for folder in self._start.folders_of(table) if not _is_attached(folder)]
+        folder = F.regexp_extract("path", f".*/({_COMMIT}.*)/", 1)
+        day = F.regexp_extract(folder, f"{_DAY}(.*)", 1).try_cast("date")
+        listed = self.store.spark.read.format("binaryFile").load(own, recursiveFileLookup=True)
+        return listed.select(folder.alias("folder"), day.alias("log_date"), "length")
+
     def mark(self, name: str) -> int | None:
         return self._start.marks.get(name)
 
@@ -161,7 +191,8 @@ class Transaction:
         files = FileSystem(self.store.spark, path)
         if not files.exists(path):
             raise FileNotFoundError(path)
-        self._folders[table] = [files.qualified(path)]
+        self._attached[table.name] = files.qualified(path)
+        self._folders[table] = [self._attached[table.name]]
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to the table, and count them."""
@@ -194,6 +225,12 @@ class Transaction:
         self.drop_days(table, days)
         return self._write(table, rows, "rewrite")
 
+    def rewrite_folders(self, table: Table, folders: Collection[str], part: Column) -> None:
+        """Write the rows of some folders anew, with those of one day and ``part`` in the same file."""
+        rows = self.store.read_folders(table, sorted(folders))
+        self._folders[table] = sorted(set(self._folders_of(table)) - set(folders))
+        self._write(table, rows, "rewrite", part)
+
     def drop_days(self, table: Table, days: Collection[date]) -> None:
         """Drop some days. The other days' files stay as they are.
 
@@ -210,6 +247,7 @@ class Transaction:
         while self._folders or self._marks:
             version = self._on_top_of(self.store.latest())
             files.write_text(f"{self._pending}/{_VERSION_FILE}", json.dumps(asdict(version), indent=1))
+            files.make_folder(f"{self.store.root}/{_CLAIMS}/{version.number}")
             if files.rename_if_absent(self._pending, f"{self.store.root}/{_commit_name(version.number)}"):
                 return
         self.discard()
@@ -232,7 +270,7 @@ class Transaction:
             folders[table.name] = sorted((now - dropped) | published)
         if clashes:
             raise ConflictError(f"changed by another job in the meantime: {', '.join(clashes)}")
-        return Version(number, folders, latest.marks | self._marks)
+        return Version(number, folders, latest.marks | self._marks, latest.attached | self._attached)
 
     def _folders_of(self, table: Table) -> list[str]:
         return self._folders.get(table, self._start.folders_of(table))
@@ -244,11 +282,15 @@ class Transaction:
         if written := _data_folders(self.store.files, f"{folder}/table={table.name}"):
             self._folders[table] = self._folders_of(table) + written
 
-    def _write(self, table: Table, rows: DataFrame, kind: str) -> int:
+    def _write(self, table: Table, rows: DataFrame, kind: str, part: Column | None = None) -> int:
         partitions = ["log_date"] if table.by_day else []
         rows = table.conform(rows)
+        if part is not None:
+            rows = rows.repartition(*partitions, part)
+        elif table.by_day:
+            rows = gather_days(rows)
         counted = Observation()
-        rows = (gather_days(rows) if table.by_day else rows).observe(counted, F.count("*").alias("rows"))
+        rows = rows.observe(counted, F.count("*").alias("rows"))
         if partitions or table.sort_by:
             rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
         folder = self._new_folder(kind)

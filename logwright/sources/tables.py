@@ -1,5 +1,6 @@
 """The declared tables. Schemas are never inferred."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ class Table:
 
     ``key`` is set for tables that are upserted. A ``by_day`` table is stored in one folder per
     ``log_date``. ``sort_by`` orders the rows of each file, so that Parquet statistics let a
-    filter on those columns skip most of it.
+    filter on those columns skip most of it. A table with a ``merge`` is changed by appending partial
+    rows, which that function combines whenever the table is read or compacted.
     """
 
     name: str
@@ -19,6 +21,7 @@ class Table:
     key: tuple[str, ...] = ()
     by_day: bool = False
     sort_by: tuple[str, ...] = ()
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def schema(self) -> str:
@@ -73,6 +76,9 @@ QUARANTINE = Table(
     {**ORIGIN_COLUMNS, "raw_text": "string", "reason": "string", "ingestion_time": "timestamp_ntz"},
 )
 
+# The shipped lines that a repair or deduplication has taken from where a resend would be looked for.
+MOVED_LINES = Table("moved_lines", {"line_id": "bigint", "is_repaired": "boolean"}, sort_by=("line_id",))
+
 LOADED_FILES = Table(
     "loaded_files",
     {

@@ -11,7 +11,7 @@ from logwright.jobs.ingest import stage
 from logwright.operators.validation import parse_lines
 from logwright.session import materialize_and_measure
 from logwright.sources.store import Store, Transaction
-from logwright.sources.tables import ARCHIVE, QUARANTINE, STAGING
+from logwright.sources.tables import ARCHIVE, MOVED_LINES, QUARANTINE, STAGING
 from logwright.streaming import sink
 
 
@@ -19,7 +19,8 @@ def ingest_lines(lines: DataFrame, store: Store, every: timedelta | None = None)
     """Stage or quarantine each ``line_id`` once, however late the shipper sends it again.
 
     A resend repeats the whole line and so belongs to the same day. A batch is therefore compared
-    with its own days and id range only, and no state holds the ids of all time.
+    with its own days and id range only, and no state holds the ids of all time. Jobs that move or merge
+    lines leave their ids in ``moved_lines``.
     """
     return sink.start(lines, store, "shipped_lines", _stage_new_lines, every)
 
@@ -29,7 +30,7 @@ def _stage_new_lines(transaction: Transaction, lines: DataFrame) -> None:
         parse_lines(lines.distinct()), days=F.collect_set("log_date"), low=F.min("line_id"), high=F.max("line_id")
     )
     days = set(found["days"])
-    taken = transaction.read(QUARANTINE).select("line_id")
+    taken = transaction.read(QUARANTINE).select("line_id").union(transaction.read(MOVED_LINES).select("line_id"))
     for table in (STAGING, ARCHIVE):
         taken = taken.union(transaction.read(table, days).select("line_id"))
     taken = taken.where(F.col("line_id").between(found["low"], found["high"]))

@@ -7,11 +7,12 @@ from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from logwright.jobs import daily_run, ingest
 from logwright.sources.store import Transaction
 from logwright.sources.tables import LOADED_FILES, LOG_COLUMNS, QUARANTINE, SERVICE_HEALTH, STAGING
-from tests.support import NOON, land, log_rows, record, values, write_parquet
+from tests.support import LIKE_A_CLUSTER, NOON, land, log_rows, record, settings, values, write_parquet
 
 RUN_TIME = datetime(2025, 4, 2, 6)
 
@@ -66,6 +67,29 @@ def test_a_file_is_loaded_once_unless_it_changes_or_is_reloaded(store, landing):
     assert len(set(values(store.read(STAGING), "id"))) == 11
 
 
+def test_a_delivery_with_an_identity_is_loaded_once_wherever_and_whenever_it_lands(store, landing):
+    def deliver(second, files):
+        for name, content in files.items():
+            land(landing, name, content)
+            os.utime(landing / name, (second, second))
+        number = F.regexp_substr("file_path", F.lit(r"[0-9]+(?=\.json)"))
+        return ingest.ingest_array_files(store, str(landing), identity=number).ingested_count
+
+    first = {"1.json": [record()], "again-1.json": [record()], "2.json": "[{"}
+    assert deliver(1000, first) == 1
+    assert deliver(2000, first) == 0
+    assert deliver(3000, {**first, "2.json": [record()] * 2, "x.json": [record()], "y.json": [record()]}) == 4
+    assert store.read(STAGING).count() == 5
+
+
+def test_a_load_over_many_partitions_uses_up_few_ids(spark, store, landing):
+    land(landing, "a.json", [record(timestamp=f"2025-03-{day:02}") for day in range(1, 31)] * 10)
+    with settings(spark, LIKE_A_CLUSTER):
+        ingest.ingest_array_files(store, str(landing))
+    ids = values(store.read(STAGING), "id")
+    assert len(set(ids)) == 300 and 0 < ids[0] < ids[-1] < 5000
+
+
 def test_files_older_than_all_new_ones_are_not_opened(store, landing):
     def deliver_old(content):
         (landing / "old.json.gz").write_bytes(content)

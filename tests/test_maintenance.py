@@ -1,13 +1,24 @@
-"""Removing copies, archiving, compacting and exporting."""
+"""Removing copies, archiving, compacting, rolling back and exporting."""
 
 import hashlib
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from logwright.jobs import exports, ingest, maintenance
-from logwright.sources.tables import ARCHIVE, DAILY_ERROR_COUNTS, LOG_SAMPLE, MESSAGE_FIELDS, QUARANTINE, STAGING
+from logwright.jobs.refresh import refresh_summaries
+from logwright.jobs.rollback import roll_back_load
+from logwright.sources.tables import (
+    ARCHIVE,
+    DAILY_ERROR_COUNTS,
+    ENDPOINT_LATENCY,
+    LOG_SAMPLE,
+    MESSAGE_FIELDS,
+    QUARANTINE,
+    SERVICE_HEALTH,
+    STAGING,
+)
 from tests.support import NOON, add_rows, frame, land, log_rows, record, values
 
 LONG_AGO = datetime(2025, 1, 1)
@@ -46,14 +57,46 @@ def test_compacting_merges_only_crowded_days(store):
     add_rows(store, STAGING, log_rows([{}, {"log_time": LONG_AGO}]))
     add_rows(store, STAGING, log_rows([{"id": 3}]))
     before = values(store.read(STAGING))
-    assert [maintenance.compact(store, min_folders=2) for _ in range(2)] == [2, 0]
+    assert [maintenance.compact(store) for _ in range(2)] == [2, 0]
     assert (values(store.read(STAGING)), len(store.read(STAGING).inputFiles())) == (before, 2)
 
 
+def test_compacting_leaves_large_files_and_keeps_a_load_that_arrives_meanwhile(store):
+    def load(first, count):
+        rows = [{"id": n, "message": hashlib.sha512(bytes(n)).hexdigest()} for n in range(first, first + count)]
+        add_rows(store, STAGING, log_rows(rows))
+
+    load(0, 1000)
+    large = set(store.read(STAGING).inputFiles())
+    load(1000, 1)
+    load(1001, 1)
+    with store.transaction() as compaction:
+        assert maintenance.merge_small_files(compaction, STAGING, small_bytes=50_000) == (2, True)
+        load(1002, 1)
+        assert store.read(STAGING).count() == 1003
+    assert values(store.read(STAGING), "id") == list(range(1003))
+    assert len(set(store.read(STAGING).inputFiles()) - large) == len(store.read(STAGING).inputFiles()) - 1 == 2
+
+
+def test_rolling_back_restates_or_deletes_just_the_keys_of_that_load(store):
+    bad = {"ingestion_time": NOON, "log_level": "ERROR", "endpoint": "/a", "response_time_ms": 90}
+    end = NOON + timedelta(hours=1)
+    others = [{"endpoint": "/a", "response_time_ms": 10}, {"service": "late", "ingestion_time": end}]
+    add_rows(store, DAILY_ERROR_COUNTS, [(NOON.date(), "shop", 7), (NOON.date(), "quiet", 7)])
+    no_error = {**bad, "service": "quiet", "log_level": "WARN", "endpoint": "/b"}
+    add_rows(store, STAGING, log_rows([*others, bad, no_error]))
+    refresh_summaries(store)
+    assert [roll_back_load(store, NOON, end, now=end) for _ in range(2)] == [2, 0]
+    assert values(store.read(STAGING), "id") == [1, 2]
+    assert values(store.read(DAILY_ERROR_COUNTS)) == [(NOON.date(), "quiet", 7)]
+    assert values(store.read(ENDPOINT_LATENCY)) == [("/a", 10, 1, end)]
+    assert values(store.read(SERVICE_HEALTH), "service", "total_requests") == [("late", 1), ("shop", 1)]
+
+
 def test_compacting_a_table_without_days(store):
     for number in range(2):
         add_rows(store, QUARANTINE, [{"line_id": number}])
-    assert maintenance.compact(store, QUARANTINE, min_folders=2) == 2
+    assert maintenance.compact(store, QUARANTINE) == 2
     assert (values(store.read(QUARANTINE), "line_id"), len(store.read(QUARANTINE).inputFiles())) == ([0, 1], 1)
 
 

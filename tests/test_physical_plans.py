@@ -8,12 +8,14 @@ import pytest
 
 from logwright.analytics import errors, incidents, latency, quality, sketches, summaries, traffic
 from logwright.functions.clock import logged_from
+from logwright.jobs.ingest import ingest_array_files
 from logwright.models import anomalies
 from logwright.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from logwright.operators.validation import is_valid, parse_files, parse_lines
 from logwright.plans.snapshot import read
+from logwright.sources.store import Transaction
 from logwright.sources.tables import LOG_FILES, LOG_LINES, STAGING
-from tests.support import NOON, add_rows, log_rows, settings
+from tests.support import NOON, add_rows, land, log_rows, record, settings
 
 
 def executed_plan(rows):
@@ -72,6 +74,21 @@ def test_validation_neither_shuffles_nor_parses_again_for_a_filter(spark, awkwar
     assert plan.count("from_json") == executed_plan(parsed).count("from_json")
 
 
+def test_a_whole_file_load_shuffles_its_records_once(store, landing, monkeypatch):
+    def explain_and_append(transaction, rows, routes):
+        plans.append(executed_plan(rows))
+        return append_split(transaction, rows, routes)
+
+    plans, append_split = [], Transaction.append_split
+    monkeypatch.setattr(Transaction, "append_split", explain_and_append)
+    land(landing, "a.json", [record()])
+    ingest_array_files(store, str(landing), whole_files=True)
+    # Below the union of files with and without content, only file names are exchanged.
+    records, file_names = plans[0].split("Union", 1)
+    assert (records.count("Exchange"), file_names.count("Exchange")) == (1, 1)
+    assert "Window" not in plans[0]
+
+
 @pytest.mark.parametrize("limit, is_broadcast", [("10000", True), ("10", False)])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, logs, limit, is_broadcast):
     with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):

@@ -2,13 +2,16 @@
 
 import json
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from logwright.analytics.rejections import repairable_lines
+from logwright.functions.repairs import repaired
 from logwright.jobs import ingest, maintenance
+from logwright.plans import maintenance as plans
 from logwright.sources.tables import LOG_LINES, QUARANTINE, RECORD_COLUMNS, STAGING
-from tests.support import frame, land, record, values
+from tests.support import NOON, frame, land, record, values, write_parquet
 
 
 def lines_of(spark, entries):
@@ -18,7 +21,8 @@ def lines_of(spark, entries):
 def test_every_misspelling_leads_back_to_the_same_record(spark):
     original = record(timestamp="2025-04-01T12:00:05", response_time_ms=12, message='a "b" é\n')
     timestamps = [1743508805, "1743508805.5", 1743508805999, " 2025-04-01T12:00:05 ", "2025-4-1T12:00:05"]
-    timestamps += [f"2025-04-01 12:00:05{end}" for end in ("z", " UTC", ",250")]
+    timestamps += [f"2025-04-01 12:00:05{end}" for end in ("z", " UTC", ",250", "+05")]
+    timestamps += [1743508805.5, "20250401T120005", "20250401 120005.5-0330", "2025-W14-2T12:00:05", "2025W142T120005Z"]
     faulty = [{**original, "timestamp": text} for text in timestamps] + [{**original, "response_time_ms": "12 ms"}]
     won = repairable_lines(lines_of(spark, [original, *faulty]))
     expected = (datetime(2025, 4, 1, 12, 0, 5), "shop", "INFO", None, 12, None, original["message"])
@@ -26,6 +30,33 @@ def test_every_misspelling_leads_back_to_the_same_record(spark):
     assert values(won, "reason") == ["bad_number"] + ["bad_timestamp"] * len(timestamps)
 
 
+def test_day_first_dates_and_week_dates_without_dialects(spark):
+    expected = {
+        " 04/01/2025 1230-05 ": datetime(2025, 1, 4, 12, 30),
+        "2025-W01-1": datetime(2024, 12, 30),
+        "2020W53-7 07z": datetime(2021, 1, 3, 7),
+        "20250401": datetime(2025, 4, 1),
+        "9999999999.9": datetime(2286, 11, 20, 17, 46, 39),
+    }
+    beyond = [20250401, "2025-W53-1", "2025-W00-7", "30/02/2025", "4/1/2025", "2025-04-01 UTC", "2025-04-01T1230.5"]
+    dialects = [1743508805999, " 1743508805", "2025-04-01 12:00:05 GMT", "2025-04-01 12:00:05,250"]
+    lines = lines_of(spark, [record(timestamp=text) for text in (*expected, *beyond, *dialects)])
+    won = repairable_lines(lines, partial(repaired, day_first=True, dialects=False))
+    assert values(won, "line_id", "log_time") == list(enumerate(expected.values()))
+
+
+def test_each_line_ends_up_loaded_repaired_or_quarantined(spark, tmp_path):
+    entries = [record(), record(timestamp="01/04/2025 12", response_time_ms="1.5 ms", message=0.10), record(level=None)]
+    rows = [{"line_id": number, "line_text": text} for number, text in enumerate([*map(json.dumps, entries), None])]
+    write_parquet(tmp_path / "log_lines.parquet", LOG_LINES.columns, rows * 2)
+    assert values(plans.reload_quarantine(spark, str(tmp_path))) == [
+        (0, "loaded", NOON, "shop", "INFO", None, None, None, None, None),
+        (1, "repaired", NOON, "shop", "INFO", None, 2, None, "0.1", None),
+        (2, "quarantined", *[None] * 7, rows[2]["line_text"]),
+        (3, "quarantined", *[None] * 8),
+    ]
+
+
 def test_what_would_need_a_guess_is_not_repaired(spark):
     unclear = [record(timestamp=text) for text in ("04/01/2025 12:00:00", 2025, "soon", None)]
     unclear += [record(response_time_ms=text) for text in ("ms", "3s", "")]

@@ -57,8 +57,11 @@ def test_a_job_that_loses_the_race_for_a_commit_takes_the_next(spark, store, mon
     slow, quick = Transaction(store), Transaction(store)
     slow.append(STAGING, logs_of(spark, [{"id": 1}]))
     quick.append(STAGING, logs_of(spark, [{"id": 2}]))
+    exists = store.files.exists
 
     def absent_until_just_now(path):
+        if not path.endswith("commit=0000000001"):
+            return exists(path)
         monkeypatch.undo()
         quick.commit()
         return False
@@ -68,6 +71,21 @@ def test_a_job_that_loses_the_race_for_a_commit_takes_the_next(spark, store, mon
     assert (values(store.read(STAGING), "id"), store.latest().number) == ([1, 2], 2)
 
 
+def test_the_latest_commit_is_found_without_a_listing_even_if_old_ones_are_gone(spark, store, tmp_path, monkeypatch):
+    for number in range(1, 14):
+        with store.transaction() as transaction:
+            transaction.set_mark("progress", number)
+    for folder in store.unused_folders():
+        store.files.remove(folder)
+    reopened = Store(spark, store.root)
+    with monkeypatch.context() as patch:
+        patch.setattr(reopened.files, "last_matching", None)
+        assert reopened.latest().marks == {"progress": 13}
+    # A job that stopped between claiming the next number and publishing it.
+    (tmp_path / "store" / "_claims" / "14").mkdir()
+    assert reopened.latest().number == 13
+
+
 def test_the_later_of_two_rewrites_is_refused(spark, store):
     with pytest.raises(ConflictError, match="daily_error_counts"), store.transaction() as slow:
         slow.replace(DAILY_ERROR_COUNTS, counts(spark, 1))

@@ -69,6 +69,46 @@ def test_other_values_in_text_fields_become_their_json(spark):
     assert [row.message for row in rows] == ["5", "1.0", "true", '{"b":[1,null],"a":"x"}', " as is "]
 
 
+def as_lines_and_in_files(spark, texts):
+    """The texts' rows as lines, in a file of nothing else, and in one that is decoded element by element."""
+    files = parsed_files(spark, [f"[{','.join(texts)}{rest}]" for rest in ("", ", 1.5")]).collect()
+    in_files = [[row for row in files if row.file_id == number][: len(texts)] for number in (0, 1)]
+    return [parsed_lines(spark, texts), *in_files]
+
+
+def with_json(key, text):
+    return f'{GOOD[:-1]}, "{key}": {text} }}'
+
+
+def test_numbers_in_text_fields_stay_as_written(spark):
+    numbers = ["12345678.5", "0.0001", "1e400", "-0", "1.50E+02", '{"amount":12345678.90}', '[1.10,"2.0]",[-0.0]]']
+    strings = ['a \\" 1.5, b', "1.5]", "\\\\"]
+    texts = [with_json("message", text) for text in numbers + [f'"{text}", "x": 0.5' for text in strings]]
+    for rows in as_lines_and_in_files(spark, [*texts, with_json("level", "12345678.5")]):
+        assert [row.message for row in rows[:-1]] == numbers + [json.loads(f'"{text}"') for text in strings]
+        assert (rows[-1].log_level, {row.reason for row in rows}) == ("12345678.5", {None})
+
+
+def test_numbers_are_rounded_from_all_their_digits(spark):
+    expected = {"0.49999999999999999999": 0, "2147483647.4999999999": 2**31 - 1, '"1e00003"': 1000, '"0e99"': 0}
+    expected |= {"-2147483648.49999999999": -(2**31), "5e-1": 1, "1e-999999999": 0, "1e999999999": None}
+    for rows in as_lines_and_in_files(spark, [with_json("status_code", text) for text in expected]):
+        assert [row.status_code for row in rows] == list(expected.values())
+        assert [row.reason for row in rows] == [None] * 7 + ["bad_number"]
+        assert re.search(r'"status_code": ?1e999999999', rows[-1].raw_text)
+
+
+def test_a_long_file_with_a_fraction_at_its_end(spark):
+    rows = parsed_files(spark, [f"[{f'{GOOD},' * 30_000}{with_json('message', '1.10')}]"])
+    assert values(rows.groupBy("message", "reason").count()) == [(None, None, 30_000), ("1.10", None, 1)]
+
+
+def test_the_end_of_a_text_cannot_be_forged(spark):
+    lines = [GOOD + ',{"timestamp":"~end-of-text~"}]} junk', f'1],"~end-of-text~":[{GOOD}']
+    assert [row.reason for row in parsed_lines(spark, lines)] == ["invalid_json"] * 2
+    assert values(parsed_files(spark, [f'[{GOOD}],["~end-of-text~"]']), "reason") == ["invalid_json"]
+
+
 def test_the_first_reason_that_applies_is_given(spark):
     expected = {
         None: "invalid_json",
@@ -104,7 +144,7 @@ def test_only_what_the_table_refuses_voids_a_whole_file(spark):
     skipped = ["7", "", [1], {"level": None}, record(timestamp="soon", service=None)]
     voiding = [7, None, False, record(service=None), record(level="x" * 11), record(status_code="OK")]
     files = [json.dumps([record(), odd]) for odd in skipped + voiding]
-    rows = parsed_files(spark, files, all_or_nothing_by=["file_id"])
+    rows = parsed_files(spark, files, all_or_nothing=True)
     reasons = [reason for _, reason in values(rows.where("entry_no = 1"), "file_id", "reason")]
     assert reasons == [None] * len(skipped) + ["file_refused"] * len(voiding)
 
