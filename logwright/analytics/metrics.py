@@ -33,8 +33,12 @@ def error_metrics(
 
 def latency_metrics(latency: DataFrame, endpoint: str | None = None, min_requests: int = 1) -> DataFrame:
     """The endpoints with at least ``min_requests`` timed requests, slowest first."""
-    rows = latency.where(equal_if_given(endpoint=endpoint) & (F.col("request_count") >= min_requests))
-    return number_rows(rows, F.desc("avg_response_time_ms"), "endpoint")
+    return latency_report(latency.where(equal_if_given(endpoint=endpoint) & (F.col("request_count") >= min_requests)))
+
+
+def latency_report(latency: DataFrame) -> DataFrame:
+    """Every stored endpoint, even one without requests, slowest first."""
+    return number_rows(latency, F.desc("avg_response_time_ms"), "endpoint")
 
 
 def health_metrics(health: DataFrame, service: str | None = None, log_date: date | None = None) -> DataFrame:

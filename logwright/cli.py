@@ -9,16 +9,30 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
 from datetime import date, datetime, timedelta
+from functools import partial
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from logwright import reports
 from logwright.analytics import messages, metrics
-from logwright.jobs import daily_run, exports, ingest, maintenance, refresh
+from logwright.functions.repairs import repaired
+from logwright.jobs import daily_run, exports, ingest, maintenance, refresh, rollback
 from logwright.session import build_session, materialize
 from logwright.sources.landing import stream_shipped_lines
+from logwright.sources.parquet import BATCH_BYTES
 from logwright.sources.store import Store
-from logwright.sources.tables import DAILY_ERROR_COUNTS, ENDPOINT_LATENCY, SERVICE_HEALTH, STAGING, SUMMARIES
+from logwright.sources.tables import (
+    DAILY_ERROR_COUNTS,
+    ENDPOINT_LATENCY,
+    LOADED_FILES,
+    MOVED_LINES,
+    QUARANTINE,
+    SERVICE_HEALTH,
+    STAGING,
+    SUMMARIES,
+)
 from logwright.sources.views import create_views
 from logwright.streaming import alerts, bursts, status, summaries
 from logwright.streaming.ingest import ingest_lines
@@ -50,6 +64,14 @@ _LIVE_TABLES = (
     bursts.ERROR_BURSTS,
     status.SERVICE_STATUS,
 )
+_APPENDED_TABLES = (
+    STAGING,
+    QUARANTINE,
+    LOADED_FILES,
+    MOVED_LINES,
+    summaries.LIVE_ENDPOINT_LATENCY,
+    alerts.SLOW_REQUEST_ALERTS,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -58,7 +80,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("logwright").setLevel(logging.INFO)
     try:
         result = args.command(Store(build_session(args.master), args.store), args)
-        print(json.dumps(_answer(result, args) if isinstance(result, DataFrame) else result, default=_as_json))
+        if isinstance(result, DataFrame):
+            _print_answer(result, args)
+        else:
+            print(_to_json(result))
     except ingest.NothingLoadedError as error:
         log.error("%s", error)
         return 1
@@ -77,12 +102,13 @@ def _init(store: Store, args: argparse.Namespace) -> list[str]:
 
 def _ingest(store: Store, args: argparse.Namespace) -> ingest.LoadReport:
     """Load the new files under a path into staging."""
+    options = {"identity": _identity(args), "reload": args.reload}
     if args.format == "array":
-        report = ingest.ingest_array_files(store, args.path, whole_files=args.whole_files, reload=args.reload)
+        report = ingest.ingest_array_files(store, args.path, whole_files=args.whole_files, **options)
     elif args.whole_files:
         raise ValueError("--whole-files applies to array files only")
     else:
-        report = ingest.ingest_line_files(store, args.path, shipped=args.format == "shipped", reload=args.reload)
+        report = ingest.ingest_line_files(store, args.path, shipped=args.format == "shipped", **options)
     report.require_rows()
     return report
 
@@ -101,16 +127,17 @@ def _derive(store: Store, args: argparse.Namespace) -> dict:
 
 def _run(store: Store, args: argparse.Namespace) -> daily_run.RunReport:
     """Load the new array files under a path, then refresh the summaries."""
-    return daily_run.run(store, args.path)
+    return daily_run.run(store, args.path, identity=_identity(args))
 
 
 def _follow(store: Store, args: argparse.Namespace) -> dict:
     """Keep a table current from a landing folder of shipped lines, or from what is appended to staging."""
     every = timedelta(seconds=args.every) if args.every else None
+    options = {"maxBytesPerTrigger": str(args.batch_bytes)}
     if args.stream in _STAGING_STREAMS:
-        query = _STAGING_STREAMS[args.stream](store.stream(STAGING), store, every)
+        query = _STAGING_STREAMS[args.stream](store.stream(STAGING, **options), store, every)
     elif args.path:
-        query = _LINE_STREAMS[args.stream](stream_shipped_lines(store.spark, args.path), store, every)
+        query = _LINE_STREAMS[args.stream](stream_shipped_lines(store.spark, args.path, **options), store, every)
     else:
         raise ValueError(f"{args.stream} needs the path of a landing folder")
     query.awaitTermination()
@@ -162,7 +189,12 @@ def _dedupe(store: Store, args: argparse.Namespace) -> dict:
 
 def _repair(store: Store, args: argparse.Namespace) -> dict:
     """Load the quarantined entries whose only faults are the spelling of a timestamp or a unit."""
-    return {"ingested_count": maintenance.reload_quarantine(store)}
+    return {"ingested_count": maintenance.reload_quarantine(store, partial(repaired, day_first=args.day_first))}
+
+
+def _rollback(store: Store, args: argparse.Namespace) -> dict:
+    """Take the rows ingested from one time until another out of staging and the three summaries."""
+    return {"removed_count": rollback.roll_back_load(store, args.start, args.end)}
 
 
 def _archive(store: Store, args: argparse.Namespace) -> dict:
@@ -171,8 +203,10 @@ def _archive(store: Store, args: argparse.Namespace) -> dict:
 
 
 def _compact(store: Store, args: argparse.Namespace) -> dict:
-    """Merge the small files of staging, and list the folders that are no longer needed."""
-    return {"merged_folders": maintenance.compact(store), "unused_folders": store.unused_folders()}
+    """Merge the small files of the tables that grow by appends, and list the folders that are no longer needed."""
+    present = store.latest()
+    merged = sum(maintenance.compact(store, table) for table in _APPENDED_TABLES if present.folders_of(table))
+    return {"merged_files": merged, "unused_folders": store.unused_folders()}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -190,7 +224,7 @@ def _parser() -> argparse.ArgumentParser:
         added = job(command)
         for name, kind in filters.items():
             added.add_argument(f"--{name.replace('_', '-')}", type=kind)
-        added.add_argument("--limit", type=int, default=1000, help="how many rows to print; the count covers all")
+        added.add_argument("--limit", type=int, help="print only the first rows; the count still covers all")
         added.add_argument("--output", help="write all rows as Parquet to this new folder instead")
         return added
 
@@ -204,11 +238,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--reload", action="store_true", help="load files again that were loaded before")
     job(_transform).add_argument("--new-health-only", action="store_true", help="just the service days with new rows")
     job(_derive).add_argument("table", choices=_DERIVED_TABLES)
-    job(_run).add_argument("path")
+    run = job(_run)
+    run.add_argument("path")
+    for loading in (load, run):
+        loading.add_argument("--identity", metavar="REGEX", help="load only one file for each match in the paths")
     follow = job(_follow)
     follow.add_argument("stream", choices=[*_LINE_STREAMS, *_STAGING_STREAMS])
     follow.add_argument("path", nargs="?")
     follow.add_argument("--every", type=float, metavar="SECONDS", help="keep running, with a batch this often")
+    follow.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="how much input a batch takes at most")
 
     day, moment = date.fromisoformat, datetime.fromisoformat
     question(_errors, service=str, start_date=day, end_date=day)
@@ -222,19 +260,31 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("folder")
     export.add_argument("--one-file-each", action="store_true")
     job(_dedupe).add_argument("--days", type=day, nargs="+")
-    job(_repair)
+    job(_repair).add_argument("--day-first", action="store_true", help="read 04/01/2025 as the 4th of January")
+    undo = job(_rollback)
+    undo.add_argument("start", type=moment)
+    undo.add_argument("end", type=moment)
     job(_archive).add_argument("--retention-days", type=int, default=30)
     job(_compact)
     return parser
 
 
-def _answer(rows: DataFrame, args: argparse.Namespace) -> dict:
+def _identity(args: argparse.Namespace) -> Column | None:
+    return F.regexp_substr("file_path", F.lit(args.identity)) if args.identity else None
+
+
+def _print_answer(rows: DataFrame, args: argparse.Namespace) -> None:
+    """Print ``{"data": [...], "count": n}``, holding one partition at a time. A failing query prints nothing."""
     if args.output:
         rows.write.parquet(args.output)
-        return {"output": args.output}
+        print(_to_json({"output": args.output}))
+        return
     rows = materialize(rows)
-    return {"data": [row.asDict(recursive=True) for row in rows.take(args.limit)], "count": rows.count()}
+    print('{"data": [', end="")
+    for number, row in enumerate(islice(rows.toLocalIterator(), args.limit)):
+        print(", " if number else "", _to_json(row.asDict(recursive=True)), sep="", end="")
+    print(f'], "count": {rows.count()}}}')
 
 
-def _as_json(value: object) -> object:
-    return asdict(value) if is_dataclass(value) else str(value)
+def _to_json(value: object) -> str:
+    return json.dumps(value, default=lambda part: asdict(part) if is_dataclass(part) else str(part))

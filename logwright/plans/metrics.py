@@ -40,7 +40,7 @@ def daily_errors_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean response time of every endpoint in staging, slowest first."""
-    return metrics.latency_metrics(refreshed(spark, data_dir, ENDPOINT_LATENCY, keep_prior=False))
+    return metrics.latency_report(refreshed(spark, data_dir, ENDPOINT_LATENCY, keep_prior=False))
 
 
 def health_report(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from logwright.analytics import errors, incidents, latency, messages, metrics, quality, sketches, traffic
+from logwright.analytics import dependencies, errors, incidents, latency, messages, metrics, quality, sketches, traffic
 from logwright.models import anomalies, endpoint_clusters, incident_causes, templates
 from logwright.sources.store import Store
 from logwright.sources.tables import DAILY_ERROR_COUNTS, ENDPOINT_LATENCY, SERVICE_HEALTH, STAGING, Table
@@ -12,7 +12,7 @@ from logwright.sources.tables import DAILY_ERROR_COUNTS, ENDPOINT_LATENCY, SERVI
 REPORTS: dict[str, tuple[Table, Callable[[DataFrame], DataFrame]]] = {
     "daily-errors": (DAILY_ERROR_COUNTS, metrics.error_metrics),
     "top-error-services": (DAILY_ERROR_COUNTS, metrics.top_error_services),
-    "endpoint-latency": (ENDPOINT_LATENCY, metrics.latency_metrics),
+    "endpoint-latency": (ENDPOINT_LATENCY, metrics.latency_report),
     "slowest-endpoints": (ENDPOINT_LATENCY, metrics.slowest_endpoints),
     "health-today": (SERVICE_HEALTH, metrics.health_report),
     "error-budget": (SERVICE_HEALTH, metrics.error_budget_burn),
@@ -29,6 +29,7 @@ REPORTS: dict[str, tuple[Table, Callable[[DataFrame], DataFrame]]] = {
     "silences": (STAGING, incidents.service_silences),
     "co-failing-services": (STAGING, incidents.co_failing_services),
     "failure-families": (STAGING, incidents.failure_families),
+    "dependencies": (STAGING, dependencies.service_dependencies),
     "latency-percentiles": (STAGING, latency.latency_percentiles),
     "latency-histogram": (STAGING, latency.latency_histogram),
     "latency-regressions": (STAGING, latency.latency_regressions),

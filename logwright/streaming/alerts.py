@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logwright.functions.clock import HOUR, QUARTER_HOUR, on_days, tick, tick_start
+from logwright.functions.clock import HOUR, QUARTER_HOUR, tick, tick_start
 from logwright.functions.outcomes import is_timed_request, rounded_percent, traffic_counts
 from logwright.functions.rollup import summed
 from logwright.operators.lookup import Lookup
@@ -41,6 +41,7 @@ ERROR_RATE_ALERTS = Table(
         "log_date": "date",
     },
     key=SLIDING_HOURS.key,
+    by_day=True,
 )
 
 SLOW_REQUEST_ALERTS = Table(
@@ -76,9 +77,8 @@ def keep_error_rate_alerts(
             .withColumn("window_end", F.col("window_start") + F.lit(HOUR))
             .withColumn("error_rate_percent", rounded_percent(errors, total))
         )
-        other_days = transaction.read(ERROR_RATE_ALERTS).where(~on_days(days))
         transaction.replace_days(SLIDING_HOURS, days, hours)
-        transaction.replace(ERROR_RATE_ALERTS, other_days.unionByName(alerts))
+        transaction.replace_days(ERROR_RATE_ALERTS, days, alerts)
 
     return sink.start(logs.select("service", "log_time", "log_level"), store, ERROR_RATE_ALERTS.name, update, every)
 

@@ -1,15 +1,14 @@
 """A live status board with one row per service."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logwright.functions.clock import on_days
 from logwright.functions.outcomes import is_error
 from logwright.operators.lookup import Lookup
-from logwright.session import materialize_and_measure
+from logwright.session import materialize
 from logwright.sources.store import Store, Transaction
 from logwright.sources.tables import Table
 from logwright.streaming import sink
@@ -30,45 +29,67 @@ SERVICE_STATUS = Table(
     key=("service",),
 )
 
-# The errors since each service's last good row. A late good row may cut this run anywhere.
+# The errors that came after their service's last good row when they arrived. A late good row may cut such a run.
 TRAILING_ERRORS = Table(
     "trailing_errors",
     {"service": "string", "log_time": "timestamp_ntz", "id": "bigint", "log_date": "date"},
     by_day=True,
+    sort_by=("service",),
 )
 
 
 def keep_service_status(logs: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Keep each service's latest row, latest error and current run of errors, in ``log_time`` order.
 
-    A service that fails for good has an endless run. So runs are kept as a table and not in state,
-    and a batch rewrites only the days on which one gains or loses an error.
+    A service that fails for good has an endless run, so runs are appended to a table and not kept in
+    state. A batch that extends or ends a run reads none of it. Only a late good row that falls within
+    a run makes it count the part that is cut off.
     """
-    rows = logs.select(*TRAILING_ERRORS.columns, "log_level")
-    return sink.start(rows, store, SERVICE_STATUS.name, _update, every)
+    return sink.start(logs.select("service", "log_time", "id", "log_level"), store, SERVICE_STATUS.name, _update, every)
 
 
 def _update(transaction: Transaction, batch: DataFrame) -> None:
-    latest = Lookup(_latest_rows(transaction.read(SERVICE_STATUS), batch), "service")
-    stored = transaction.read(TRAILING_ERRORS).withColumn("was_trailing", F.lit(True))
-    arrived = TRAILING_ERRORS.conform(batch.where(is_error())).withColumn("was_trailing", F.lit(False))
-    errors = latest.join(stored.unionByName(arrived), spread_by="id")
-
-    is_trailing = F.col("last_good").isNull() | (_place() > F.col("last_good"))
-    daily = errors.groupBy("service", "log_date").agg(
-        F.count_if(is_trailing).alias("trailing"), F.bool_or(is_trailing != F.col("was_trailing")).alias("has_changed")
+    board = transaction.read(SERVICE_STATUS)
+    reduced = materialize(_merged(_single_rows(batch), "error"))
+    runs = board.where(F.col("errors_in_a_row") > 0).select(
+        "service",
+        F.col("last_good").alias("run_after"),
+        F.struct(F.col("last_seen").alias("log_time"), F.col("last_id").alias("id")).alias("run_end"),
+        F.col("errors_in_a_row").alias("run_length"),
+    )
+    latest = _merged(board.unionByName(reduced, allowMissingColumns=True)).join(runs, "service", "left")
+    latest = Lookup(latest, "service")
+
+    lasting = latest.table.where(F.col("run_end").isNotNull() & _is_after(F.col("run_end"), "last_good"))
+    obsolete_days, cut_days = _affected_days(set(transaction.folders_per_day(TRAILING_ERRORS)), lasting)
+    errors = reduced.where(F.col("error").isNotNull()).select("service", "error.*")
+    arrived = latest.join(errors, spread_by="id").where(_is_after(_place(), "last_good"))
+    transaction.drop_days(TRAILING_ERRORS, obsolete_days)
+    transaction.append(TRAILING_ERRORS, arrived.withColumn("log_date", F.to_date("log_time")))
+
+    stored = latest.join(transaction.read(TRAILING_ERRORS, cut_days), spread_by="id")
+    is_cut_off = _is_after(_place(), "run_after") & (_place() <= F.col("last_good"))
+    changes = (
+        lasting.select("service", F.col("run_length").alias("change"))
+        .union(arrived.select("service", F.lit(1)))
+        .union(stored.where(is_cut_off & (F.col("run_end") > F.col("last_good"))).select("service", F.lit(-1)))
     )
-    daily, found = materialize_and_measure(daily, days=F.collect_set(F.when(F.col("has_changed"), F.col("log_date"))))
-    days = set(found["days"])
-    transaction.replace_days(TRAILING_ERRORS, days, errors.where(is_trailing & on_days(days)))
+    lengths = changes.groupBy("service").agg(F.sum("change").alias("errors_in_a_row"))
+    transaction.replace(SERVICE_STATUS, latest.table.join(lengths, "service", "left").fillna({"errors_in_a_row": 0}))
 
-    runs = daily.groupBy("service").agg(F.sum("trailing").alias("errors_in_a_row"))
-    transaction.replace(SERVICE_STATUS, latest.table.join(runs, "service", "left").fillna({"errors_in_a_row": 0}))
 
+def _affected_days(days: set[date], lasting: DataFrame) -> tuple[set[date], set[date]]:
+    """Of the stored ``days``, those before all ``lasting`` runs, and those on which such a run loses errors."""
+    cut_until = F.when(~F.col("last_good").eqNullSafe(F.col("run_after")), F.to_date("last_good.log_time"))
+    spans = lasting.select(F.to_date("run_after.log_time"), cut_until).distinct().collect() if days else []
+    spans = [(first or date.min, last) for first, last in spans]
+    obsolete = {day for day in days if all(day < first for first, _ in spans)}
+    return obsolete, {day for day in days if any(last and first <= day <= last for first, last in spans)}
 
-def _latest_rows(board: DataFrame, batch: DataFrame) -> DataFrame:
-    """The board without its runs, after the batch: each new row enters as a board of its own."""
-    single_rows = batch.select(
+
+def _single_rows(batch: DataFrame) -> DataFrame:
+    """Each new row as a board of its own, with its place as ``error`` if it is one."""
+    return batch.select(
         "service",
         F.col("id").alias("last_id"),
         F.col("log_time").alias("last_seen"),
@@ -76,21 +97,24 @@ def _latest_rows(board: DataFrame, batch: DataFrame) -> DataFrame:
         F.when(is_error(), F.col("log_time")).alias("last_error_at"),
         F.lit(1).alias("row_count"),
         F.when(~is_error(), _place()).alias("last_good"),
+        F.when(is_error(), _place()).alias("error"),
     )
-    return (
-        board.drop("errors_in_a_row")
-        .unionByName(single_rows)
-        .groupBy("service")
-        .agg(
-            F.max(F.struct("last_seen", "last_id", "last_level")).alias("last"),
-            F.max("last_error_at").alias("last_error_at"),
-            F.sum("row_count").alias("row_count"),
-            F.max("last_good").alias("last_good"),
-        )
-        .select("*", "last.*")
-        .drop("last")
+
+
+def _merged(boards: DataFrame, *apart_by: str) -> DataFrame:
+    """Several rows of a service's board as one, without the run."""
+    merged = boards.groupBy("service", *apart_by).agg(
+        F.max(F.struct("last_seen", "last_id", "last_level")).alias("last"),
+        F.max("last_error_at").alias("last_error_at"),
+        F.sum("row_count").alias("row_count"),
+        F.max("last_good").alias("last_good"),
     )
+    return merged.select("*", "last.*").drop("last")
 
 
 def _place() -> Column:
     return F.struct("log_time", "id")
+
+
+def _is_after(place: Column, good_row: str) -> Column:
+    return F.col(good_row).isNull() | (place > F.col(good_row))

@@ -15,6 +15,14 @@ from logwright.sources.store import Store, Transaction
 from logwright.sources.tables import DAILY_ERROR_COUNTS, SERVICE_HEALTH, Table
 from logwright.streaming import sink
 
+
+def _endpoint_totals(parts: DataFrame) -> DataFrame:
+    """One row per endpoint, from single requests or from earlier totals."""
+    latest = F.max("last_log_time").alias("last_log_time")
+    totals = parts.groupBy("endpoint").agg(*summed("request_count", "total_ms"), latest)
+    return totals.withColumn("avg_response_time_ms", F.col("total_ms") / F.col("request_count"))
+
+
 LIVE_ERROR_COUNTS = Table(
     "live_error_counts", {**DAILY_ERROR_COUNTS.columns, "late_count": "bigint"}, key=DAILY_ERROR_COUNTS.key
 )
@@ -28,7 +36,7 @@ LIVE_ENDPOINT_LATENCY = Table(
         "last_log_time": "timestamp_ntz",
         "total_ms": "double",
     },
-    key=("endpoint",),
+    merge=_endpoint_totals,
 )
 
 
@@ -52,14 +60,22 @@ def keep_service_health(lines: DataFrame, store: Store, every: timedelta | None
 
 
 def keep_endpoint_latency(logs: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
-    """Keep each endpoint's all-time mean current. The table holds the total behind each mean."""
+    """Keep each endpoint's all-time mean current. The table holds the total behind each mean.
+
+    A batch upserts by writing the totals of just its own endpoints. Readers get them merged with the
+    earlier ones, and ``compact`` merges them for good while the stream runs.
+    """
+
+    def upsert_batch(transaction: Transaction, batch: DataFrame) -> None:
+        transaction.append(LIVE_ENDPOINT_LATENCY, _endpoint_totals(batch))
+
     requests = logs.where(is_timed_request()).select(
         "endpoint",
         F.lit(1).alias("request_count"),
         F.col("log_time").alias("last_log_time"),
         F.col("response_time_ms").alias("total_ms"),
     )
-    return sink.start(requests, store, LIVE_ENDPOINT_LATENCY.name, _upsert_endpoints, every)
+    return sink.start(requests, store, LIVE_ENDPOINT_LATENCY.name, upsert_batch, every)
 
 
 def _upsert_changes(totals: DataFrame, store: Store, table: Table, every: timedelta | None) -> StreamingQuery:
@@ -67,12 +83,3 @@ def _upsert_changes(totals: DataFrame, store: Store, table: Table, every: timede
         upsert_table(transaction, table, changed)
 
     return sink.start(totals, store, table.name, upsert_batch, every, output_mode="update")
-
-
-def _upsert_endpoints(transaction: Transaction, requests: DataFrame) -> None:
-    """One aggregation inserts the new endpoints, updates the changed ones and keeps the others."""
-    both = transaction.read(LIVE_ENDPOINT_LATENCY).drop("avg_response_time_ms").unionByName(requests)
-    latest = F.max("last_log_time").alias("last_log_time")
-    totals = both.groupBy("endpoint").agg(*summed("request_count", "total_ms"), latest)
-    mean = F.col("total_ms") / F.col("request_count")
-    transaction.replace(LIVE_ENDPOINT_LATENCY, totals.withColumn("avg_response_time_ms", mean))

@@ -8,7 +8,8 @@ import pytest
 from logwright.cli import main
 from logwright.functions.clock import utc_today
 from logwright.reports import REPORTS
-from tests.support import land, record
+from logwright.sources.tables import ENDPOINT_LATENCY, STAGING
+from tests.support import add_rows, land, log_rows, record
 
 
 @pytest.fixture
@@ -47,7 +48,22 @@ def test_from_files_to_answers(spark, run, landing, tmp_path):
     assert run("dedupe") == (0, {"removed_count": 0})
     assert run("repair") == (0, {"ingested_count": 0})
     assert run("archive") == (0, {"moved_count": 1})
-    assert run("compact")[1]["merged_folders"] == 0
+    assert run("compact")[1]["merged_files"] == 0
+    assert run("rollback", "2000-01-01", "9999-01-01") == (0, {"removed_count": 2})
+
+
+def test_a_long_answer_is_printed_whole_and_in_order(run, store):
+    add_rows(store, ENDPOINT_LATENCY, [(f"/{number}", float(number), number) for number in range(1500)])
+    code, answer = run("report", "endpoint-latency")
+    assert (code, answer["count"]) == (0, 1500)
+    assert [row["request_count"] for row in answer["data"]] == list(range(1500))[::-1]
+
+
+def test_a_backlog_is_worked_off_in_several_batches(run, store):
+    for time in (10, 20, 60):
+        add_rows(store, STAGING, log_rows([{"endpoint": "/a", "response_time_ms": time}]))
+    assert run("follow", "latency", "--batch-bytes", 1) == (0, {"commit": 3 + 3})
+    assert run("sql", "SELECT avg_response_time_ms AS mean FROM live_endpoint_latency")[1]["data"] == [{"mean": 30}]
 
 
 def test_every_report_needs_nothing_but_its_table():

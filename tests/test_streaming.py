@@ -2,7 +2,9 @@
 
 import json
 from datetime import datetime, timedelta
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +17,7 @@ from logwright.plans.sql import statement
 from logwright.sources.landing import stream_shipped_lines
 from logwright.sources.parquet import stream_parquet
 from logwright.sources.store import Transaction
-from logwright.sources.tables import ENDPOINT_LATENCY, LOG_LINES, QUARANTINE, SERVICE_HEALTH, STAGING
+from logwright.sources.tables import ENDPOINT_LATENCY, LOG_COLUMNS, LOG_LINES, QUARANTINE, SERVICE_HEALTH, STAGING
 from logwright.streaming import alerts, bursts, status, summaries
 from logwright.streaming.ingest import ingest_lines
 from tests.support import NOON, add_rows, assert_matches_sql, land, log_rows, record, run_sql, values, write_parquet
@@ -94,6 +96,54 @@ def test_each_shipped_line_is_taken_once(spark, store, landing, monkeypatch):
     assert values(store.read(QUARANTINE), "line_id", "reason") == [(3, "invalid_json")]
 
 
+def test_a_line_that_was_repaired_or_merged_away_is_not_taken_again(spark, store, landing):
+    entries = {1: record(timestamp=1743508805), 2: record(), 3: record()}
+    envelopes = [json.dumps({"line_id": number, "line_text": json.dumps(entry)}) for number, entry in entries.items()]
+    changes = []
+    for name in ("sent", "sent again"):
+        land(landing, name, "\n".join(envelopes))
+        ingest_lines(stream_shipped_lines(spark, str(landing)), store).awaitTermination()
+        changes.append((maintenance.reload_quarantine(store), maintenance.dedupe_staging(store)))
+    assert changes == [(1, 1), (0, 0)]
+    assert (values(store.read(STAGING), "copy_count"), store.read(QUARANTINE).count()) == ([1, 2], 0)
+
+
+def test_a_stream_counts_attached_rows_once_even_after_they_are_rewritten(store, tmp_path):
+    request = {"endpoint": "/a", "response_time_ms": 100}
+    export = write_parquet(tmp_path / "export.parquet", LOG_COLUMNS, log_rows([request] * 9))
+    daily_run.create_tables(store, {STAGING: export})
+    follow(summaries.keep_endpoint_latency, store, [{**request, "id": 10, "response_time_ms": 1100}])
+    maintenance.dedupe_staging(store)
+    follow(summaries.keep_endpoint_latency, store, [{"id": 11}])
+    assert values(store.read(summaries.LIVE_ENDPOINT_LATENCY), "avg_response_time_ms", "request_count") == [(200, 10)]
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (summaries.keep_endpoint_latency, summaries.LIVE_ENDPOINT_LATENCY),
+        (alerts.keep_error_rate_alerts, alerts.ERROR_RATE_ALERTS),
+        (status.keep_service_status, status.TRAILING_ERRORS),
+    ],
+)
+def test_a_small_batch_neither_reads_nor_replaces_unrelated_files(store, job, table):
+    follow(job, store, [error_at(NOON, response_time_ms=5)] * 3)
+    earlier = set(store.read(table).inputFiles())
+    for uri in earlier:
+        Path(urlparse(uri).path).write_text("made up for the test: reading this would fail")
+    follow(job, store, [error_at(NOON + timedelta(days=2), id=4, endpoint="/b", response_time_ms=5)])
+    assert earlier and earlier <= set(store.read(table).inputFiles())
+
+
+def test_compacting_the_live_latency_changes_no_answer(spark, store):
+    table = summaries.LIVE_ENDPOINT_LATENCY
+    for time in (10, 30):
+        follow(summaries.keep_endpoint_latency, store, [{"endpoint": "/a", "response_time_ms": time}])
+    assert maintenance.compact(store, table) == 2
+    assert values(store.read(table)) == values(spark.read.parquet(*store.read(table).inputFiles()))
+    assert values(store.read(table)) == [("/a", 20, 2, NOON, 40)]
+
+
 def test_a_late_error_joins_bursts_across_midnight(store):
     midnight, gap = datetime(2025, 4, 2), timedelta(minutes=5)
     follow(bursts.keep_error_bursts, store, [error_at(midnight - gap), error_at(midnight + gap)])
@@ -129,6 +179,19 @@ def test_a_late_good_row_cuts_a_run_of_errors(store):
     assert values(store.read(status.SERVICE_STATUS), "last_id", "errors_in_a_row", "row_count") == [(4, 1, 4)]
 
 
+def test_a_run_over_several_days_is_cut_twice_and_then_ended(store):
+    def run_after(*rows):
+        follow(status.keep_service_status, store, rows)
+        return values(store.read(status.SERVICE_STATUS), "errors_in_a_row")[0]
+
+    def good_at(hours):
+        return {"log_time": NOON + timedelta(hours=hours)}
+
+    errors = [error_at(NOON + timedelta(hours=hours)) for hours in (0, 24, 26, 28, 48, 72)]
+    runs = [run_after(*errors[:5]), run_after(good_at(25)), run_after(good_at(27), errors[5]), run_after(good_at(99))]
+    assert runs == [5, 3, 3, 0] and store.read(status.TRAILING_ERRORS).isEmpty()
+
+
 def test_a_running_stream_sees_appends_but_not_rewrites(store):
     daily_run.create_tables(store)
     query = summaries.keep_daily_error_counts(store.stream(STAGING), store, every=timedelta(milliseconds=200))
@@ -136,7 +199,7 @@ def test_a_running_stream_sees_appends_but_not_rewrites(store):
         query.processAllAvailable()
         for number in (1, 2):
             add_rows(store, STAGING, log_rows([error_at(NOON, id=number)]))
-        maintenance.compact(store, min_folders=2)
+        assert maintenance.compact(store) == 2
         query.processAllAvailable()
     finally:
         query.stop()
