@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwright.analytics import errors, incidents, messages, sketches
+from logwright.analytics import dependencies, errors, incidents, messages, sketches
 from logwright.plans.snapshot import END_OF_TODAY, TODAY, read
 
 
@@ -70,3 +70,8 @@ def co_failing_services(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of services that fail together, directly or through others."""
     return incidents.failure_families(read(spark, data_dir))
+
+
+def map_service_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which services each one names in its messages, and which it depends on through those."""
+    return dependencies.service_dependencies(read(spark, data_dir))

@@ -23,7 +23,7 @@ MESSAGES = [
     "",
     "TimeOut after 30ms",
     "tİmeout a=1 a=2\tb= 9c=1 =x _d==e",
-    "first 12ab\r\nsecond timeout k=v",
+    "first 12ab\r\nsecond timeout k=v shop,Shop;shop",
     "\nblank first line",
     "ü=1 x y=2 z=ü3",
 ]
