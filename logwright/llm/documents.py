@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.operators.ordering import top_per_group
+from logwright.session import spool
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -44,6 +45,15 @@ def one_row_per_key(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFram
     return distinct.join(wanted.select("key").hint("merge"), "key", "left_semi").select("document.*")
 
 
+def bounded_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
+    """At most ``size`` rows, picked by the hash of the columns that tell them apart. ``rows`` is read twice.
+
+    The hash thins the rows out first, so only about twice that many meet in the task that makes the cut.
+    """
+    draw = F.pmod(F.xxhash64(*by), F.lit(max(rows.count(), 1)))
+    return spool(rows.where(draw < 2 * size).orderBy(draw, *by).limit(size))
+
+
 def spread(spark: SparkSession) -> int:
     """Into how many parts a hot group is split: enough to reach every shuffle partition."""
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.llm.batches import Words, map_slices, offsets_of, slices
-from logwright.llm.documents import whole_text
+from logwright.llm.documents import bounded_sample, whole_text
 from logwright.llm.factorisation import FactorisationMachine, SparseRows, fit_machine
 from logwright.operators.ordering import top_per_group
-from logwright.session import share_library
+from logwright.session import share_library, spool
 
 MAX_RANK = 64
 
@@ -59,12 +59,14 @@ def train_quality_model(
     labels: DataFrame,
     metadata: Sequence[Column] = (),
     max_examples: int = 20_000,
+    max_entries: int = 10_000_000,
     rank: int = 8,
     steps: int = 1000,
     seed: int = 0,
 ) -> QualityModel:
     """Learn ``labels`` (``doc_id``, ``label`` 0 or 1) from at most ``max_examples`` documents, picked by hash.
 
+    If they are so long that they have over ``max_entries`` features in all, correspondingly fewer are taken.
     ``metadata`` are expressions on ``docs`` with categorical values, null being one. Null labels and ids
     are ignored, conflicting labels are averaged, and a repeated id is one example. With no example at
     all, the model scores everything 0.5.
@@ -72,8 +74,8 @@ def train_quality_model(
     if not 1 <= rank <= MAX_RANK:
         raise ValueError(f"rank must be between 1 and {MAX_RANK}")
     known = labels.groupBy("doc_id").agg(F.avg("label").alias("label")).dropna()
-    known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = known.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
+    known = spool(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    chosen = bounded_sample(known, max_examples, "doc_id")
     inputs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), _metadata_features(metadata))
 
     def kernel(batch: pa.RecordBatch) -> dict:
@@ -83,7 +85,10 @@ def train_quality_model(
 
     schema = "doc_id long, label double, features array<int>, values array<float>"
     examples = map_slices(inputs.join(F.broadcast(chosen), "doc_id"), kernel, schema)
-    examples = top_per_group(examples, ["doc_id"], 1, "features", "values").toArrow().sort_by("doc_id")
+    examples = spool(top_per_group(examples, ["doc_id"], 1, "features", "values"))
+    (entries,) = examples.agg(F.sum(F.size("features"))).first()
+    examples = examples.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(entries or 1)) < max_entries)
+    examples = examples.toArrow().sort_by("doc_id")
     rows = SparseRows(
         offsets_of(pc.list_value_length(examples["features"]).to_numpy()),
         pc.list_flatten(examples["features"]).to_numpy(),

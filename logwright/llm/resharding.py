@@ -105,7 +105,9 @@ class Shards:
         )
         rows = _locate(self._scan(self.manifest)).join(F.broadcast(self.manifest), "path")
         rows = spool(rows.select("shard", "path", "row", "size", (F.col("first_slot") + F.col("row")).alias("slot")))
-        rows = running(rows, ["shard"], "slot", {"size": F.sum}, chunk_bits=8)
+        # Chunks of about the square root of the largest shard keep both them and their totals small.
+        (most_rows,) = self.manifest.agg(F.max(F.col("first_slot") + F.col("rows"))).first()
+        rows = running(rows, ["shard"], "slot", {"size": F.sum}, chunk_bits=(most_rows or 0).bit_length() // 2 + 1)
         rows = rows.withColumn("middle", F.expr("size_so_far - size div 2"))
         rows = rows.withColumn("zone", F.expr(f"middle div {stride}")).join(F.broadcast(spans), ["shard", "zone"])
         sent = rows.where((F.col("middle") >= F.col("start")) & (F.col("middle") < F.col("end")))

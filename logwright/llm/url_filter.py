@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logwright.functions.arrays import let
 from logwright.llm.boosting import BoostedTrees, fit_trees
-from logwright.llm.documents import lower_ascii
+from logwright.llm.documents import bounded_sample, lower_ascii
 from logwright.operators.lookup import Lookup
 from logwright.session import spool
 
@@ -81,7 +81,7 @@ def train_url_model(labelled: DataFrame, max_examples: int = 200_000, **boosting
     known = spool(known.select(_url().alias("url"), (F.col("verdict") == BLOCK).alias("label")).distinct())
     known = known.withColumn("host", _host())
     suffixes = Lookup(_suffix_statistics(known), "suffix")
-    sample = spool(known.orderBy(F.xxhash64("url", "label"), "url", "label").limit(max_examples))
+    sample = bounded_sample(known, max_examples, "url", "label")
     return UrlModel(suffixes, fit_trees(_with_features(sample, suffixes, "url"), **boosting))
 
 
