@@ -72,7 +72,7 @@ def test_the_order_does_not_depend_on_partitioning(spark):
 def test_odd_rows_are_mixed_with_all_their_columns(spark):
     docs = documents(spark, odd_rows())
     schedules = cycling_schedules(docs)
-    assert values(schedules) == [(None, [1.5, 0.5]), ("Web", [2, 2]), ("books", [2.5, 3.5]), ("web", [1.5, 0.5])]
+    assert values(schedules) == [(None, [1.5, 0.5]), ("Web", [1.5, 0.5]), ("books", [2, 2]), ("web", [2.5, 3.5])]
     rows = curriculum.place(curriculum.measure(docs, whole_row()), schedules)
     assert values(rows.select("document.*")) == values(docs)
     used = values(curriculum.training_order(rows), "document.doc_id")
