@@ -36,7 +36,8 @@ def document_key(text: Column | None = None) -> Column:
     It depends on the row alone, so a task that is run again arrives at the same keys.
     """
     text_hash = F.xxhash64(whole_text() if text is None else text)
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash")).alias("key")
+    # The cast makes both fields nullable, as in any stored key. A join would otherwise cast, and shuffle again.
+    return F.struct("doc_id", text_hash).cast("struct<doc_id: long, text_hash: long>").alias("key")
 
 
 def one_row_per_key(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
