@@ -12,7 +12,7 @@ already compared.
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.llm.documents import document_key, lower_ascii, one_row_per_key, spread, whole_text
@@ -93,15 +93,8 @@ def _shared_children(members: DataFrame) -> DataFrame:
     The members of a hot bucket thus never meet in one task; only its counts do. Children are numbered
     after the last shuffle and written down, so that no retry can number them differently.
     """
-    cells = members.groupBy("bucket", "digit", "salt").agg(F.count("*").alias("rows"), F.max("doc_id").alias("top"))
-    cells = cells.repartition("bucket", "digit").withColumn("cell", F.monotonically_increasing_id())
-    child = Window.partitionBy("bucket", "digit")
-    children = cells.select(
-        "bucket",
-        "digit",
-        "salt",
-        F.min("cell").over(child).alias("child"),
-        F.max("top").over(child).alias("keep_id"),
-        F.sum("rows").over(child).alias("group_size"),
+    children = members.groupBy("bucket", "digit").agg(
+        F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"), F.collect_set("salt").alias("salts")
     )
-    return spool(children.where(F.col("group_size") > 1))
+    numbered = spool(children.where(F.col("group_size") > 1).withColumn("child", F.monotonically_increasing_id()))
+    return numbered.withColumn("salt", F.explode("salts")).drop("salts")
