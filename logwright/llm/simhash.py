@@ -6,12 +6,14 @@ builds a tree of its own and streams the visitors through it. It emits only enou
 connected what is connected, never all the pairs of a dense group.
 
 Random 64-bit points lie close to every boundary, so the triangle bound prunes about a sixth of the
-work per level: comparisons grow with the distinct fingerprints to the power 1.75.
+work per level: in one tree, comparisons grow with the fingerprints to the power 1.75. More fingerprints
+than one task holds therefore get a forest. Two that differ in r bits agree on one of r + 1 bands of bits,
+so each value of each band has a tree of its own. The pairs found are exactly the same.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, repeat
+from itertools import groupby, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwright.llm.batches import Words, map_slices, offsets_of, ranges, run_sums
-from logwright.llm.documents import document_key, one_row_per_key, spread, whole_text
+from logwright.llm.documents import bounded_sample, document_key, one_row_per_key, spread, whole_text
 from logwright.llm.vantage_tree import VantageTree
 from logwright.operators.components import smallest_connected
 from logwright.session import spool
@@ -35,6 +37,7 @@ MAX_SAMPLE = 1 << 20
 _LEAF_SIZE = 128
 _VISITORS_AT_ONCE = 1 << 18
 _NO_ID = (1 << 63) - 1
+_DEALT_COLUMNS = ["leaf", "tree", "visiting", "doc_id", "fingerprint"]
 _LINK_COLUMNS = ["a_id", "a_fingerprint", "b_id", "b_fingerprint"]
 
 
@@ -105,14 +108,18 @@ def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _spanning_links(points: DataFrame, radius: int, shard_size: int) -> DataFrame:
     """Links ``(a, b)`` between points that connect the same ones as all pairs within ``radius`` would."""
-    context = points.sparkSession.sparkContext
-    shards = max(-(-points.count() // shard_size), 4 * context.defaultParallelism)
-    sample = points.select("fingerprint").orderBy(F.xxhash64("fingerprint"))
-    sample = sample.limit(min(shards * SAMPLE_PER_SHARD, MAX_SAMPLE)).toArrow()["fingerprint"].to_numpy()
-    top_tree = context.broadcast(VantageTree(sample.view(np.uint64), max(1, len(sample) // shards)))
-
-    parcels = points.mapInArrow(partial(_deal_out, top_tree, radius), "shard long, visiting boolean, points binary")
-    by_shard = parcels.repartition(2 * shards, "shard").sortWithinPartitions("shard", "visiting")
+    spark, count = points.sparkSession, max(points.count(), 1)
+    bands = _bands(radius, count) if count > shard_size else [0]
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    shards = max(-(-count // shard_size), tasks)
+    sample = bounded_sample(points, min(shards * SAMPLE_PER_SHARD, MAX_SAMPLE), "fingerprint")
+    sample = sample.toArrow()["fingerprint"].to_numpy().view(np.uint64)
+    top_tree = VantageTree(sample, max(1, len(sample) // shards), load=partial(_most_alike, bands))
+
+    deal_out = partial(_deal_out, spark.sparkContext.broadcast(top_tree), bands, radius)
+    dealt = points.mapInArrow(deal_out, ", ".join(f"{name} long" for name in _DEALT_COLUMNS))
+    tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    by_shard = dealt.repartition(tasks, "leaf", "tree").sortWithinPartitions("leaf", "tree", "visiting")
     links = by_shard.mapInArrow(partial(_search_shards, radius), ", ".join(f"{name} long" for name in _LINK_COLUMNS))
     ends = [
         F.struct(F.col(f"{end}_id").alias("doc_id"), F.col(f"{end}_fingerprint").alias("fingerprint")).alias(end)
@@ -126,37 +133,65 @@ def _bits(points: np.ndarray) -> np.ndarray:
     return points[:, 1].astype(np.uint64)
 
 
-def _deal_out(top_tree: Broadcast, radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack points into one parcel of residents and one of visitors per batch and shard."""
+def _bands(radius: int, count: int) -> list[int]:
+    """The bit masks of ``radius + 1`` bands that leave each tree about a leaf's worth of points or more.
+
+    If they would be too narrow to pay for searching that many times, there is just one, of no bits.
+    """
+    width = min(64 // (radius + 1), (count // _LEAF_SIZE).bit_length())
+    pays = 2 ** (0.75 * width) > radius + 1
+    return [((1 << width) - 1) << band * width for band in range(radius + 1)] if pays else [0]
+
+
+def _most_alike(bands: list[int], bits: np.ndarray) -> int:
+    """The most fingerprints that fall into one tree. So a dense group of near copies gets more leaves."""
+    return max(np.unique(bits & np.uint64(band), return_counts=True)[1].max(initial=0) for band in bands)
+
+
+def _deal_out(
+    top_tree: Broadcast, bands: list[int], radius: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row for each point in each shard that it lives in or visits. A shard is one top leaf of one tree."""
     for batch in batches:
         points = np.column_stack([column.to_numpy() for column in batch.columns])
         homes = np.empty(len(points), np.int64)
-        for shard, residents in top_tree.value.reach(_bits(points), 0):
-            homes[residents] = shard
-        for shard, near in top_tree.value.reach(_bits(points), radius):
-            home = homes[near]
-            # Of two shards, only one needs to visit the other. Parity shares that duty out evenly.
-            visits = (home != shard) & ((home < shard) == ((home + shard) % 2 == 0))
-            parcels = [points[near[home == shard]].tobytes(), points[near[visits]].tobytes()]
-            yield pa.RecordBatch.from_pydict({"shard": [shard] * 2, "visiting": [False, True], "points": parcels})
+        for leaf, residents in top_tree.value.reach(_bits(points), 0):
+            homes[residents] = leaf
+        for leaf, near in top_tree.value.reach(_bits(points), radius):
+            # Of two leaves, only one needs to visit the other. Parity shares that duty out evenly.
+            near = near[(homes[near] <= leaf) == ((homes[near] + leaf) % 2 == 0)]
+            for number, band in enumerate(bands):
+                tree = (_bits(points[near]) & np.uint64(band)).view(np.int64)
+                columns = [np.full(len(near), leaf * len(bands) + number), tree, (homes[near] != leaf).astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([*columns, *points[near].T], _DEALT_COLUMNS)
 
 
 def _search_shards(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link up shards whose parcels arrive in order, residents first."""
-    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-    for (_, visiting), arriving in groupby(parcels, lambda parcel: (parcel["shard"], parcel["visiting"])):
-        unpacked = (np.frombuffer(parcel["points"], np.int64).reshape(-1, 2) for parcel in arriving)
+    """Link up shards whose points arrive in order, residents first."""
+    shard = loaded = None
+    for (*name, visiting), runs in groupby(_runs(batches), lambda run: run[0]):
+        arriving = (points for _, points in runs)
         if not visiting:
-            shard = _Shard(np.concatenate(list(unpacked)), radius)
-        for links in map(shard.visit, _in_blocks(unpacked)) if visiting else [shard.own_links()]:
-            yield pa.RecordBatch.from_arrays(list(links.T), _LINK_COLUMNS)
+            shard, loaded = _Shard(np.concatenate(list(arriving)), radius), name
+        if name == loaded:
+            for links in filter(len, map(shard.visit, _in_blocks(arriving)) if visiting else [shard.own_links()]):
+                yield pa.RecordBatch.from_arrays(list(links.T), _LINK_COLUMNS)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], np.ndarray]]:
+    """The ``[leaf, tree, visiting]`` of each run of rows in a batch, and its points."""
+    for batch in batches:
+        rows = np.column_stack([column.to_numpy() for column in batch.columns])
+        changes = np.flatnonzero((rows[1:, :3] != rows[:-1, :3]).any(axis=1)) + 1
+        for start, end in pairwise([0, *changes, len(rows)]):
+            yield rows[start, :3].tolist(), rows[start:end, 3:]
 
 
-def _in_blocks(parcels: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+def _in_blocks(runs: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     block, size = [], 0
-    for parcel in parcels:
-        block.append(parcel)
-        size += len(parcel)
+    for run in runs:
+        block.append(run)
+        size += len(run)
         if size >= _VISITORS_AT_ONCE:
             yield np.concatenate(block)
             block, size = [], 0

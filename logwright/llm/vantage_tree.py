@@ -4,7 +4,7 @@ Yianilos, "Data Structures and Algorithms for Nearest Neighbor Search in General
 Whole arrays of queries descend together, so the cost per node is a few NumPy calls.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,20 +23,20 @@ class _Fork(NamedTuple):
 
 
 class VantageTree:
-    """Splits distinct ``points`` until no leaf has more than ``leaf_size``. ``leaves`` holds their indexes."""
+    """Splits distinct ``points`` until no leaf's ``load`` exceeds ``leaf_size``. ``leaves`` holds their indexes."""
 
-    def __init__(self, points: np.ndarray, leaf_size: int):
+    def __init__(self, points: np.ndarray, leaf_size: int, load: Callable[[np.ndarray], int] = len):
         self.points = points
         self.leaves: list[np.ndarray] = []
-        self._root = self._grow(np.arange(len(points)), leaf_size)
+        self._root = self._grow(np.arange(len(points)), lambda held: load(held) <= leaf_size)
 
-    def _grow(self, members: np.ndarray, leaf_size: int) -> _Fork | int:
-        if len(members) <= leaf_size:
+    def _grow(self, members: np.ndarray, fits: Callable[[np.ndarray], bool]) -> _Fork | int:
+        if fits(self.points[members]):
             self.leaves.append(members)
             return len(self.leaves) - 1
         vantage, boundary = _most_even_split(self.points[members])
         inside = np.bitwise_count(self.points[members] ^ vantage) <= boundary
-        return _Fork(vantage, boundary, self._grow(members[inside], leaf_size), self._grow(members[~inside], leaf_size))
+        return _Fork(vantage, boundary, self._grow(members[inside], fits), self._grow(members[~inside], fits))
 
     def reach(self, queries: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the indexes of the queries whose ball of ``radius`` bits overlaps it.

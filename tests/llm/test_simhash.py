@@ -63,10 +63,11 @@ def test_a_tree_prunes_most_comparisons():
     assert compared < len(points) ** 2 / 4
 
 
-def test_components_cross_shards_and_chains(spark):
+@pytest.mark.parametrize("shard_size", [2000, 20], ids=["one tree", "forest"])
+def test_components_cross_shards_and_chains(spark, shard_size):
     prints = clustered_prints(Random(5))
     rows = spark.createDataFrame(enumerate(map(signed, prints)), "doc_id long, fingerprint long")
-    grouped = simhash.group_fingerprints(rows.selectExpr("struct(doc_id) AS key", "fingerprint"), 4, shard_size=20)
+    grouped = simhash.group_fingerprints(rows.selectExpr("struct(doc_id) AS key", "fingerprint"), 4, shard_size)
     assert values(grouped, "key.doc_id", "root.doc_id") == list(enumerate(plain_components(prints, 4)))
 
 
