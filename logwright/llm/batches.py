@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from logwright.session import share_library
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SPACE = 0x20
 
 

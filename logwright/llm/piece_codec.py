@@ -8,6 +8,7 @@ with SentencePiece's own result. For a unigram model, each text's ids are.
 
 import os
 import re
+from collections.abc import Iterator
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -56,9 +57,9 @@ class SentencePiece:
         model = self._model
 
         @F.arrow_udf("struct<ids: array<int>, parity: boolean, round_trip: boolean>")
-        def encode_pieces(texts: pa.Array) -> pa.Array:
-            encoded = [_codec(*model.value).encode(texts[part]) for part in slices(texts)]
-            return pa.concat_arrays(encoded or [pa.array([], _ENCODED)])
+        def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _codec(*model.value)
+            return (codec.encode(texts[part]) for texts in batches for part in slices(texts))
 
         return encode_pieces(F.coalesce(text.cast("string"), F.lit("")))
 
@@ -70,9 +71,9 @@ class SentencePiece:
         model = self._model
 
         @F.arrow_udf("string")
-        def decode_pieces(rows: pa.Array) -> pa.Array:
-            decoded = [_codec(*model.value).decode(rows[part]) for part in slices(rows)]
-            return pa.concat_arrays(decoded or [pa.array([], pa.string())])
+        def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = _codec(*model.value)
+            return (codec.decode(rows[part]) for rows in batches for part in slices(rows))
 
         return decode_pieces(ids.cast("array<int>"))
 
@@ -164,13 +165,12 @@ class Codec:
         if self._known.nbytes > _CACHE_BYTES:
             self._known = _KNOWN_WORDS.empty_table()
         coded = words.dictionary_encode()
-        places = pc.index_in(coded.dictionary, self._known["word"]).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new = coded.dictionary.filter(is_new)
-        places[is_new] = len(self._known) + np.arange(len(new))
+        met = self._known.filter(pc.is_in(self._known["word"], coded.dictionary))
+        new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, met["word"])))
         batches = [self._encode_words(new[at : at + _WORDS_PER_BATCH]) for at in range(0, len(new), _WORDS_PER_BATCH)]
-        self._known = pa.concat_tables([self._known, *batches]).combine_chunks()
-        return self._known.select(["ids", "differs"]).take(places).take(coded.indices)
+        self._known = pa.concat_tables([self._known, *batches])
+        needed = pa.concat_tables([met, *batches])
+        return needed.drop_columns("word").take(pc.index_in(coded.dictionary, needed["word"])).take(coded.indices)
 
     def _encode_words(self, words: pa.Array) -> pa.Table:
         texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
