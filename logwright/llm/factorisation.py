@@ -68,8 +68,9 @@ def fit_machine(
     if not len(labels):
         return machine
     random = np.random.default_rng(seed)
-    seen = np.flatnonzero(np.bincount(rows.features))
-    machine.parameters[seen, 1:] = random.normal(0, _INITIAL_SPREAD, (len(seen), rank))
+    is_seen = np.zeros(len(penalties), bool)
+    is_seen[rows.features] = True
+    machine.parameters[is_seen, 1:] = random.normal(0, _INITIAL_SPREAD, (is_seen.sum(), rank))
     energy = np.ones_like(machine.parameters)
     for chosen in random.integers(len(labels), size=(steps, min(_ROWS_PER_STEP, len(labels)))):
         batch = rows.take(chosen)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwright.llm.batches import Words, map_slices, offsets_of, slices
+from logwright.llm.batches import Words, cut_bytes, map_slices, offsets_of, slices
 from logwright.llm.documents import bounded_sample, whole_text
 from logwright.llm.factorisation import FactorisationMachine, SparseRows, fit_machine
 from logwright.operators.ordering import top_per_group
@@ -28,6 +28,7 @@ _WORD_BUCKETS = 1 << 16
 _METADATA_BUCKETS = 1 << 12
 _FIRST_STATISTIC = _WORD_BUCKETS + _METADATA_BUCKETS
 _FEATURES = _FIRST_STATISTIC + len(_CHARACTER_KINDS) + 5
+_ENTRY = np.dtype([("feature", "<i4"), ("value", "<f4")])
 
 # Words are many and each is rare, so they are held back far more than the statistics that every text has.
 _HASHED_PENALTY = 0.02
@@ -80,22 +81,18 @@ def train_quality_model(
 
     def kernel(batch: pa.RecordBatch) -> dict:
         rows = _features(batch["text"], batch["metadata"])
-        features, values = (pa.ListArray.from_arrays(rows.offsets, flat) for flat in (rows.features, rows.values))
-        return {"doc_id": batch["doc_id"], "label": batch["label"], "features": features, "values": values}
+        packed = np.rec.fromarrays([rows.features, rows.values], _ENTRY).view(np.uint8)
+        entries = cut_bytes(packed, rows.offsets * _ENTRY.itemsize)
+        return {"doc_id": batch["doc_id"], "label": batch["label"], "entries": entries}
 
-    schema = "doc_id long, label double, features array<int>, values array<float>"
+    schema = "doc_id long, label double, entries binary"
     examples = map_slices(inputs.join(F.broadcast(chosen), "doc_id"), kernel, schema)
-    examples = spool(top_per_group(examples, ["doc_id"], 1, "features", "values"))
-    (entries,) = examples.agg(F.sum(F.size("features"))).first()
-    examples = examples.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(entries or 1)) < max_entries)
-    examples = examples.toArrow().sort_by("doc_id")
-    rows = SparseRows(
-        offsets_of(pc.list_value_length(examples["features"]).to_numpy()),
-        pc.list_flatten(examples["features"]).to_numpy(),
-        pc.list_flatten(examples["values"]).to_numpy(),
-    )
+    examples = spool(top_per_group(examples, ["doc_id"], 1, "entries"))
+    (size,), budget = examples.agg(F.sum(F.length("entries"))).first(), max_entries * _ENTRY.itemsize
+    examples = examples.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(size or 1)) < budget)
+    rows, outcomes = _fetch(examples.orderBy("doc_id"))
     penalties = np.where(np.arange(_FEATURES) < _FIRST_STATISTIC, _HASHED_PENALTY, _STATISTIC_PENALTY)
-    return QualityModel(fit_machine(rows, examples["label"].to_numpy(), penalties, rank, steps, seed), metadata)
+    return QualityModel(fit_machine(rows, outcomes, penalties, rank, steps, seed), metadata)
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
@@ -103,6 +100,17 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float) ->
     return docs.where(model.score(docs.sparkSession) >= threshold)
 
 
+def _fetch(examples: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """The features and labels of a bounded sample, brought over one partition at a time."""
+    labels, lengths, entries = [], [], bytearray()
+    for example in examples.toLocalIterator():
+        labels.append(example.label)
+        lengths.append(len(example.entries) // _ENTRY.itemsize)
+        entries += example.entries
+    entries = np.frombuffer(entries, _ENTRY)
+    return SparseRows(offsets_of(lengths), entries["feature"], entries["value"]), np.array(labels)
+
+
 def _metadata_features(metadata: Sequence[Column]) -> Column:
     hashes = [F.xxhash64(F.lit(place), value.cast("string")) for place, value in enumerate(metadata)]
     features = F.array(*[_WORD_BUCKETS + F.pmod(each, F.lit(_METADATA_BUCKETS)) for each in hashes])
