@@ -33,7 +33,8 @@ def place(measured: DataFrame, schedules: DataFrame, budget_share: float = 1.0,
     """
     # A source's queue is cut into stretches by the leading bits of the draw, so no task sorts a hot source.
     stretch = F.shiftright("draw", 64 - spread(measured.sparkSession).bit_length())
-    queued = measured.withColumn("stretch", F.struct("source", stretch.alias("number")))
+    # With the exact type of the stored key, the join and the window below share one shuffle.
+    queued = measured.withColumn("stretch", F.struct("source", stretch).cast("struct<source: string, number: long>"))
     stretches = spool(queued.groupBy("stretch").agg(F.sum("size").alias("words")))
     stretches = stretches.withColumn("origin", F.struct("stretch.source"))
 
