@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from logwright.llm.documents import document_key, lower_ascii, whole_text, word_count
 from logwright.llm.license_templates import NAMES, NOTICES, Template
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Anything but ASCII's separators. Java tests listed characters in a bitmap, far faster than several ranges.
+WORD = "[^" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # These bound the index of templates, which is broadcast. Give a long license paragraph by paragraph.
 MAX_TEMPLATES = 2000
@@ -62,7 +62,7 @@ def license_report(
         F.array_join(F.sort_array(F.collect_set("label")), ",").alias("labels"),
         F.max("similarity").alias("score"),
     )
-    counted = docs.select(document_key(), "doc_id", word_count(whole_text(), _WORD_IN_ANY_CASE).alias("n_words"))
+    counted = docs.select(document_key(), "doc_id", word_count(whole_text(), WORD).alias("n_words"))
     report = counted.join(found.hint("merge"), "key", "left").drop("key")
     return report.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
