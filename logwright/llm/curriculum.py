@@ -3,7 +3,7 @@
 A source's schedule is its weight at equally spaced moments from the start of training (time 0) to its
 end (time 1), linear in between. The integral of the schedule decides the source's share of the budget.
 The integral up to a moment says how many of its words are due by then. Its documents queue in a seeded
-random order, round after round, and each is placed at the moment when its middle word is due.
+random order, epoch after epoch, and each is placed at the moment when its middle word is due.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,9 +65,8 @@ def _integrated(schedules: DataFrame) -> DataFrame:
     is_valid = (F.size(given) > 1) & F.forall(given, lambda weight: (weight >= 0) & (weight < float("inf")))
     is_only = F.count("*").over(Window.partitionBy("source")) == 1
     complaint = F.raise_error("each source needs one schedule of two or more finite weights, none negative")
-    checked = schedules.select(
-        F.struct("source").alias("origin"), F.when(is_valid & is_only, given).otherwise(complaint).alias("schedule")
-    )
+    origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
+    checked = schedules.select(origin, F.when(is_valid & is_only, given).otherwise(complaint).alias("schedule"))
     schedule, segments = F.col("schedule"), F.size("schedule") - 1
 
     def add_trapezoid(sums: Column, end: Column) -> Column:

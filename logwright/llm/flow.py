@@ -1,7 +1,7 @@
 """Minimum-cost flow on a small graph, such as one with a few nodes per shard.
 
 The primal-dual method: find the cheapest distances in the residual graph, push as much as fits along
-the cheapest paths, and repeat. With few distinct costs, it takes few rounds.
+the cheapest paths, and repeat. With few distinct costs, it takes few passes.
 """
 
 from collections import defaultdict, deque

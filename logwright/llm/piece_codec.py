@@ -61,7 +61,7 @@ class SentencePiece:
             codec = _codec(*model.value)
             return (codec.encode(texts[part]) for texts in batches for part in slices(texts))
 
-        return encode_pieces(F.coalesce(text.cast("string"), F.lit("")))
+        return encode_pieces(F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit("")))
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids. Control symbols vanish, and each byte that is not UTF-8 becomes U+FFFD.

@@ -106,7 +106,8 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages of 50 or more words that an earlier one has too."""
-    return suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    cleaned = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return cleaned.withColumn("has_repeats", F.col("repeated_words") > 0)
 
 
 def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:

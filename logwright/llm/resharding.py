@@ -50,7 +50,7 @@ class Shards:
     @classmethod
     def from_files(cls, spark: SparkSession, path: str) -> "Shards":
         """Take each Parquet file with rows under ``path`` as a shard, numbered in the order of their names."""
-        docs = spark.read.parquet(path, recursiveFileLookup=True)
+        docs = spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=True)
         files = number_rows(spool(_measure(docs)), "path").withColumn("shard", (F.col("row_no") - 1).cast("int"))
         return cls(_with_slots(files), docs.schema)
 

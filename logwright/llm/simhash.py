@@ -11,6 +11,7 @@ than one task holds therefore get a forest. Two that differ in r bits agree on o
 so each value of each band has a tree of its own. The pairs found are exactly the same.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise, repeat
@@ -111,7 +112,8 @@ def _spanning_links(points: DataFrame, radius: int, shard_size: int) -> DataFram
     spark, count = points.sparkSession, max(points.count(), 1)
     bands = _bands(radius, count) if count > shard_size else [0]
     tasks = 4 * spark.sparkContext.defaultParallelism
-    shards = max(-(-count // shard_size), tasks)
+    # Each further shard means more visits, so few fingerprints are not spread over all of a large cluster.
+    shards = max(-(-count // shard_size), min(tasks, math.isqrt(count) // 4))
     sample = bounded_sample(points, min(shards * SAMPLE_PER_SHARD, MAX_SAMPLE), "fingerprint")
     sample = sample.toArrow()["fingerprint"].to_numpy().view(np.uint64)
     top_tree = VantageTree(sample, max(1, len(sample) // shards), load=partial(_most_alike, bands))

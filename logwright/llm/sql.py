@@ -33,7 +33,7 @@ WINDOW same AS (PARTITION BY normalised)
 TEXT_STATISTICS = r"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-        list_filter(string_split(body, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines,
+        list_filter(string_split(body, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines,
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
         length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars
     FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)

@@ -56,8 +56,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 10)
     repeats = _repeated_spans(suffixes, min_words)
 
     with_spans = distinct.join(repeats.hint("merge"), "key", "left").select("key.doc_id", "text", "spans")
-    schema = f"doc_id long, n_words long, repeated_words long, removed_words long, spans {_SPANS}, text string"
-    return map_slices(with_spans, _cut_spans, schema)
+    schema = f"doc_id long, n_words long, repeated_words long, removed_words long, spans {_SPANS}, text binary"
+    return map_slices(with_spans, _cut_spans, schema).withColumn("text", F.col("text").cast("string"))
 
 
 class _Anchors:

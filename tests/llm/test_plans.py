@@ -1,11 +1,13 @@
 """The ready-made runs on the sample tables."""
 
+import re
 import zlib
 
 import pandas as pd
 import pytest
 
 from logwright.llm import plans, sql
+from tests.llm.test_suffix_dedup import plain_removal
 from tests.support import assert_matches_sql, run_sql
 
 
@@ -56,12 +58,11 @@ def test_quality_is_predicted_for_held_out_labels(spark, sample_dir, docs):
     assert (scores.predicted == docs.quality)[scores.held_out & docs.quality.notna()].mean() > 0.95
 
 
-def test_later_copies_lose_all_their_words_with_one_shuffle_of_the_texts(spark, sample_dir, docs):
-    rows = plans.suffix_array_dedup(spark, sample_dir)
-    cleaned = by_id(rows)
-    assert set(cleaned.text[docs.text.duplicated() & (cleaned.n_words >= 50)]) == {""}
-    assert (cleaned.text == docs.text).tolist() == (cleaned.removed_words == 0).tolist()
-    assert "ReusedExchange" in rows._jdf.queryExecution().executedPlan().toString()
+def test_passages_are_cut_as_by_a_dictionary_with_one_shuffle_of_the_texts(spark, sample_dir, docs):
+    rows = plans.suffix_array_dedup(spark, sample_dir).drop("spans", "has_repeats")
+    assert sorted(map(tuple, rows.collect())) == list(plain_removal(docs.text.items(), 50))
+    plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.findall(r"(\w*Exchange) [^\n]*hashpartitioning\((?:cast\()?key#", plan) == ["Exchange", "ReusedExchange"]
 
 
 def test_every_document_is_encoded_faithfully(spark, sample_dir, docs):

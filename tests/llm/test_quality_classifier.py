@@ -56,6 +56,14 @@ def test_held_out_documents_are_classified(spark):
     assert sum((number in kept) == is_good[number] for number in range(400, 600)) >= 195
 
 
+@pytest.mark.parametrize("bound", [{"max_examples": 20}, {"max_entries": 20 * 12}])
+def test_the_training_sample_is_bounded(spark, bound):
+    docs = documents(spark, [(number, "word") for number in range(500)])
+    model = train_quality_model(docs, labels_of(spark, [(number, 1) for number in range(500)]), steps=1, **bound)
+    examples = np.exp(model.machine.bias) - 1
+    assert examples == pytest.approx(20, rel=0.5)
+
+
 def test_metadata_can_decide(spark):
     docs = documents(spark, [(number, "the same", "en", [None, "web"][number % 2]) for number in range(40)])
     model = train_quality_model(docs, labels_of(spark, [(n, n % 2) for n in range(20)]), [F.col("source")], steps=100)
