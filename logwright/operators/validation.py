@@ -5,14 +5,14 @@ rejected, ``raw_text``. They need no shuffle and work on streams too.
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.functions import json_text, record_fields
-from logwright.sources.tables import LENGTH_LIMITS, RECORD_KEYS, REQUIRED_KEYS
+from logwright.sources.tables import LENGTH_LIMITS, RECORD_COLUMNS, RECORD_KEYS, REQUIRED_KEYS
 
 # Why an entry is rejected; the first that applies is given.
 INVALID_JSON = "invalid_json"
@@ -46,13 +46,15 @@ _NUMBER_KEYS = ("response_time_ms", "status_code")
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse ``line_text``, which must be exactly one record. One row per line."""
     text, fields = F.col("raw_text"), F.col("fields")
-    is_garbage = fields.isNull() & ~json_text.is_json(text)
+    # In a first condition rather than a branch, this second parse would be run for every line.
+    why_no_object = F.when(json_text.is_json(text), NOT_AN_OBJECT).otherwise(INVALID_JSON)
     return _finish(
         lines.withColumnRenamed("line_text", "raw_text")
         .withColumns({"file_status": F.lit(READ), "fields": json_text.sole_object(text, RECORD_KEYS)})
-        .withColumns(_record(fields))
+        .withColumns(_texts(fields))
+        .withColumns(_typed(F.col))
         .withColumn("reason", _fault(fields, F.col))
-        .withColumn("reason", F.when(is_garbage, INVALID_JSON).otherwise(_reason(F.col("reason"), text)))
+        .withColumn("reason", F.when(fields.isNull(), why_no_object).otherwise(_reason(F.col("reason"), text)))
         .drop("fields")
     )
 
@@ -83,7 +85,7 @@ def parse_files(files: DataFrame, all_or_nothing: bool = False) -> DataFrame:
     is_refused = F.exists("verdicts", _voids_its_file) if all_or_nothing else F.lit(False)
     entries = (
         files.withColumn("array", json_text.sole_array(text, RECORD_KEYS))
-        .withColumn("records", F.transform(objects, lambda fields: _as_struct(_record(fields))))
+        .withColumn("records", F.transform(objects, _record))
         .withColumns({"faults": faults, "file_status": file_status})
         .withColumn("verdicts", F.when(F.array_max("faults").isNotNull(), verdicts))
         .withColumn("file_reason", F.when(status != READ, status).when(is_refused, FILE_REFUSED))
@@ -120,17 +122,23 @@ def parsed_once(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
-def _record(fields: Column) -> dict[str, Column]:
-    """The record columns from an entry's ``fields``."""
-    text = partial(json_text.field, fields)
-    return {
-        "log_time": record_fields.log_time(fields["timestamp"]),
-        "service": text("service"),
-        "log_level": text("level"),
-        "endpoint": text("endpoint"),
-        **{key: record_fields.whole_number(text(key)) for key in _NUMBER_KEYS},
-        "message": text("message"),
-    }
+def _texts(fields: Column) -> dict[str, Column]:
+    """The record columns as an entry's ``fields`` spell them."""
+    return {name: json_text.field(fields, key) for name, key in zip(RECORD_COLUMNS, RECORD_KEYS)}
+
+
+def _typed(text: Callable[[str], Column]) -> dict[str, Column]:
+    """The record columns that are no texts.
+
+    Each uses its ``text`` several times. Unless that is a column, the generated code grows too long for the JIT.
+    """
+    numbers = {key: record_fields.whole_number(text(key)) for key in _NUMBER_KEYS}
+    return {"log_time": record_fields.log_time(text("log_time")), **numbers}
+
+
+def _record(fields: Column) -> Column:
+    texts = _texts(fields)
+    return _as_struct(texts | _typed(texts.get))
 
 
 def _as_struct(columns: dict[str, Column]) -> Column:
