@@ -4,18 +4,18 @@ Documents start in one bucket per byte length. Each level splits every open buck
 bytes, the digit. A bucket is closed when it has one member or its texts have ended, so the members of
 a closed bucket were compared byte for byte and no digest is trusted.
 
-Digits grow from level to level, which keeps the levels few for long texts. The corpus is shuffled once,
-at the first level. After that only documents that still have a possible twin go on, without the bytes
-already compared.
+The first level shuffles nothing but each text's first digit. Only documents that still have a possible
+twin are then fetched whole, by their addresses, and from there on they shed the bytes already compared.
+Digits grow from level to level, which keeps the levels few for long texts.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwright.llm.documents import document_key, lower_ascii, one_row_per_key, spread, whole_text
+from logwright.llm.addresses import Stored, rows_at
+from logwright.llm.documents import lower_ascii, spread, whole_text
 from logwright.session import spool
 
 _DIGIT_GROWTH = 32
@@ -29,38 +29,41 @@ def find_copies(docs: DataFrame, *carry: Column, fold_case: bool = True, first_d
     the empty one. Of equal texts the largest id is kept; a null id only if there is no other. Repeated
     rows count towards ``group_size`` and share their verdict. An empty table gives no rows.
     """
-    if first_digit < 1:
-        raise ValueError("first_digit must be at least one byte")
-    unread = whole_text().cast("binary")
-    members = docs.select(
-        F.col("doc_id").cast("long"),
-        F.struct(F.col("doc_id").cast("long").alias("doc_id"), *carry).alias("carried"),
-        F.length(unread).cast("long").alias("bucket"),
-        unread.alias("unread"),
-    )
-    levels = []
-    for width in _digit_widths(first_digit):
-        level = spool(_split(members, width, fold_case))
-        levels.append(level.where(~F.col("is_open")))
-        members = level.where("is_open").select(*members.columns)
-        if members.isEmpty():
-            break
-    closed = reduce(DataFrame.unionByName, levels)
+    closed = _partition(Stored(docs), carry, fold_case, first_digit).withColumn("keep_id", F.col("keeper.doc_id"))
     carried = [F.col("carried")[name].alias(name) for name in closed.schema["carried"].dataType.names[1:]]
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return closed.select("doc_id", "keep_id", "group_size", kept.alias("kept"), *carried)
 
 
-def drop_copies(docs: DataFrame, fold_case: bool = True) -> DataFrame:
-    """Exactly one row of each text, with all its columns: the one that ``find_copies`` keeps."""
-    key = document_key(lower_ascii(whole_text()) if fold_case else whole_text())
-    return one_row_per_key(docs, key, find_copies(docs, key, fold_case=fold_case).where("kept"))
+def drop_copies(docs: DataFrame, fold_case: bool = True, first_digit: int = 128) -> DataFrame:
+    """Exactly one row of each text, with all its columns: of those that ``find_copies`` keeps, the last stored."""
+    stored = Stored(docs)
+    closed = _partition(stored, (), fold_case, first_digit)
+    return stored.only(closed.select("keeper.address"))
 
 
-def _digit_widths(width: int) -> Iterator[int]:
-    while True:
-        yield width
+def _partition(stored: Stored, carry: tuple[Column, ...], fold_case: bool, width: int) -> DataFrame:
+    """Every row in its closed bucket, with the bucket's ``group_size`` and the id and address of its ``keeper``."""
+    if width < 1:
+        raise ValueError("first_digit must be at least one byte")
+    doc_id, text = F.col("doc_id").cast("long").alias("doc_id"), whole_text().cast("binary")
+    whole = stored.docs.select(
+        doc_id,
+        stored.address,
+        F.struct(doc_id, *carry).alias("carried"),
+        F.length(text).cast("long").alias("bucket"),
+        text.alias("unread"),
+    )
+    # One byte beyond the digit is enough to tell whether a text goes on.
+    heads = spool(whole.withColumn("unread", F.substring("unread", 1, width + 1)))
+    levels = [spool(_split(heads, width, fold_case))]
+    while not (members := levels[-1].where("is_open").select(*whole.columns)).isEmpty():
+        if len(levels) == 1:
+            # Fetched texts start over, which splits them the same way: their wider digit begins with the first.
+            members = spool(rows_at(whole, members))
         width = min(width * _DIGIT_GROWTH, _WIDEST_DIGIT)
+        levels.append(spool(_split(members, width, fold_case)))
+    return reduce(DataFrame.unionByName, levels).where(~F.col("is_open"))
 
 
 def _split(members: DataFrame, width: int, fold_case: bool) -> DataFrame:
@@ -70,7 +73,7 @@ def _split(members: DataFrame, width: int, fold_case: bool) -> DataFrame:
     members = members.withColumns(
         {
             "digit": lower_ascii(digit) if fold_case else digit,
-            "salt": F.pmod(F.xxhash64("doc_id"), F.lit(spread(members.sparkSession))),
+            "salt": F.pmod(F.xxhash64("address"), F.lit(spread(members.sparkSession))),
             "unread": F.substr("unread", F.lit(width + 1)),
         }
     )
@@ -78,11 +81,12 @@ def _split(members: DataFrame, width: int, fold_case: bool) -> DataFrame:
     is_open = F.col("child").isNotNull() & (F.length("unread") > 0)
     return placed.select(
         "doc_id",
+        "address",
         "carried",
         F.col("child").alias("bucket"),
         F.when(is_open, F.col("unread")).alias("unread"),
         is_open.alias("is_open"),
-        F.coalesce("keep_id", "doc_id").alias("keep_id"),
+        F.coalesce("keeper", F.struct("doc_id", "address")).alias("keeper"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
@@ -94,7 +98,9 @@ def _shared_children(members: DataFrame) -> DataFrame:
     after the last shuffle and written down, so that no retry can number them differently.
     """
     children = members.groupBy("bucket", "digit").agg(
-        F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"), F.collect_set("salt").alias("salts")
+        F.count("*").alias("group_size"),
+        F.max(F.struct("doc_id", "address")).alias("keeper"),
+        F.collect_set("salt").alias("salts"),
     )
     numbered = spool(children.where(F.col("group_size") > 1).withColumn("child", F.monotonically_increasing_id()))
     return numbered.withColumn("salt", F.explode("salts")).drop("salts")

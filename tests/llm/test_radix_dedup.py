@@ -4,8 +4,10 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from logwright.llm.radix_dedup import drop_copies, find_copies
+from logwright.session import spool
 from tests.llm.corpus import documents, odd_rows
 from tests.support import values
 
@@ -39,3 +41,9 @@ def test_one_row_of_each_text_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert find_copies(documents(spark, [])).isEmpty()
+
+
+def test_lines_exploded_from_stored_documents_are_told_apart(spark):
+    scan = spool(documents(spark, [(1, "a\nb\na"), (2, "B\nc")]))
+    lines = scan.withColumn("text", F.explode(F.split("text", "\n")))
+    assert values(drop_copies(lines), "doc_id", "text") == [(1, "a"), (2, "B"), (2, "c")]
