@@ -5,7 +5,6 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwright.operators.ordering import top_per_group
 from logwright.session import spool
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,12 +39,6 @@ def document_key(text: Column | None = None) -> Column:
     return F.struct("doc_id", text_hash).cast("struct<doc_id: long, text_hash: long>").alias("key")
 
 
-def one_row_per_key(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is among those of ``wanted``, with all their columns and without repeats."""
-    distinct = top_per_group(docs.select(key, whole_row()), ["key"], 1, F.lit(0))
-    return distinct.join(wanted.select("key").hint("merge"), "key", "left_semi").select("document.*")
-
-
 def bounded_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
     """At most ``size`` rows, picked by the hash of the columns that tell them apart. ``rows`` is read twice.
 

@@ -21,11 +21,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwright.llm.addresses import Stored
 from logwright.llm.batches import Words, map_slices, offsets_of, ranges, run_sums
-from logwright.llm.documents import bounded_sample, document_key, one_row_per_key, spread, whole_text
+from logwright.llm.documents import bounded_sample, document_key, spread, whole_text
 from logwright.llm.vantage_tree import VantageTree
 from logwright.operators.components import smallest_connected
 from logwright.session import share_library, spool
@@ -42,12 +43,16 @@ _DEALT_COLUMNS = ["leaf", "tree", "visiting", "doc_id", "fingerprint"]
 _LINK_COLUMNS = ["a_id", "a_fingerprint", "b_id", "b_fingerprint"]
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """The ``key`` and 64-bit ``fingerprint`` of every row.
+def fingerprints(docs: DataFrame, shingle_words: int = 4, *carry: Column) -> DataFrame:
+    """The ``key`` and 64-bit ``fingerprint`` of every row. The ``carry`` columns become further fields of the key.
 
     A bit is set if it is set in the XXH64 (seed 42) of more than half the shingles, repeats included,
     after lower-casing A to Z. A shorter text is one shingle. A null text or one without words gives 0.
     """
+    if shingle_words < 1:
+        raise ValueError("a shingle needs at least one word")
+    texts = docs.select(document_key(), *carry, whole_text().alias("text")).select("key.*", "*").drop("key")
+    key_fields = texts.columns[:-1]
 
     def kernel(batch: pa.RecordBatch) -> dict:
         words = Words(pc.ascii_lower(batch["text"]))
@@ -57,11 +62,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
         phrases = words.phrases(first, first + np.repeat(width, shingles))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, phrases, repeat(42)), np.uint64, len(first))
         majority = _majority_bits(hashes, shingles).view(np.int64)
-        return {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "fingerprint": majority}
+        return {name: batch[name] for name in key_fields} | {"fingerprint": majority}
 
-    texts = docs.select(document_key(), whole_text().alias("text")).select("key.*", "text")
-    found = map_slices(texts, kernel, "doc_id long, text_hash long, fingerprint long")
-    return found.select(F.struct("doc_id", "text_hash").alias("key"), "fingerprint")
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*texts.dtypes[:-1], ("fingerprint", "long")])
+    return map_slices(texts, kernel, schema).select(F.struct(*key_fields).alias("key"), "fingerprint")
 
 
 def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -77,9 +81,10 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of each component, with all its columns: one with the smallest id."""
-    grouped = group_fingerprints(spool(fingerprints(docs, shingle_words)), max_distance)
+    stored = Stored(docs)
+    grouped = group_fingerprints(spool(fingerprints(stored.docs, shingle_words, stored.address)), max_distance)
     firsts = grouped.where(F.coalesce("key.doc_id", F.lit(_NO_ID)) == F.col("root.doc_id"))
-    return one_row_per_key(docs, document_key(), firsts.groupBy("root").agg(F.min("key").alias("key")))
+    return stored.only(firsts.groupBy("root").agg(F.min("key")["address"].alias("address")))
 
 
 def group_fingerprints(rows: DataFrame, max_distance: int, shard_size: int = 1 << 20) -> DataFrame:
