@@ -5,13 +5,16 @@ A sharded corpus is a manifest: one row per file with its ``path``, its ``shard`
 
 Spark measures the files, a flow over the shards' totals says how many bytes each old shard sends to
 each new one, and those transfers become blocks of consecutive rows. Only files that lose a row are
-rewritten, by tasks that read them and write straight into the new shards: no text is shuffled. The
-others stay where they are and are listed again. Nothing is deleted, so the old manifest remains valid.
+rewritten, by tasks that read them and write straight into the new shards. The others stay where they
+are and are listed again. Nothing is deleted, so the old manifest remains valid.
+
+Manifest and blocks are each a ``Lookup``, so no text is shuffled unless they exceed the broadcast limit.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -22,11 +25,12 @@ from pyspark.sql.types import StructType
 
 from logwright.llm.documents import whole_row
 from logwright.llm.flow import cheapest_flow
+from logwright.operators.lookup import Lookup
 from logwright.operators.ordering import number_rows, running
 from logwright.session import spool
 
-# A manifest is broadcast, and its paths are handed to the reader. This bounds both, and the number of shards.
-MAX_FILES = 500_000
+# This bounds the paths that are handed to the reader, and the shards in the flow: 128 TiB in files of 128 MiB.
+MAX_FILES = 1 << 20
 ROW_OVERHEAD = 8
 
 _MANIFEST_COLUMNS = ["path", "shard", "rows", "bytes"]
@@ -56,8 +60,7 @@ class Shards:
 
     def read(self) -> DataFrame:
         """Every row as a struct ``document``, with its ``size``, ``shard`` and ``slot``, gapless from 0."""
-        rows = _locate(self._scan(self.manifest)).join(F.broadcast(self.manifest), "path")
-        return rows.select("shard", (F.col("first_slot") + F.col("row")).alias("slot"), "size", "document")
+        return self._rows.select("shard", "slot", "size", "document")
 
     def reshard(self, capacities: Sequence[int], folder: str, sites: Mapping[int, str] | None = None) -> "Shards":
         """Fill new shards in proportion to their ``capacities``, writing the changed files to the new ``folder``.
@@ -70,7 +73,8 @@ class Shards:
         blocks = spool(self._blocks(plan_transfers(sizes, share_out(sum(sizes.values()), capacities), sites)))
         affected = blocks.where(F.col("new_shard") != F.col("shard")).select("path").distinct()
 
-        moving = _locate(self._scan(affected)).join(F.broadcast(blocks), "path")
+        # A file's rows stay together, or every task would write a sliver of every shard.
+        moving = Lookup(blocks, "path").join(_locate(self._scan(affected)), spread_by="path", how="inner")
         moving = moving.where(F.col("row").between(F.col("first_row"), F.col("last_row")))
         label = "shard"
         while label in map(str.lower, self.schema.names):
@@ -84,6 +88,11 @@ class Shards:
         untouched = self.manifest.join(affected, "path", "left_anti")
         return Shards(_with_slots(untouched.unionByName(written, allowMissingColumns=True)), self.schema)
 
+    @cached_property
+    def _rows(self) -> DataFrame:
+        rows = Lookup(self.manifest, "path").join(_locate(self._scan(self.manifest)), spread_by="row", how="inner")
+        return rows.withColumn("slot", F.col("first_slot") + F.col("row"))
+
     def _scan(self, files: DataFrame) -> DataFrame:
         paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file.path)) for file in files.select("path").collect()]
         return files.sparkSession.read.schema(self.schema).parquet(*sorted(paths), recursiveFileLookup=True)
@@ -103,13 +112,13 @@ class Shards:
         spans = self.manifest.sparkSession.createDataFrame(
             spans, "shard int, zone long, start long, end long, new_shard int"
         )
-        rows = _locate(self._scan(self.manifest)).join(F.broadcast(self.manifest), "path")
-        rows = spool(rows.select("shard", "path", "row", "size", (F.col("first_slot") + F.col("row")).alias("slot")))
+        rows = spool(self._rows.select("shard", "path", "row", "size", "slot"))
         # Chunks of about the square root of the largest shard keep both them and their totals small.
         (most_rows,) = self.manifest.agg(F.max(F.col("first_slot") + F.col("rows"))).first()
         rows = running(rows, ["shard"], "slot", {"size": F.sum}, chunk_bits=(most_rows or 0).bit_length() // 2 + 1)
         rows = rows.withColumn("middle", F.expr("size_so_far - size div 2"))
-        rows = rows.withColumn("zone", F.expr(f"middle div {stride}")).join(F.broadcast(spans), ["shard", "zone"])
+        rows = rows.withColumn("zone", F.expr(f"middle div {stride}"))
+        rows = Lookup(spans, "shard", "zone").join(rows, spread_by="slot", how="inner")
         sent = rows.where((F.col("middle") >= F.col("start")) & (F.col("middle") < F.col("end")))
         return sent.groupBy("path", "shard", "new_shard").agg(
             F.min("row").alias("first_row"), F.max("row").alias("last_row")
