@@ -5,6 +5,10 @@ All but the last return the columns that they were given, extra ones included. A
 empty throughout, null ids and sources are values like any other, and no rows give no rows.
 """
 
+import uuid
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 from logwright.llm import curriculum, plans, quality_classifier, radix_dedup, simhash
 from logwright.llm.documents import whole_row
 from logwright.session import spool
+from logwright.sources.filesystem import FileSystem
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,14 +55,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read from there."""
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written to the shared folder and read from there.
+
+    With a ``work_folder``, results go to ``<work_folder>/<stage>`` instead, and another run on the same
+    tables goes on after the last stage that was finished. That needs atomic renames of folders.
+    """
     docs = plans.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = spool(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = partial(stage, spark, docs, sf_dir)
+        docs = _write_once(spark, f"{work_folder}/{name}", result) if work_folder else spool(result())
     return docs
 
 
+def _write_once(spark: SparkSession, folder: str, result: Callable[[], DataFrame]) -> DataFrame:
+    """The table in ``folder``, computed if it is not there. It gets that name only when it is complete."""
+    files = FileSystem(spark, folder)
+    if not files.exists(folder):
+        attempt = f"{folder}-unfinished-{uuid.uuid4().hex}"
+        result().write.parquet(attempt)
+        files.rename_if_absent(attempt, folder)
+    return spark.read.parquet(folder)
+
+
 def _place_in_files(docs: DataFrame) -> list[Column]:
     """The number of the ``part`` file that a row was read from and its ``place`` there, or nulls without files."""
     try:

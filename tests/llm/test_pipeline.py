@@ -4,6 +4,7 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -57,3 +58,17 @@ def test_a_run_on_no_rows_or_one(spark, tmp_path, rows, expected):
     write_parquet(tmp_path / "documents.parquet", COLUMNS, rows)
     write_parquet(tmp_path / "labels.parquet", LABELS, [])
     assert values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == expected
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    write_parquet(tmp_path / "documents.parquet", COLUMNS, [(number, "text") for number in range(4)])
+
+    def run(first, second):
+        stages = [("first", lambda _, docs, __: docs.where(first)), ("second", lambda _, docs, __: docs.where(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work"))
+
+    stop = F.assert_true(F.col("doc_id") < 3, "stopped").isNull()
+    with pytest.raises(Exception, match="stopped"):
+        run("doc_id > 0", stop)
+    assert values(run(stop, "doc_id != 2"), "doc_id") == [1, 3]
