@@ -12,7 +12,8 @@ COLUMNS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "st
 
 # Names that the operators give to columns of their own.
 CLASHING_NAMES = (
-    "key document size salt score kept label metadata bucket group draw position shard path row row_no words a.b"
+    "key document size salt score kept label metadata bucket group draw position shard path row row_no words a.b "
+    "address block bitmap keeper"
 ).split()
 
 _SYLLABLES = ["th", "er", "on", "an", "re", "he", "in", "ed", "é", "st", "ing", "ly", "ble", "ción"]
