@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwright.llm import curriculum, plans, quality_classifier, radix_dedup, simhash
-from logwright.llm.documents import whole_row
 from logwright.session import spool
 from logwright.sources.filesystem import FileSystem
 
@@ -37,8 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in training order, each as often as its source's weight needs: from never to three times."""
-    placed = curriculum.place(curriculum.measure(docs, whole_row()), plans.cycling_schedules(docs))
-    return curriculum.training_order(placed).select("document.*")
+    return curriculum.mix(docs, plans.cycling_schedules(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,15 +10,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwright.functions.arrays import let
-from logwright.llm.documents import spread, whole_text, word_count
+from logwright.llm.addresses import Stored
+from logwright.llm.documents import row_tag, spread, whole_row, whole_text, word_count
+from logwright.operators.ordering import running
 from logwright.session import spool
 
 
+def mix(
+    docs: DataFrame, schedules: DataFrame, budget_share: float = 1.0, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
+    """The rows of ``docs`` with all their columns, in training order, each as often as ``place`` takes it.
+
+    Positions are worked out on sizes and addresses alone, and the texts join them last.
+    """
+    stored = Stored(docs)
+    placed = spool(place(measure(stored.docs, stored.address, seed), schedules, budget_share, max_epochs))
+    placed = placed.select(F.col("document").alias("address"), "source", "size", "positions")
+    whole = stored.docs.select(stored.address, whole_row()).join(placed.hint("merge"), "address")
+    return training_order(whole).select("document.*")
+
+
 def measure(docs: DataFrame, document: Column, seed: int = 0) -> DataFrame:
-    """Each row's ``source``, ``size`` in words (0 for null) and random ``draw``, with ``document`` to pass on."""
-    draw = F.xxhash64("doc_id", whole_text(), F.lit(seed))
-    size = word_count(whole_text())
-    return docs.select(document.alias("document"), "source", size.alias("size"), draw.alias("draw"))
+    """Each row's ``source``, ``size`` in words (0 for null) and random ``draw``, with a small ``document`` to pass on.
+
+    The repeats of a row are numbered and draw again by their number. That scatters them over the queue and
+    over the tasks, and the draws are still the same however the table is partitioned.
+    """
+    size = word_count(whole_text()).alias("size")
+    draw = F.xxhash64("doc_id", whole_text(), F.lit(seed)).alias("draw")
+    rows = spool(docs.select(document.alias("document"), "source", size, draw, row_tag()))
+    numbered = running(rows.withColumn("copies", F.lit(1)), ["source", "draw"], "tag", {"copies": F.sum})
+    own_draw = F.when(F.col("copies_so_far") > 1, F.xxhash64("draw", "copies_so_far")).otherwise(F.col("draw"))
+    return spool(numbered.select("document", "source", "size", own_draw.alias("draw")))
 
 
 def place(measured: DataFrame, schedules: DataFrame, budget_share: float = 1.0, max_epochs: int = 3) -> DataFrame:

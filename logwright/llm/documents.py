@@ -39,6 +39,14 @@ def document_key(text: Column | None = None) -> Column:
     return F.struct("doc_id", text_hash).cast("struct<doc_id: long, text_hash: long>").alias("key")
 
 
+def row_tag() -> Column:
+    """A number ``tag`` that tells apart even repeated rows, to spread them by.
+
+    It depends on the partitioning, so write the tagged rows down before they are shuffled.
+    """
+    return F.monotonically_increasing_id().alias("tag")
+
+
 def bounded_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
     """At most ``size`` rows, picked by the hash of the columns that tell them apart. ``rows`` is read twice.
 

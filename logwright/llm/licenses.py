@@ -14,8 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logwright.llm.documents import document_key, lower_ascii, whole_text, word_count
+from logwright.llm.documents import document_key, lower_ascii, row_tag, whole_text, word_count
 from logwright.llm.license_templates import NAMES, NOTICES, Template
+from logwright.operators.lookup import Lookup
+from logwright.session import spool
 
 # Anything but ASCII's separators. Java tests listed characters in a bitmap, far faster than several ranges.
 WORD = "[^" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
@@ -62,8 +64,8 @@ def license_report(
         F.array_join(F.sort_array(F.collect_set("label")), ",").alias("labels"),
         F.max("similarity").alias("score"),
     )
-    counted = docs.select(document_key(), "doc_id", word_count(whole_text(), WORD).alias("n_words"))
-    report = counted.join(found.hint("merge"), "key", "left").drop("key")
+    counted = spool(docs.select(document_key(), row_tag(), "doc_id", word_count(whole_text(), WORD).alias("n_words")))
+    report = Lookup(found, "key").join(counted, spread_by="tag").drop("key", "tag")
     return report.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 

@@ -18,7 +18,7 @@ from logwright.llm import (
     suffix_dedup,
     url_filter,
 )
-from logwright.llm.documents import lower_ascii, whole_text
+from logwright.llm.documents import lower_ascii, row_tag, whole_text
 from logwright.llm.piece_codec import SentencePiece
 from logwright.llm.resharding import Shards
 from logwright.operators.ordering import number_rows
@@ -49,7 +49,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of ``cycling_schedules`` takes, and when it first does."""
     docs = read_table(spark, folder, "documents")
-    measured = spool(curriculum.measure(docs, F.struct("doc_id", F.monotonically_increasing_id().alias("row"))))
+    measured = curriculum.measure(docs, F.struct("doc_id", row_tag()))
     placed = spool(curriculum.place(measured, cycling_schedules(docs)))
     steps = number_rows(curriculum.training_order(placed), "position", "source")
     used = steps.groupBy("document").agg(F.sum("size").alias("taken"), F.min("row_no").alias("first_step"))

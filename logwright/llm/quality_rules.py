@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwright.functions.arrays import let
-from logwright.llm.documents import WORD, whole_text
+from logwright.llm.documents import WORD, row_tag, whole_text
 from logwright.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
 from logwright.operators.lookup import Lookup
 from logwright.session import spool
@@ -73,20 +73,20 @@ def judge_quality(
     base rules fail, the distance is null. Repeated rows count each time, and no rows give no rows.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    statistics = spool(text_statistics(docs))
-    rows = statistics.withColumn("base_failed", (F.col("n_words") < max(min_words, 1)) | too_repetitive)
-    vector = F.when(~F.col("base_failed"), F.array(*map(F.expr, _FEATURES)))
-    rows = rows.withColumns({"x": vector, "draw": F.xxhash64("doc_id", "word_chars")})
+    statistics = text_statistics(docs)
+    rows = spool(statistics.select("*", row_tag()))
+    rows = rows.withColumn("base_failed", (F.col("n_words") < max(min_words, 1)) | too_repetitive)
+    rows = rows.withColumn("x", F.when(~F.col("base_failed"), F.array(*map(F.expr, _FEATURES))))
 
     sources = F.array(F.col("source").cast("string"))
     scopes = [F.struct("lang", F.slice(sources, 1, count).alias("sources")) for count in (1, 0)]
-    points = rows.where(~F.col("base_failed")).select(F.explode(F.array(*scopes)).alias("group"), "x", "draw")
+    points = rows.where(~F.col("base_failed")).select(F.explode(F.array(*scopes)).alias("group"), "x", "tag")
     estimates = fit_mcd(points, list(_FEATURES.values()))
     estimates = Lookup(estimates.where(F.col("rows") >= min_group).drop("rows"), "group")
 
     judged = rows.withColumn("distance", F.lit(None).cast("double"))
     for scope in scopes:
-        measured = estimates.join(judged.withColumn("group", scope), spread_by="draw")
+        measured = estimates.join(judged.withColumn("group", scope), spread_by="tag")
         distance = F.coalesce("distance", F.sqrt(squared_distance(len(_FEATURES))))
         judged = measured.withColumn("distance", distance).select(*judged.columns)
     is_outlier = F.col("distance") > chi_square_quantile(1 - rarity, len(_FEATURES)) ** 0.5

@@ -25,7 +25,7 @@ _TOLERANCE = 0.01
 def fit_mcd(points: DataFrame, resolution: Sequence[float], support: float = 0.6, max_steps: int = 8) -> DataFrame:
     """One row per ``group`` of ``points``, with its ``rows``, robust ``centre`` and ``precision`` matrix.
 
-    A point is an array ``x`` of doubles; a column ``draw`` that varies within a group spreads it out.
+    A point is an array ``x`` of doubles; a column ``tag`` that varies within a group spreads it out.
     The estimate rests on the share ``support`` of a group, and is scaled to fit normal data. The square
     of each coordinate's ``resolution`` is added to its variance. That keeps the matrix invertible when
     most of a group agree exactly, and keeps smaller differences from counting as outlying.
@@ -39,7 +39,7 @@ def fit_mcd(points: DataFrame, resolution: Sequence[float], support: float = 0.6
     attempts = points.withColumn("start", F.explode(F.lit([0, 1])))
     volume = math.inf
     for _ in range(max_steps):
-        measured = Lookup(estimates, "group", "start").join(attempts, spread_by="draw", how="inner")
+        measured = Lookup(estimates, "group", "start").join(attempts, spread_by="tag", how="inner")
         estimates = spool(_inverted(_concentrate(measured, dimensions, support), resolution))
         before, (volume,) = volume, estimates.agg(F.sum(F.col("log_det") * F.col("rows")) / F.sum("rows")).first()
         if volume is None or before - volume < _TOLERANCE:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from logwright.llm.addresses import Stored
 from logwright.llm.batches import Words, map_slices, offsets_of, ranges, run_sums
-from logwright.llm.documents import bounded_sample, document_key, spread, whole_text
+from logwright.llm.documents import bounded_sample, document_key, row_tag, spread, whole_text
 from logwright.llm.vantage_tree import VantageTree
 from logwright.operators.components import smallest_connected
 from logwright.session import share_library, spool
@@ -75,7 +75,7 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     smallest id that links lead to. Texts without words are linked like any other. A null id names a
     component only if it has no other. Repeated rows give repeated results, an empty table none.
     """
-    grouped = group_fingerprints(spool(fingerprints(docs, shingle_words)), max_distance)
+    grouped = group_fingerprints(spool(fingerprints(docs, shingle_words, row_tag())), max_distance)
     return grouped.select("key.doc_id", "fingerprint", F.nullif("root.doc_id", F.lit(_NO_ID)).alias("component_id"))
 
 

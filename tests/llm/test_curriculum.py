@@ -69,6 +69,14 @@ def test_the_order_does_not_depend_on_partitioning(spark):
         assert values(placed(docs.repartition(5), schedules)) == first
 
 
+def test_repeated_rows_are_scattered_over_training_however_they_are_partitioned(spark):
+    rows = [(0, "again", "en", "web")] * 100 + [(number, "once", "en", "web") for number in range(1, 101)]
+    docs = documents(spark, rows)
+    first, second = (curriculum.mix(docs.repartition(parts), cycling_schedules(docs)).collect() for parts in (1, 5))
+    assert first == second and sorted(map(tuple, first), key=lambda row: row[0]) == values(docs)
+    assert 35 < [row.doc_id for row in first[:100]].count(0) < 65
+
+
 def test_odd_rows_are_mixed_with_all_their_columns(spark):
     docs = documents(spark, odd_rows())
     schedules = cycling_schedules(docs)
