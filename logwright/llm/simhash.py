@@ -7,14 +7,15 @@ connected what is connected, never all the pairs of a dense group.
 
 Random 64-bit points lie close to every boundary, so the triangle bound prunes about a sixth of the
 work per level: in one tree, comparisons grow with the fingerprints to the power 1.75. More fingerprints
-than one task holds therefore get a forest. Two that differ in r bits agree on one of r + 1 bands of bits,
-so each value of each band has a tree of its own. The pairs found are exactly the same.
+than one task holds therefore get a forest. Two that differ in r bits agree on at least k of r + k blocks
+of bits. Any k blocks form a band, and each value of each band has a tree of its own. As the corpus grows,
+so does k, which keeps the trees small. The pairs found are exactly the same.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise, repeat
+from itertools import combinations, groupby, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ SAMPLE_PER_SHARD = 64
 MAX_SAMPLE = 1 << 20
 
 _LEAF_SIZE = 128
+# Sending a fingerprint to one more tree takes about as long as comparing it with so many leaves.
+_DEALING_COST = 30
 _VISITORS_AT_ONCE = 1 << 18
 _NO_ID = (1 << 63) - 1
 _DEALT_COLUMNS = ["leaf", "tree", "visiting", "doc_id", "fingerprint"]
@@ -102,6 +105,24 @@ def group_fingerprints(rows: DataFrame, max_distance: int, shard_size: int = 1 <
     return salted.join(roots.hint("merge"), ["fingerprint", "salt"]).drop("salt")
 
 
+def cheapest_bands(radius: int, count: int) -> list[int]:
+    """Bit masks such that two fingerprints within ``radius`` agree on one, chosen to search ``count`` fastest.
+
+    More blocks in a band mean more bands, but far smaller trees. One band of no bits is a single tree.
+    """
+    leaves = count // _LEAF_SIZE
+
+    def bands_of(blocks: int) -> list[int]:
+        width = min(64 // (radius + blocks), leaves.bit_length() // blocks)
+        masks = [((1 << width) - 1) << block * width for block in range(radius + blocks)]
+        return list(map(sum, combinations(masks, blocks)))
+
+    def cost(bands: list[int]) -> float:
+        return len(bands) * (_DEALING_COST + (leaves / 2 ** bands[0].bit_count()) ** 0.75)
+
+    return min([0], *map(bands_of, (1, 2, 3)), key=cost)
+
+
 def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each run of ``counts`` hashes, the bits that more than half of them have."""
     offsets, majority = offsets_of(counts), np.zeros(len(counts), np.uint64)
@@ -115,7 +136,7 @@ def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _spanning_links(points: DataFrame, radius: int, shard_size: int) -> DataFrame:
     """Links ``(a, b)`` between points that connect the same ones as all pairs within ``radius`` would."""
     spark, count = points.sparkSession, max(points.count(), 1)
-    bands = _bands(radius, count) if count > shard_size else [0]
+    bands = cheapest_bands(radius, count) if count > shard_size else [0]
     tasks = 4 * spark.sparkContext.defaultParallelism
     # Each further shard means more visits, so few fingerprints are not spread over all of a large cluster.
     shards = max(-(-count // shard_size), min(tasks, math.isqrt(count) // 4))
@@ -141,16 +162,6 @@ def _bits(points: np.ndarray) -> np.ndarray:
     return points[:, 1].astype(np.uint64)
 
 
-def _bands(radius: int, count: int) -> list[int]:
-    """The bit masks of ``radius + 1`` bands that leave each tree about a leaf's worth of points or more.
-
-    If they would be too narrow to pay for searching that many times, there is just one, of no bits.
-    """
-    width = min(64 // (radius + 1), (count // _LEAF_SIZE).bit_length())
-    pays = 2 ** (0.75 * width) > radius + 1
-    return [((1 << width) - 1) << band * width for band in range(radius + 1)] if pays else [0]
-
-
 def _most_alike(bands: list[int], bits: np.ndarray) -> int:
     """The most fingerprints that fall into one tree. So a dense group of near copies gets more leaves."""
     return max(np.unique(bits & np.uint64(band), return_counts=True)[1].max(initial=0) for band in bands)

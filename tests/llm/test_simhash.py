@@ -1,6 +1,7 @@
 """Fingerprints follow their definition, and the trees lose no link that comparing all pairs finds."""
 
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -63,8 +64,25 @@ def test_a_tree_prunes_most_comparisons():
     assert compared < len(points) ** 2 / 4
 
 
-@pytest.mark.parametrize("shard_size", [2000, 20], ids=["one tree", "forest"])
-def test_components_cross_shards_and_chains(spark, shard_size):
+@pytest.mark.parametrize("radius", range(5))
+def test_every_way_to_flip_bits_within_the_radius_spares_a_band(radius):
+    flips = np.fromiter(map(sum, combinations([1 << bit for bit in range(64)], radius)), np.uint64)
+    for count in (10**power for power in range(0, 13, 2)):
+        bands = simhash.cheapest_bands(radius, count)
+        assert np.any([flips & np.uint64(band) == 0 for band in bands], axis=0).all()
+        assert count >> bands[0].bit_count() < 100_000
+
+
+@pytest.mark.parametrize(
+    "shard_size, bands",
+    [
+        pytest.param(2000, [0], id="one tree"),
+        pytest.param(20, [0xF << 4 * band for band in range(5)], id="few trees"),
+        pytest.param(20, simhash.cheapest_bands(4, 10**10), id="as for ten billion"),
+    ],
+)
+def test_components_cross_shards_and_chains(spark, monkeypatch, shard_size, bands):
+    monkeypatch.setattr(simhash, "cheapest_bands", lambda radius, count: bands)
     prints = clustered_prints(Random(5))
     rows = spark.createDataFrame(enumerate(map(signed, prints)), "doc_id long, fingerprint long")
     grouped = simhash.group_fingerprints(rows.selectExpr("struct(doc_id) AS key", "fingerprint"), 4, shard_size)
