@@ -1,8 +1,9 @@
 """Learning from the onsets of failures along which paths errors spread between services.
 
-A path needs two occurrences, so suspects are sought among the services that failed on the same two
-occasions. Within such a company, each service suspects the one that began first and the one that began
-just before it. That gives two suspects per member however large the company is.
+The services that failed on one occasion form a company. Within it, each service suspects the one that
+began first and the one that began just before it. That gives two suspects per member however large the
+company is. In a crowd, a leader may be neither. Since a path needs two occurrences, the services that
+failed on the same two occasions form a company too, which leaves most of the crowd out.
 
 A suspicion becomes a path if it passes two tests. The follower's onsets must come after the leader's
 more often than the leader's rate of failure explains. And the more services usually failed beside the
@@ -24,8 +25,9 @@ MAX_LAG = timedelta(minutes=30)
 MIN_OCCURRENCES = 2
 MIN_LIFT = 5
 
-# A path must show itself twice within so many failures of either service.
-RECURS_WITHIN = 25
+# Each failure forms companies on its own, and with each of so many of its service's next failures.
+# A suspicion is then tested against all failures of both services, however far apart they lie.
+PAIRED_FAILURES = 25
 
 # How many false paths luck may be expected to produce within one crowd of failing services.
 FALSE_PATHS_PER_CROWD = 0.01
@@ -80,13 +82,15 @@ def _with_crowds(onsets: DataFrame) -> DataFrame:
 def _suspects(histories: DataFrame) -> DataFrame:
     """The distinct pairs of a suspected ``leader`` and its ``follower``."""
     seconds, second, again = F.col("history.second"), F.col("second"), F.col("again")
-    twice = histories.select("*", F.posexplode(seconds).alias("place", "second"))
-    twice = twice.withColumn("again", F.explode(F.slice(seconds, F.col("place") + 2, RECURS_WITHIN)))
+    once = histories.select("*", F.posexplode(seconds).alias("place", "second"))
+    twice = once.withColumn("again", F.explode(F.slice(seconds, F.col("place") + 2, PAIRED_FAILURES)))
     # Onsets within the lag of each other share their own slot or the next one.
+    of_one = F.array(*[F.xxhash64(_slot(second) + first) for first in (0, 1)])
     occasions = [(_slot(second) + first, _slot(again) + later) for first in (0, 1) for later in (0, 1)]
     pauses = [(), *[(F.lit(step), F.floor((again - second) / step)) for step in _PAUSE_RESOLUTIONS]]
-    companies = F.array(*[F.xxhash64(*slots, *pause) for slots in occasions for pause in pauses])
-    members = twice.select("service", second, F.explode(companies).alias("company"))
+    of_two = F.array(*[F.xxhash64(*slots, *pause) for slots in occasions for pause in pauses])
+    members = once.select("service", second, F.explode(of_one).alias("company"))
+    members = members.union(twice.select("service", second, F.explode(of_two)))
 
     # Services that began in the same second count as one, so a company has a bounded number of rows.
     starts = members.groupBy("company", second).agg(F.min("service").alias("service"))

@@ -249,6 +249,13 @@ def test_a_cascade_is_found_however_many_services_fail_beside_it(spark, bystande
     assert values(origins, "service", "onset_at", "onset_count") == [("db", start, 3) for start in starts]
 
 
+def test_a_path_is_found_however_many_failures_lie_between_its_occurrences(spark):
+    starts = [MONDAY + timedelta(hours=12 * number) for number in range(81)]
+    onsets = [("db", start) for start in starts] + [("api", start + timedelta(minutes=4)) for start in starts[::40]]
+    paths = incident_causes.error_propagation(logs_of(spark, [row for onset in onsets for row in failure(*onset, 3)]))
+    assert values(paths, "leader", "follower", "spread_count") == [("db", "api", 3)]
+
+
 def test_a_cascade_is_traced_to_its_origin(spark):
     starts = [MONDAY + timedelta(days=day, minutes=7 * day) for day in range(6)]
     delays = {"db": 0, "api": 4, "web": 9}
