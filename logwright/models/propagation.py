@@ -1,22 +1,27 @@
 """Learning from the onsets of failures along which paths errors spread between services.
 
-The services that failed on one occasion form a company. Within it, each service suspects the one that
-began first and the one that began just before it. That gives two suspects per member however large the
-company is. In a crowd, a leader may be neither. Since a path needs two occurrences, the services that
-failed on the same two occasions form a company too, which leaves most of the crowd out.
-
-A suspicion becomes a path if it passes two tests. The follower's onsets must come after the leader's
+A pair of services is a path if it passes two tests. The follower's onsets must come after the leader's
 more often than the leader's rate of failure explains. And the more services usually failed beside the
 two, the more must set the leader apart from them: it came early each time, or its lead was steady.
+
+Every pair that ever failed within the lag is tested. Each service belongs to one tile, and two tiles
+meet with those of their onsets that lie near one of the other's. So one meeting holds all the spreads
+of a pair, and only pairs that pass leave it. The comparisons stay quadratic in the size of an outage.
 """
 
 from datetime import timedelta
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from logwright.functions.clock import SECOND
+from logwright.functions.clock import DAY, SECOND
 from logwright.operators.lookup import Lookup
+from logwright.operators.overlap import with_popularity
+from logwright.session import materialize, share_library
 
 # A failure can set off another one this much later at most.
 MAX_LAG = timedelta(minutes=30)
@@ -25,45 +30,48 @@ MAX_LAG = timedelta(minutes=30)
 MIN_OCCURRENCES = 2
 MIN_LIFT = 5
 
-# Each failure forms companies on its own, and with each of so many of its service's next failures.
-# A suspicion is then tested against all failures of both services, however far apart they lie.
-PAIRED_FAILURES = 25
-
 # How many false paths luck may be expected to produce within one crowd of failing services.
 FALSE_PATHS_PER_CROWD = 0.01
 
 # The fleet counts as this much larger, so that three services out of three are not taken for a crowd.
 _PRIOR_SERVICES = 10
 
-# Services with a steady lag have equally long pauses between two failures. A company is therefore
-# searched as a whole and again in parts whose pauses agree to these many seconds.
-_PAUSE_RESOLUTIONS = (64, 2)
-
 _LAG_SECONDS = MAX_LAG // SECOND
 
+_SPREAD = pa.struct({"from": pa.int64(), "to": pa.int64()})
+_PATH = pa.schema(
+    {"leader": pa.string(), "follower": pa.string(), "spreads": pa.list_(_SPREAD), "confidence": pa.float64()}
+)
+
 
-def learn_paths(onsets: DataFrame, observed: timedelta) -> DataFrame:
+def learn_paths(onsets: DataFrame, observed: timedelta, tile_size: int = 256) -> DataFrame:
     """``leader``, ``follower``, ``confidence``, and the ``spreads`` with their seconds ``from`` and ``to``.
 
     ``onsets`` has the ``service`` and first ``second`` of each failure, and is read more than once.
+    The result is the same whatever ``tile_size`` is.
     """
-    failures = F.count("*").over(Window.partitionBy("service"))
-    recurring = onsets.withColumn("failures", failures).where(F.col("failures") >= MIN_OCCURRENCES)
-    history = F.sort_array(F.collect_list(F.struct("second", "earlier", "around"))).alias("history")
-    histories = Lookup(_with_crowds(recurring).groupBy("service").agg(history), "service")
+    tiles = Lookup(_tiles(onsets, tile_size), "service")
+    recurring = tiles.join(onsets.select("service", "second"), spread_by="second", how="inner")
+    members = _meetings(materialize(_with_crowds(recurring)))
 
-    pairs = _suspects(histories.table)
-    for role, other in (("leader", "follower"), ("follower", "leader")):
-        pairs = histories.join(pairs.withColumn("service", F.col(role)), spread_by=other)
-        pairs = pairs.withColumnRenamed("history", f"{role}_history").drop("service")
+    fleet, chance = tiles.row_count + _PRIOR_SERVICES, MAX_LAG / observed
+    # The work is far larger than the input, by which Spark would otherwise size the tasks.
+    tasks = int(onsets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share_library(onsets.sparkSession)
+    meetings = members.repartition(tasks, "leader_tile", "follower_tile").groupBy("leader_tile", "follower_tile")
+    return meetings.applyInArrow(lambda present: _meet(present, fleet, chance), from_arrow_schema(_PATH))
 
-    seen, failures = F.size("spreads"), F.size("follower_history")
-    by_chance = failures * (F.size("leader_history") * (MAX_LAG / observed))
-    is_frequent = seen >= F.greatest(F.lit(MIN_OCCURRENCES), MIN_LIFT * by_chance)
-    stands_out = _as_good_by_luck(histories.row_count + _PRIOR_SERVICES) < FALSE_PATHS_PER_CROWD
-    # Behind a generator, the spreads are found once rather than for each of their uses in the filter.
-    paths = pairs.withColumn("spreads", F.explode(F.array(_spreads()))).where(is_frequent & stands_out)
-    return paths.select("leader", "follower", "spreads", (seen / (failures + 1)).alias("confidence"))
+
+def _tiles(onsets: DataFrame, tile_size: int) -> DataFrame:
+    """Each ``service`` that failed often enough for a path, with its number of ``failures`` and its ``tile``.
+
+    A tile has about ``tile_size`` services that first failed on the same day, so short-lived ones meet few tiles.
+    """
+    first_day = F.floor(F.min("second") / (DAY // SECOND)).alias("item")
+    services = onsets.groupBy("service").agg(F.count("*").alias("failures"), first_day)
+    recurring = services.where(F.col("failures") >= MIN_OCCURRENCES).withColumn("owner", F.col("service"))
+    part = F.pmod(F.xxhash64("service"), F.ceil(F.col("popularity") / tile_size))
+    return with_popularity(recurring).select("service", "failures", F.xxhash64("item", part).alias("tile"))
 
 
 def _with_crowds(onsets: DataFrame) -> DataFrame:
@@ -79,54 +87,72 @@ def _with_crowds(onsets: DataFrame) -> DataFrame:
     return Lookup(crowds, "second").join(onsets, spread_by="service")
 
 
-def _suspects(histories: DataFrame) -> DataFrame:
-    """The distinct pairs of a suspected ``leader`` and its ``follower``."""
-    seconds, second, again = F.col("history.second"), F.col("second"), F.col("again")
-    once = histories.select("*", F.posexplode(seconds).alias("place", "second"))
-    twice = once.withColumn("again", F.explode(F.slice(seconds, F.col("place") + 2, PAIRED_FAILURES)))
-    # Onsets within the lag of each other share their own slot or the next one.
-    of_one = F.array(*[F.xxhash64(_slot(second) + first) for first in (0, 1)])
-    occasions = [(_slot(second) + first, _slot(again) + later) for first in (0, 1) for later in (0, 1)]
-    pauses = [(), *[(F.lit(step), F.floor((again - second) / step)) for step in _PAUSE_RESOLUTIONS]]
-    of_two = F.array(*[F.xxhash64(*slots, *pause) for slots in occasions for pause in pauses])
-    members = once.select("service", second, F.explode(of_one).alias("company"))
-    members = members.union(twice.select("service", second, F.explode(of_two)))
-
-    # Services that began in the same second count as one, so a company has a bounded number of rows.
-    starts = members.groupBy("company", second).agg(F.min("service").alias("service"))
-    in_order = Window.partitionBy("company").orderBy(second)
-    leaders = F.array(F.first("service").over(in_order), F.lag("service").over(in_order))
-    starts = starts.select("company", second, leaders.alias("leaders")).where(F.col("leaders")[1].isNotNull())
-    suspicions = Lookup(starts, "company", "second").join(members, spread_by="service", how="inner")
-    pairs = suspicions.select(F.explode("leaders").alias("leader"), F.col("service").alias("follower"))
-    return pairs.where(F.col("leader") != F.col("follower")).distinct()
-
-
-def _spreads() -> Column:
-    """The follower's onsets that have one of the leader's just before, each with the crowd at the leader's."""
-
-    def spread_to(second: Column) -> Column:
-        just_before = F.filter("leader_history", lambda onset: (second - onset["second"]).between(1, _LAG_SECONDS))
-        return F.struct(F.array_max(just_before).alias("onset"), second.alias("to"))
-
-    def flat(spread: Column) -> Column:
-        onset = spread["onset"]
-        crowd = [onset[name].alias(name) for name in ("earlier", "around")]
-        return F.struct(onset["second"].alias("from"), spread["to"].alias("to"), *crowd)
-
-    candidates = F.transform("follower_history.second", spread_to)
-    return F.transform(F.filter(candidates, lambda spread: spread["onset"].isNotNull()), flat)
-
-
-def _as_good_by_luck(fleet: int) -> Column:
-    """How many pairs of the other services at all these ``spreads`` can be expected to look as convincing."""
-    seen = F.size("spreads")
-    others = F.aggregate("spreads", F.lit(float(fleet)), lambda left, spread: left * (spread["around"] - 1) / fleet)
-    lags = F.transform("spreads", lambda spread: spread["to"] - spread["from"])
-    as_steady = F.pow((F.array_max(lags) - F.array_min(lags) + 1) / F.array_max(lags), seen - 1)
-    places = F.transform("spreads", lambda spread: (spread["earlier"] + 1) / (spread["around"] + 1))
-    as_early = F.pow(F.array_max(places), seen)
-    return others * (others - 1) * F.least(as_steady, as_early)
+def _meetings(onsets: DataFrame) -> DataFrame:
+    """Each onset for every ``leader_tile`` and ``follower_tile`` between which it ``leads`` or follows."""
+    onsets, tile, step = onsets.withColumn("slot", _slot(F.col("second"))), F.col("tile"), F.col("step")
+    # A follower's onset lies in the slot of its leader's or in the next one.
+    near = onsets.select(tile, "slot", F.explode(F.lit([-1, 0, 1])).alias("step"))
+    near = near.groupBy((F.col("slot") + step).alias("slot")).agg(
+        F.collect_set(F.when(step >= 0, tile)).alias("before"), F.collect_set(F.when(step <= 0, tile)).alias("after")
+    )
+    onsets = Lookup(near, "slot").join(onsets, spread_by="service")
+    onset = ["service", "second", "failures", "earlier", "around"]
+    leading = onsets.select(*onset, F.lit(True), tile, F.explode("after"))
+    following = onsets.select(*onset, F.lit(False), F.explode("before"), tile)
+    return leading.union(following).toDF(*onset, "leads", "leader_tile", "follower_tile")
+
+
+def _meet(onsets: pa.Table, fleet: int, chance: float) -> pa.Table:
+    """The paths from one tile to another. ``chance`` is the share of all time that one lag takes."""
+    onsets = onsets.sort_by([("leads", "descending"), ("service", "ascending"), ("second", "ascending")])
+    leads, second, failures, earlier, around = (
+        onsets[name].to_numpy() for name in ("leads", "second", "failures", "earlier", "around")
+    )
+    names = onsets["service"].combine_chunks()
+    service, following = names.dictionary_encode().indices.to_numpy(), np.flatnonzero(~leads)
+
+    paths = []
+    for first, end in pairwise(_run_bounds(service[leads])):
+        latest = first + np.searchsorted(second[first:end], second[following]) - 1
+        is_spread = (latest >= first) & (second[following] - second[latest] <= _LAG_SECONDS)
+        cause, effect = latest[is_spread], following[is_spread]
+        bounds = _run_bounds(service[effect])
+        seen, follower = np.diff(bounds), effect[bounds[:-1]]
+        by_chance = failures[follower] * (failures[first] * chance)
+        is_frequent = seen >= np.maximum(MIN_OCCURRENCES, MIN_LIFT * by_chance)
+        by_luck = _as_good_by_luck(second[effect] - second[cause], earlier[cause], around[cause], bounds, fleet)
+        passes = is_frequent & (by_luck < FALSE_PATHS_PER_CROWD) & (service[follower] != service[first])
+        if passes.any():
+            on_path = np.repeat(passes, seen)
+            spreads = pa.StructArray.from_arrays([second[cause[on_path]], second[effect[on_path]]], fields=[*_SPREAD])
+            found = {
+                "leader": pa.repeat(names[first], passes.sum()),
+                "follower": names.take(follower[passes]),
+                "spreads": pa.ListArray.from_arrays(np.append(0, seen[passes].cumsum()), spreads),
+                "confidence": (seen / (failures[follower] + 1))[passes],
+            }
+            paths.append(pa.RecordBatch.from_pydict(found, _PATH))
+    return pa.Table.from_batches(paths, _PATH).combine_chunks()
+
+
+def _as_good_by_luck(
+    lags: np.ndarray, earlier: np.ndarray, around: np.ndarray, bounds: np.ndarray, fleet: int
+) -> np.ndarray:
+    """How many pairs of the other services at all spreads of a pair can be expected to look as convincing.
+
+    Each pair's spreads lie between two ``bounds``, with the crowd at the leader's onset.
+    """
+    starts, seen = bounds[:-1], np.diff(bounds)
+    others = fleet * np.multiply.reduceat((around - 1) / fleet, starts)
+    longest, shortest = np.maximum.reduceat(lags, starts), np.minimum.reduceat(lags, starts)
+    as_steady = ((longest - shortest + 1) / longest) ** (seen - 1)
+    as_early = np.maximum.reduceat((earlier + 1) / (around + 1), starts) ** seen
+    return others * (others - 1) * np.minimum(as_steady, as_early)
+
+
+def _run_bounds(numbers: np.ndarray) -> np.ndarray:
+    """Where each run of equal, non-negative numbers begins, and where the last one ends."""
+    return np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))
 
 
 def _slot(second: Column) -> Column:
