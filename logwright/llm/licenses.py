@@ -26,7 +26,6 @@ WORD = "[^" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).i
 MAX_TEMPLATES = 2000
 MAX_TEMPLATE_WORDS = 250
 
-_MAX_DRIFT = 8
 _RULES = "template int, label string, words array<string>, width int, edits int, min_votes int, min_similarity double"
 
 
@@ -122,9 +121,13 @@ def _merged(votes: DataFrame) -> DataFrame:
     """Join diagonals that lie within a template's allowed edits of each other into spans.
 
     A span begins where its first hit says that the template begins, and ends where its last hit says.
+    Hits that go back by over half of the template begin another copy, which a loose template would swallow.
     """
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
-    is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.least("edits", F.lit(_MAX_DRIFT))
+    drift = F.col("diagonal") - F.lag("diagonal").over(in_order)
+    between = F.col("start") - F.lag("end").over(in_order)
+    starts_over = (between >= 0) & (2 * (drift - between) > F.col("length"))
+    is_apart = (drift > F.col("edits")) | starts_over
     bands = votes.withColumn("band", F.count_if(is_apart).over(in_order)).groupBy("key", "template", "band")
     spans = bands.agg(
         F.sum("votes").alias("votes"),

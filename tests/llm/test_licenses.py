@@ -54,6 +54,27 @@ def test_edited_notices_are_found_across_diagonals(spark):
     ]
 
 
+@pytest.mark.parametrize("label, length, most_added", [("mit", 29, 9), ("isc", 34, 11)])
+def test_an_insertion_may_use_up_all_allowed_edits(spark, label, length, most_added):
+    said = next(template.text for template in NOTICES if template.label == label).split()
+    texts = [" ".join(said[:14] + ["extra"] * added + said[14:]) for added in range(most_added + 2)]
+    spans = find_licenses(documents(spark, enumerate(texts)))
+    expected = [(added, label, 0, length + added, length / (length + added)) for added in range(most_added + 1)]
+    assert values(spans, "key.doc_id", "label", "start", "end", "similarity") == expected
+
+
+def test_a_loose_template_tells_a_long_insertion_from_another_copy(spark):
+    said = [f"w{number}" for number in range(40)]
+    texts = [said[:20] + ["extra"] * 40 + said[20:], said * 3, said[:35] + said]
+    spans = find_licenses(documents(spark, enumerate(map(" ".join, texts))), [Template("a", " ".join(said), 0.5)])
+    assert values(spans, "key.doc_id", "start", "end", "similarity") == [
+        (0, 0, 80, 0.5),
+        *[(1, start, start + 40, 1.0) for start in (0, 40, 80)],
+        (2, 0, 40, 35 / 40),
+        (2, 35, 75, 1.0),
+    ]
+
+
 def test_every_notice_finds_itself(spark):
     spans = find_licenses(documents(spark, enumerate(template.text for template in NOTICES)), NOTICES)
     assert values(spans, "key.doc_id", "template") == [(number, number) for number in range(len(NOTICES))]
