@@ -22,8 +22,8 @@ _FEATURES = {
     "ln(word_chars / n_words)": 0.05,
     "sqrt(n_symbols / word_chars)": 0.03,
     "sqrt(n_capitals / word_chars)": 0.05,
-    "sqrt(n_dup_lines / n_lines)": 0.15,
-    "sqrt(n_repeat_words / n_words)": 0.15,
+    "sqrt(n_dup_lines / n_lines)": 0.14,
+    "sqrt(n_repeat_words / n_words)": 0.14,
 }
 
 
