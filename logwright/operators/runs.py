@@ -1,6 +1,7 @@
 """Runs of consecutive rows, found without sorting a whole key in one task."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from logwright.session import materialize
 _CUTS_PER_PARTITION = 8
 
 
-def find_runs(rows: DataFrame, keys: Sequence[str], time: str, tie_breaker: str, holds: Column) -> DataFrame:
+def find_runs(
+    rows: DataFrame, keys: Sequence[str], time: str, tie_breaker: str, holds: Column, rows_per_task: int = 500_000
+) -> DataFrame:
     """One row per maximal run of a key's rows for which ``holds`` is true.
 
     Gives the keys, ``run_length``, ``started_at`` and ``ended_at``: the time of the row after the
@@ -19,27 +22,34 @@ def find_runs(rows: DataFrame, keys: Sequence[str], time: str, tie_breaker: str,
     A bounded random sample of the rows cuts each key into slices, so a hot key spans many of them, even
     within one instant. Runs are found per slice, and only the two pieces at the ends of each slice meet
     those of the key's other slices. The sample decides the balance, never the result.
+
+    The rows are counted first, so that a task sorts about ``rows_per_task`` of them: more rows make
+    more tasks, not larger ones.
     """
+    spark = rows.sparkSession
+    tasks = max(ceil(rows.count() / rows_per_task), spark.sparkContext.defaultParallelism)
     # Spark compares the first sort column fastest, so a hash of the keys goes in front of them.
     ordered = rows.select(F.xxhash64(*keys).alias("hash"), time, tie_breaker, *keys, holds.alias("holds"))
     place = F.struct(time, tie_breaker)
-    sample_size = _CUTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample_size = _CUTS_PER_PARTITION * max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
     sample = ordered.select(F.xxhash64(place).alias("draw"), "hash", time, tie_breaker).orderBy("draw")
     cuts = sample.limit(sample_size).groupBy("hash").agg(F.sort_array(F.collect_list(place)).alias("cuts"))
     sliced = _with_slice(ordered.join(F.broadcast(materialize(cuts)), "hash", "left"), place, sample_size)
-    single_rows = sliced.withColumns(
+    by_slice = ["hash", "slice", *keys]
+    single_rows = sliced.repartition(tasks, *by_slice).withColumns(
         {
             "run_length": F.col("holds").cast("int"),
             "started_at": F.when(F.col("holds"), F.col(time)),
             "ended_at": F.when(~F.col("holds"), F.col(time)),
         }
     )
-    pieces = _join_pieces(single_rows, ["hash", "slice", *keys], [time, tie_breaker], "piece")
+    is_whole_key = F.col("slice").isNull()
+    pieces = _join_pieces(single_rows, by_slice, [time, tie_breaker], "piece", stands_alone=is_whole_key)
 
-    is_complete = F.col("slice").isNull() | ((F.col("piece") > 0) & F.col("ended_at").isNotNull())
-    pieces = pieces.where(~is_complete | (F.col("run_length") > 0))
+    is_complete = is_whole_key | ((F.col("piece") > 0) & F.col("ended_at").isNotNull())
     apart = pieces.withColumn("apart", F.when(is_complete, F.struct("slice", "piece")))
-    runs = _join_pieces(apart, [*keys, "apart"], ["slice", "piece"], "run")
+    by_run = ["hash", *keys, "apart"]
+    runs = _join_pieces(apart.repartition(tasks, *by_run), by_run, ["slice", "piece"], "run", stands_alone=F.lit(True))
     return runs.where(F.col("run_length") > 0).select(*keys, "run_length", "started_at", "ended_at")
 
 
@@ -52,11 +62,20 @@ def _with_slice(rows: DataFrame, place: Column, most_cuts: int) -> DataFrame:
     return rows
 
 
-def _join_pieces(pieces: DataFrame, group: Sequence[str], order: Sequence[str], number: str) -> DataFrame:
-    """Join each piece that has an end with the endless pieces directly before it."""
-    before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _join_pieces(
+    pieces: DataFrame, group: Sequence[str], order: Sequence[str], number: str, stands_alone: Column
+) -> DataFrame:
+    """Join each piece that has an end with the endless pieces directly before it.
+
+    Empty pieces that end nothing, as most rows are, are left out before the aggregation has to hold them.
+    The first of a group may end a run from another one, unless the group ``stands_alone``.
+    """
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    may_end_run = F.coalesce(F.lag(F.col("ended_at").isNull()).over(in_order), ~stands_alone)
     return (
-        pieces.withColumn(number, F.count("ended_at").over(before))
+        pieces.withColumns({number: F.count("ended_at").over(before), "may_end_run": may_end_run})
+        .where(F.col("may_end_run") | (F.col("run_length") > 0))
         .groupBy(*group, number)
         .agg(
             F.sum("run_length").alias("run_length"),

@@ -5,17 +5,19 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
+from pyspark.sql import functions as F
 
 from logwright.analytics import errors, incidents, latency, quality, sketches, summaries, traffic
 from logwright.functions.clock import logged_from
 from logwright.jobs.ingest import ingest_array_files
 from logwright.models import anomalies
 from logwright.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from logwright.operators.runs import find_runs
 from logwright.operators.validation import is_valid, parse_files, parse_lines
 from logwright.plans.snapshot import read
 from logwright.sources.store import Transaction
 from logwright.sources.tables import LOG_FILES, LOG_LINES, STAGING
-from tests.support import NOON, add_rows, land, log_rows, record, settings
+from tests.support import NOON, add_rows, land, log_rows, logs_of, record, settings, values
 
 
 def executed_plan(rows):
@@ -25,6 +27,20 @@ def executed_plan(rows):
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+def aggregated_groups(rows):
+    """How many groups each aggregation of a collected query has held."""
+
+    def below(node):
+        if node.nodeName().endswith("Aggregate"):
+            yield node.metrics().apply("numOutputRows").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 @pytest.fixture
 def logs(spark, awkward_dir):
     return read(spark, awkward_dir)
@@ -54,6 +70,23 @@ def test_one_scan_without_messages_and_no_single_task(logs, analysis):
     assert not re.search("message|SinglePartition|CartesianProduct|NestedLoopJoin|Python", plan)
 
 
+def test_recovery_holds_no_group_for_a_healthy_row_that_ends_no_failure(spark):
+    busy = [{"endpoint": "/cart", "log_level": "INFO" if n % 2000 else "ERROR"} for n in range(10_000)]
+    rare = [{"endpoint": f"/item/{n}"} for n in range(10_000)]
+    recovery = incidents.time_to_recovery(logs_of(spark, busy + rare))
+    assert recovery.collect() == [("shop", 5, 0, 1, 0.0, 0)]
+    assert max(aggregated_groups(recovery)) < 100
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 6])
+def test_more_rows_make_more_tasks_for_runs(spark, tasks_per_core):
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * tasks).withColumns({"key": F.col("id") >= 0, "time": F.col("id")})
+    runs = find_runs(rows, ["key"], "time", "id", F.col("id") % 50 < 30, rows_per_task=100)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", executed_plan(runs)) == [str(tasks)] * 2
+    assert values(runs) == [(True, 30, start, start + 30) for start in range(0, 100 * tasks, 50)]
+
+
 def test_filters_reach_the_folders_and_files_of_staging(store):
     add_rows(store, STAGING, log_rows([{"log_level": "ERROR"}]))
     plan = executed_plan(summaries.daily_error_counts(store.read(STAGING).where(logged_from(NOON))))
