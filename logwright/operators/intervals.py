peak_concurrency: shuffle each request once

Symptom: peak_concurrency wrote and read 110 MB of shuffle for 54 MB of logs (2 million rows).
Evidence: sweep made two rows of each request and shuffled them by position (50 MB), where hardly any merged, and again by chunk of time (53 MB).
Fix: Send each request to its chunk as one row and make its two ends there. A counting pass sizes the tasks and finds crowded chunks, which are still summed before the shuffle so that a hot instant cannot fill one task.
Effect: at 1 GB of input CPU 431 -> 280 s, shuffle 1.14 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.31 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 409 -> 50 MB; at 6 GB of input CPU 1574 -> 1057 s, shuffle 6.27 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 2.80 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 705 -> 268 MB; with hot keys, at 1 GB of input CPU 478 -> 357 s, shuffle 1.10 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.32 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 409 -> 42 MB.

@@ -2,12 +2,16 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwright.functions.rollup import summed
 
+# Crowded chunks are listed by hash bucket, so that the list stays short however many there are.
+_BUCKETS = 2**14
+
 
 def with_chain_start(
     intervals: DataFrame, keys: Sequence[str], start: str, end: str, max_gap: int | timedelta
@@ -25,47 +29,88 @@ def with_chain_start(
     return opened.withColumn("chain_start", F.max("chain_start").over(in_order))
 
 
-def sweep(intervals: DataFrame, keys: Sequence[str], start: str, end: str, chunk_bits: int = 20) -> DataFrame:
+def sweep(
+    intervals: DataFrame, keys: Sequence[str], start: str, end: str, chunk_bits: int = 20, rows_per_task: int = 125_000
+) -> DataFrame:
     """How each key's integer intervals ``[start, end)`` overlap.
 
     Gives the ``interval_count``, the ``peak`` number that are open at once, the first position
     ``peak_at`` where they are, and the length ``covered`` by at least one.
 
-    The line is swept in chunks of ``2 ** chunk_bits`` positions, each as if nothing were open at its
-    start. Only a summary of each chunk meets the others, so no task sweeps all of a hot key.
+    The line is swept in chunks of ``2 ** chunk_bits`` positions. An interval is shuffled as one row to
+    the chunk where it starts, and to the one where it ends if that is another. Only a summary of each
+    chunk meets the others, so no task sweeps all of a hot key.
+
+    The rows of each chunk are counted first, so that a task takes about ``rows_per_task`` of them. Chunks
+    that have more are read apart and summed per position before the shuffle, so no task takes all of a
+    hot instant either. The counts decide the plan, never the result.
     """
-    at, level = F.col("at"), F.col("level")
-    changes = (
-        intervals.select(*keys, F.posexplode(F.array(end, start)).alias("is_start", "at"))
-        .groupBy(*keys, "at")
-        .agg(F.sum(2 * F.col("is_start") - 1).alias("change"), F.sum("is_start").alias("started"))
-        .withColumn("chunk", F.shiftright(at, chunk_bits))
+    size = 2**chunk_bits
+    first, last = F.shiftright(start, chunk_bits), F.shiftright(end, chunk_bits)
+    touched = F.when(first < last, F.array(first, last)).otherwise(F.array(first))
+    offset, length = F.col(start) - F.col("chunk") * size, F.col(end) - F.col(start)
+    pieces = intervals.withColumn("chunk", F.explode(touched)).select(
+        "chunk", *keys, length.alias("length"), offset.alias("offset")
     )
+
+    bucket = F.pmod(F.xxhash64("chunk", *keys), F.lit(_BUCKETS))
+    counts = pieces.groupBy("chunk", *keys).count()
+    total, crowded = counts.agg(F.sum("count"), F.collect_set(F.when(F.col("count") > rows_per_task, bucket))).first()
+    tasks = max(ceil((total or 0) / rows_per_task), intervals.sparkSession.sparkContext.defaultParallelism)
+
+    dealt = pieces.where(~bucket.isin(crowded)).repartition(tasks, "chunk", *keys)
+    chunks = _sweep_chunks(_changes(dealt, size), keys, size)
+    if crowded:
+        by_position = _changes(pieces.where(bucket.isin(crowded)), size).groupBy("chunk", *keys, "at")
+        changes = by_position.agg(*summed("change", "opened", "entered"))
+        chunks = chunks.unionByName(_sweep_chunks(changes, keys, size))
+    return _join_chunks(chunks, keys, size)
+
+
+def _changes(pieces: DataFrame, size: int) -> DataFrame:
+    """A row for either end of each piece, cut off at the edges of its chunk.
+
+    The row of a start counts as ``opened``, and also as ``entered`` if it was cut off.
+    """
+    start, end, opened = F.col("offset"), F.col("offset") + F.col("length"), F.col("opened")
+    ends = F.array(F.when(end > size, size).otherwise(end), F.when(start < 0, 0).otherwise(start))
+    changes = pieces.select("*", F.posexplode(ends).alias("opened", "at"))
+    entered = F.when(start < 0, opened).otherwise(0)
+    return changes.withColumns({"change": 2 * opened - 1, "entered": entered}).drop("offset", "length")
+
+
+def _sweep_chunks(changes: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """One row per chunk, on the intervals that start or end in it. ``left`` counts those that end later."""
+    at, level = F.col("at"), F.col("level")
     inside = Window.partitionBy("chunk", *keys).orderBy("at")
-    so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
-    swept = changes.withColumns({"level": F.sum("change").over(so_far), "length": F.lead(at).over(inside) - at})
-    levels = swept.groupBy("chunk", *keys, "level").agg(
-        *summed("change", "started", "length"), F.min(at).alias("first"), F.max(at).alias("last")
-    )
-    chunks = levels.groupBy("chunk", *keys).agg(
-        *summed("change", "started"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
+    until = F.lead(at, default=size).over(inside)
+    swept = changes.withColumns({"level": F.sum("change").over(inside), "length": until - at})
+    return swept.groupBy("chunk", *keys).agg(
+        *summed("opened", "entered"),
+        F.sum(F.when(at == size, -F.col("change")).otherwise(0)).alias("left"),
         F.max(level).alias("high"),
-        F.max_by("first", level).alias("high_at"),
-        F.min(level).alias("low"),
-        F.coalesce(F.min_by("length", level), F.lit(0)).alias("low_length"),
+        F.min_by(at, F.struct(-level, at)).alias("high_at"),
+        F.sum(F.least(level, F.lit(1)) * F.col("length")).alias("covered"),
     )
 
-    in_order = Window.partitionBy(*keys).orderBy("chunk")
-    open_after = F.sum("change").over(in_order)
-    open_before = open_after - F.col("change")
-    idle_inside = F.when(open_before + F.col("low") == 0, F.col("low_length")).otherwise(0)
-    idle_after = F.coalesce(F.when(open_after == 0, F.lead("first").over(in_order) - F.col("last")), F.lit(0))
-    placed = chunks.withColumns({"high": open_before + F.col("high"), "idle": idle_inside + idle_after})
+
+def _join_chunks(chunks: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Combine each key's chunks, adding the intervals that span them or the empty chunks between them."""
+    chunk, in_order = F.col("chunk"), Window.partitionBy(*keys).orderBy("chunk")
+    open_after = F.sum(F.col("left") - F.col("entered")).over(in_order)
+    spanning = open_after - F.col("left")
+    covered_inside = F.when(spanning > 0, size).otherwise(F.col("covered"))
+    covered_after = F.when(open_after > 0, (F.lead(chunk).over(in_order) - chunk - 1) * size).otherwise(0)
+    placed = chunks.withColumns(
+        {
+            "high": spanning + F.col("high"),
+            "high_at": chunk * size + F.col("high_at"),
+            "covered": covered_inside + covered_after,
+        }
+    )
     return placed.groupBy(*keys).agg(
-        F.sum("started").alias("interval_count"),
+        F.sum(F.col("opened") - F.col("entered")).alias("interval_count"),
         F.max("high").alias("peak"),
         F.min_by("high_at", F.struct(-F.col("high"), "high_at")).alias("peak_at"),
-        (F.max("last") - F.min("first") - F.sum("idle")).alias("covered"),
+        *summed("covered"),
     )

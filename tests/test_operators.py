@@ -85,6 +85,21 @@ def test_a_sweep_equals_counting_every_position(spark, random, chunk_bits):
     assert values(sweep(spark.createDataFrame(rows, ["key", "a", "b"]), ["key"], "a", "b", chunk_bits)) == expected
 
 
+@pytest.mark.parametrize("rows_per_task", [1, 6, 1000])
+def test_a_sweep_is_the_same_whichever_chunks_are_crowded(spark, random, rows_per_task):
+    starts = {key: [random.randrange(-40, 80) for _ in range(n)] for key, n in {None: 12, "": 4, "a": 40}.items()}
+    rows = [(key, at, at + random.choice([0, 1, 2, 8, 30])) for key in starts for at in starts[key]]
+    rows += rows[::15] * 7
+    expected = []
+    for key in starts:
+        spans = [range(start, end) for own, start, end in rows if own == key]
+        depth = Counter(at for span in spans for at in span)
+        peak_at = min(depth, key=lambda at: (-depth[at], at))
+        expected.append((key, len(spans), depth[peak_at], peak_at, len(depth)))
+    intervals = spark.createDataFrame(rows, "key string, a int, b int")
+    assert values(sweep(intervals, ["key"], "a", "b", 3, rows_per_task)) == expected
+
+
 def test_a_long_interval_chains_those_that_follow_a_short_one(spark):
     intervals = spark.createDataFrame([(1, 0, 20), (1, 2, 3), (1, 22, 22), (1, 25, 26)], ["key", "a", "b"])
     assert values(with_chain_start(intervals, ["key"], "a", "b", max_gap=2), "chain_start") == [0, 0, 0, 25]

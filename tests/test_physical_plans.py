@@ -2,6 +2,7 @@
 
 import re
 from contextlib import redirect_stdout
+from datetime import timedelta
 from io import StringIO
 
 import pytest
@@ -11,6 +12,7 @@ from logwright.analytics import errors, incidents, latency, quality, sketches, s
 from logwright.functions.clock import logged_from
 from logwright.jobs.ingest import ingest_array_files
 from logwright.models import anomalies
+from logwright.operators.intervals import sweep
 from logwright.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from logwright.operators.runs import find_runs
 from logwright.operators.validation import is_valid, parse_files, parse_lines
@@ -41,6 +43,20 @@ def aggregated_groups(rows):
     return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
 
 
+def shuffled_rows(rows):
+    """How many rows each shuffle of a collected query has written, the last shuffle first."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 @pytest.fixture
 def logs(spark, awkward_dir):
     return read(spark, awkward_dir)
@@ -87,6 +103,29 @@ def test_more_rows_make_more_tasks_for_runs(spark, tasks_per_core):
     assert values(runs) == [(True, 30, start, start + 30) for start in range(0, 100 * tasks, 50)]
 
 
+def test_concurrency_shuffles_each_request_once(spark):
+    requests = [{"log_time": NOON + timedelta(milliseconds=3 * n), "response_time_ms": 4} for n in range(1000)]
+    peaks = traffic.peak_concurrency(logs_of(spark, requests))
+    assert peaks.collect() == [("shop", 1000, 2, NOON + timedelta(milliseconds=3), 3001)]
+    assert shuffled_rows(peaks) == [1, 1000]
+
+
+def test_a_hot_instant_is_summed_before_the_shuffle(spark):
+    start = F.least(F.col("id") * 16, F.lit(1600))
+    rows = spark.range(10_000, numPartitions=2).withColumns({"key": F.col("id") >= 0, "a": start, "b": start + 5})
+    swept = sweep(rows, ["key"], "a", "b", chunk_bits=4, rows_per_task=1000)
+    assert swept.collect() == [(True, 10_000, 9900, 1600, 505)]
+    assert max(shuffled_rows(swept)) == 101
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 6])
+def test_more_rows_make_more_tasks_for_a_sweep(spark, tasks_per_core):
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * tasks).selectExpr("id >= 0 AS key", "id * 2 AS a", "id * 2 + 1 AS b")
+    swept = sweep(rows, ["key"], "a", "b", chunk_bits=4, rows_per_task=100)
+    assert re.findall(r"Exchange hashpartitioning\(chunk.*, (\d+)\)", executed_plan(swept)) == [str(tasks)]
+
+
 def test_filters_reach_the_folders_and_files_of_staging(store):
     add_rows(store, STAGING, log_rows([{"log_level": "ERROR"}]))
     plan = executed_plan(summaries.daily_error_counts(store.read(STAGING).where(logged_from(NOON))))

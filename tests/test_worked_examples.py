@@ -239,6 +239,20 @@ def test_hourly_load(run):
     assert run(traffic.hourly_load_profile, logs) == expected
 
 
+def test_peak_concurrency(run):
+    logs = timed(None, 1000, 1000, 0, -5, None) + timed(None, 500, 700, **at(seconds=1, microseconds=900))
+    logs += timed(None, 2**31 - 1, service="") + timed(None, 1, service="", **at(days=9))
+    logs += timed(None, 0, None, service="idle")
+    assert run(traffic.peak_concurrency, logs) == [("", 2, 2, later(days=9), 2**31 - 1), ("shop", 4, 2, NOON, 1700)]
+
+
+def test_peak_concurrency_with_null_keys_repeated_ids_or_no_rows(run):
+    logs = timed(None, 5, 5, service=None, id=7) + timed(None, 9, service=None, log_time=None)
+    logs += timed(None, 3, 4, log_time=None)
+    assert run(traffic.peak_concurrency, logs) == [(None, 3, 2, NOON, 5), ("shop", 2, 0, None, None)]
+    assert run(traffic.peak_concurrency) == []
+
+
 def test_ingestion_lag(run):
     logs = [{"ingestion_time": later(seconds=lag)} for lag in (-0.5, 0.5, 86400.9, 86401)] + [{}, {"service": "z"}]
     expected = [("shop", 5, 1, 1, 1, 0, 86401, 86401), ("z", 1, 1, 0, 0, None, None, None)]
