latency_percentiles: keep each endpoint's counts in one task

Symptom: latency_percentiles wrote 57 MB and read 79 MB of shuffle for 54 MB of logs (2 million rows).
Evidence: Every endpoint was split into chunks of values, though nearly all have only one. Chunk totals and regrouping by endpoint took four of the six shuffles, and a second read of the first (22 MB).
Fix: Deal the counts of values out by endpoint, so that the running count and the percentiles share one shuffle. A pass over the response times sizes the tasks, and keeps the chunks if an endpoint could have too many different values for one task.
Effect: at 1 GB of input CPU 333 -> 236 s, shuffle 0.50 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 107 MB; at 6 GB of input CPU 981 -> 605 s, shuffle 2.94 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.77 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 805 -> 403 MB; with hot keys, at 1 GB of input CPU 328 -> 242 s, shuffle 0.43 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.12 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 105 MB.

@@ -11,13 +11,14 @@ from logwright.functions.rollup import mean_response_time, partial_totals, summe
 from logwright.functions.text import route
 from logwright.operators.clipping import clip_outliers
 from logwright.operators.ordering import top_per_group
-from logwright.operators.percentiles import cumulative_counts, percentile
+from logwright.operators.percentiles import cumulative_counts, percentile, tasks_for_whole_keys
 
 
 def latency_percentiles(logs: DataFrame) -> DataFrame:
     """The exact median and tail response times of each endpoint, without interpolation."""
+    tasks = tasks_for_whole_keys(logs, "response_time_ms")
     return (
-        cumulative_counts(logs.where(is_timed_request()), ["endpoint"], "response_time_ms")
+        cumulative_counts(logs.where(is_timed_request()), ["endpoint"], "response_time_ms", tasks)
         .groupBy("endpoint")
         .agg(
             F.sum("rows").alias("request_count"),

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logwright.session import materialize_and_measure
@@ -58,7 +58,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], limit: int, *order: str
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], position: str, measures: dict[str, Aggregate], chunk_bits: int = 16
+    rows: DataFrame, keys: Sequence[str], position: str, measures: dict[str, Aggregate], chunk_bits: int | None = 16
 ) -> DataFrame:
     """Aggregate each key's rows up to and including every integer ``position``.
 
@@ -66,7 +66,13 @@ def running(
     ``<column>_overall``. Rows are aggregated within chunks of ``2 ** chunk_bits`` positions, between
     two stand-in rows for all the chunks before and after. So with one row per position, no task sorts
     more than a chunk of a hot key.
+
+    With ``chunk_bits=None``, each key is one chunk. That takes a single shuffle, and suits keys that are
+    known to fit a task.
     """
+    if chunk_bits is None:
+        return _accumulate(rows, Window.partitionBy(*keys).orderBy(position), measures)
+
     chunked = rows.withColumns({"chunk": F.shiftright(position, chunk_bits), "side": F.lit(0)})
     totals = chunked.groupBy(*keys, "chunk").agg(*[how(name).alias(name) for name, how in measures.items()])
 
@@ -80,8 +86,12 @@ def running(
     stand_ins = stand_ins.select(*keys, "chunk", F.inline("both")).where(F.col("chunks") > 0).drop("chunks")
 
     chunk = Window.partitionBy(*keys, "chunk").orderBy("side", position)
+    padded = chunked.unionByName(stand_ins, allowMissingColumns=True)
+    return _accumulate(padded, chunk, measures).where(F.col("side") == 0).drop("chunk", "side")
+
+
+def _accumulate(rows: DataFrame, chunk: WindowSpec, measures: dict[str, Aggregate]) -> DataFrame:
     whole_chunk = chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     so_far = {f"{name}_so_far": how(name).over(chunk) for name, how in measures.items()}
     overall = {f"{name}_overall": how(name).over(whole_chunk) for name, how in measures.items()}
-    padded = chunked.unionByName(stand_ins, allowMissingColumns=True)
-    return padded.withColumns(so_far | overall).where(F.col("side") == 0).drop("chunk", "side")
+    return rows.withColumns(so_far | overall)

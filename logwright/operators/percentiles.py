@@ -1,6 +1,7 @@
 """Exact percentiles of integers per key, from counts of values instead of the values."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +9,31 @@ from pyspark.sql import functions as F
 from logwright.operators.ordering import running
 
 
-def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def tasks_for_whole_keys(rows: DataFrame, value: str, rows_per_task: int = 250_000) -> int | None:
+    """How many tasks ``cumulative_counts`` needs to keep keys whole, or None if a key may not fit one.
+
+    No key has more counts than there are different values, so a pass over that one column tells. Their
+    estimated number decides the plan, never the result.
+    """
+    total, different = rows.agg(F.count(value), F.approx_count_distinct(value)).first()
+    if different > rows_per_task:
+        return None
+    return max(ceil(total / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str, tasks: int | None = None) -> DataFrame:
     """One row per key and value, with ``rows``, ``rows_so_far`` and ``rows_overall``.
 
     Equal values collapse before the shuffle. Group the result by the keys and aggregate it with
     ``percentile``.
+
+    Keys are split into chunks of values, unless ``tasks`` is given. Then they are dealt out whole, so that
+    neither the running count nor grouping by the keys shuffles again.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("rows"))
-    return running(counts, keys, value, {"rows": F.sum})
+    if tasks is None:
+        return running(counts, keys, value, {"rows": F.sum})
+    return running(counts.repartition(tasks, *keys), keys, value, {"rows": F.sum}, chunk_bits=None)
 
 
 def percentile(value: str, percent: int, among: Column | None = None) -> Column:

@@ -15,6 +15,7 @@ from logwright.operators.intervals import sweep, with_chain_start
 from logwright.operators.lookup import Lookup
 from logwright.operators.ordering import number_rows, running
 from logwright.operators.overlap import shared_item_counts
+from logwright.operators.percentiles import cumulative_counts
 from logwright.operators.reachability import shortest_chains
 from logwright.operators.runs import find_runs
 from logwright.operators.similarity import families
@@ -52,6 +53,19 @@ def test_running_aggregates_carry_over_chunks(spark, random):
     ]
 
 
+@pytest.mark.parametrize("tasks", [None, 3])
+def test_cumulative_counts_are_the_same_for_whole_and_split_keys(spark, random, tasks):
+    choices = [-(2**31), -1, 0, 7, 2**16 - 1, 2**16, 2**31 - 1]
+    series = {key: [random.randint(1, 4) for _ in choices] for key in (None, "", "a")}
+    rows = [(key, n) for key, counts in series.items() for n, count in zip(choices, counts) for _ in range(count)]
+    found = cumulative_counts(spark.createDataFrame(rows, "key string, n int"), ["key"], "n", tasks)
+    assert values(found) == [
+        (key, *so_far, sum(counts))
+        for key, counts in series.items()
+        for so_far in zip(choices, counts, accumulate(counts))
+    ]
+
+
 def test_a_large_lookup_spreads_a_hot_key(spark):
     rows = spark.range(3000).withColumn("key", F.least(F.col("id"), F.lit(5)))
     joined = Lookup(spark.range(1, 9).selectExpr("id AS key", "id * 2 AS twice"), "key").join(rows, spread_by="id")

@@ -14,6 +14,7 @@ from logwright.jobs.ingest import ingest_array_files
 from logwright.models import anomalies
 from logwright.operators.intervals import sweep
 from logwright.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
+from logwright.operators.percentiles import tasks_for_whole_keys
 from logwright.operators.runs import find_runs
 from logwright.operators.validation import is_valid, parse_files, parse_lines
 from logwright.plans.snapshot import read
@@ -126,6 +127,26 @@ def test_more_rows_make_more_tasks_for_a_sweep(spark, tasks_per_core):
     assert re.findall(r"Exchange hashpartitioning\(chunk.*, (\d+)\)", executed_plan(swept)) == [str(tasks)]
 
 
+def test_percentiles_shuffle_only_the_counts_of_values(spark):
+    rows = spark.range(10_000, numPartitions=2)
+    found = latency.latency_percentiles(rows.selectExpr("string(id % 2) AS endpoint", "id % 100 AS response_time_ms"))
+    assert sorted(found.collect()) == [("0", 5000, 0, 48, 94, 98, 98), ("1", 5000, 1, 49, 95, 99, 99)]
+    assert shuffled_rows(found) == [100, 200]
+
+
+def test_percentiles_split_an_endpoint_with_very_many_different_values(spark):
+    requests = spark.range(400_000).selectExpr("string(id >= 0) AS endpoint", "id + 1 AS response_time_ms")
+    found = latency.latency_percentiles(requests)
+    assert re.search(r"Exchange hashpartitioning\(endpoint#\d+, chunk#", executed_plan(found))
+    assert found.collect() == [("true", 400_000, 1, 200_000, 380_000, 396_000, 400_000)]
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 6])
+def test_more_rows_make_more_tasks_for_percentiles(spark, tasks_per_core):
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    assert tasks_for_whole_keys(spark.range(100 * tasks).selectExpr("id % 9 AS n"), "n", rows_per_task=100) == tasks
+
+
 def test_filters_reach_the_folders_and_files_of_staging(store):
     add_rows(store, STAGING, log_rows([{"log_level": "ERROR"}]))
     plan = executed_plan(summaries.daily_error_counts(store.read(STAGING).where(logged_from(NOON))))

@@ -187,6 +187,13 @@ def test_latency_percentiles(run):
     assert run(latency.latency_percentiles, logs) == expected
 
 
+def test_latency_percentiles_with_null_keys_repeated_ids_or_no_rows(run):
+    untimed = timed(None, 1, None) + timed("/b", None)
+    logs = untimed + timed("/a", 0, 0, 70_000, id=7) + timed("/A", -(2**31), service=None, log_time=None)
+    assert run(latency.latency_percentiles, logs) == [("/A", 1, *[-(2**31)] * 5), ("/a", 3, 0, 0, *[70_000] * 3)]
+    assert run(latency.latency_percentiles, untimed) == run(latency.latency_percentiles) == []
+
+
 def test_latency_histogram(run):
     logs = timed(None, -1, 0, 1, 2, 3, 5, 2**31 - 1, None) + timed("/a", 4, **ERROR)
     expected = [(0, 2, 0, 25), (1, 1, 0, 37.5), (2, 1, 0, 50), (4, 2, 1, 75), (8, 1, 0, 87.5), (2**31, 1, 0, 100)]
